@@ -16,7 +16,8 @@ from wardledger.operators.outliers import clamp_columns, column_quartiles
 from wardledger.schemas import AMOUNTS, CLAIMED, DATES
 from wardledger.sources.scratch import materialize
 
-CENT = 0.01
+# The smallest gap that is a whole cent once rounded to six places.
+_NEARLY_A_CENT = 0.0099995
 
 
 def orphan_causes(raw_patients: DataFrame, raw_billing: DataFrame) -> DataFrame:
@@ -70,8 +71,7 @@ def amount_reconciliation(raw_billing: DataFrame) -> DataFrame:
     filled = fill_numbers(bills, medians_of(quartiles), tally="fills").rows
     cleaned = clamp_columns(filled, fences_of(quartiles), tally="caps").rows
     gap = F.col("total_amount") - F.col("treatment_cost") - F.col("medication_cost")
-    # Rounding is costly, so the first test spares it for the many bills that plainly add up.
-    return cleaned.where((F.abs(gap) > CENT / 2) & (F.abs(F.round(gap, 6)) >= CENT)).select(
+    return cleaned.where(F.abs(gap) >= _NEARLY_A_CENT).select(
         F.coalesce("bill_id", F.lit(UNKNOWN)).alias("bill_id"),
         *AMOUNTS,
         F.round(gap, 6).alias("gap"),

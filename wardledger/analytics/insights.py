@@ -3,7 +3,7 @@
 The windows without a partition in this module see one row per calendar month.
 """
 
-from itertools import combinations, product
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ from wardledger.analytics import reports
 from wardledger.analytics.cases import per_patient, with_patient
 from wardledger.functions.dates import admission_month, stay_days
 from wardledger.functions.money import mean_amount
-from wardledger.functions.statistics import pearson, varies
+from wardledger.functions.statistics import pearson
+from wardledger.operators.correlation import pairwise_correlations
 from wardledger.schemas import AMOUNTS, PATIENTS
 
 CORRELATED = ("age", *AMOUNTS, "stay_duration")
@@ -30,20 +31,7 @@ def correlation_matrix(patients: DataFrame, billing: DataFrame) -> DataFrame:
     Each pair uses the bills that have both its values, `pair_count` in number.
     """
     bills = with_patient(billing, patients, "age", stay_days().alias("stay_duration"))
-    observations = bills.select(*[F.col(name).cast("double") for name in CORRELATED])
-
-    def cell(name_a: str, name_b: str) -> Column:
-        # Both halves of the matrix name the same aggregates, which Spark then computes once.
-        x, y = map(F.col, sorted([name_a, name_b]))
-        return F.struct(
-            F.lit(name_a).alias("col_a"),
-            F.lit(name_b).alias("col_b"),
-            F.regr_count(x, y).alias("pair_count"),
-            (F.when(varies(x), 1.0) if name_a == name_b else pearson(x, y)).alias("corr"),
-        )
-
-    cells = F.array(*[cell(*pair) for pair in product(CORRELATED, repeat=2)])
-    return observations.agg(cells.alias("cells")).select(F.inline("cells"))
+    return pairwise_correlations(bills, CORRELATED)
 
 
 def correlation_by_ward(patients: DataFrame, billing: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def null_if_token(text: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
 
 
 def null_if_nan(number: Column) -> Column:
-    return F.when(~F.isnan(number), number)
+    return F.nanvl(number, F.lit(None).cast("float"))
 
 
 def null_unless_finite(number: Column) -> Column:

@@ -5,6 +5,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardledger.schemas import MONEY
+
 
 def rounded_ratio(numerator: Column, count: Column, places: int = 2) -> Column:
     """An amount or whole number divided by a count, rounded once, half away from zero.
@@ -32,6 +34,18 @@ def cents(amount: Column) -> Column:
     return F.rint(amount.cast("double") * 100)
 
 
+def to_money(amount: Column) -> Column:
+    """A double in the stored money type, rounded half away from zero; null if it doesn't fit.
+
+    It is rounded to six places first, so that binary noise can't decide a half cent. Doing so in
+    whole numbers is several times faster than a cast, which prints the double as text.
+    """
+    size = F.abs(amount)
+    millionths = F.floor(F.when(size < 10.0**MONEY.precision, size) * 1e6 + 0.5)
+    whole_cents = F.call_function("div", millionths + 5_000, F.lit(10_000))
+    return (whole_cents * F.when(amount < 0, -1).otherwise(1) * Decimal("0.01")).try_cast(MONEY)
+
+
 def mean_amount(total: Column, count: Column) -> Column:
     """The unrounded mean as a double. Equal means give equal doubles, as cents are exact."""
     return F.try_divide(cents(total), count) / 100

@@ -41,6 +41,12 @@ def varies(value: Column) -> Column:
     return F.min(value) < F.max(value)
 
 
+def coefficient(covariance: Column, x_variance: Column, y_variance: Column) -> Column:
+    """Pearson's coefficient from second moments, kept within its range despite rounding."""
+    ratio = F.try_divide(covariance, F.sqrt(x_variance * y_variance))
+    return Fences(F.lit(-1.0), F.lit(1.0)).clamp(ratio)
+
+
 def pearson(first: Column, second: Column) -> Column:
     """Aggregate: Pearson's coefficient over the rows with both values; null if one is constant.
 
@@ -48,5 +54,4 @@ def pearson(first: Column, second: Column) -> Column:
     """
     x = F.when(second.isNotNull(), first)
     y = F.when(first.isNotNull(), second)
-    ratio = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.when(varies(x) & varies(y), Fences(F.lit(-1.0), F.lit(1.0)).clamp(ratio))
+    return F.when(varies(x) & varies(y), coefficient(F.covar_pop(x, y), F.var_pop(x), F.var_pop(y)))

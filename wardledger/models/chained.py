@@ -9,7 +9,6 @@ from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,39 +18,42 @@ from wardledger.sources.scratch import materialize
 from wardledger.sources.tables import small_table
 
 MAX_SWEEPS = 6
-# The sweeps end once no estimate's weights move by more than this.
-_SETTLED_CHANGE = 0.01
+# The sweeps end once the sums of the rows with gaps change by less than this share.
+_SETTLED_CHANGE = 0.02
 # The ridge penalty, in rows that show no effect.
 _PRIOR_ROWS = 5.0
 _NO_LABEL = -1.0
 
 
-def with_guesses(rows: DataFrame, numbers: Sequence[str], labels: Sequence[str]) -> DataFrame:
+def with_guesses(
+    rows: DataFrame, numbers: Sequence[str], labels: Sequence[str], hints: Sequence[str] = ()
+) -> DataFrame:
     """Add `<column>_guess` for each of these columns: an estimate where it is null, else null.
 
     A number's guess stays within its usual range. A label's is the likeliest frequent label. A
-    column without any value gets none. The rows are read several times, so materialize them.
+    column without any value gets none. `hints` are further labels that inform the guesses but get
+    none themselves. The rows are read several times, so materialize them.
     """
-    encoding = Encoding.fit(rows, numbers, labels)
-    layout = _Layout(len(numbers), [len(encoding.labels[name]) for name in labels])
-    encoded = _encode(rows, encoding)
+    encoding = Encoding.fit(rows, numbers, [*labels, *hints])
+    layout = _Layout(len(numbers), [len(each) for each in encoding.labels.values()])
+    encoded = _encode(rows, encoding, hints)
     has_gap = F.array_contains("_gaps", True)
     incomplete = materialize(encoded.where(has_gap))
 
-    fixed = layout.product_sums(encoded.where(~has_gap).select("_state"))
-    sweeps: list[np.ndarray] = []
-    state = F.col("_state")
+    fixed = layout.product_sums(encoded.where(~has_gap), sweeps=[])
+    varying = layout.product_sums(incomplete, sweeps=[])
+    sweeps = [layout.regress(fixed + varying)]
     while len(sweeps) < MAX_SWEEPS:
-        sweeps.append(layout.regress(fixed + layout.product_sums(incomplete.select(state))))
-        state = layout.refill(sweeps)("_state", "_gaps")
-        if len(sweeps) > 1 and np.abs(sweeps[-1] - sweeps[-2]).max() < _SETTLED_CHANGE:
+        before, varying = varying, layout.product_sums(incomplete, sweeps)
+        sweeps.append(layout.regress(fixed + varying))
+        if np.abs(varying - before).sum() <= _SETTLED_CHANGE * np.abs(before).sum():
             break
 
-    filled = incomplete.withColumn("_state", state).select(*rows.columns, *_guesses(encoding))
+    filled = layout.refill(incomplete, sweeps).select(*rows.columns, *_guesses(encoding, labels))
     return rows.dropna(subset=[*numbers, *labels]).unionByName(filled, allowMissingColumns=True)
 
 
-def _encode(rows: DataFrame, encoding: Encoding) -> DataFrame:
+def _encode(rows: DataFrame, encoding: Encoding, hints: Sequence[str]) -> DataFrame:
     """Add `_state`, holding each scaled number and then each label's code, and `_gaps`."""
     slots = [scale.encode(F.col(name)) for name, scale in encoding.scales.items()]
     coded = rows
@@ -60,25 +62,32 @@ def _encode(rows: DataFrame, encoding: Encoding) -> DataFrame:
         codes = small_table(rows.sparkSession, enumerate(labels), f"_{name} int, {name} string")
         coded = coded.join(F.broadcast(codes), name, "left")
         slots.append(F.coalesce(F.col(f"_{name}").cast("double"), F.lit(_NO_LABEL)))
-    gaps = [F.col(name).isNull() for name in (*encoding.scales, *encoding.labels)]
-    return coded.select(*rows.columns, F.array(*slots).alias("_state"), F.array(*gaps).alias("_gaps"))
+    names = [*encoding.scales, *encoding.labels]
+    gaps = F.array(*[F.lit(False) if name in hints else F.col(name).isNull() for name in names])
+    return coded.select(*rows.columns, F.array(*slots).alias("_state"), gaps.alias("_gaps"))
 
 
-def _guesses(encoding: Encoding) -> Iterator[Column]:
-    for slot, name in enumerate([*encoding.scales, *encoding.labels]):
+def _guesses(encoding: Encoding, labels: Sequence[str]) -> Iterator[Column]:
+    for slot, name in enumerate([*encoding.scales, *labels]):
         value = F.col("_state")[slot]
         if name in encoding.scales:
-            guess = F.when(F.lit(encoding.value_counts[name] > 0), encoding.scales[name].decode(value))
+            has_values = F.lit(encoding.value_counts[name] > 0)
+            guess = F.when(has_values, encoding.scales[name].decode(value))
         else:
             guess = F.get(F.lit(encoding.labels[name]).cast("array<string>"), value.cast("int"))
         yield F.when(F.col(name).isNull(), guess).alias(f"{name}_guess")
 
 
+def _inverse(symmetric: np.ndarray) -> np.ndarray:
+    # `np.linalg.inv` can deadlock in OpenBLAS once the process has forked, as it does for Spark.
+    return np.linalg.pinv(symmetric, rcond=0, hermitian=True)
+
+
 class _Layout:
     """Where each slot of `_state` lies among the regression's terms. The last term is constant.
 
     A number has one term, and a label one per frequent value. The functions that run in tasks are
-    closures over plain arrays, so executors need nothing installed but NumPy, pandas and Arrow.
+    closures over plain arrays, so executors need nothing installed but NumPy and Arrow.
     """
 
     def __init__(self, number_count: int, label_counts: Sequence[int]):
@@ -96,20 +105,20 @@ class _Layout:
 
         self._sparse_terms = sparse_terms
 
-    def product_sums(self, states: DataFrame) -> np.ndarray:
-        """The sums of products of all terms, over a table whose only column holds the states."""
-        size, sparse_terms, slot_count = self._size, self._sparse_terms, len(self._terms)
+    def product_sums(self, rows: DataFrame, sweeps: Sequence[np.ndarray]) -> np.ndarray:
+        """The sums of products of all terms, once the sweeps have filled the rows' gaps."""
+        size, sparse_terms, filled_state = self._size, self._sparse_terms, self._filler(sweeps)
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(size * size)
             for batch in batches:
-                places, values = sparse_terms(batch[0].flatten().to_numpy().reshape(-1, slot_count))
+                places, values = sparse_terms(filled_state(batch))
                 cells = places[:, :, None] * size + places[:, None, :]
                 np.add.at(sums, cells.ravel(), (values[:, :, None] * values[:, None, :]).ravel())
             used = np.flatnonzero(sums)
             yield pa.record_batch({"cell": used, "part": sums[used]})
 
-        parts = states.mapInArrow(add_up, "cell long, part double")
+        parts = rows.select("_state", "_gaps").mapInArrow(add_up, "cell long, part double")
         totals = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow()
         sums = np.zeros(size * size)
         sums[totals["cell"].to_numpy()] = totals["total"].to_numpy()
@@ -117,28 +126,46 @@ class _Layout:
 
     def regress(self, product_sums: np.ndarray) -> np.ndarray:
         """The weights that predict each term, by column, from the terms of all other slots."""
-        precision = np.linalg.inv(product_sums + _PRIOR_ROWS * np.eye(self._size))
+        precision = _inverse(product_sums + _PRIOR_ROWS * np.eye(self._size))
         weights = np.zeros_like(precision)
         for own in self._terms:
-            weights[:, own] = -precision[:, own] @ np.linalg.inv(precision[own, own])
+            weights[:, own] = -precision[:, own] @ _inverse(precision[own, own])
             weights[own, own] = 0
         return weights
 
-    def refill(self, sweeps: Sequence[np.ndarray]) -> Callable[..., Column]:
-        """A function of state and gaps that fills the gaps slot by slot, once for each sweep."""
-        sweeps, sparse_terms = list(sweeps), self._sparse_terms
-        fillable = [(slot, own) for slot, own in enumerate(self._terms) if own.stop > own.start]
-        number_count = self._number_count
-
-        @F.pandas_udf("array<double>")
-        def refilled(states: pd.Series, gap_marks: pd.Series) -> pd.Series:
-            state, gaps = np.stack(states), np.stack(gap_marks)
-            for weights in sweeps:
-                for slot, own in fillable:
-                    places, values = sparse_terms(state[gaps[:, slot]])
-                    scores = np.einsum("rs,rst->rt", values, weights[:, own][places])
-                    best = scores[:, 0] if slot < number_count else scores.argmax(axis=1)
-                    state[gaps[:, slot], slot] = best
-            return pd.Series(list(state))
-
-        return refilled
+    def refill(self, rows: DataFrame, sweeps: Sequence[np.ndarray]) -> DataFrame:
+        """The rows with the gaps of `_state` filled by the sweeps."""
+        filled_state, place = self._filler(sweeps), rows.columns.index("_state")
+
+        def replace_state(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                state, field = filled_state(batch), batch.schema.field(place)
+                lists = pa.FixedSizeListArray.from_arrays(state.ravel(), state.shape[1])
+                yield batch.set_column(place, field, lists.cast(field.type))
+
+        return rows.mapInArrow(replace_state, rows.schema)
+
+    def _filler(self, sweeps: Sequence[np.ndarray]) -> Callable[[pa.RecordBatch], np.ndarray]:
+        """A function that fills a batch's gaps slot by slot, once for each sweep."""
+        sparse_terms, number_count = self._sparse_terms, self._number_count
+        steps = [
+            (slot, weights[:, own].copy())
+            for weights in sweeps
+            for slot, own in enumerate(self._terms)
+            if own.stop > own.start
+        ]
+        slot_count = len(self._terms)
+
+        def filled_state(batch: pa.RecordBatch) -> np.ndarray:
+            state, gaps = (
+                np.array(batch[name].flatten()).reshape(-1, slot_count)
+                for name in ("_state", "_gaps")
+            )
+            for slot, weights in steps:
+                places, values = sparse_terms(state[gaps[:, slot]])
+                scores = sum(value[:, None] * weights[at] for at, value in zip(places.T, values.T))
+                best = scores[:, 0] if slot < number_count else scores.argmax(axis=1)
+                state[gaps[:, slot], slot] = best
+            return state
+
+        return filled_state

@@ -15,6 +15,8 @@ from wardledger.session import run_together
 # The most frequent labels get a weight of their own. Rows with other labels are still used, and
 # are treated as average in that column.
 MAX_LABELS = 1000
+# This share of the values at each end of a column is clipped, so that entry errors weigh little.
+_EXTREME_SHARE = 0.01
 
 
 class Scale(NamedTuple):
@@ -39,6 +41,10 @@ class Scale(NamedTuple):
     def decode(self, encoded: Column) -> Column:
         return self.clip(encoded * self.unit + self.median)
 
+    def coarsen(self, value: Column) -> Column:
+        """The value rounded to a quarter of a unit, which leaves about twenty distinct ones."""
+        return self.decode(F.rint(self.encode(value) * 4) / 4)
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -49,23 +55,15 @@ class Encoding:
     value_counts: Mapping[str, int]
 
     @classmethod
-    def fit(
-        cls,
-        rows: DataFrame,
-        numbers: Sequence[str],
-        labels: Sequence[str],
-        min_label_rows: int = 1,
-        extreme_share: float = 0.01,
-    ) -> "Encoding":
+    def fit(cls, rows: DataFrame, numbers: Sequence[str], labels: Sequence[str]) -> "Encoding":
         def measure_numbers() -> tuple[dict[str, Scale], dict[str, int]]:
             columns = SortedColumns(rows, numbers)
-            found = columns.quantiles([extreme_share, 0.5, 1 - extreme_share])
+            found = columns.quantiles([_EXTREME_SHARE, 0.5, 1 - _EXTREME_SHARE])
             scales = {name: Scale(*[value or 0.0 for value in found[name]]) for name in numbers}
             return scales, columns.counts
 
         (scales, counts), frequent = run_together(
-            rows.sparkSession,
-            [measure_numbers, lambda: _frequent_labels(rows, labels, min_label_rows)],
+            rows.sparkSession, [measure_numbers, lambda: _frequent_labels(rows, labels)]
         )
         return cls(scales, frequent, counts)
 
@@ -83,13 +81,12 @@ class Encoding:
         return assembler.transform(indicators.transform(encoded)).select(*rows.columns, "features")
 
 
-def _frequent_labels(rows: DataFrame, columns: Sequence[str], min_rows: int) -> dict[str, list[str]]:
+def _frequent_labels(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     leaders = (
         rows.unpivot([], list(columns), "name", "label")
         .where(F.col("label").isNotNull())
         .groupBy("name", "label")
         .count()
-        .where(F.col("count") >= min_rows)
         .orderBy(F.desc("count"), "name", "label")
         .take(MAX_LABELS)
     )

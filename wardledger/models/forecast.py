@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardledger.functions.money import sum_or_zero
+
 # Prior deviations on the log scale: level, growth per year, yearly wave and half-yearly wave.
 _PRIOR_DEVIATIONS = np.array([100.0, 0.2, 0.3, 0.3, 0.03, 0.03])
 # How far a month strays from trend and season for reasons other than chance.
@@ -42,7 +44,7 @@ def forecast_admissions(patients: DataFrame, first_month: str, months: int = 6)
     outlook = [
         F.struct(
             F.add_months(F.lit(start.isoformat()).cast("date"), ahead).alias("admission_month"),
-            F.sum(F.when(F.col("offset") == ahead, F.col("count")).otherwise(0)).alias("actual_count"),
+            sum_or_zero(F.when(F.col("offset") == ahead, F.col("count"))).alias("actual_count"),
             (share * float(total)).alias("forecast_count"),
         )
         for ahead, total in enumerate(totals)

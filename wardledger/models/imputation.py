@@ -14,17 +14,14 @@ from wardledger.analytics.cases import per_patient
 from wardledger.functions.missing import UNKNOWN, null_unless_finite
 from wardledger.models.chained import with_guesses
 from wardledger.models.encoding import from_log_size
-from wardledger.models.predictions import CASE_LABELS
 from wardledger.models.raw_cases import CASE_NUMBERS, log_amount, one_case_per_id, with_case_facts
 from wardledger.operators.audit import stack_labelled
 from wardledger.operators.joins import lookup_join
 from wardledger.operators.missing import normalize_missing
-from wardledger.schemas import AMOUNTS, BILLING, PATIENTS, Table
+from wardledger.schemas import AMOUNTS, BILL_LABELS, BILLING, CASE_LABELS, PATIENTS, Table
 from wardledger.sources.scratch import materialize, save_parquet
 
-BILL_LABELS = ("payment_status", "insurance_provider")
-
-# How raw extracts name the provider of an uninsured patient. It isn't a gap to guess an insurer for.
+# How raw extracts name the provider of the uninsured. It isn't a gap to guess an insurer for.
 _UNINSURED = "None"
 
 
@@ -54,7 +51,8 @@ def filled_cells(completed: Completed) -> DataFrame:
 
     def cells(rows: DataFrame, table: Table, numbers: tuple, labels: tuple) -> DataFrame:
         def value_among(names: tuple) -> Column:
-            return F.coalesce(*[F.when(F.col("column_name") == name, F.col(name)) for name in names])
+            chosen = [F.when(F.col("column_name") == name, F.col(name)) for name in names]
+            return F.coalesce(*chosen)
 
         return rows.withColumn("column_name", F.explode("filled_columns")).select(
             F.col(table.key).alias("row_id"),
@@ -82,7 +80,8 @@ def _fill(rows: DataFrame, table: Table, estimates: Mapping[str, Column]) -> Dat
 def _complete_patients(patients: DataFrame, bills: DataFrame) -> DataFrame:
     costs = {f"log_{name}": F.avg(log_amount(name)) for name in AMOUNTS[:2]}
     cases = with_case_facts(patients.distinct())
-    known = lookup_join(cases, per_patient(bills, **costs), "patient_id", "left", sample_from=patients)
+    billed = per_patient(bills, **costs)
+    known = lookup_join(cases, billed, "patient_id", "left", sample_from=patients)
     guessed = with_guesses(materialize(known), [*CASE_NUMBERS, *costs], CASE_LABELS)
     labels = {name: F.col(f"{name}_guess") for name in CASE_LABELS}
     return _fill(guessed, PATIENTS, {"age": F.rint("plausible_age_guess"), **labels})
@@ -91,9 +90,8 @@ def _complete_patients(patients: DataFrame, bills: DataFrame) -> DataFrame:
 def _complete_bills(bills: DataFrame, patients: DataFrame) -> DataFrame:
     sizes = {f"log_{name}": log_amount(name) for name in AMOUNTS}
     known = lookup_join(bills, one_case_per_id(with_case_facts(patients)), "patient_id", "left")
-    guessed = with_guesses(
-        materialize(known.withColumns(sizes)), [*sizes, *CASE_NUMBERS], [*BILL_LABELS, *CASE_LABELS]
-    )
+    facts = materialize(known.withColumns(sizes))
+    guessed = with_guesses(facts, [*sizes, *CASE_NUMBERS], BILL_LABELS, hints=CASE_LABELS)
 
     # A total is the sum of the two costs. Arithmetic settles what it can, and the model the rest.
     treatment, medication, total = (null_unless_finite(F.col(name)) for name in AMOUNTS)
@@ -105,4 +103,5 @@ def _complete_bills(bills: DataFrame, patients: DataFrame) -> DataFrame:
     medication = F.coalesce(medication, total - treatment, F.round(likely_medication, 2))
     amounts = [treatment, medication, F.coalesce(treatment + medication, likely_total)]
     estimates = {name: F.round(amount, 2) for name, amount in zip(AMOUNTS, amounts)}
-    return _fill(guessed, BILLING, estimates | {name: F.col(f"{name}_guess") for name in BILL_LABELS})
+    estimates |= {name: F.col(f"{name}_guess") for name in BILL_LABELS}
+    return _fill(guessed, BILLING, estimates)

@@ -1,17 +1,19 @@
-"""Linear and logistic models over encoded columns. Spark ML fits both in very few passes."""
+"""Linear and logistic models over encoded columns, fitted with Spark ML."""
 
 from collections.abc import Sequence
 
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.models.encoding import Encoding
+from wardledger.sources.scratch import temporary
 
 # Each weight is drawn towards zero as if this many further rows had shown no effect, which keeps
 # rare diagnoses near the average.
 _PRIOR_ROWS = 3.0
-_LOGISTIC_PENALTY = 0.01
 
 
 def with_estimate(
@@ -30,7 +32,7 @@ def with_estimate(
     examples, scale = encoding.value_counts[target], encoding.scales[target]
     if scale.low == scale.high:
         return rows.withColumn(name, F.lit(scale.median if examples else None).cast("double"))
-    labelled = training.where(F.col(target).isNotNull()).withColumn("label", scale.clip(F.col(target)))
+    labelled = training.dropna(subset=target).withColumn("label", scale.clip(F.col(target)))
     # Spark ML divides the penalty by the target's deviation, and the squared error by the rows.
     regression = LinearRegression(
         solver="normal",
@@ -53,14 +55,21 @@ def with_probability(
 ) -> DataFrame:
     """Add `name`: the probability that a boolean target is true, by logistic regression.
 
-    It is null only without training rows, all of which must have a target.
+    It is null only without training rows, all of which must have a target. The fit takes many
+    passes, so similar training rows are first merged into weighted cells.
     """
-    labelled = training.withColumn("label", F.col(target).cast("double"))
-    (share,) = labelled.agg(F.avg("label")).first()
-    if share in (None, 0, 1):
-        return rows.withColumn(name, F.lit(share).cast("double"))
-    regression = GeneralizedLinearRegression(
-        family="binomial", regParam=_LOGISTIC_PENALTY, tol=1e-3, predictionCol=name
-    )
-    model = regression.fit(encoding.with_features(labelled, numbers))
-    return model.transform(encoding.with_features(rows, numbers)).select(*rows.columns, name)
+    coarse = [encoding.scales[each].coarsen(F.col(each)).alias(each) for each in numbers]
+    label = F.col(target).cast("double").alias("label")
+    merged = training.groupBy(*coarse, *encoding.labels, label).count()
+    with temporary(rows.sparkSession, merged) as cells:
+        examples = dict(cells.groupBy("label").sum("count").collect())
+        if len(examples) < 2:
+            return rows.withColumn(name, F.lit(next(iter(examples), None)).cast("double"))
+        regression = LogisticRegression(
+            weightCol="count",
+            standardization=False,
+            regParam=_PRIOR_ROWS / sum(examples.values()),
+        )
+        model = regression.fit(encoding.with_features(cells, numbers))
+    scored = model.transform(encoding.with_features(rows, numbers))
+    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))

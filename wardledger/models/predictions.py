@@ -8,27 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.analytics.cases import is_pending, per_patient, with_patient
-from wardledger.functions.dates import stay_days
+from wardledger.functions.dates import known_stay
 from wardledger.functions.missing import UNKNOWN
 from wardledger.models.encoding import Encoding, from_log_size, log_size
 from wardledger.models.linear import with_estimate, with_probability
+from wardledger.schemas import CASE_LABELS
 from wardledger.sources.scratch import materialize, temporary
 
-CASE_LABELS = ("gender", "diagnosis", "ward")
-
-# A yes or no tells little, so a label needs this many bills before it gets a risk of its own.
-_MIN_BILLS_PER_LABEL = 30
-
 
 def admitted_before(cutoff: str) -> Column:
     return F.col("admission_date") < F.lit(cutoff).cast("date")
 
 
-def known_stay() -> Column:
-    """The stay in days, unless it is negative."""
-    return F.when(stay_days() >= 0, stay_days())
-
-
 def predict_stays(patients: DataFrame, cutoff: str) -> DataFrame:
     """Each later patient's `actual_stay` and the `predicted_stay` as of their admission.
 
@@ -58,12 +49,14 @@ def predict_bill_costs(patients: DataFrame, billing: DataFrame, cutoff: str) ->
         log_total=F.avg(log_size(F.col("total_amount"))),
     )
     examples = cases.where(admitted_before(cutoff)).join(totals, "patient_id")
-    with temporary(cases.sparkSession, examples.select(*inputs, *CASE_LABELS, "log_total")) as history:
+    narrow = examples.select(*inputs, *CASE_LABELS, "log_total")
+    with temporary(cases.sparkSession, narrow) as history:
         encoding = Encoding.fit(history, [*inputs, "log_total"], CASE_LABELS)
         later = cases.where(~admitted_before(cutoff))
         priced = with_estimate(later, "estimate", history, "log_total", inputs, encoding)
     expected = from_log_size(F.col("estimate")).alias("expected_amount")
-    return with_patient(billing, priced, expected).select("bill_id", "total_amount", "expected_amount")
+    bills = with_patient(billing, priced, expected)
+    return bills.select("bill_id", "total_amount", "expected_amount")
 
 
 def predict_pending_risk(patients: DataFrame, billing: DataFrame, cutoff: str) -> DataFrame:
@@ -84,7 +77,7 @@ def predict_pending_risk(patients: DataFrame, billing: DataFrame, cutoff: str) -
         )
     )
     history = bills.where(F.col("is_history") & F.col("is_pending").isNotNull())
-    encoding = Encoding.fit(history, numbers, labels, _MIN_BILLS_PER_LABEL)
+    encoding = Encoding.fit(history, numbers, labels)
     later = bills.where(~F.col("is_history"))
     scored = with_probability(later, "risk", history, "is_pending", numbers, encoding)
     return scored.select("bill_id", "is_pending", "risk")

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardledger.functions.dates import known_stay
 from wardledger.functions.missing import null_unless_finite
 from wardledger.models.encoding import log_size
-from wardledger.models.predictions import CASE_LABELS, known_stay
 from wardledger.operators.changes import latest_per_key
 from wardledger.operators.dates import parse_dates
-from wardledger.schemas import DATES
+from wardledger.schemas import CASE_LABELS, DATES
 
 CASE_NUMBERS = ("plausible_age", "log_stay")
 CASE_FACTS = (*CASE_NUMBERS, *CASE_LABELS)

@@ -59,7 +59,8 @@ def _solve(sums: Row) -> tuple[float | None, ...]:
     def scatter(a: str, b: str) -> Fraction:
         return total[f"{a}_{b}"] - total[a] * total[b] / total["n"]
 
-    age_age, age_stay, stay_stay = scatter("age", "age"), scatter("age", "stay"), scatter("stay", "stay")
+    age_age, stay_stay = scatter("age", "age"), scatter("stay", "stay")
+    age_stay = scatter("age", "stay")
     age_y, stay_y, y_y = scatter("age", "y"), scatter("stay", "y"), scatter("y", "y")
     determinant = age_age * stay_stay - age_stay**2
     if not determinant:

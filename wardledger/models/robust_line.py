@@ -42,7 +42,8 @@ class _Grid(NamedTuple):
     amount: np.ndarray
 
     def error(self, line: _Line) -> float:
-        return float(np.sum(self.share * np.abs(self.amount - line.slope * self.stay - line.intercept)))
+        residual = self.amount - line.slope * self.stay - line.intercept
+        return float(np.sum(self.share * np.abs(residual)))
 
 
 def robust_cost_line(patients: DataFrame, billing: DataFrame) -> DataFrame:

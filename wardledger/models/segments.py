@@ -46,7 +46,8 @@ def patient_segments(patients: DataFrame, billing: DataFrame, segments: int = 5)
             break
         centres, means = means, next_means
 
-    own = [F.when(F.col("segment") == each, _squared_distance(mean)) for each, mean in means.items()]
+    segment = F.col("segment")
+    own = [F.when(segment == number, _squared_distance(mean)) for number, mean in means.items()]
     return points.withColumn("segment", _nearest(centres)).select(
         "patient_id", "segment", F.sqrt(F.coalesce(*own)).alias("distance")
     )
@@ -76,7 +77,7 @@ def _squared_distance(centre: Sequence[float]) -> Column:
 def _nearest(centres: Centres) -> Column:
     """The nearest centre's number. Rounding keeps float noise from deciding a tie."""
     choices = [
-        F.struct(F.rint(_squared_distance(centre) * 1e9).alias("gap"), F.lit(number).alias("number"))
+        F.struct(F.rint(_squared_distance(centre) * 1e9), F.lit(number).alias("number"))
         for number, centre in centres.items()
     ]
     return F.array_min(F.array(*choices))["number"]

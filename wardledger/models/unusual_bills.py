@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from wardledger.models.encoding import Encoding, from_log_size, log_size
 from wardledger.models.linear import with_estimate
-from wardledger.models.predictions import CASE_LABELS
 from wardledger.models.raw_cases import CASE_NUMBERS, log_amount, one_case_per_id, with_case_facts
 from wardledger.operators.joins import lookup_join
 from wardledger.operators.missing import normalize_missing
 from wardledger.operators.ordering import number_rows
 from wardledger.operators.outliers import Quartiles, column_quartiles
-from wardledger.schemas import AMOUNTS
+from wardledger.schemas import AMOUNTS, CASE_LABELS
 from wardledger.sources.scratch import materialize
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -35,7 +34,11 @@ def rank_unusual_bills(raw_patients: DataFrame, raw_billing: DataFrame) -> DataF
 
     has_case = F.col("has_case").isNotNull()
     sides = {"known": has_case, "unknown": ~has_case}
-    gaps = {f"{name}_{side}": F.when(on, _gap(name)) for name in AMOUNTS for side, on in sides.items()}
+    gaps = {
+        f"{name}_{side}": F.when(applies, _gap(name))
+        for name in AMOUNTS
+        for side, applies in sides.items()
+    }
     spreads = column_quartiles(compared.withColumns(gaps), list(gaps))
     findings = [
         F.when(has_case, _finding(name, spreads[f"{name}_known"])).otherwise(
@@ -56,7 +59,8 @@ def _expected_sizes(bills: DataFrame, cases: DataFrame) -> DataFrame:
     encoding = Encoding.fit(examples, [*CASE_NUMBERS, *AMOUNTS], CASE_LABELS)
     estimated = examples
     for name in AMOUNTS:
-        estimated = with_estimate(estimated, f"usual_{name}", examples, name, CASE_NUMBERS, encoding)
+        usual = f"usual_{name}"
+        estimated = with_estimate(estimated, usual, examples, name, CASE_NUMBERS, encoding)
     return estimated.select("patient_id", "has_case", *[f"usual_{name}" for name in AMOUNTS])
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardledger.operators.joins import hot_keys, lookup_join, rows_with_keys_of
+from wardledger.operators.joins import hot_keys, rows_with_keys_of
 from wardledger.operators.ordering import number_rows
 from wardledger.schemas import MESSAGE_ORDER
 
@@ -68,8 +68,8 @@ def value_periods(messages: DataFrame, key: str, value: str) -> DataFrame:
     hot = hot_keys(narrow, [key])
     if hot is None:
         return _periods_by_window(narrow, key, value)
-    ordinary = lookup_join(narrow, hot, key, "left_anti")
-    crowded = lookup_join(narrow, hot, key, "left_semi")
+    ordinary = narrow.join(F.broadcast(hot), key, "left_anti")
+    crowded = narrow.join(F.broadcast(hot), key, "left_semi")
     return _periods_by_window(ordinary, key, value).union(_periods_by_join(crowded, key, value))
 
 

@@ -49,5 +49,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_stars(edges: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other link."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
+    degrees = ends.groupBy("node").agg(
+        F.max("is_high").alias("is_high"), F.count("*").alias("links")
+    )
     return degrees.where((F.col("is_high") == 1) & (F.col("links") > 1)).isEmpty()

@@ -2,33 +2,27 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, NumericType, StructField
+from pyspark.sql.types import IntegralType, NumericType, StructField
 
 from wardledger.functions.columns import column
 from wardledger.functions.missing import null_if_nan
+from wardledger.functions.money import to_money
 from wardledger.functions.text import names_where
-from wardledger.schemas import Table
-
-# Amounts are first rounded to six places, so that binary noise can't decide a half cent.
-_DENOISED = DecimalType(38, 6)
+from wardledger.schemas import MONEY, Table
 
 
 def _stored_value(field: StructField) -> Column:
     value = column(field.name)
-    if isinstance(field.dataType, DecimalType):
-        value = value.try_cast(_DENOISED)
-    elif isinstance(field.dataType, IntegralType):
-        value = F.round(value)
+    if field.dataType == MONEY:
+        return to_money(value)
+    if isinstance(field.dataType, IntegralType):
+        # `round` is exact but slow, and only halves need it; `rint` would take them to even.
+        value = F.when(F.abs(value % 1) == 0.5, F.round(value)).otherwise(F.rint(value))
     return value.try_cast(field.dataType)
 
 
 def _overflows(field: StructField) -> Column:
-    value = null_if_nan(column(field.name))
-    suspect = value.isNotNull()
-    if isinstance(field.dataType, DecimalType):
-        # Converting to a decimal is costly, and only values near the limit can overflow.
-        suspect &= F.abs(value) > 10.0 ** (field.dataType.precision - field.dataType.scale - 1)
-    return suspect & _stored_value(field).isNull()
+    return null_if_nan(column(field.name)).isNotNull() & _stored_value(field).isNull()
 
 
 def stored_values(table: Table) -> list[Column]:

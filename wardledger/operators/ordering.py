@@ -23,7 +23,8 @@ def number_rows(
         .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
     slice_key = [*within, "_slice"]
-    rows_before = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_slice")) - F.col("_rows")
+    slice_order = Window.partitionBy(*within).orderBy("_slice")
+    rows_before = F.sum("_rows").over(slice_order) - F.col("_rows")
     shifts = (
         sliced.groupBy(*slice_key)
         .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))

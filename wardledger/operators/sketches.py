@@ -38,7 +38,8 @@ def column_cardinality(rows: DataFrame) -> DataFrame:
     partials, measures = [], {}
     for index, name in enumerate(rows.columns):
         count, sketch = f"count{index}", f"sketch{index}"
-        partials += [F.count(column(name)).alias(count), _distinct_sketch(column(name)).alias(sketch)]
+        value = column(name)
+        partials += [F.count(value).alias(count), _distinct_sketch(value).alias(sketch)]
         measures[name] = {
             "value_count": sum_or_zero(count),
             "distinct_estimate": _merged_estimate(sketch),

@@ -112,7 +112,8 @@ def read_cleaning_reports(spark: SparkSession, output_dir: str) -> DataFrame:
     for table in (PATIENTS, BILLING):
         report = json.loads(Location(spark, report_path(output_dir, table)).read_text())
         rows += [(table.name, *figure) for figure in _figures(report)]
-    return small_table(spark, rows, "dataset string, measure string, column_name string, value long")
+    schema = "dataset string, measure string, column_name string, value long"
+    return small_table(spark, rows, schema)
 
 
 def _nested_report(table: Table, counts: list[Row], **other_actions: Any) -> Report:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.operators.audit import stack_labelled
-from wardledger.plans.screening import LOADED, LoadError, Screened, screen
+from wardledger.operators.joins import distinct_keys
+from wardledger.plans.screening import LOADED, LoadError, Screened, screen, with_outcome
 from wardledger.schemas import BILLING, PATIENTS, Table
 from wardledger.sources.csv_files import read_csv
 from wardledger.sources.files import Location
@@ -46,15 +47,33 @@ def adopt_tables(store: TableStore, patients_path: str, billing_path: str) -> No
     No data moves: the store reads those files until it replaces their rows, and never alters them.
     """
     paths = [str(Location(store.spark, path)) for path in (patients_path, billing_path)]
-    store.publish({table.name: Written(table.schema, (path,)) for table, path in zip(TABLES, paths)})
+    store.publish({each.name: Written(each.schema, (path,)) for each, path in zip(TABLES, paths)})
 
 
 def stored_row_counts(store: TableStore) -> DataFrame:
     """The `row_count` of each stored table."""
-    counts = {each.name: store.read(each.name).agg(F.count("*").alias("row_count")) for each in TABLES}
+    row_count = F.count("*").alias("row_count")
+    counts = {table.name: store.read(table.name).agg(row_count) for table in TABLES}
     return stack_labelled("table_name", counts)
 
 
+def verify_tables(store: TableStore) -> DataFrame:
+    """Each stored table's `row_count`, and how many of its rows break a type or a key.
+
+    Loads let no such row in, but adopted tables have never been checked.
+    """
+    patients = store.read(PATIENTS.name)
+    judged = {
+        PATIENTS.name: with_outcome(patients, PATIENTS),
+        BILLING.name: with_outcome(
+            store.read(BILLING.name), BILLING, patients=distinct_keys(patients, PATIENTS.key)
+        ),
+    }
+    violations = F.count_if(F.col("outcome") != LOADED)
+    counts = F.count("*").alias("row_count"), violations.alias("violations")
+    return stack_labelled("table_name", {name: rows.agg(*counts) for name, rows in judged.items()})
+
+
 def run_loader(
     spark: SparkSession, patients_csv: str, billing_csv: str, store_dir: str, multiline: bool = True
 ) -> DataFrame:
@@ -75,7 +94,8 @@ def run_loader(
 def fingerprint(delivery: DataFrame) -> str:
     """An id for a delivery that is read from files. It changes when any of the files does."""
     spark = delivery.sparkSession
-    files = [(path, *Location(spark, unquote(path)).size_and_time()) for path in sorted(delivery.inputFiles())]
+    paths = sorted(map(unquote, delivery.inputFiles()))
+    files = [(path, *Location(spark, path).size_and_time()) for path in paths]
     return hashlib.sha256(repr(files).encode()).hexdigest()
 
 
@@ -89,7 +109,8 @@ def write_new_patients(store: TableStore, patients: DataFrame, delivery_id: str)
     if unfinished_delivery(store) != delivery_id:
         store.publish({}, {_UNFINISHED: {"delivery": delivery_id}})
     if "patients" not in store.notes[_UNFINISHED]:
-        progress = {"delivery": delivery_id, "patients": screen(store, patients, PATIENTS).to_json()}
+        written = screen(store, patients, PATIENTS)
+        progress = {"delivery": delivery_id, "patients": written.to_json()}
         store.publish({}, {_UNFINISHED: progress})
     return Screened.from_json(store.notes[_UNFINISHED]["patients"])
 
@@ -146,7 +167,9 @@ def replace_strictly(store: TableStore, patients: DataFrame, billing: DataFrame)
         (name, each.accepted_rows + each.rejected_rows, each.rejected_rows, committed, stored[name])
         for name, each in ((PATIENTS.name, new_patients), (BILLING.name, new_bills))
     ]
-    schema = "table_name string, staged_rows long, violations long, committed boolean, stored_rows long"
+    schema = (
+        "table_name string, staged_rows long, violations long, committed boolean, stored_rows long"
+    )
     return small_table(store.spark, verdicts, schema)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.text import names_where
 from wardledger.operators.changes import replace_rows, transitions
 from wardledger.operators.conform import conform
-from wardledger.operators.joins import distinct_keys, flag_matches, lookup_join, rows_with_keys_of
+from wardledger.operators.joins import flag_matches, lookup_join, rows_with_keys_of
 from wardledger.plans.loading import quarantine_of
 from wardledger.plans.screening import screen
 from wardledger.schemas import BILLING, MESSAGE_ORDER, PATIENTS, Table
@@ -115,11 +115,11 @@ def preview_delivery(stored: DataFrame, delivery: DataFrame, table: Table) -> Da
         .when(old != new, "changed")
         .otherwise("unchanged")
     )
-    differing = names_where({name: ~old[name].eqNullSafe(new[name]) for name in table.value_columns})
+    differs = {name: ~old[name].eqNullSafe(new[name]) for name in table.value_columns}
     return (
         stored.select(table.key, record.alias("old"))
         .join(delivered, table.key, "full")
         .select(table.key, change.alias("change"), "old", "new")
-        .withColumn("changed_columns", F.when(F.col("change") == "changed", differing))
+        .withColumn("changed_columns", F.when(F.col("change") == "changed", names_where(differs)))
         .drop("old", "new")
     )

@@ -65,7 +65,8 @@ class RunningReport:
             lost = self.shares(changes.where(F.col("old").isNotNull()).select("old.*"))
             group, *measures = gained.columns
             taken_out = lost.select(group, *[(-F.col(name)).alias(name) for name in measures])
-            before = store.read(self.name) if self.name in store else self.shares(self._stored(store))
+            is_saved = self.name in store
+            before = store.read(self.name) if is_saved else self.shares(self._stored(store))
             return store.write(
                 {
                     self.name: self._summed([before.select(*gained.columns), gained, taken_out]),

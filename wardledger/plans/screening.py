@@ -53,16 +53,15 @@ class Screened(NamedTuple):
 
 
 def with_outcome(
-    delivery: DataFrame,
+    rows: DataFrame,
     table: Table,
     stored: DataFrame | None = None,
     patients: DataFrame | None = None,
 ) -> DataFrame:
-    """The delivered rows, with null for every gap, and their `outcome`.
+    """The rows with their `outcome`.
 
     Keys in `stored` count as taken. With `patients`, the foreign key is checked against them.
     """
-    rows = normalize_missing(delivery.select(*table.columns))
     judged = lookup_join(rows, _key_problems(rows, table, stored), table.key, "left")
     outcome = (
         F.when(violations(table).isNotNull(), "bad_value")
@@ -94,10 +93,11 @@ def screen(
 ) -> Screened:
     """Judge a delivery and write its accepted and rejected rows apart, in a single pass.
 
-    The written rows are then counted, and must add up to the delivered ones.
+    Every spelling of a gap is read as null. The written rows are counted afterwards, and must add
+    up to the delivered ones.
     """
     is_accepted = F.col("outcome") == LOADED
-    judged = with_outcome(delivery, table, stored, patients).select(
+    judged = with_outcome(normalize_missing(delivery), table, stored, patients).select(
         *stored_values(table),
         "outcome",
         F.when(~is_accepted, F.struct(*table.columns)).alias("delivered"),
@@ -115,5 +115,5 @@ def screen(
     counted = [delivery, accepted.read(store.spark), rejected.read(store.spark)]
     delivered_rows, *written_rows = run_together(store.spark, [rows.count for rows in counted])
     if sum(written_rows) != delivered_rows:
-        raise LoadError(f"{table.name}: {delivered_rows} rows delivered, {sum(written_rows)} written")
+        raise LoadError(f"Wrote {sum(written_rows)} of {delivered_rows} rows for {table.name}")
     return Screened(accepted, rejected, *written_rows)

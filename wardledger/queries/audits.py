@@ -1,16 +1,19 @@
-"""What the raw extracts look like, and what cleaning does to them."""
+"""What the raw extracts look like, what cleaning does to them, and what it leaves behind."""
+
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.analytics import audits
-from wardledger.operators import dates
+from wardledger.operators import dates, labels
+from wardledger.operators.audit import stack_labelled
 from wardledger.queries import shared_sql as sql
 from wardledger.queries.shared_sql import each, stacked
-from wardledger.queries.support import raw_tables
-from wardledger.schemas import AMOUNTS, DATES
+from wardledger.queries.support import raw_tables, stored_tables
+from wardledger.schemas import AMOUNTS, BILL_LABELS, CASE_LABELS, DATES
 from wardledger.sources.tables import read_table
 
-_LOOSE_FORM_SQL = "translate(trim(@, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+_LOOSE_FORM_SQL = f"translate(trim(@, ' '), '{ascii_lowercase}', '{ascii_uppercase}')"
 
 
 def date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +47,8 @@ SELECT CASE WHEN patient_id IS NULL THEN 'missing_id'
         WHEN {each(f"{_LOOSE_FORM_SQL} IN (SELECT {_LOOSE_FORM_SQL} FROM kept)", ["patient_id"])}
             THEN 'id_mistyped'
         ELSE 'no_such_patient' END AS cause,
-    count(*) AS bill_count, count(DISTINCT patient_id) AS id_count, sum(total_amount) AS total_amount
+    count(*) AS bill_count, count(DISTINCT patient_id) AS id_count,
+    sum(total_amount) AS total_amount
 FROM distinct_bills GROUP BY cause
 """
 
@@ -83,6 +87,32 @@ FROM fenced_bills WHERE payment_status = 'Insurance Claimed' GROUP BY insurance_
 """
 
 
+_LABEL_COLUMNS = {"patients": CASE_LABELS, "billing": BILL_LABELS}
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored labels that are mere misspellings of a commoner one, and so split the reports."""
+    variants = {
+        name: labels.label_variants(rows, columns)
+        for (name, columns), rows in zip(_LABEL_COLUMNS.items(), stored_tables(spark, data_dir))
+    }
+    return stack_labelled("table_name", variants)
+
+
+_LABELS_SQL = "\nUNION ALL\n".join(
+    stacked(f"SELECT '{name}' AS table_name, '@' AS column_name, @ AS label FROM {name}", columns)
+    for name, columns in _LABEL_COLUMNS.items()
+)
+LABEL_VARIANTS_SQL = f"""
+SELECT *, first(label) OVER family AS usual_label, first(row_count) OVER family AS usual_row_count
+FROM (SELECT *, count(*) AS row_count FROM ({_LABELS_SQL}) WHERE label IS NOT NULL GROUP BY ALL)
+WINDOW family AS (
+    PARTITION BY column_name, {each(_LOOSE_FORM_SQL, ["label"])} ORDER BY row_count DESC, label
+)
+QUALIFY label <> usual_label
+"""
+
+
 def repeat_registration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw patient id with the group of ids that record the same stay."""
     return audits.repeat_registration_groups(read_table(spark, data_dir, "raw_patients"))

@@ -158,6 +158,17 @@ SELECT * FROM (
 """
 
 
+def drop_undated(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The delivered patients who have at least one date. Saves the number of the others."""
+    patients = read_table(spark, data_dir, "staged_patients")
+    return _with_saved_report(dates.drop_undated(patients, DATES), output_dir)
+
+
+DROP_UNDATED_SQL = """
+SELECT * FROM staged_patients WHERE admission_date IS NOT NULL OR discharge_date IS NOT NULL
+"""
+
+
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw amount's exact quartiles and fences, and how many values lie beyond them."""
     return outliers.outlier_summary(read_table(spark, data_dir, "raw_billing"), AMOUNTS)

@@ -28,7 +28,8 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_patients_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many patients were billed per provider and status, per provider, and in all."""
     billing = read_table(spark, data_dir, "billing")
-    rollup = sketches.distinct_rollup(billing, ["insurance_provider", "payment_status"], "patient_id")
+    groups = ["insurance_provider", "payment_status"]
+    rollup = sketches.distinct_rollup(billing, groups, "patient_id")
     return rollup.withColumnsRenamed(
         {"row_count": "bill_count", "distinct_estimate": "patient_estimate"}
     )

@@ -22,7 +22,9 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 ORPHAN_ROWS_SQL = "SELECT * FROM staged_billing ANTI JOIN staged_patients USING (patient_id)"
 
 
-def integrity_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def integrity_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """One row on the delivery's bills without a patient. Saves the ids that they name."""
     patients, billing = staged_tables(spark, data_dir)
     folder = f"{output_folder(spark, output_dir)}/invalid_patient_ids"
@@ -96,7 +98,9 @@ def conform_billing(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(conform(read_table(spark, data_dir, "staged_billing"), BILLING))
 
 
-CONFORM_BILLING_SQL = f"SELECT * REPLACE ({DOUBLE_AMOUNTS}) FROM {conformed_bills('staged_billing')}"
+CONFORM_BILLING_SQL = f"""
+SELECT * REPLACE ({DOUBLE_AMOUNTS}) FROM {conformed_bills("staged_billing")}
+"""
 
 
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,13 +108,14 @@ def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_delivery(*read_tables(spark, data_dir, "billing", "staged_billing"), BILLING)
 
 
+_NAME_IF_DIFFERENT_SQL = "CASE WHEN billing.@ IS DISTINCT FROM delivered.@ THEN '@' END"
 DELIVERY_DIFF_SQL = f"""
 WITH delivered AS (
     SELECT DISTINCT ON (bill_id) *, count(*) OVER (PARTITION BY bill_id) AS n
     FROM {conformed_bills("staged_billing")} WHERE bill_id IS NOT NULL
 ), compared AS (
     SELECT bill_id, concat_ws(',',
-        {each("CASE WHEN billing.@ IS DISTINCT FROM delivered.@ THEN '@' END", BILLING.value_columns)}
+        {each(_NAME_IF_DIFFERENT_SQL, BILLING.value_columns)}
     ) AS differing,
     CASE WHEN n IS NULL THEN 'absent' WHEN n > 1 OR violations IS NOT NULL THEN 'unloadable'
         WHEN billing.bill_id IS NULL THEN 'new' WHEN differing <> '' THEN 'changed'

@@ -9,13 +9,42 @@ from wardledger.operators.audit import stack_labelled
 from wardledger.operators.joins import lookup_join
 from wardledger.plans import loading, maintenance
 from wardledger.plans.running_reports import MONTHLY_ADMISSIONS
-from wardledger.queries.shared_sql import BILL_COLUMNS, DOUBLE_AMOUNTS, LOADING_STEPS, MONTH, latest
+from wardledger.queries.shared_sql import (
+    BILL_COLUMNS,
+    DOUBLE_AMOUNTS,
+    LOADING_STEPS,
+    MONTH,
+    conformed_bills,
+    conformed_patients,
+    latest,
+    row_outcome,
+)
 from wardledger.queries.support import output_folder, staged_tables, stored_copies, with_doubles
+from wardledger.schemas import PATIENTS
 from wardledger.session import run_together
 from wardledger.sources.store import TableStore
 from wardledger.sources.tables import read_table, read_tables, small_table
 
 
+def verify_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How many rows each stored table holds, and how many of them break a type or a key."""
+    return loading.verify_tables(stored_copies(spark, data_dir, output_dir))
+
+
+VERIFY_LOAD_SQL = f"""
+SELECT 'patients' AS table_name, count(*) AS row_count, count(*) FILTER (faulty) AS violations
+FROM (
+    SELECT {row_outcome("patient_id")} <> 'loaded' AS faulty FROM {conformed_patients("patients")}
+)
+UNION ALL
+SELECT 'billing', count(*), count(*) FILTER (faulty OR orphan) FROM (
+    SELECT {row_outcome("bill_id")} <> 'loaded' AS faulty,
+        patient_id IS NOT NULL AND patient_id NOT IN (SELECT patient_id FROM patients) AS orphan
+    FROM {conformed_bills("billing")}
+)
+"""
+
+
 def resume_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivery in two sittings, and return the stored bills with their patient's ward.
 
@@ -53,7 +82,8 @@ WITH {LOADING_STEPS}, verdicts AS (
         (SELECT count(*) FROM patients) AS old_rows
     FROM judged_patients
     UNION ALL
-    SELECT 'billing', count(*), count(*) FILTER (outcome <> 'loaded'), (SELECT count(*) FROM billing)
+    SELECT 'billing', count(*), count(*) FILTER (outcome <> 'loaded'),
+        (SELECT count(*) FROM billing)
     FROM judged_bills
 )
 SELECT table_name, staged_rows, violations, sum(violations) OVER () = 0 AS committed,
@@ -62,7 +92,9 @@ FROM verdicts
 """
 
 
-def table_load_modes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def table_load_modes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the delivered patients in each mode, into a store of its own, and compare row counts."""
     folder = output_folder(spark, output_dir)
     delivery = read_table(spark, data_dir, "staged_patients")
@@ -71,14 +103,16 @@ def table_load_modes(spark: SparkSession, data_dir: str, output_dir: str | None
         store = stored_copies(spark, data_dir, f"{folder}/{mode}")
         before, refused = dict(loading.stored_row_counts(store).collect()), False
         try:
-            loading.load_table(store, loading.PATIENTS, delivery, mode)
+            loading.load_table(store, PATIENTS, delivery, mode)
         except loading.TableExistsError:
             refused = True
         after = loading.stored_row_counts(store).collect()
         return [(mode, name, before[name], count, refused) for name, count in after]
 
     loads = run_together(spark, [partial(load, mode) for mode in loading.LOAD_MODES])
-    schema = "load_mode string, table_name string, rows_before long, rows_after long, refused boolean"
+    schema = (
+        "load_mode string, table_name string, rows_before long, rows_after long, refused boolean"
+    )
     return small_table(spark, [row for rows in loads for row in rows], schema)
 
 
@@ -124,14 +158,16 @@ def upsert_patients(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Merge in the delivered patients, and return all stored ones with what happened to each."""
     store = stored_copies(spark, data_dir, output_dir)
     actions = maintenance.upsert_patients(store, read_table(spark, data_dir, "staged_patients"))
-    return store.read("patients").join(actions, "patient_id", "left").fillna({"action": "unchanged"})
+    merged = store.read("patients").join(actions, "patient_id", "left")
+    return merged.fillna({"action": "unchanged"})
 
 
 UPSERT_PATIENTS_SQL = f"""
 WITH {LOADING_STEPS}, changed AS (SELECT * FROM loaded_patients EXCEPT SELECT * FROM patients)
 SELECT *, 'unchanged' AS action FROM patients ANTI JOIN changed USING (patient_id)
 UNION ALL
-SELECT *, CASE WHEN patient_id IN (SELECT patient_id FROM patients) THEN 'updated' ELSE 'inserted' END
+SELECT *,
+    CASE WHEN patient_id IN (SELECT patient_id FROM patients) THEN 'updated' ELSE 'inserted' END
 FROM changed
 """
 

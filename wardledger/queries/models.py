@@ -50,7 +50,7 @@ def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_bill_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw bills, ranked by how far their amounts are from what the case would suggest."""
-    return rank_unusual_bills(*raw_tables(spark, data_dir))
+    return rank_unusual_bills(*raw_tables(spark, data_dir)).orderBy("audit_rank")
 
 
 def model_based_imputation(

@@ -60,7 +60,9 @@ _BILL_GAPS = f"{each(TEXT + ' AS @', BILL_TEXTS)}, {each(NUMBER + ' AS @', AMOUN
 _AGE_GAP = each(NUMBER + " AS @", ["age"])
 
 GAP_STEPS = f"""
-raw_cases AS (SELECT * REPLACE ({each(TEXT + " AS @", PATIENT_TEXTS)}, {_AGE_GAP}) FROM raw_patients),
+raw_cases AS (
+    SELECT * REPLACE ({each(TEXT + " AS @", PATIENT_TEXTS)}, {_AGE_GAP}) FROM raw_patients
+),
 raw_bills AS (SELECT * REPLACE ({_BILL_GAPS}) FROM raw_billing)
 """
 
@@ -85,7 +87,8 @@ filled_bills AS (
 ),
 fenced_bills AS (SELECT * FROM filled_bills, (SELECT {AMOUNT_FENCES} FROM filled_bills)),
 cleaned_bills AS (
-    SELECT {BILL_COLUMNS} FROM (SELECT * REPLACE ({each(CLAMPED + " AS @", AMOUNTS)}) FROM fenced_bills)
+    SELECT {BILL_COLUMNS}
+    FROM (SELECT * REPLACE ({each(CLAMPED + " AS @", AMOUNTS)}) FROM fenced_bills)
 )
 """
 
@@ -118,7 +121,7 @@ def conformed_bills(rows: str) -> str:
     )"""
 
 
-def _outcome(key: str) -> str:
+def row_outcome(key: str) -> str:
     return f"""CASE
         WHEN violations IS NOT NULL THEN 'bad_value'
         WHEN {key} IS NULL THEN 'null_key'
@@ -132,7 +135,7 @@ delivered_patients AS (
 ),
 delivered_bills AS (SELECT * REPLACE ({_BILL_GAPS}) FROM staged_billing),
 judged_patients AS (
-    SELECT *, {_outcome("patient_id")} AS outcome FROM {conformed_patients("delivered_patients")}
+    SELECT *, {row_outcome("patient_id")} AS outcome FROM {conformed_patients("delivered_patients")}
 ),
 loaded_patients AS (SELECT {PATIENT_COLUMNS} FROM judged_patients WHERE outcome = 'loaded'),
 judged_bills AS (
@@ -140,7 +143,7 @@ judged_bills AS (
         WHEN outcome = 'loaded' AND patient_id IS NOT NULL
             AND patient_id NOT IN (SELECT patient_id FROM loaded_patients) THEN 'orphan'
         ELSE outcome END AS outcome)
-    FROM (SELECT *, {_outcome("bill_id")} AS outcome FROM {conformed_bills("delivered_bills")})
+    FROM (SELECT *, {row_outcome("bill_id")} AS outcome FROM {conformed_bills("delivered_bills")})
 ),
 loaded_bills AS (SELECT {BILL_COLUMNS} FROM judged_bills WHERE outcome = 'loaded')
 """

@@ -86,7 +86,8 @@ def stream_payment_status(
     messages = stream_table(spark, data_dir, "billing_changes")
     dashboards.running_report_job(report, messages).catch_up(store)
     saved = store.read(report.name)
-    return with_doubles(saved.select("payment_status", "status_count", "percentage", "total_amount"))
+    breakdown = saved.select("payment_status", "status_count", "percentage", "total_amount")
+    return with_doubles(breakdown)
 
 
 STREAM_PAYMENT_STATUS_SQL = f"""
@@ -110,7 +111,8 @@ def stream_daily_claims(
 
 
 STREAM_DAILY_CLAIMS_SQL = """
-SELECT changed_at::DATE AS claim_date, insurance_provider, count(*) FILTER (NOT late) AS claim_count,
+SELECT changed_at::DATE AS claim_date, insurance_provider,
+    count(*) FILTER (NOT late) AS claim_count,
     coalesce(sum(total_amount) FILTER (NOT late), 0)::DOUBLE AS claimed_amount,
     count(*) FILTER (late) AS late_count
 FROM (SELECT DISTINCT *, posted_at > changed_at + INTERVAL 48 HOURS AS late FROM billing_changes)

@@ -95,7 +95,8 @@ def daily_claims_job(messages: DataFrame) -> StreamJob:
                     F.sum("late_count").alias("late_count"),
                 )
             )
-            return store.write({DAILY_CLAIMS: totals, LATE_CLAIMS: Append(claims.where(_is_late()))})
+            late = claims.where(_is_late())
+            return store.write({DAILY_CLAIMS: totals, LATE_CLAIMS: Append(late)})
 
     claims = messages.where(F.col("payment_status") == CLAIMED)
     return StreamJob(DAILY_CLAIMS, first_sightings(claims), apply)

@@ -59,17 +59,20 @@ def hold_orphans_job(
                 .agg(F.bool_and("needs_feed").alias("needs_feed"))
             )
             is_held = F.col("patient_id").isNotNull() & F.col("needs_feed").isNull()
-            with temporary(store.spark, lookup_join(waiting, known, "patient_id", "left")) as judged:
+            looked_up = lookup_join(waiting, known, "patient_id", "left")
+            with temporary(store.spark, looked_up) as judged:
+                passed = judged.where(~is_held).fillna({"needs_feed": False})
                 return store.write(
                     {
-                        PASSED_MESSAGES: Append(judged.where(~is_held).fillna({"needs_feed": False})),
+                        PASSED_MESSAGES: Append(passed),
                         HELD_MESSAGES: judged.where(is_held).drop("needs_feed"),
                         _FIRST_POSTINGS: Append(postings, _first_postings),
                     }
                 )
 
     postings = patient_messages.select("patient_id", "posted_at")
-    return StreamJob("hold_orphans", _both_feeds(postings, first_sightings(billing_messages)), apply)
+    source = _both_feeds(postings, first_sightings(billing_messages))
+    return StreamJob("hold_orphans", source, apply)
 
 
 def message_states(store: TableStore) -> DataFrame:
@@ -78,7 +81,7 @@ def message_states(store: TableStore) -> DataFrame:
     A message is 'released', at `released_at`, if its patient was first posted after it. That is
     judged on reading, because a patient's earliest message may be the last to arrive.
     """
-    postings = _first_postings(store.read(_FIRST_POSTINGS)).withColumnRenamed("posted_at", "known_at")
+    postings = _first_postings(store.read(_FIRST_POSTINGS)).toDF("patient_id", "known_at")
     had_to_wait = F.col("needs_feed") & (F.col("known_at") > F.col("posted_at"))
     identity = ["change_id", "bill_id", "patient_id"]
     passed = lookup_join(store.read(PASSED_MESSAGES), postings, "patient_id", "left").select(
@@ -121,7 +124,8 @@ def _without_activity(discharges: DataFrame, activity: DataFrame) -> DataFrame:
     moment = F.col("changed_at")
     is_billed = (moment <= F.col("covered_until")) | (moment >= F.col("covered_from"))
     return (
-        lookup_join(discharges.select("*", _fortnight()), covered, ["patient_id", "fortnight"], "left")
+        discharges.select("*", _fortnight())
+        .transform(lookup_join, covered, ["patient_id", "fortnight"], "left")
         .where(~F.coalesce(is_billed, F.lit(False)))
         .select(*discharges.columns)
     )
@@ -135,7 +139,7 @@ def unbilled_discharges_job(patient_messages: DataFrame, billing_messages: DataF
     discharges = patient_messages.where(F.col("discharge_date").isNotNull()).select(
         "change_id", "changed_at", "patient_id", "ward", "discharge_date"
     )
-    bills = billing_messages.where(F.col("patient_id").isNotNull()).select("patient_id", "changed_at")
+    bills = billing_messages.select("patient_id", "changed_at").dropna()
 
     def apply(store: TableStore, batch: DataFrame) -> Contents:
         new_discharges = batch.where(~F.col("is_bill")).select(*discharges.columns)
@@ -148,7 +152,8 @@ def unbilled_discharges_job(patient_messages: DataFrame, billing_messages: DataF
         # Discharges on the list have already been checked against all earlier activity.
         earlier = store.read_or_empty(_BILLING_ACTIVITY, new_activity.schema)
         activity = rows_with_keys_of(earlier, new_discharges, "patient_id").union(new_activity)
-        open_cases = store.read_or_empty(UNBILLED_DISCHARGES, discharges.schema).union(new_discharges)
+        listed = store.read_or_empty(UNBILLED_DISCHARGES, discharges.schema)
+        open_cases = listed.union(new_discharges)
         return {
             UNBILLED_DISCHARGES: _without_activity(open_cases, activity).distinct(),
             _BILLING_ACTIVITY: Append(new_activity, _merged_activity),
