@@ -39,7 +39,8 @@ def rows_of(table: DataFrame) -> list[tuple]:
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     gaps = [value is None for value in row]
-    floats = [(math.isnan(v), 0 if math.isnan(v) else round(v, 5)) for v in row if isinstance(v, float)]
+    numbers = [value for value in row if isinstance(value, float)]
+    floats = [(True, 0) if math.isnan(value) else (False, round(value, 5)) for value in numbers]
     return exact, gaps, floats
 
 
