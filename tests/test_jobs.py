@@ -107,6 +107,9 @@ def test_single_jobs_on_the_command_line(spark, output, table, tmp_path, capsys)
     main(["load", f"{output}/cleaned/patients_cleaned", f"{output}/cleaned/billing_cleaned", store])
     assert "orphan" in capsys.readouterr().out
 
+    main(["export", store, "jdbc:derby:memory:exported;create=true"])
+    assert "1100.00" in capsys.readouterr().out
+
     table("patient_id string", ("P1",)).write.parquet(f"{tmp_path}/requests")
     main(["erase", store, f"{tmp_path}/requests"])
     main(["sql", store, "SELECT name FROM patients", "--save-to", f"{tmp_path}/names"])

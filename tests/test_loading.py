@@ -10,7 +10,7 @@ from wardledger.plans import loading, maintenance
 from wardledger.plans.running_reports import MONTHLY_ADMISSIONS
 from wardledger.queries import loading as queries
 from wardledger.queries.support import staged_tables, stored_copies, with_doubles
-from wardledger.schemas import BILLING, PATIENTS
+from wardledger.schemas import BILLING, PATIENTS, TABLES
 from wardledger.sources.store import TableStore
 from wardledger.sources.tables import read_table, read_tables
 
@@ -116,10 +116,7 @@ def test_load_modes_keep_the_schemas(spark, sound_delivery, tmp_path):
 
     loading.load_table(store, PATIENTS, patients, "replace")
     assert_rows(loading.stored_row_counts(store), [("patients", 1), ("billing", 0)])
-    assert [store.read(each.name).schema for each in loading.TABLES] == [
-        PATIENTS.schema,
-        BILLING.schema,
-    ]
+    assert all(store.read(each.name).schema == each.schema for each in TABLES)
 
 
 def test_repeating_a_change_alters_nothing_and_keys_stay_valid(spark, store, delivery, awkward_dir):
@@ -138,6 +135,16 @@ def test_repeating_a_change_alters_nothing_and_keys_stay_valid(spark, store, del
     assert_rows(loading.verify_tables(store).select("table_name", "violations"), faults)
 
 
+@pytest.mark.parametrize(
+    ("query", "stored"), [(queries.append_delivery, BILLING), (queries.upsert_patients, PATIENTS)]
+)
+def test_the_rows_returned_are_the_rows_stored(spark, awkward_dir, tmp_path, query, stored):
+    returned = query(spark, awkward_dir, str(tmp_path)).select(*stored.columns)
+    store = TableStore(spark, str(tmp_path))
+    assert_rows(with_doubles(store.read(stored.name)), rows_of(returned))
+    assert not store.read(loading.quarantine_of(stored)).isEmpty()
+
+
 def in_three_runs(messages):
     """Newest messages first, and one run twice."""
     month = F.month("changed_at")

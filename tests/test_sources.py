@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 
 from tests.comparing import assert_rows, duck, rows_of
 from wardledger.queries import exchange, integrity
-from wardledger.schemas import BILLING, PATIENTS
+from wardledger.schemas import BILLING, PATIENTS, TABLES
 from wardledger.sources.csv_files import read_csv, write_csv
 from wardledger.sources.files import Location
 from wardledger.sources.jdbc import embedded_database
@@ -45,6 +45,13 @@ def test_tokens_are_null_in_numeric_columns_too(spark, table, tmp_path, multilin
     assert_rows(rows, [(None, None), ('x"y', 69.0), ("none", 69.0)])
 
 
+def test_types_are_inferred_past_missing_value_tokens(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("beds,fee.net,code,bare\n1,2,3,\nN/A,1e3,3a,NA\n")
+    rows = read_csv(spark, str(tmp_path))
+    assert [kind for _, kind in rows.dtypes] == ["bigint", "double", "string", "double"]
+    assert_rows(rows, [(1, 2.0, "3", None), (None, 1000.0, "3a", None)])
+
+
 @pytest.mark.parametrize(
     ("text", "complaint"),
     [
@@ -103,23 +110,30 @@ def test_the_layout_lets_filters_skip_data(spark, small_dir, awkward_dir, tmp_pa
     assert duck(small_dir).execute(probe).fetchall() == [(True,)]
 
 
-def test_a_database_load_replaces_everything_or_nothing(spark, table):
-    def contents(name: str, *bill_ids: str | None) -> list[tuple]:
+@pytest.fixture
+def contents(table):
+    """Builds one patient of the given name, and bills from (bill id, patient id)."""
+
+    def build(name: str, *ids: tuple) -> list:
         patient = ("P1", name, 70, None, "", date(2024, 3, 5), None, "North ")
-        bills = [(each, None, Decimal("-0.01"), None, None, "Paid", None) for each in bill_ids]
-        return [
-            (PATIENTS, table(PATIENTS.schema, patient)),
-            (BILLING, table(BILLING.schema, *bills)),
-        ]
+        bills = [(*each, Decimal("-0.01"), None, None, "Paid", None) for each in ids]
+        return [table(PATIENTS.schema, patient), table(BILLING.schema, *bills)]
+
+    return build
+
 
+def test_a_database_load_replaces_everything_or_nothing(spark, contents):
+    bills = [("B2", "P1"), ("B3", None)]
     with embedded_database(spark) as database:
-        database.replace_contents(contents("Old", "B1"))
+        database.create_tables()
+        database.replace_contents(*contents("Old", ("B1", "P1")))
+        database.create_tables()
         # A task that is run again sends its rows twice.
-        database.replace_contents(contents("😀" * 255, "B2", "B2"))
-        with pytest.raises(Py4JJavaError, match="cannot accept a NULL"):
-            database.replace_contents(contents("Refused", None))
+        database.replace_contents(*contents("😀" * 255, *bills, *bills))
+        with pytest.raises(Py4JJavaError, match="foreign key"):
+            database.replace_contents(*contents("Refused", ("B4", "P9")))
 
-        for stored, rows in contents("😀" * 255, "B2"):
+        for stored, rows in zip(TABLES, contents("😀" * 255, *bills)):
             assert_rows(database.query(f"SELECT * FROM {stored.name}"), rows_of(rows))
         names = database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
         assert_rows(names, [("PATIENTS",), ("BILLING",)])

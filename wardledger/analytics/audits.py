@@ -10,7 +10,7 @@ from wardledger.operators.cleaning import distinct_rows, fences_of, medians_of
 from wardledger.operators.components import connected_components
 from wardledger.operators.duplicates import COPIES
 from wardledger.operators.imputation import fill_numbers
-from wardledger.operators.joins import distinct_keys, lookup_join
+from wardledger.operators.joins import distinct_keys, lookup_join, with_true_size
 from wardledger.operators.missing import normalize_missing
 from wardledger.operators.outliers import clamp_columns, column_quartiles
 from wardledger.schemas import AMOUNTS, CLAIMED, DATES
@@ -133,7 +133,7 @@ def _same_stay_links(patients: DataFrame) -> DataFrame:
         .select("patient_id", "name", F.posexplode_outer("days").alias("event", "day"))
         .where(F.col("day").isNotNull())
     )
-    shared = materialize(
+    shared = with_true_size(
         sightings.groupBy(*stay)
         .agg(F.min("patient_id").alias("first_id"), F.max("patient_id").alias("last_id"))
         .where(F.col("first_id") != F.col("last_id"))

@@ -1,7 +1,9 @@
 """The command line: `python -m wardledger <job> ...`."""
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +13,10 @@ from wardledger.plans import loading, maintenance
 from wardledger.plans.cleaning import run_cleaning
 from wardledger.plans.end_to_end import STAGES, run_end_to_end
 from wardledger.plans.reporting import run_insights, run_reports
-from wardledger.schemas import BILLING, PATIENTS
+from wardledger.schemas import TABLES
 from wardledger.session import build_session
 from wardledger.sources.csv_files import write_csv
+from wardledger.sources.jdbc import Database
 from wardledger.sources.sql import run_sql
 from wardledger.sources.store import TableStore
 
@@ -31,7 +34,7 @@ _PATHS = {
 
 def _stored(spark: SparkSession, store_dir: str) -> dict[str, DataFrame]:
     store = TableStore(spark, store_dir)
-    return {table.name: store.read(table.name) for table in (PATIENTS, BILLING)}
+    return {table.name: store.read(table.name) for table in TABLES}
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -65,7 +68,16 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run a Spark SQL statement over the tables patients and billing."""
     result = run_sql(spark, args.statement, _stored(spark, args.store))
-    return write_csv(result, args.save_to) if args.save_to else result
+    return write_csv(result, args.save_to, mode="errorifexists") if args.save_to else result
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy the stored tables to a relational database, replacing its rows."""
+    options = json.loads(args.options.read_text()) if args.options else {}
+    database, stored = Database(spark, args.url, options), _stored(spark, args.store)
+    database.create_tables()
+    database.replace_contents(**stored)
+    return database.totals()
 
 
 def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -114,7 +126,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--start-at", choices=STAGES, default=STAGES[0], help="skip earlier stages")
     sql = add("sql", _sql, "store")
     sql.add_argument("statement")
-    sql.add_argument("--save-to", help="save the whole result as CSV instead of showing its start")
+    sql.add_argument("--save-to", help="a new folder for the whole result, as CSV")
+    export = add("export", _export, "store")
+    export.add_argument("url", help="JDBC URL")
+    export.add_argument("--options", type=Path, help="JSON file with user, password and the like")
     add("erase", _erase, "store", "requests")
     add("retired", _retired, "store")
     return parser

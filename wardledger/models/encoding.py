@@ -70,9 +70,9 @@ class Encoding:
     def with_features(self, rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
         """Add the vector `features`: these numbers, and one indicator per frequent label."""
         vocabulary = [f"{name}={label}" for name, each in self.labels.items() for label in each]
-        # The vectorizer refuses an empty vocabulary; the word that is added matches nothing.
+        # The vectorizer refuses an empty vocabulary; the word that stands in matches nothing.
         indicators = CountVectorizerModel.from_vocabulary(
-            [*vocabulary, "-"], inputCol="_words", outputCol="_indicators"
+            vocabulary or ["-"], inputCol="_words", outputCol="_indicators"
         )
         words = [F.concat(F.lit(f"{name}="), name) for name in self.labels]
         inputs = {f"_{name}": self.scales[name].encode(F.col(name)) for name in numbers}

@@ -1,6 +1,6 @@
 """Linear and logistic models over encoded columns, fitted with Spark ML."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
@@ -11,65 +11,62 @@ from pyspark.sql import functions as F
 from wardledger.models.encoding import Encoding
 from wardledger.sources.scratch import temporary
 
+# A fitted model: it adds its prediction to rows, as a column of the given name.
+Predictor = Callable[[DataFrame, str], DataFrame]
+
 # Each weight is drawn towards zero as if this many further rows had shown no effect, which keeps
 # rare diagnoses near the average.
 _PRIOR_ROWS = 3.0
 
 
-def with_estimate(
-    rows: DataFrame,
-    name: str,
-    training: DataFrame,
-    target: str,
-    numbers: Sequence[str],
-    encoding: Encoding,
-) -> DataFrame:
-    """Add `name`: the target as a ridge regression on the training rows predicts it.
+def _always(value: float | None) -> Predictor:
+    return lambda rows, name: rows.withColumn(name, F.lit(value).cast("double"))
+
+
+def fit_linear(
+    training: DataFrame, target: str, numbers: Sequence[str], encoding: Encoding
+) -> Predictor:
+    """A ridge regression of the target on `numbers` and the encoding's labels.
 
-    The inputs are `numbers` and the encoding's labels. The estimate stays within the target's
-    usual range, and is null only if no training row has a target.
+    It predicts within the target's usual range, and null only if no training row has a target.
     """
     examples, scale = encoding.value_counts[target], encoding.scales[target]
     if scale.low == scale.high:
-        return rows.withColumn(name, F.lit(scale.median if examples else None).cast("double"))
+        return _always(scale.median if examples else None)
     labelled = training.dropna(subset=target).withColumn("label", scale.clip(F.col(target)))
     # Spark ML divides the penalty by the target's deviation, and the squared error by the rows.
-    regression = LinearRegression(
-        solver="normal",
-        standardization=False,
-        regParam=_PRIOR_ROWS * scale.unit / examples,
-        predictionCol=name,
-    )
+    penalty = _PRIOR_ROWS * scale.unit / examples
+    regression = LinearRegression(solver="normal", standardization=False, regParam=penalty)
     model = regression.fit(encoding.with_features(labelled, numbers))
-    predicted = model.transform(encoding.with_features(rows, numbers))
-    return predicted.select(*rows.columns, scale.clip(F.col(name)).alias(name))
-
-
-def with_probability(
-    rows: DataFrame,
-    name: str,
-    training: DataFrame,
-    target: str,
-    numbers: Sequence[str],
-    encoding: Encoding,
-) -> DataFrame:
-    """Add `name`: the probability that a boolean target is true, by logistic regression.
-
-    It is null only without training rows, all of which must have a target. The fit takes many
-    passes, so similar training rows are first merged into weighted cells.
+
+    def predict(rows: DataFrame, name: str) -> DataFrame:
+        scored = model.transform(encoding.with_features(rows, numbers))
+        return scored.select(*rows.columns, scale.clip(F.col("prediction")).alias(name))
+
+    return predict
+
+
+def fit_logistic(
+    training: DataFrame, target: str, numbers: Sequence[str], encoding: Encoding
+) -> Predictor:
+    """A logistic regression of a boolean target, which every training row must have.
+
+    It predicts the probability of true, and null only without training rows. The fit takes many
+    passes, so similar rows are first merged into weighted cells.
     """
-    coarse = [encoding.scales[each].coarsen(F.col(each)).alias(each) for each in numbers]
+    coarse = [encoding.scales[name].coarsen(F.col(name)).alias(name) for name in numbers]
     label = F.col(target).cast("double").alias("label")
     merged = training.groupBy(*coarse, *encoding.labels, label).count()
-    with temporary(rows.sparkSession, merged) as cells:
+    with temporary(training.sparkSession, merged) as cells:
         examples = dict(cells.groupBy("label").sum("count").collect())
         if len(examples) < 2:
-            return rows.withColumn(name, F.lit(next(iter(examples), None)).cast("double"))
-        regression = LogisticRegression(
-            weightCol="count",
-            standardization=False,
-            regParam=_PRIOR_ROWS / sum(examples.values()),
-        )
+            return _always(next(iter(examples), None))
+        penalty = _PRIOR_ROWS / sum(examples.values())
+        regression = LogisticRegression(weightCol="count", standardization=False, regParam=penalty)
         model = regression.fit(encoding.with_features(cells, numbers))
-    scored = model.transform(encoding.with_features(rows, numbers))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+
+    def predict(rows: DataFrame, name: str) -> DataFrame:
+        scored = model.transform(encoding.with_features(rows, numbers))
+        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+
+    return predict

@@ -11,12 +11,12 @@ from wardledger.analytics.cases import is_pending, per_patient, with_patient
 from wardledger.functions.dates import known_stay
 from wardledger.functions.missing import UNKNOWN
 from wardledger.models.encoding import Encoding, from_log_size, log_size
-from wardledger.models.linear import with_estimate, with_probability
+from wardledger.models.linear import fit_linear, fit_logistic
 from wardledger.schemas import CASE_LABELS
 from wardledger.sources.scratch import materialize, temporary
 
 
-def admitted_before(cutoff: str) -> Column:
+def _admitted_before(cutoff: str) -> Column:
     return F.col("admission_date") < F.lit(cutoff).cast("date")
 
 
@@ -26,12 +26,12 @@ def predict_stays(patients: DataFrame, cutoff: str) -> DataFrame:
     The model fits the logarithm, so it predicts the typical stay, not one that long stays inflate.
     """
     cases = patients.withColumn("actual_stay", known_stay())
-    history = cases.where(admitted_before(cutoff) & F.col("actual_stay").isNotNull()).select(
+    history = cases.where(_admitted_before(cutoff) & F.col("actual_stay").isNotNull()).select(
         "age", *CASE_LABELS, log_size(F.col("actual_stay")).alias("log_stay")
     )
     encoding = Encoding.fit(history, ["age", "log_stay"], CASE_LABELS)
-    later = cases.where(~admitted_before(cutoff))
-    return with_estimate(later, "estimate", history, "log_stay", ["age"], encoding).select(
+    predict = fit_linear(history, "log_stay", ["age"], encoding)
+    return predict(cases.where(~_admitted_before(cutoff)), "estimate").select(
         "patient_id", "actual_stay", from_log_size(F.col("estimate")).alias("predicted_stay")
     )
 
@@ -48,12 +48,12 @@ def predict_bill_costs(patients: DataFrame, billing: DataFrame, cutoff: str) ->
         billing.where(F.col("total_amount").isNotNull()),
         log_total=F.avg(log_size(F.col("total_amount"))),
     )
-    examples = cases.where(admitted_before(cutoff)).join(totals, "patient_id")
+    examples = cases.where(_admitted_before(cutoff)).join(totals, "patient_id")
     narrow = examples.select(*inputs, *CASE_LABELS, "log_total")
     with temporary(cases.sparkSession, narrow) as history:
         encoding = Encoding.fit(history, [*inputs, "log_total"], CASE_LABELS)
-        later = cases.where(~admitted_before(cutoff))
-        priced = with_estimate(later, "estimate", history, "log_total", inputs, encoding)
+        predict = fit_linear(history, "log_total", inputs, encoding)
+    priced = predict(cases.where(~_admitted_before(cutoff)), "estimate")
     expected = from_log_size(F.col("estimate")).alias("expected_amount")
     bills = with_patient(billing, priced, expected)
     return bills.select("bill_id", "total_amount", "expected_amount")
@@ -65,7 +65,7 @@ def predict_pending_risk(patients: DataFrame, billing: DataFrame, cutoff: str) -
     `is_pending` is what happened; it is null for a null or 'Unknown' status.
     """
     numbers, labels = ["age", "log_total"], ["insurance_provider", "ward"]
-    is_history = admitted_before(cutoff).alias("is_history")
+    is_history = _admitted_before(cutoff).alias("is_history")
     bills = materialize(
         with_patient(billing, patients, "age", "ward", is_history).select(
             "bill_id",
@@ -78,6 +78,6 @@ def predict_pending_risk(patients: DataFrame, billing: DataFrame, cutoff: str) -
     )
     history = bills.where(F.col("is_history") & F.col("is_pending").isNotNull())
     encoding = Encoding.fit(history, numbers, labels)
-    later = bills.where(~F.col("is_history"))
-    scored = with_probability(later, "risk", history, "is_pending", numbers, encoding)
+    predict = fit_logistic(history, "is_pending", numbers, encoding)
+    scored = predict(bills.where(~F.col("is_history")), "risk")
     return scored.select("bill_id", "is_pending", "risk")

@@ -112,7 +112,7 @@ def _best_line(grids: Sequence[_Grid], steepest: float, stay_range: int) -> tupl
 
 
 def _minimize(convex: Callable[[float], float], low: float, high: float, precision: float) -> float:
-    """Golden-section search. `low` and `high` swap roles whenever the search turns round."""
+    """Golden-section search. `low` and `high` swap roles when it changes direction."""
     steps = math.ceil(math.log(precision / max(high - low, precision), _GOLDEN_SECTION))
     best = low + _GOLDEN_SECTION * (high - low)
     least = convex(best)

@@ -1,16 +1,19 @@
 """Ranking raw bills by how unusual their amounts are, so that auditors see entry errors first."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.models.encoding import Encoding, from_log_size, log_size
-from wardledger.models.linear import with_estimate
+from wardledger.models.linear import fit_linear
 from wardledger.models.raw_cases import CASE_NUMBERS, log_amount, one_case_per_id, with_case_facts
 from wardledger.operators.joins import lookup_join
 from wardledger.operators.missing import normalize_missing
 from wardledger.operators.ordering import number_rows
 from wardledger.operators.outliers import Quartiles, column_quartiles
 from wardledger.schemas import AMOUNTS, CASE_LABELS
+from wardledger.session import run_together
 from wardledger.sources.scratch import materialize
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -57,10 +60,10 @@ def _expected_sizes(bills: DataFrame, cases: DataFrame) -> DataFrame:
     sizes = bills.groupBy("patient_id").agg(*[F.avg(log_amount(n)).alias(n) for n in AMOUNTS])
     examples = materialize(sizes.join(cases, "patient_id", "left"))
     encoding = Encoding.fit(examples, [*CASE_NUMBERS, *AMOUNTS], CASE_LABELS)
+    fits = [partial(fit_linear, examples, name, CASE_NUMBERS, encoding) for name in AMOUNTS]
     estimated = examples
-    for name in AMOUNTS:
-        usual = f"usual_{name}"
-        estimated = with_estimate(estimated, usual, examples, name, CASE_NUMBERS, encoding)
+    for name, predict in zip(AMOUNTS, run_together(bills.sparkSession, fits)):
+        estimated = predict(estimated, f"usual_{name}")
     return estimated.select("patient_id", "has_case", *[f"usual_{name}" for name in AMOUNTS])
 
 

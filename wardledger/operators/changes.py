@@ -55,6 +55,20 @@ def replace_rows(stored: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     return untouched.unionByName(updates.select(*stored.columns)).select(*stored.columns)
 
 
+def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """Like `replace_rows`, with each row's `action`: 'inserted', 'updated' or 'unchanged'."""
+    record = F.struct(*[name for name in stored.columns if name != key])
+    action = F.when(F.col("_new") != record, "updated").otherwise("unchanged")
+    existing = (
+        stored.join(incoming.select(key, record.alias("_new")), key, "left")
+        .select(key, F.coalesce("_new", record).alias("_row"), action.alias("action"))
+        .select(key, "_row.*", "action")
+    )
+    inserted = incoming.join(rows_with_keys_of(stored, incoming, key), key, "left_anti")
+    merged = existing.unionByName(inserted.withColumn("action", F.lit("inserted")))
+    return merged.select(*stored.columns, "action")
+
+
 def value_periods(messages: DataFrame, key: str, value: str) -> DataFrame:
     """One row per unbroken run of equal values in each key's messages, null equal to null.
 

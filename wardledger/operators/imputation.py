@@ -17,7 +17,6 @@ from wardledger.functions.missing import UNKNOWN, null_if_nan
 from wardledger.operators.audit import Audited, Repair, apply_repairs
 from wardledger.operators.joins import lookup_join
 from wardledger.operators.quantiles import SortedColumns, group_quantiles
-from wardledger.sources.scratch import materialize
 
 NUMBERS_FILLED = "numeric_filled_median"
 LABELS_FILLED = "categorical_filled"
@@ -101,7 +100,7 @@ def impute_median_by_group(rows: DataFrame, name: str, group: str, source: str)
     """
     given = null_if_nan(column(name).cast("double"))
     grouped = rows.where(column(group).isNotNull())
-    medians = materialize(group_quantiles(grouped, group, given, {"_median": 0.5}))
+    medians = group_quantiles(grouped, group, given, {"_median": 0.5})
     (overall,) = SortedColumns(rows, [name]).quantiles([0.5])[name]
     origin = (
         F.when(given.isNotNull(), "given")

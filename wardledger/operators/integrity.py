@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.columns import column
 from wardledger.functions.money import sum_or_zero
-from wardledger.operators.joins import distinct_keys, flag_matches, lookup_join
-from wardledger.sources.scratch import materialize, save_parquet
+from wardledger.operators.joins import distinct_keys, flag_matches, lookup_join, with_true_size
+from wardledger.sources.scratch import save_parquet
 
 
 def orphan_rows(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -46,7 +46,7 @@ def primary_key_problems(rows: DataFrame, key: str) -> DataFrame:
 
     Only the keys of the whole table are shuffled; full rows move only if their key is at fault.
     """
-    at_fault = materialize(faulty_keys(rows, key))
+    at_fault = with_true_size(faulty_keys(rows, key))
     versions = (
         lookup_join(rows, at_fault, key, "left_semi", match_nulls=True)
         .groupBy(*map(column, rows.columns))

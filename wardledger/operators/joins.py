@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.columns import column
+from wardledger.sources.scratch import materialize
 
 # A key with more rows than this is hot, and is spread over tasks in portions of about this size.
 ROWS_PER_PORTION = 200_000
@@ -23,6 +24,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def with_true_size(rows: DataFrame) -> DataFrame:
+    """Materialize a table that looks too large to broadcast, but may well turn out small.
+
+    Spark would find that out too, but only after shuffling the other side of the join.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys too frequent for one task, null included, with their number of `_portions`.
 
@@ -103,10 +112,7 @@ def rows_with_keys_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return join_on(table, distinct_keys(rows, key), [key], "left_semi")
 
 
-def flag_matches(
-    rows: DataFrame, keys: DataFrame, key: str, flag: str, sample_from: DataFrame | None = None
-) -> DataFrame:
+def flag_matches(rows: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a column that says whether the row's key is among `keys`, which must not repeat."""
     marked = keys.select(column(key), F.lit(True).alias(flag))
-    joined = lookup_join(rows, marked, key, "left", sample_from=sample_from)
-    return joined.withColumn(flag, column(flag).isNotNull())
+    return lookup_join(rows, marked, key, "left").withColumn(flag, column(flag).isNotNull())

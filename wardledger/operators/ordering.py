@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardledger.operators.joins import lookup_join
+from wardledger.operators.joins import lookup_join, with_true_size
 from wardledger.sources.scratch import materialize
 
 
@@ -31,7 +31,7 @@ def number_rows(
         .select(*slice_key, (rows_before + 1 - F.col("_first")).alias("_shift"))
     )
     return (
-        lookup_join(sliced, materialize(shifts), slice_key, match_nulls=True)
+        lookup_join(sliced, with_true_size(shifts), slice_key, match_nulls=True)
         .withColumn(name, F.col("_serial") + F.col("_shift"))
         .drop("_slice", "_serial", "_shift")
     )

@@ -13,8 +13,8 @@ from wardledger.operators.outliers import Quartiles
 
 # 2^14 registers give a standard error of 0.65%, and small sets are counted almost exactly.
 _REGISTER_BITS = 14
-# Sketches of a whole table are merged in this many lanes first, so that no single task receives
-# one sketch from every task of the scan.
+# Sketches are merged in this many lanes first, so that no single task receives one from every
+# task of the scan.
 _MERGE_LANES = 256
 # A frequent-items sketch overcounts by at most 3.5 / (items tracked) of all rows.
 _TRACKED_PER_SHARE = 16
@@ -53,7 +53,7 @@ def distinct_rollup(rows: DataFrame, groups: Sequence[str], counted: str) -> Dat
     `depth` is the length of the prefix. Subtotals merge the sketches of the finest groups, so the
     rows are read once and no value counts twice.
     """
-    finest = rows.groupBy(*groups).agg(
+    finest = rows.groupBy(*groups, _lane()).agg(
         F.count("*").alias("_rows"), _distinct_sketch(column(counted)).alias("_sketch")
     )
     return (
@@ -73,10 +73,9 @@ def approx_fences(rows: DataFrame, columns: Sequence[str], rank_error: float = 5
     An estimate is off by at most `rank_error` times the number of values, in rank.
     """
     values = {name: null_if_nan(column(name).cast("double")) for name in columns}
-    accuracy = round(1 / rank_error)
-    estimates = rows.agg(
-        *[F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy) for value in values.values()]
-    ).first()
+    numbers = rows.select(*[value.alias(f"value{n}") for n, value in enumerate(values.values())])
+    # Unlike the aggregate function, this merges the tasks' sketches as a tree.
+    estimates = numbers.approxQuantile(numbers.columns, [0.25, 0.5, 0.75], rank_error)
 
     measures = {}
     for (name, value), estimate in zip(values.items(), estimates):

@@ -18,7 +18,7 @@ from wardledger.operators.dates import UNDATED_DROPPED
 from wardledger.operators.imputation import LABELS_FILLED, NUMBERS_FILLED
 from wardledger.operators.integrity import audit_references
 from wardledger.operators.outliers import OUTLIERS_CAPPED
-from wardledger.schemas import AMOUNTS, BILLING, DATES, PATIENTS, Table
+from wardledger.schemas import AMOUNTS, BILLING, DATES, PATIENTS, TABLES, Table
 from wardledger.session import run_together
 from wardledger.sources.csv_files import read_csv, write_csv
 from wardledger.sources.files import Location
@@ -109,7 +109,7 @@ def clean_extracts(
 def read_cleaning_reports(spark: SparkSession, output_dir: str) -> DataFrame:
     """The saved reports as rows of dataset, measure, column name ('*' for none) and value."""
     rows = []
-    for table in (PATIENTS, BILLING):
+    for table in TABLES:
         report = json.loads(Location(spark, report_path(output_dir, table)).read_text())
         rows += [(table.name, *figure) for figure in _figures(report)]
     schema = "dataset string, measure string, column_name string, value long"

@@ -5,23 +5,18 @@ one step. The quarantine tables, `rejected_patients` and `rejected_billing`, hol
 latest delivery for each table couldn't load.
 """
 
-import hashlib
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.operators.audit import stack_labelled
-from wardledger.operators.joins import distinct_keys
 from wardledger.plans.screening import LOADED, LoadError, Screened, screen, with_outcome
-from wardledger.schemas import BILLING, PATIENTS, Table
+from wardledger.schemas import BILLING, PATIENTS, TABLES, Table
 from wardledger.sources.csv_files import read_csv
 from wardledger.sources.files import Location
 from wardledger.sources.scratch import temporary
 from wardledger.sources.store import Append, TableStore, Written
 from wardledger.sources.tables import small_table
 
-TABLES = (PATIENTS, BILLING)
 LOAD_MODES = ("replace", "append", "fail")
 
 _UNFINISHED = "unfinished_load"
@@ -65,9 +60,7 @@ def verify_tables(store: TableStore) -> DataFrame:
     patients = store.read(PATIENTS.name)
     judged = {
         PATIENTS.name: with_outcome(patients, PATIENTS),
-        BILLING.name: with_outcome(
-            store.read(BILLING.name), BILLING, patients=distinct_keys(patients, PATIENTS.key)
-        ),
+        BILLING.name: with_outcome(store.read(BILLING.name), BILLING, patients=patients),
     }
     violations = F.count_if(F.col("outcome") != LOADED)
     counts = F.count("*").alias("row_count"), violations.alias("violations")
@@ -83,7 +76,7 @@ def run_loader(
     """
     patients_text = read_csv(spark, patients_csv, PATIENTS.staged_schema, multiline=multiline)
     billing_text = read_csv(spark, billing_csv, BILLING.staged_schema, multiline=multiline)
-    delivery_id = fingerprint(patients_text)
+    delivery_id = fingerprint(spark, patients_csv)
     store = TableStore(spark, store_dir)
     # Screening reads the keys several times, so the CSV is parsed only once, into columns.
     with temporary(spark, patients_text) as patients, temporary(spark, billing_text) as billing:
@@ -91,12 +84,10 @@ def run_loader(
     return load_summary(store)
 
 
-def fingerprint(delivery: DataFrame) -> str:
-    """An id for a delivery that is read from files. It changes when any of the files does."""
-    spark = delivery.sparkSession
-    paths = sorted(map(unquote, delivery.inputFiles()))
-    files = [(path, *Location(spark, path).size_and_time()) for path in paths]
-    return hashlib.sha256(repr(files).encode()).hexdigest()
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """An id for the delivery in a file or folder, from the files' names, sizes and times."""
+    files = spark.read.format("binaryFile").load(path)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
 def unfinished_delivery(store: TableStore) -> str | None:

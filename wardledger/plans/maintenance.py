@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.text import names_where
-from wardledger.operators.changes import replace_rows, transitions
+from wardledger.operators.changes import replace_rows, transitions, upsert
 from wardledger.operators.conform import conform
 from wardledger.operators.joins import flag_matches, lookup_join, rows_with_keys_of
 from wardledger.plans.loading import quarantine_of
 from wardledger.plans.screening import screen
 from wardledger.schemas import BILLING, MESSAGE_ORDER, PATIENTS, Table
-from wardledger.sources.scratch import temporary
-from wardledger.sources.store import Append, TableStore
+from wardledger.sources.scratch import save_parquet, temporary
+from wardledger.sources.store import Append, TableStore, Written
 
 # For each bill that messages have changed, the message that it now reflects.
 APPLIED_MESSAGES = "applied_billing_messages"
@@ -21,26 +21,16 @@ REJECTED_MESSAGES = "rejected_billing_messages"
 def upsert_patients(store: TableStore, delivery: DataFrame) -> DataFrame:
     """Insert a delivery's new patients and overwrite those it corrects. Bills stay as they are.
 
-    Returns each patient id that changed, with the `action` 'inserted' or 'updated'.
+    Returns the merged table with each row's `action`: 'inserted', 'updated' or 'unchanged'.
     """
-    key, stored = PATIENTS.key, store.read(PATIENTS.name)
     screened = screen(store, delivery, PATIENTS)
-    incoming = screened.accepted.read(store.spark)
-    store.publish(
-        {
-            PATIENTS.name: replace_rows(stored, incoming, key),
-            quarantine_of(PATIENTS): screened.rejected,
-        }
-    )
-
-    record = F.struct(*PATIENTS.value_columns)
-    before = rows_with_keys_of(stored, incoming, key).select(key, record.alias("before"))
-    action = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
-    return (
-        incoming.join(before, key, "left")
-        .where(~record.eqNullSafe(F.col("before")))
-        .select(key, action.alias("action"))
-    )
+    merged = upsert(store.read(PATIENTS.name), screened.accepted.read(store.spark), PATIENTS.key)
+    # The actions lie in the table's files, but its schema doesn't show them.
+    folder = store.new_folder(PATIENTS.name)
+    saved = save_parquet(merged, folder)
+    patients = Written(PATIENTS.schema, (folder,))
+    store.publish({PATIENTS.name: patients, quarantine_of(PATIENTS): screened.rejected})
+    return saved
 
 
 def merge_billing_changes(

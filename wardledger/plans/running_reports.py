@@ -27,7 +27,8 @@ class RunningReport:
 
     `shares` maps rows, of which it reads only the `tracked` columns, to what each adds: first its
     group, then a count of 1, then any further whole numbers or amounts. `finish` may add columns
-    that are derived from the sums. If the store holds the table, its rows are the starting state.
+    that are derived from the sums. If the store holds the table, its rows are the starting state,
+    and must from then on change only through the report's messages.
     """
 
     name: str

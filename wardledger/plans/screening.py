@@ -15,9 +15,10 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardledger.operators.audit import union_all
 from wardledger.operators.conform import stored_values, violations
-from wardledger.operators.integrity import faulty_keys
-from wardledger.operators.joins import flag_matches, lookup_join, rows_with_keys_of
+from wardledger.operators.integrity import faulty_keys, orphan_rows
+from wardledger.operators.joins import lookup_join, rows_with_keys_of, with_true_size
 from wardledger.operators.missing import normalize_missing
 from wardledger.schemas import PATIENTS, Table
 from wardledger.session import run_together
@@ -62,26 +63,32 @@ def with_outcome(
 
     Keys in `stored` count as taken. With `patients`, the foreign key is checked against them.
     """
-    judged = lookup_join(rows, _key_problems(rows, table, stored), table.key, "left")
     outcome = (
         F.when(violations(table).isNotNull(), "bad_value")
         .when(F.col(table.key).isNull(), "null_key")
-        .when(F.col("repeated"), "repeated_key")
-        .when(~F.col("repeated"), "already_stored")
+        .otherwise(F.coalesce("problem", F.lit(LOADED)))
     )
+    problems = with_true_size(_key_problems(rows, table.key, stored, patients))
+    judged = lookup_join(rows, problems, table.key, "left")
+    return judged.select(*table.columns, outcome.alias("outcome"))
+
+
+def _key_problems(
+    rows: DataFrame, key: str, stored: DataFrame | None, patients: DataFrame | None
+) -> DataFrame:
+    """The keys that can't be loaded, each with its first `problem`.
+
+    All checks run on the ids alone. Whole rows then need one join, and no shuffle if few fail.
+    """
+    failing = {"repeated_key": faulty_keys(rows, key)}
+    if stored is not None:
+        failing["already_stored"] = rows_with_keys_of(stored, rows, key)
     if patients is not None:
-        judged = flag_matches(judged, patients, PATIENTS.key, "has_patient", sample_from=rows)
-        outcome = outcome.when(F.col(PATIENTS.key).isNotNull() & ~F.col("has_patient"), "orphan")
-    return judged.select(*table.columns, outcome.otherwise(LOADED).alias("outcome"))
-
-
-def _key_problems(rows: DataFrame, table: Table, stored: DataFrame | None) -> DataFrame:
-    """The keys that can't be loaded, either because they are `repeated` or else taken."""
-    problems = faulty_keys(rows, table.key).withColumn("repeated", F.lit(True))
-    if stored is None:
-        return problems
-    taken = rows_with_keys_of(stored, rows, table.key).select(table.key, F.lit(False))
-    return problems.union(taken).groupBy(table.key).agg(F.bool_or("repeated").alias("repeated"))
+        links = rows.select(key, PATIENTS.key).dropna()
+        failing["orphan"] = orphan_rows(links, patients, PATIENTS.key)
+    ranked = [keys.select(key, F.lit(n).alias("rank")) for n, keys in enumerate(failing.values())]
+    first_problem = F.get(F.lit(list(failing)), F.min("rank"))
+    return union_all(ranked).groupBy(key).agg(first_problem.alias("problem"))
 
 
 def screen(

@@ -9,7 +9,7 @@ from wardledger.operators.conform import conform
 from wardledger.plans.maintenance import preview_delivery
 from wardledger.queries.shared_sql import DOUBLE_AMOUNTS, conformed_bills, conformed_patients, each
 from wardledger.queries.support import output_folder, staged_tables, with_doubles
-from wardledger.schemas import BILLING, PATIENTS
+from wardledger.schemas import BILLING, PATIENTS, TABLES
 from wardledger.sources.tables import read_table, read_tables
 
 
@@ -49,7 +49,7 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery's null and repeated primary keys."""
     problems = {
         table.name: integrity.primary_key_problems(rows, table.key)
-        for table, rows in zip((PATIENTS, BILLING), staged_tables(spark, data_dir))
+        for table, rows in zip(TABLES, staged_tables(spark, data_dir))
     }
     return stack_labelled("table_name", problems)
 
@@ -62,7 +62,7 @@ PRIMARY_KEY_CHECK_SQL = "UNION ALL".join(
     FROM staged_{table.name} AS delivered
     GROUP BY {table.key} HAVING {table.key} IS NULL OR count(*) > 1
     """
-    for table in (PATIENTS, BILLING)
+    for table in TABLES
 )
 
 

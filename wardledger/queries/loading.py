@@ -20,10 +20,10 @@ from wardledger.queries.shared_sql import (
     row_outcome,
 )
 from wardledger.queries.support import output_folder, staged_tables, stored_copies, with_doubles
-from wardledger.schemas import PATIENTS
+from wardledger.schemas import PATIENTS, TABLES
 from wardledger.session import run_together
 from wardledger.sources.store import TableStore
-from wardledger.sources.tables import read_table, read_tables, small_table
+from wardledger.sources.tables import read_table, read_tables, small_table, table_path
 
 
 def verify_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def resume_load(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     knows only what the first left in storage.
     """
     patients, billing = staged_tables(spark, data_dir)
-    delivery_id = loading.fingerprint(patients)
+    delivery_id = loading.fingerprint(spark, table_path(data_dir, "staged_patients"))
     stopped = stored_copies(spark, data_dir, output_dir)
     loading.write_new_patients(stopped, patients, delivery_id)
 
@@ -137,9 +137,9 @@ SELECT loads.* FROM sizes, (VALUES
 def append_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the delivery, and return all stored bills with the added ones marked."""
     store = stored_copies(spark, data_dir, output_dir)
+    kept = store.read("billing").withColumn("is_new", F.lit(False))
     added = loading.append_delivery(store, *staged_tables(spark, data_dir))
-    marks = added.select("bill_id", F.lit(True).alias("is_new"))
-    return with_doubles(store.read("billing").join(marks, "bill_id", "left").fillna(False))
+    return with_doubles(kept.union(added.withColumn("is_new", F.lit(True))))
 
 
 APPEND_DELIVERY_SQL = f"""
@@ -157,9 +157,7 @@ SELECT * REPLACE ({DOUBLE_AMOUNTS}) FROM (
 def upsert_patients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge in the delivered patients, and return all stored ones with what happened to each."""
     store = stored_copies(spark, data_dir, output_dir)
-    actions = maintenance.upsert_patients(store, read_table(spark, data_dir, "staged_patients"))
-    merged = store.read("patients").join(actions, "patient_id", "left")
-    return merged.fillna({"action": "unchanged"})
+    return maintenance.upsert_patients(store, read_table(spark, data_dir, "staged_patients"))
 
 
 UPSERT_PATIENTS_SQL = f"""
@@ -202,7 +200,7 @@ def cascade_delete(spark: SparkSession, data_dir: str, output_dir: str | None =
     maintenance.erase_patients(store, read_table(spark, data_dir, "deletion_requests"))
     remaining = {
         table.name: store.read(table.name).select(F.col(table.key).alias("row_id"), "patient_id")
-        for table in loading.TABLES
+        for table in TABLES
     }
     return stack_labelled("table_name", remaining)
 

@@ -114,3 +114,6 @@ BILLING = Table(
     ),
     text_limits={"bill_id": 50, "patient_id": 50, "payment_status": 100, "insurance_provider": 255},
 )
+
+# In the order of loading: a bill's `patient_id` is null or names a patient.
+TABLES = (PATIENTS, BILLING)

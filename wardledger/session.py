@@ -32,6 +32,11 @@ def build_session(
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether tasks run in the session's own process, and so share its disk and memory."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at once, so that one job's last tasks don't idle the cluster.
 

@@ -4,10 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from wardledger.functions.columns import column
+from wardledger.functions.csv_fields import is_integer
 from wardledger.functions.missing import NULL_TOKENS, null_if_token
+from wardledger.schemas import struct_of
 from wardledger.sources.files import Location
 
 _DIALECT = {
@@ -21,23 +23,24 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace the folder with CSV files, each with a header, ISO dates and null as empty.
+def write_csv(rows: DataFrame, folder: str, mode: str = "overwrite") -> None:
+    """Write a folder of CSV files, each with a header, ISO dates and null as empty.
 
     The order of sorted rows is kept: it runs through the files in the order of their names.
     """
-    rows.write.mode("overwrite").options(**_DIALECT, nullValue="", emptyValue="").csv(folder)
+    rows.write.mode(mode).options(**_DIALECT, nullValue="", emptyValue="").csv(folder)
 
 
 def read_csv(
     spark: SparkSession,
     path: str,
-    schema: StructType,
+    schema: StructType | None = None,
     null_tokens: Sequence[str] = NULL_TOKENS,
     multiline: bool = True,
 ) -> DataFrame:
     """Read a CSV file or folder. Empty fields and `null_tokens` are null in every column.
 
+    Without a schema, a first pass over all rows finds the columns of whole and of other numbers.
     An absent path raises at once. A wrong header, a wrong number of fields or a value that isn't
     of its column's type fails the job that reads it; `csv_lines` sets such lines aside instead.
 
@@ -46,13 +49,30 @@ def read_csv(
     """
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"CSV input not found: {path}")
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    as_text = struct_of(**dict.fromkeys(schema.names, StringType())) if schema else None
     reader = spark.read.options(
         **_DIALECT, multiLine=multiline, enforceSchema=False, mode="FAILFAST"
     )
-    return reader.csv(path, schema=as_text).select(
-        *[_typed(field, null_tokens).alias(field.name) for field in schema]
-    )
+    texts = reader.csv(path, schema=as_text)
+    fields = schema or _inferred_schema(texts, null_tokens)
+    return texts.select(*[_typed(field, null_tokens).alias(field.name) for field in fields])
+
+
+def _inferred_schema(texts: DataFrame, null_tokens: Sequence[str]) -> StructType:
+    """Spark's own inference knows one spelling of null, so a single 'N/A' would mean text."""
+
+    def widest(text: Column) -> Column:
+        width = (
+            F.when(is_integer(text) & text.try_cast("long").isNotNull(), 0)
+            .when(text.try_cast("double").isNotNull(), 1)
+            .when(text.isNotNull(), 2)
+        )
+        return F.coalesce(F.max(width), F.lit(1))
+
+    types = (LongType(), DoubleType(), StringType())
+    values = [null_if_token(column(name), null_tokens) for name in texts.columns]
+    widths = texts.agg(*map(widest, values)).first()
+    return struct_of(**{name: types[width] for name, width in zip(texts.columns, widths)})
 
 
 def _typed(field: StructField, null_tokens: Sequence[str]) -> Column:

@@ -23,11 +23,6 @@ class Location:
             return []
         return sorted(item.getPath().getName() for item in self._file_system.listStatus(self._path))
 
-    def size_and_time(self) -> tuple[int, int]:
-        """A file's length in bytes and the time of its last change."""
-        status = self._file_system.getFileStatus(self._path)
-        return status.getLen(), status.getModificationTime()
-
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:
@@ -46,9 +41,3 @@ class Location:
         """Give a finished file its final name, which must still be free."""
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise FileExistsError(str(target))
-
-    def remove(self) -> None:
-        self._file_system.delete(self._path, True)
-
-    def remove_at_exit(self) -> None:
-        self._file_system.deleteOnExit(self._path)

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardledger.session import is_single_process
 from wardledger.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_process(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wardledger-"))
     return context.getCheckpointDir()
@@ -29,30 +30,46 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/wardledger/{purpose}-{uuid.uuid4().hex}"
 
 
-def save_parquet(rows: DataFrame, folder: str, mode: str = "overwrite") -> DataFrame:
-    """Write the rows and return them as saved."""
-    rows.write.mode(mode).parquet(folder)
+def save_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    """Replace a Parquet output with the rows, and return them as saved."""
+    rows.write.mode("overwrite").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+class _ScratchFolder(Location):
+    """A folder that this run names and creates itself. The library removes no other."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_folder(spark, "scratch"))
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(str(self))
+        return self._spark.read.schema(rows.schema).parquet(str(self))
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them until the application ends.
 
     Compared with `checkpoint()`, later passes read only the columns they need, and joins see the
     true size of the result.
     """
-    folder = new_folder(rows.sparkSession, "scratch")
-    saved = save_parquet(rows, folder, mode="errorifexists")
-    Location(rows.sparkSession, folder).remove_at_exit()
+    folder = _ScratchFolder(rows.sparkSession)
+    saved = folder.hold(rows)
+    folder.remove_at_exit()
     return saved
 
 
 @contextmanager
 def temporary(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for rows that nothing reads after the block. `spark` reads them back."""
-    folder = new_folder(spark, "scratch")
+    folder = _ScratchFolder(spark)
     try:
-        rows.write.parquet(folder)
-        yield spark.read.schema(rows.schema).parquet(folder)
+        yield folder.hold(rows)
     finally:
-        Location(spark, folder).remove()
+        folder.remove()

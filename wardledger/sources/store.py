@@ -120,6 +120,7 @@ class TableStore:
         """
         current = self._version_file(self._version).read_text() if self._version else ""
         names = Location(self.spark, f"{self.root}/data").child_names()
+        # Notes have no fixed shape, so each folder's random id is looked for in the whole text.
         return [f"{self.root}/data/{name}" for name in names if name.split("-")[-1] not in current]
 
     def _write(self, name: str, contents: DataFrame | Written | Append) -> Written:

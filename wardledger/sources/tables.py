@@ -4,7 +4,6 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
 from wardledger.schemas import BILLING, PATIENTS, struct_of
@@ -55,5 +54,5 @@ def small_table(
     """A few computed rows as a table of known size, which needs no Python worker to read."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    columns = list(zip(*rows, strict=True)) or [()] * len(schema)
+    return spark.createDataFrame(pa.table(list(map(pa.array, columns)), schema.names), schema)
