@@ -82,6 +82,11 @@ def test_a_stream_without_files_yet_has_an_empty_result(spark, feeds, tmp_path):
     assert_matches_sql(stuck, streams.STREAM_STUCK_PENDING_SQL, feeds.data_dir)
 
 
+def test_an_absent_feed_raises(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="billing_changes"):
+        streams.stream_stuck_pending(spark, str(tmp_path))
+
+
 def test_a_running_job_updates_totals_and_sets_late_claims_aside(spark, feeds, tmp_path):
     store = TableStore(spark, str(tmp_path / "output"))
     job = dashboards.daily_claims_job(stream_table(spark, feeds.data_dir, "billing_changes"))

@@ -32,8 +32,8 @@ def earliest_per_key(rows: DataFrame, key: str, order: Sequence[str] = MESSAGE_O
 def transitions(known: DataFrame, messages: DataFrame, key: str) -> DataFrame:
     """The keys that the messages advance, each with its `old` (or null) and its `new` record.
 
-    `known` holds earlier states in the messages' columns, a few per key at most. Where it lacks
-    the order columns, or they are null, the state is older than every message. Repeated and
+    `known` holds earlier states in some of the messages' columns, a few per key at most. Where it
+    lacks the order columns, or they are null, the state is older than every message. Repeated and
     outdated messages give no row, so applying transitions is safe to repeat.
     """
     concerned = rows_with_keys_of(known, messages, key).withColumn("_known", F.lit(True))
@@ -42,7 +42,7 @@ def transitions(known: DataFrame, messages: DataFrame, key: str) -> DataFrame:
     return (
         both.groupBy(key)
         .agg(F.max(F.when(F.col("_known"), record)).alias("old"), F.max(record).alias("new"))
-        .where(~F.col("new").eqNullSafe(F.col("old")))
+        .where(~F.col("new.change_id").eqNullSafe(F.col("old.change_id")))
     )
 
 

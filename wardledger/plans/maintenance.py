@@ -51,11 +51,7 @@ def merge_billing_changes(
     applied = store.read_or_empty(APPLIED_MESSAGES, messages.select(key, *MESSAGE_ORDER).schema)
     quarantined = store.read_or_empty(REJECTED_MESSAGES, messages.schema)
     with temporary(store.spark, flagged) as checked:
-        newer = (
-            transitions(applied, checked.where(is_valid).drop("has_patient"), key)
-            .where(~F.col("new.change_id").eqNullSafe(F.col("old.change_id")))
-            .select(key, "new.*")
-        )
+        newer = transitions(applied, checked.where(is_valid), key).select(key, "new.*")
         rejected = checked.where(~is_valid).drop("has_patient").distinct()
         with temporary(store.spark, newer) as updates:
             store.publish(

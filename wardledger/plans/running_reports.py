@@ -36,6 +36,7 @@ class RunningReport:
     tracked: tuple[str, ...]
     shares: Callable[[DataFrame], DataFrame]
     finish: Callable[[DataFrame], DataFrame] = lambda sums: sums
+    logs_whole_rows: bool = False
 
     @property
     def states(self) -> str:
@@ -44,7 +45,8 @@ class RunningReport:
 
     @property
     def message_columns(self) -> list[str]:
-        return [self.table.key, *MESSAGE_ORDER, *self.tracked]
+        logged = self.table.value_columns if self.logs_whole_rows else self.tracked
+        return [self.table.key, *MESSAGE_ORDER, *logged]
 
     def start(self, store: TableStore) -> None:
         """Save the report of the stored rows, unless it is there already."""
@@ -60,7 +62,8 @@ class RunningReport:
         key = self.table.key
         messages = messages.select(*self.message_columns)
         logged = store.read_or_empty(self.states, messages.schema)
-        known = logged.unionByName(self._stored(store), allowMissingColumns=True)
+        earlier = logged.unionByName(self._stored(store), allowMissingColumns=True)
+        known = earlier.select(key, *MESSAGE_ORDER, *self.tracked)
         with temporary(store.spark, transitions(known, messages, key)) as changes:
             gained = self.shares(changes.select("new.*"))
             lost = self.shares(changes.where(F.col("old").isNotNull()).select("old.*"))
@@ -78,13 +81,13 @@ class RunningReport:
             )
 
     def current_rows(self, store: TableStore) -> DataFrame:
-        """The key and tracked columns of every row, as the messages so far have left them."""
+        """The key and logged columns of every row, as the messages so far have left them."""
         latest = latest_per_key(store.read(self.states), self.table.key)
-        return replace_rows(self._stored(store), latest, self.table.key)
+        stored = self._stored(store).select(*latest.drop(*MESSAGE_ORDER).columns)
+        return replace_rows(stored, latest, self.table.key)
 
     def _stored(self, store: TableStore) -> DataFrame:
-        stored = store.read_or_empty(self.table.name, self.table.schema)
-        return stored.select(self.table.key, *self.tracked)
+        return store.read_or_empty(self.table.name, self.table.schema)
 
     def _summed(self, parts: list[DataFrame]) -> DataFrame:
         shares = union_all(parts)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
 from wardledger.schemas import BILLING, PATIENTS, struct_of
+from wardledger.sources.files import Location
 
 TABLE_SCHEMAS = {
     "raw_patients": PATIENTS.raw_schema,
@@ -42,6 +43,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """The table as a stream of its files, oldest first, those that arrive later included."""
+    if not Location(spark, table_path(data_dir, name)).exists():
+        raise FileNotFoundError(f"Table not found: {table_path(data_dir, name)}")
     # A file stream wants a folder. As a glob, the path may name a single file as well.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])

@@ -53,9 +53,14 @@ STAY_BY_WARD = RunningReport(
     "stay_by_ward", PATIENTS, ("ward", *DATES), _ward_shares, _with_average_stay
 )
 
-# Bills, share and amount per payment status. It tracks whole bills, so `current_rows` gives them.
+# Bills, share and amount per payment status. It logs whole bills, so `current_rows` gives them.
 PAYMENT_STATUS = RunningReport(
-    "payment_status", BILLING, tuple(BILLING.value_columns), _status_shares, _with_share_and_total
+    "payment_status",
+    BILLING,
+    ("payment_status", "total_amount"),
+    _status_shares,
+    _with_share_and_total,
+    logs_whole_rows=True,
 )
 
 
