@@ -14,6 +14,7 @@ from tests.comparing import assert_rows, duck, rows_of
 from wardledger.queries import exchange, integrity
 from wardledger.schemas import BILLING, PATIENTS, TABLES
 from wardledger.sources.csv_files import read_csv, write_csv
+from wardledger.sources.csv_lines import malformed_lines, parse_lines, read_lines
 from wardledger.sources.files import Location
 from wardledger.sources.jdbc import embedded_database
 from wardledger.sources.scratch import materialize, shared_folder, temporary
@@ -66,6 +67,15 @@ def test_unreadable_csv_raises(spark, table, tmp_path, text, complaint):
         read_csv(spark, str(tmp_path), table("name string, age double").schema).collect()
 
 
+def test_lines_keep_their_numbers_when_tasks_share_a_file(spark, tmp_path, settings):
+    settings("spark.sql.files.maxPartitionBytes", 200)
+    broken = {2: '"open', 77: "P77,Ada,sixty", 150: ",,,,,,,,"}
+    lines = [broken.get(number, f"P{number},Ada,60" if number % 9 else "") for number in range(151)]
+    (tmp_path / "in.csv").write_text("\n".join(lines[1:]))
+    parsed = parse_lines(read_lines(spark, str(tmp_path), PATIENTS), PATIENTS)
+    assert_rows(malformed_lines(parsed).drop("file_name"), broken.items())
+
+
 def test_malformed_lines_are_quarantined_with_their_text(spark, awkward_dir, tmp_path):
     scanned = exchange.csv_scan(spark, awkward_dir, str(tmp_path))
     lines = spark.read.parquet(f"{awkward_dir}/csv_lines.parquet").drop("dataset")

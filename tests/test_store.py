@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,12 @@ def test_a_reopened_store_shows_what_was_published(spark, store, table):
     assert_rows(before, [(1,)])
 
 
+def test_a_copy_of_a_store_reads_its_own_files(spark, store, tmp_path):
+    copy = TableStore(spark, str(shutil.copytree(tmp_path / "a store", tmp_path / "backup")))
+    assert_rows(copy.read("a"), [(1,)])
+    assert all("/backup/data/" in file for file in copy.read("a").inputFiles())
+
+
 def test_a_failed_write_changes_no_table(spark, store, table):
     failing = spark.range(1).select(F.raise_error("disk full").cast("int").alias("x"))
     with pytest.raises(Exception, match="disk full"):

@@ -1,6 +1,6 @@
 """What cleaning does to raw extracts, and what it leaves undone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.dates import parse_date
@@ -13,7 +13,7 @@ from wardledger.operators.imputation import fill_numbers
 from wardledger.operators.joins import distinct_keys, lookup_join, with_true_size
 from wardledger.operators.missing import normalize_missing
 from wardledger.operators.outliers import clamp_columns, column_quartiles
-from wardledger.schemas import AMOUNTS, CLAIMED, DATES
+from wardledger.schemas import AMOUNTS, BILL_LABELS, CLAIMED, DATES
 from wardledger.sources.scratch import materialize
 
 # The smallest gap that is a whole cent once rounded to six places.
@@ -28,30 +28,31 @@ def orphan_causes(raw_patients: DataFrame, raw_billing: DataFrame) -> DataFrame:
     """
     patient_id = F.col("patient_id")
     has_date = F.coalesce(*[parse_date(F.col(name)) for name in DATES]).isNotNull()
-    registered = materialize(
-        normalize_missing(raw_patients)
-        .where(patient_id.isNotNull())
+    patients = normalize_missing(raw_patients).select("patient_id", has_date.alias("kept"))
+    bills = normalize_missing(raw_billing).distinct()
+    ids = (
+        bills.select("patient_id", "total_amount", F.lit(True).alias("is_bill"))
+        .unionByName(patients, allowMissingColumns=True)
         .groupBy("patient_id")
-        .agg(F.bool_or(has_date).alias("kept"))
-    )
-    kept_loosely = registered.where("kept").select(loose_form(patient_id).alias("loose_id"))
-    billed = (
-        normalize_missing(raw_billing)
-        .distinct()
-        .groupBy("patient_id")
-        .agg(F.count("*").alias("bills"), F.sum("total_amount").alias("amount"))
+        .agg(
+            F.bool_or("kept").alias("kept"),
+            F.count("is_bill").alias("bills"),
+            F.sum("total_amount").alias("amount"),
+        )
     )
+    # This window sees one row per spelling of an id, however many bills carry it.
+    spellings = Window.partitionBy(loose_form(patient_id))
     cause = (
         F.when(patient_id.isNull(), "missing_id")
         .when(F.col("kept"), "matched")
         .when(~F.col("kept"), "patient_undated")
-        .when(F.col("loose_id").isNotNull(), "id_mistyped")
+        .when(F.bool_or("kept").over(spellings), "id_mistyped")
         .otherwise("no_such_patient")
     )
     return (
-        billed.join(registered, "patient_id", "left")
-        .join(kept_loosely.distinct(), loose_form(patient_id) == F.col("loose_id"), "left")
-        .groupBy(cause.alias("cause"))
+        ids.withColumn("cause", cause)
+        .where(F.col("bills") > 0)
+        .groupBy("cause")
         .agg(
             F.sum("bills").alias("bill_count"),
             F.count("patient_id").alias("id_count"),
@@ -66,7 +67,7 @@ def amount_reconciliation(raw_billing: DataFrame) -> DataFrame:
     Cleaning fills and caps each amount on its own. `was_filled` and `was_capped` say whether it
     touched the bill; if neither holds, the extract was inconsistent already.
     """
-    bills = distinct_rows(raw_billing)
+    bills = distinct_rows(raw_billing, keep=["bill_id", *AMOUNTS])
     quartiles = column_quartiles(bills, AMOUNTS, gaps_as_median=True)
     filled = fill_numbers(bills, medians_of(quartiles), tally="fills").rows
     cleaned = clamp_columns(filled, fences_of(quartiles), tally="caps").rows
@@ -82,7 +83,7 @@ def amount_reconciliation(raw_billing: DataFrame) -> DataFrame:
 
 def cleaning_impact_on_revenue(raw_billing: DataFrame) -> DataFrame:
     """Each provider's claimed revenue as extracted, and after each step of cleaning."""
-    bills = distinct_rows(raw_billing)
+    bills = distinct_rows(raw_billing, keep=["total_amount", *BILL_LABELS])
     quartiles = column_quartiles(bills, ["total_amount"], gaps_as_median=True)["total_amount"]
     total, occurrences = F.col("total_amount"), F.col(COPIES) + 1
     filled = F.coalesce(total, F.lit(quartiles.median))

@@ -29,13 +29,16 @@ DUPLICATES_REMOVED = "duplicates_removed"
 TEXT_STRATEGIES = {"flag": impute_flag, "mode": impute_mode}
 
 
-def distinct_rows(raw: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
-    """The rows with null for every gap, once each, with `copies_removed`.
+def distinct_rows(
+    raw: DataFrame, keep: Sequence[str], tokens: Sequence[str] = NULL_TOKENS
+) -> DataFrame:
+    """The rows with null for every gap, once each: the columns to `keep`, and `copies_removed`.
 
     They are materialized: this is the only shuffle of whole rows that cleaning needs, and every
     later step reads its result.
     """
-    return materialize(remove_duplicates(normalize_missing(raw, tokens)))
+    distinct = remove_duplicates(normalize_missing(raw, tokens))
+    return materialize(distinct.select(*map(column, keep), COPIES))
 
 
 def medians_of(quartiles: Mapping[str, Quartiles]) -> dict[str, float | None]:
@@ -60,7 +63,7 @@ def clean_table(
     """
     if text_strategy not in TEXT_STRATEGIES:
         raise ValueError(f"Unknown strategy {text_strategy!r}; choose from {list(TEXT_STRATEGIES)}")
-    counted = distinct_rows(raw, tokens)
+    counted = distinct_rows(raw, raw.columns, tokens)
     rows = counted.drop(COPIES)
     numbers, texts = columns_of_type(rows, NumericType), columns_of_type(rows, StringType)
     quartiles = column_quartiles(rows, numbers, gaps_as_median=True)

@@ -1,7 +1,8 @@
 """Saved reports that follow change messages without being computed afresh.
 
 When a message changes a row, the old state's share is taken out of the report and the new state's
-put in. Only the changed rows are shuffled and written; earlier states are merely scanned.
+put in. Only the changed rows are written. Earlier states are scanned to find them, and aren't
+shuffled as long as the messages' keys are few enough to broadcast.
 """
 
 from collections.abc import Callable

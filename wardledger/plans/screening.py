@@ -22,7 +22,6 @@ from wardledger.operators.joins import lookup_join, rows_with_keys_of, with_true
 from wardledger.operators.missing import normalize_missing
 from wardledger.schemas import PATIENTS, Table
 from wardledger.session import run_together
-from wardledger.sources.files import Location
 from wardledger.sources.store import TableStore, Written
 
 LOADED = "loaded"
@@ -108,17 +107,10 @@ def screen(
         *stored_values(table),
         "outcome",
         F.when(~is_accepted, F.struct(*table.columns)).alias("delivered"),
-        is_accepted.alias("accepted"),
     )
-    folder = store.new_folder(table.name)
-    judged.write.partitionBy("accepted").parquet(folder)
+    passed, failed = store.write_apart(table.name, judged, is_accepted)
+    accepted, rejected = passed.showing(*table.columns), failed.showing("outcome", "delivered")
 
-    def side(name: str, *columns: str) -> Written:
-        path = f"{folder}/accepted={name}"
-        folders = (path,) if Location(store.spark, path).exists() else ()
-        return Written(judged.select(*columns).schema.toNullable(), folders)
-
-    accepted, rejected = side("true", *table.columns), side("false", "outcome", "delivered")
     counted = [delivery, accepted.read(store.spark), rejected.read(store.spark)]
     delivered_rows, *written_rows = run_together(store.spark, [rows.count for rows in counted])
     if sum(written_rows) != delivered_rows:

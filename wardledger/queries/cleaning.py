@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.money import cents
 from wardledger.operators import dates, duplicates, imputation, missing, outliers
 from wardledger.operators.audit import Audited, stack_labelled
+from wardledger.operators.cleaning import distinct_rows
 from wardledger.operators.missing import normalize_missing
 from wardledger.plans import cleaning
 from wardledger.queries import shared_sql as sql
@@ -13,7 +14,6 @@ from wardledger.queries.shared_sql import PATIENT_TEXTS, each, stacked
 from wardledger.queries.support import output_folder, raw_tables
 from wardledger.schemas import AMOUNTS, BILLING, DATES, PATIENTS
 from wardledger.sources.csv_files import write_csv
-from wardledger.sources.scratch import materialize
 from wardledger.sources.tables import read_table
 
 
@@ -118,8 +118,8 @@ FROM raw_cases, (SELECT {each(_MODE_SQL, PATIENT_TEXTS)}) AS modes
 
 def impute_age_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct raw patient's age; a gap gets the median age of the same diagnosis."""
-    distinct = normalize_missing(read_table(spark, data_dir, "raw_patients")).distinct()
-    ages = materialize(distinct.select("patient_id", "diagnosis", "age"))
+    shown = ["patient_id", "diagnosis", "age"]
+    ages = distinct_rows(read_table(spark, data_dir, "raw_patients"), shown).select(*shown)
     return imputation.impute_median_by_group(ages, "age", "diagnosis", source="age_source")
 
 

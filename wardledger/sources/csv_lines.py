@@ -6,18 +6,31 @@ A bad line spoils only itself, and keeps its file name and number so that it can
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from wardledger.functions.csv_fields import is_integer, is_plain_number, split_fields, unquote
 from wardledger.functions.missing import null_if_token
 from wardledger.operators.audit import summarize_columns
+from wardledger.operators.ordering import number_rows
 from wardledger.schemas import Table
 
 _HEADER_LINE = 1
 
 
+def read_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """The numbered lines of a table's CSV file or folder. Tasks may share a large file."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line"),
+    )
+    numbered = number_rows(lines, ["block", "serial"], "line_no", within=["file_name"])
+    return numbered.select("file_name", "line_no", F.lit(table.name).alias("dataset"), "line")
+
+
 def split_lines(lines: DataFrame, table: Table) -> DataFrame:
     """The table's data lines with one text column per field; absent trailing fields are null.
 
@@ -63,10 +76,6 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def sound_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(~F.col("malformed")).drop("line", "malformed")
-
-
 def malformed_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("malformed").select("file_name", "line_no", "line")
 

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardledger.session import run_together
@@ -26,6 +26,8 @@ from wardledger.sources.tables import small_table
 
 # A table that can be compacted is rewritten once it is spread over this many folders.
 FOLDERS_BEFORE_COMPACTION = 32
+# How version files name the store's own folders, so that a store can be copied or moved.
+_OWN_DATA = "<root>/data/"
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,10 @@ class Written:
             return small_table(spark, [], self.schema)
         return spark.read.schema(self.schema).parquet(*self.folders)
 
+    def showing(self, *columns: str) -> "Written":
+        """The same files, as a table of only some of their columns."""
+        return Written(StructType([self.schema[name] for name in columns]), self.folders)
+
     def to_json(self) -> dict[str, Any]:
         return {"schema": self.schema.jsonValue(), "folders": list(self.folders)}
 
@@ -70,13 +76,15 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(Location(spark, root))
+        self._own_data = json.dumps(f"{self.root}/data/").strip('"')
         self.notes: dict[str, Any] = {}
         self._tables: dict[str, Written] = {}
         names = Location(spark, f"{self.root}/versions").child_names()
         numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         self._version = max(numbers, default=0)
         if self._version:
-            saved = json.loads(self._version_file(self._version).read_text())
+            text = self._version_file(self._version).read_text()
+            saved = json.loads(text.replace(_OWN_DATA, self._own_data))
             self.notes = saved["notes"]
             self._tables = {name: Written.from_json(each) for name, each in saved["tables"].items()}
 
@@ -100,6 +108,18 @@ class TableStore:
         writes = [partial(self._write, name, contents) for name, contents in tables.items()]
         return dict(zip(tables, run_together(self.spark, writes)))
 
+    def write_apart(self, name: str, rows: DataFrame, passes: Column) -> tuple[Written, Written]:
+        """Write the rows that pass a test apart from the others, in one go, and show neither."""
+        folder = self.new_folder(name)
+        marked = rows.withColumn("passed", passes.eqNullSafe(True))
+        marked.write.partitionBy("passed").parquet(folder)
+
+        def side(path: str) -> Written:
+            folders = (path,) if Location(self.spark, path).exists() else ()
+            return Written(rows.schema.toNullable(), folders)
+
+        return side(f"{folder}/passed=true"), side(f"{folder}/passed=false")
+
     def publish(self, tables: Contents, notes: Mapping[str, Any] | None = None) -> None:
         """Give the tables their new contents and update the notes, all in one step.
 
@@ -109,7 +129,8 @@ class TableStore:
         new_notes = self.notes | dict(notes or {})
         listing = {name: written.to_json() for name, written in new_tables.items()}
         draft = Location(self.spark, f"{self.root}/versions/{uuid.uuid4().hex}.draft")
-        draft.write_text(json.dumps({"notes": new_notes, "tables": listing}))
+        text = json.dumps({"notes": new_notes, "tables": listing})
+        draft.write_text(text.replace(self._own_data, _OWN_DATA))
         draft.rename_to(self._version_file(self._version + 1))
         self._version, self._tables, self.notes = self._version + 1, new_tables, new_notes
 

@@ -8,8 +8,7 @@ from wardledger.operators.imputation import fill_numbers, impute_flag
 from wardledger.operators.missing import normalize_missing
 from wardledger.operators.outliers import clamp_columns, column_quartiles
 from wardledger.schemas import AMOUNTS, BILLING
-from wardledger.sources.csv_lines import malformed_lines, parse_lines, sound_rows
-from wardledger.sources.scratch import temporary
+from wardledger.sources.csv_lines import parse_lines
 from wardledger.sources.store import Append, Contents, TableStore
 from wardledger.streaming.job import StreamJob
 from wardledger.streaming.state import first_sightings
@@ -23,13 +22,11 @@ def csv_ingest_job(lines: DataFrame) -> StreamJob:
     """Append billing lines to `ingested_bills`, typed, or else to `malformed_lines` as they are."""
 
     def apply(store: TableStore, batch: DataFrame) -> Contents:
-        with temporary(store.spark, batch) as parsed:
-            return store.write(
-                {
-                    INGESTED_BILLS: Append(sound_rows(parsed)),
-                    MALFORMED_LINES: Append(malformed_lines(parsed)),
-                }
-            )
+        sound, malformed = store.write_apart(INGESTED_BILLS, batch, ~F.col("malformed"))
+        return {
+            INGESTED_BILLS: Append(sound.showing("file_name", "line_no", *BILLING.columns)),
+            MALFORMED_LINES: Append(malformed.showing("file_name", "line_no", "line")),
+        }
 
     return StreamJob("csv_ingest", parse_lines(lines, BILLING), apply)
 

@@ -34,6 +34,21 @@ def _first_postings(postings: DataFrame) -> DataFrame:
     return postings.groupBy("patient_id").agg(F.min("posted_at").alias("posted_at"))
 
 
+def _with_patient_source(bills: DataFrame, stored: DataFrame, announced: DataFrame) -> DataFrame:
+    """Add `needs_feed`: whether only the feed knows the bill's patient; null if nothing does."""
+    sources = stored.select("patient_id", F.lit(False).alias("needs_feed")).union(
+        announced.select("patient_id", F.lit(True))
+    )
+    known = (
+        rows_with_keys_of(sources, bills, "patient_id")
+        .groupBy("patient_id")
+        .agg(F.bool_and("needs_feed").alias("needs_feed"))
+    )
+    return lookup_join(bills, known, "patient_id", "left").withColumn(
+        "needs_feed", F.when(F.col("patient_id").isNull(), False).otherwise(F.col("needs_feed"))
+    )
+
+
 def hold_orphans_job(
     billing_messages: DataFrame, patient_messages: DataFrame, patients: DataFrame
 ) -> StreamJob:
@@ -48,27 +63,16 @@ def hold_orphans_job(
             postings = _first_postings(arrived.where(~F.col("is_bill")))
             new_bills = arrived.where("is_bill").drop("is_bill")
             waiting = new_bills.union(store.read_or_empty(HELD_MESSAGES, new_bills.schema))
-
             announced = store.read_or_empty(_FIRST_POSTINGS, postings.schema).union(postings)
-            sources = patients.select("patient_id", F.lit(False).alias("needs_feed")).union(
-                announced.select("patient_id", F.lit(True))
-            )
-            known = (
-                rows_with_keys_of(sources, waiting, "patient_id")
-                .groupBy("patient_id")
-                .agg(F.bool_and("needs_feed").alias("needs_feed"))
+            judged = _with_patient_source(waiting, patients, announced)
+            passed, held = store.write_apart("messages", judged, F.col("needs_feed").isNotNull())
+            return store.write(
+                {
+                    PASSED_MESSAGES: Append(passed),
+                    HELD_MESSAGES: held.showing(*waiting.columns),
+                    _FIRST_POSTINGS: Append(postings, _first_postings),
+                }
             )
-            is_held = F.col("patient_id").isNotNull() & F.col("needs_feed").isNull()
-            looked_up = lookup_join(waiting, known, "patient_id", "left")
-            with temporary(store.spark, looked_up) as judged:
-                passed = judged.where(~is_held).fillna({"needs_feed": False})
-                return store.write(
-                    {
-                        PASSED_MESSAGES: Append(passed),
-                        HELD_MESSAGES: judged.where(is_held).drop("needs_feed"),
-                        _FIRST_POSTINGS: Append(postings, _first_postings),
-                    }
-                )
 
     postings = patient_messages.select("patient_id", "posted_at")
     source = _both_feeds(postings, first_sightings(billing_messages))
