@@ -12,6 +12,7 @@ from wardledger.cli import main
 from wardledger.plans.cleaning import run_cleaning
 from wardledger.plans.end_to_end import run_end_to_end
 from wardledger.plans.reporting import run_reports
+from wardledger.plans.screening import LoadError
 from wardledger.queries.support import stored_tables
 
 PATIENTS_CSV = """\
@@ -104,7 +105,12 @@ def test_a_run_can_start_from_saved_output(spark, output):
 
 def test_single_jobs_on_the_command_line(spark, output, table, tmp_path, capsys):
     store = str(tmp_path / "store")
-    main(["load", f"{output}/cleaned/patients_cleaned", f"{output}/cleaned/billing_cleaned", store])
+    delivery = [f"{output}/cleaned/patients_cleaned", f"{output}/cleaned/billing_cleaned"]
+    with pytest.raises(LoadError, match="'billing': 2"):
+        main(["load-strictly", *delivery, store])
+    main(["append", *delivery, store])
+    assert "|billing   |3 " in capsys.readouterr().out
+    main(["load", *delivery, store])
     assert "orphan" in capsys.readouterr().out
 
     main(["export", store, "jdbc:derby:memory:exported;create=true"])

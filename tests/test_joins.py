@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -54,6 +55,16 @@ def test_only_a_small_lookup_is_broadcast(spark, lookup):
     assert not joins.fits_broadcast(spark.range(10**9))
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_few_rows_thin_out_a_large_lookup_before_it_is_shuffled(spark, table, how, capsys):
+    large = spark.range(2_000_000).toDF("key")
+    joined = lookup_join(table("key long", (5,), (-1,), (None,)), large, "key", how)
+    assert_rows(joined, [(-1,), (None,)] + ([(5,)] if how == "left" else []))
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n(.*Project.*\n)?.*Range", plan)
+
+
 @pytest.mark.parametrize("within", [[], ["part"]])
 def test_row_numbers_across_slices_equal_a_window(table, settings, within):
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)

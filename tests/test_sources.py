@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 
 from tests.comparing import assert_rows, duck, rows_of
 from wardledger.queries import exchange, integrity
+from wardledger.queries.support import stored_tables
 from wardledger.schemas import BILLING, PATIENTS, TABLES
 from wardledger.sources.csv_files import read_csv, write_csv
 from wardledger.sources.csv_lines import malformed_lines, parse_lines, read_lines
@@ -144,11 +145,21 @@ def test_a_database_load_replaces_everything_or_nothing(spark, contents):
             database.replace_contents(*contents("Refused", ("B4", "P9")))
 
         for stored, rows in zip(TABLES, contents("😀" * 255, *bills)):
-            assert_rows(database.query(f"SELECT * FROM {stored.name}"), rows_of(rows))
+            assert_rows(database.read(stored), rows_of(rows))
         names = database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
         assert_rows(names, [("PATIENTS",), ("BILLING",)])
 
 
+def test_database_tables_are_read_in_parallel_and_whole(spark, small_dir):
+    tables = stored_tables(spark, small_dir)
+    with embedded_database(spark) as database:
+        database.create_tables()
+        database.replace_contents(*tables)
+        for stored, rows in zip(TABLES, tables):
+            assert database.read(stored).rdd.getNumPartitions() > 1
+            assert_rows(database.read(stored), rows_of(rows))
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     [file, *_] = materialize(spark.range(3)).inputFiles()
     assert str(Location(spark, file)).startswith(str(Location(spark, shared_folder(spark))))

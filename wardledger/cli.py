@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from wardledger.plans import loading, maintenance
 from wardledger.plans.cleaning import run_cleaning
 from wardledger.plans.end_to_end import STAGES, run_end_to_end
 from wardledger.plans.reporting import run_insights, run_reports
+from wardledger.plans.screening import LoadError
 from wardledger.schemas import TABLES
 from wardledger.session import build_session
 from wardledger.sources.csv_files import write_csv
@@ -48,6 +50,23 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return loading.run_loader(spark, args.patients, args.billing, args.store, args.multiline)
 
 
+def _load_strictly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Like load, but fail and change nothing if any row can't be loaded."""
+    with loading.csv_delivery(spark, args.patients, args.billing, args.multiline) as delivery:
+        verdicts = loading.replace_strictly(TableStore(spark, args.store), *delivery)
+    if refused := {row.table_name: row.violations for row in verdicts.collect() if row.violations}:
+        raise LoadError(f"Nothing was loaded, because of these numbers of faulty rows: {refused}")
+    return verdicts
+
+
+def _append(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add a cleaned delivery's new patients and bills to the stored tables."""
+    store = TableStore(spark, args.store)
+    with loading.csv_delivery(spark, args.patients, args.billing, args.multiline) as delivery:
+        loading.append_delivery(store, *delivery)
+    return loading.stored_row_counts(store)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Save the eight standard reports as CSV."""
     return run_reports(**_stored(spark, args.store), output_dir=args.output)
@@ -120,6 +139,8 @@ def _parser() -> argparse.ArgumentParser:
         help="fill gaps in text with 'Unknown' or with the most frequent value",
     )
     add("load", _load, "patients", "billing", "store")
+    add("load-strictly", _load_strictly, "patients", "billing", "store")
+    add("append", _append, "patients", "billing", "store")
     add("report", _report, "store", "output")
     add("insights", _insights, "store", "output")
     run = add("run", _run, "patients", "billing", "output")
@@ -138,6 +159,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and show its summary. A failure raises, so the process ends with an error."""
     args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(wardledger.__name__).setLevel(logging.INFO)
     summary = args.job(build_session(args.master), args)
     if summary is not None:
         summary.show(_ROWS_SHOWN, truncate=False)

@@ -9,7 +9,7 @@ from wardledger.functions.columns import column
 from wardledger.sources.scratch import materialize
 
 # A key with more rows than this is hot, and is spread over tasks in portions of about this size.
-ROWS_PER_PORTION = 200_000
+ROWS_PER_PORTION = 50_000
 # Hot keys are estimated from this share of the rows. The estimate steers only where rows go.
 SAMPLE_SHARE = 0.001
 # Bounds the broadcast list of hot keys. Any further key holds under 1/10,000 of the rows; it is
@@ -75,14 +75,17 @@ def lookup_join(
 ) -> DataFrame:
     """Join (inner, left, left_semi or left_anti) to a table with at most one row per key.
 
-    A lookup table of checked size is broadcast. Otherwise both sides are shuffled, with the rows
-    of each hot key salted into portions and its lookup row repeated for each. Finding hot keys
-    scans the key columns of `rows`. If those are costly to compute, `sample_from` can give a
-    cheaper table with the same keys.
+    A lookup table of checked size is broadcast. If instead the rows are few, their keys thin it out
+    before it moves. Otherwise both sides are shuffled, with the rows of each hot key salted into
+    portions and its lookup row repeated for each. Finding hot keys scans the key columns of `rows`.
+    If those are costly to compute, `sample_from` can give a cheaper table with the same keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how, match_nulls)
+    if fits_broadcast(rows):
+        wanted = F.broadcast(rows.select(*map(column, keys)).distinct())
+        lookup = join_on(lookup, wanted, keys, "left_semi", match_nulls)
     hot = hot_keys(rows if sample_from is None else sample_from, keys)
     if hot is None:
         return join_on(rows, lookup, keys, how, match_nulls)

@@ -6,6 +6,7 @@
 """
 
 import json
+import logging
 from collections import defaultdict
 from functools import partial
 from typing import Any
@@ -24,6 +25,8 @@ from wardledger.sources.csv_files import read_csv, write_csv
 from wardledger.sources.files import Location
 from wardledger.sources.tables import small_table
 
+logger = logging.getLogger(__name__)
+
 Report = dict[str, Any]
 
 
@@ -93,6 +96,8 @@ def clean_extracts(
             partial(write_csv, billing.rows, cleaned_path(output_dir, BILLING)),
         ],
     )
+    if not orphans.passed:
+        logger.warning("%d cleaned bills name no cleaned patient", orphans.orphan_rows)
     integrity = {
         "total_billing_records": orphans.child_rows,
         "records_without_valid_patient": orphans.orphan_rows,
@@ -103,6 +108,7 @@ def clean_extracts(
         (BILLING, _nested_report(BILLING, billing_counts, referential_integrity=integrity)),
     ):
         Location(spark, report_path(output_dir, table)).write_text(json.dumps(report, indent=2))
+    logger.info("Saved the cleaned extracts and their reports in %s", output_dir)
     return read_cleaning_reports(spark, output_dir)
 
 

@@ -5,6 +5,9 @@ one step. The quarantine tables, `rejected_patients` and `rejected_billing`, hol
 latest delivery for each table couldn't load.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +70,17 @@ def verify_tables(store: TableStore) -> DataFrame:
     return stack_labelled("table_name", {name: rows.agg(*counts) for name, rows in judged.items()})
 
 
+@contextmanager
+def csv_delivery(
+    spark: SparkSession, patients_csv: str, billing_csv: str, multiline: bool = True
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The patients and bills of two cleaned CSV inputs, parsed once, as loads read keys often."""
+    patients_text = read_csv(spark, patients_csv, PATIENTS.staged_schema, multiline=multiline)
+    billing_text = read_csv(spark, billing_csv, BILLING.staged_schema, multiline=multiline)
+    with temporary(spark, patients_text) as patients, temporary(spark, billing_text) as billing:
+        yield patients, billing
+
+
 def run_loader(
     spark: SparkSession, patients_csv: str, billing_csv: str, store_dir: str, multiline: bool = True
 ) -> DataFrame:
@@ -74,13 +88,9 @@ def run_loader(
 
     Run again on the same files, it finishes a load that stopped midway.
     """
-    patients_text = read_csv(spark, patients_csv, PATIENTS.staged_schema, multiline=multiline)
-    billing_text = read_csv(spark, billing_csv, BILLING.staged_schema, multiline=multiline)
-    delivery_id = fingerprint(spark, patients_csv)
     store = TableStore(spark, store_dir)
-    # Screening reads the keys several times, so the CSV is parsed only once, into columns.
-    with temporary(spark, patients_text) as patients, temporary(spark, billing_text) as billing:
-        replace_tables(store, patients, billing, delivery_id)
+    with csv_delivery(spark, patients_csv, billing_csv, multiline) as delivery:
+        replace_tables(store, *delivery, delivery_id=fingerprint(spark, patients_csv))
     return load_summary(store)
 
 

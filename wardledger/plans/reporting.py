@@ -1,5 +1,6 @@
 """The report job and the insights job. Each saves one output per report or chart, side by side."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from wardledger.sources.csv_files import read_csv, write_csv
 from wardledger.sources.scratch import save_parquet
 from wardledger.sources.tables import small_table
 
+logger = logging.getLogger(__name__)
+
 
 def run_reports(patients: DataFrame, billing: DataFrame, output_dir: str) -> DataFrame:
     """Save each standard report as CSV in `<output_dir>/<report>`, and count the saved rows."""
@@ -24,6 +27,7 @@ def run_reports(patients: DataFrame, billing: DataFrame, output_dir: str) -> Dat
 
     reports = standard_reports(patients, billing)
     counts = run_together(spark, [partial(save, name, report) for name, report in reports.items()])
+    logger.info("Saved %d reports in %s", len(reports), output_dir)
     return small_table(spark, counts, "query string, row_count long")
 
 
@@ -32,4 +36,5 @@ def run_insights(patients: DataFrame, billing: DataFrame, output_dir: str) -> Da
     series = chart_series(patients, billing)
     writes = [partial(save_parquet, rows, f"{output_dir}/{name}") for name, rows in series.items()]
     saved = run_together(patients.sparkSession, writes)
+    logger.info("Saved %d chart series in %s", len(series), output_dir)
     return stack_labelled("chart", dict(zip(series, saved)))

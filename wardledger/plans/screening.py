@@ -10,6 +10,7 @@ Every row gets the first outcome that applies:
     loaded          otherwise
 """
 
+import logging
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,8 @@ from wardledger.schemas import PATIENTS, Table
 from wardledger.session import run_together
 from wardledger.sources.store import TableStore, Written
 
+logger = logging.getLogger(__name__)
+
 LOADED = "loaded"
 
 
@@ -115,4 +118,5 @@ def screen(
     delivered_rows, *written_rows = run_together(store.spark, [rows.count for rows in counted])
     if sum(written_rows) != delivered_rows:
         raise LoadError(f"Wrote {sum(written_rows)} of {delivered_rows} rows for {table.name}")
+    logger.info("Screened %s: %d rows accepted, %d rejected", table.name, *written_rows)
     return Screened(accepted, rejected, *written_rows)

@@ -38,7 +38,9 @@ def latest(messages: str, key: str) -> str:
 
 
 TEXT = f"CASE WHEN @ NOT IN {NULL_TOKENS} THEN @ END"
-NUMBER = "CASE WHEN NOT isnan(@) THEN @ END"
+# DuckDB's `isnan` trusts Parquet's minimum and maximum, which leave NaN out.
+_IS_NUMBER = "@::VARCHAR NOT LIKE '%nan'"
+NUMBER = f"CASE WHEN {_IS_NUMBER} THEN @ END"
 DOUBLE_AMOUNTS = each("@::DOUBLE AS @", AMOUNTS)
 MONTH = "date_trunc('month', admission_date)::DATE"
 
@@ -101,7 +103,7 @@ def conformed_patients(rows: str) -> str:
         SELECT * REPLACE ({_STORED_AGE} AS age), nullif(concat_ws(',',
             CASE WHEN length(patient_id) > 50 THEN 'patient_id' END,
             CASE WHEN length(name) > 255 THEN 'name' END,
-            CASE WHEN NOT isnan(age) AND {_STORED_AGE} IS NULL THEN 'age' END,
+            CASE WHEN {each(_IS_NUMBER, ["age"])} AND {_STORED_AGE} IS NULL THEN 'age' END,
             CASE WHEN length(gender) > 50 THEN 'gender' END,
             CASE WHEN length(diagnosis) > 255 THEN 'diagnosis' END,
             CASE WHEN length(ward) > 100 THEN 'ward' END
@@ -114,7 +116,7 @@ def conformed_bills(rows: str) -> str:
         SELECT * REPLACE ({each(_STORED_AMOUNT + " AS @", AMOUNTS)}), nullif(concat_ws(',',
             CASE WHEN length(bill_id) > 50 THEN 'bill_id' END,
             CASE WHEN length(patient_id) > 50 THEN 'patient_id' END,
-            {each(f"CASE WHEN NOT isnan(@) AND {_STORED_AMOUNT} IS NULL THEN '@' END", AMOUNTS)},
+            {each(f"CASE WHEN {_IS_NUMBER} AND {_STORED_AMOUNT} IS NULL THEN '@' END", AMOUNTS)},
             CASE WHEN length(payment_status) > 100 THEN 'payment_status' END,
             CASE WHEN length(insurance_provider) > 255 THEN 'insurance_provider' END
         ), '') AS violations FROM {rows}

@@ -1,5 +1,7 @@
 """What the queries have in common."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType
 
@@ -9,10 +11,14 @@ from wardledger.sources.scratch import new_folder
 from wardledger.sources.store import TableStore
 from wardledger.sources.tables import read_tables, table_path
 
+logger = logging.getLogger(__name__)
+
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The caller's folder, or else a new one under the shared folder."""
-    return output_dir or new_folder(spark, "output")
+    folder = output_dir or new_folder(spark, "output")
+    logger.info("Writing to %s", folder)
+    return folder
 
 
 def with_doubles(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ A store has one writer at a time. It never deletes; `retired_folders` lists what
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ from wardledger.session import run_together
 from wardledger.sources.files import Location
 from wardledger.sources.tables import small_table
 
+logger = logging.getLogger(__name__)
+
 # A table that can be compacted is rewritten once it is spread over this many folders.
 FOLDERS_BEFORE_COMPACTION = 32
 # How version files name the store's own folders, so that a store can be copied or moved.
@@ -133,6 +136,7 @@ class TableStore:
         draft.write_text(text.replace(self._own_data, _OWN_DATA))
         draft.rename_to(self._version_file(self._version + 1))
         self._version, self._tables, self.notes = self._version + 1, new_tables, new_notes
+        logger.info("Published version %d of %s, changing %s", self._version, self.root, [*tables])
 
     def retired_folders(self) -> list[str]:
         """The store's folders that no table or note names: superseded rows and failed writes.
