@@ -157,8 +157,7 @@ def test_a_feed_merges_alike_in_any_runs(spark, store, awkward_dir):
     for run in in_three_runs(bills):
         maintenance.merge_billing_changes(store, run, patients)
 
-    applied = store.read(maintenance.APPLIED_MESSAGES).drop("changed_at")
-    merged = with_doubles(store.read("billing").join(applied, "bill_id", "left"))
+    merged = with_doubles(maintenance.with_applied_message(store, BILLING))
     assert_matches_sql(merged, queries.MERGE_BILLING_CHANGES_SQL, awkward_dir)
 
     known = store.read("patients").select("patient_id").union(patients.select("patient_id"))
@@ -166,6 +165,18 @@ def test_a_feed_merges_alike_in_any_runs(spark, store, awkward_dir):
     assert_rows(store.read(maintenance.REJECTED_MESSAGES), rows_of(strays.select(*bills.columns)))
 
 
+def test_every_bill_has_its_patient_once_both_feeds_are_merged(spark, store, awkward_dir):
+    bills, patients = read_tables(spark, awkward_dir, "billing_changes", "patient_changes")
+    maintenance.merge_billing_changes(store, bills, patients)
+    assert not loading.verify_tables(store).where("violations > 0").isEmpty()
+    for run in in_three_runs(patients):
+        maintenance.merge_patient_changes(store, run)
+
+    merged = maintenance.with_applied_message(store, PATIENTS)
+    assert_matches_sql(merged, queries.MERGE_PATIENT_CHANGES_SQL, awkward_dir)
+    assert loading.verify_tables(store).where("violations > 0").isEmpty()
+
+
 def test_a_running_report_ends_alike_in_any_runs(spark, store, awkward_dir):
     for run in in_three_runs(read_table(spark, awkward_dir, "patient_changes")):
         MONTHLY_ADMISSIONS.update(store, run)

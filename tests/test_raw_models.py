@@ -43,6 +43,15 @@ def test_every_distinct_bill_gets_its_own_rank(spark, data_dir):
     assert scores == sorted(scores, reverse=True) and all(map(math.isfinite, scores))
 
 
+def test_an_infinite_amount_comes_first_and_a_bill_without_any_last(sound, table):
+    patients, billing = sound
+    infinite, bare = ("B1", None, math.inf, *[None] * 4), ("B2", *[None] * 6)
+    bills = billing.union(table(BILLING.raw_schema, infinite, bare))
+    first, *_, last = rank_unusual_bills(patients, bills).orderBy("audit_rank").collect()
+    assert first.bill_id == "B1" and math.isfinite(first.score)
+    assert last.bill_id == "B2" and last.score is None
+
+
 @pytest.fixture(scope="module")
 def refilled(sound, tmp_path_factory):
     """Each table with held-out values filled in again, beside its true values."""

@@ -1,10 +1,12 @@
 """Ranking raw bills by how unusual their amounts are, so that auditors see entry errors first."""
 
+import sys
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardledger.functions.statistics import Fences
 from wardledger.models.encoding import Encoding, from_log_size, log_size
 from wardledger.models.linear import fit_linear
 from wardledger.models.raw_cases import CASE_NUMBERS, log_amount, one_case_per_id, with_case_facts
@@ -68,7 +70,8 @@ def _expected_sizes(bills: DataFrame, cases: DataFrame) -> DataFrame:
 
 
 def _gap(name: str) -> Column:
-    return log_size(F.abs(name)) - F.col(f"usual_{name}")
+    finite = Fences(F.lit(0.0), F.lit(sys.float_info.max))
+    return log_size(finite.clamp(F.abs(name))) - F.col(f"usual_{name}")
 
 
 def _finding(name: str, spread: Quartiles) -> Column:

@@ -13,8 +13,6 @@ from wardledger.schemas import BILLING, MESSAGE_ORDER, PATIENTS, Table
 from wardledger.sources.scratch import save_parquet, temporary
 from wardledger.sources.store import Append, TableStore, Written
 
-# For each bill that messages have changed, the message that it now reflects.
-APPLIED_MESSAGES = "applied_billing_messages"
 REJECTED_MESSAGES = "rejected_billing_messages"
 
 
@@ -33,34 +31,57 @@ def upsert_patients(store: TableStore, delivery: DataFrame) -> DataFrame:
     return saved
 
 
+def applied_messages_of(table: Table) -> str:
+    """The table that says, for each row that messages have changed, which one it now reflects."""
+    return f"applied_{table.name}_messages"
+
+
+def _merged(store: TableStore, table: Table, messages: DataFrame) -> dict[str, Written]:
+    """Write a table as the messages leave it, and the record of those that took effect.
+
+    By that record, a feed may be cut into runs in any way, and runs may repeat or change places.
+    """
+    key, record = table.key, applied_messages_of(table)
+    applied = store.read_or_empty(record, messages.select(key, *MESSAGE_ORDER).schema)
+    with temporary(store.spark, transitions(applied, messages, key).select(key, "new.*")) as newer:
+        return store.write(
+            {
+                table.name: replace_rows(store.read(table.name), newer, key),
+                record: replace_rows(applied, newer, key),
+            }
+        )
+
+
+def merge_patient_changes(store: TableStore, messages: DataFrame) -> None:
+    """Bring the stored patients up to each one's latest message, adding those who are new."""
+    store.publish(_merged(store, PATIENTS, messages))
+
+
 def merge_billing_changes(
     store: TableStore, messages: DataFrame, patient_messages: DataFrame
 ) -> None:
-    """Bring the stored bills up to each one's latest message.
+    """Bring the stored bills up to each one's latest message, adding those that are new.
 
     A message that names a patient who is neither stored nor announced in `patient_messages` goes
-    to the quarantine. The store remembers the message behind each bill, so the feed may be cut
-    into runs in any way, and runs may be repeated or come out of order.
+    to the quarantine. Merge those as well, for every bill's patient to be stored.
     """
-    key = BILLING.key
     patient_ids = store.read(PATIENTS.name).select(PATIENTS.key)
     announced = patient_ids.union(patient_messages.select(PATIENTS.key)).distinct()
     flagged = flag_matches(messages, announced, PATIENTS.key, "has_patient")
     is_valid = F.col(PATIENTS.key).isNull() | F.col("has_patient")
 
-    applied = store.read_or_empty(APPLIED_MESSAGES, messages.select(key, *MESSAGE_ORDER).schema)
     quarantined = store.read_or_empty(REJECTED_MESSAGES, messages.schema)
     with temporary(store.spark, flagged) as checked:
-        newer = transitions(applied, checked.where(is_valid), key).select(key, "new.*")
         rejected = checked.where(~is_valid).drop("has_patient").distinct()
-        with temporary(store.spark, newer) as updates:
-            store.publish(
-                {
-                    BILLING.name: replace_rows(store.read(BILLING.name), updates, key),
-                    APPLIED_MESSAGES: replace_rows(applied, updates, key),
-                    REJECTED_MESSAGES: Append(rejected.join(quarantined, "change_id", "left_anti")),
-                }
-            )
+        unseen = Append(rejected.join(quarantined, "change_id", "left_anti"))
+        merged = _merged(store, BILLING, checked.where(is_valid))
+        store.publish(merged | {REJECTED_MESSAGES: unseen})
+
+
+def with_applied_message(store: TableStore, table: Table) -> DataFrame:
+    """A merged table with the `change_id` of the message that each row reflects, if any."""
+    applied = store.read(applied_messages_of(table)).select(table.key, "change_id")
+    return store.read(table.name).join(applied, table.key, "left")
 
 
 def erase_patients(store: TableStore, requests: DataFrame) -> None:

@@ -100,7 +100,7 @@ def screen(
     stored: DataFrame | None = None,
     patients: DataFrame | None = None,
 ) -> Screened:
-    """Judge a delivery and write its accepted and rejected rows apart, in a single pass.
+    """Check a delivery and write its accepted and rejected rows apart, in a single pass.
 
     Every spelling of a gap is read as null. The written rows are counted afterwards, and must add
     up to the delivered ones.

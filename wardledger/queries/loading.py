@@ -14,13 +14,14 @@ from wardledger.queries.shared_sql import (
     DOUBLE_AMOUNTS,
     LOADING_STEPS,
     MONTH,
+    PATIENT_COLUMNS,
     conformed_bills,
     conformed_patients,
     latest,
     row_outcome,
 )
 from wardledger.queries.support import output_folder, staged_tables, stored_copies, with_doubles
-from wardledger.schemas import PATIENTS, TABLES
+from wardledger.schemas import BILLING, PATIENTS, TABLES
 from wardledger.session import run_together
 from wardledger.sources.store import TableStore
 from wardledger.sources.tables import read_table, read_tables, small_table, table_path
@@ -170,6 +171,21 @@ FROM changed
 """
 
 
+def merge_patient_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply the patient feed, and return all stored patients with the message each reflects."""
+    store = stored_copies(spark, data_dir, output_dir)
+    maintenance.merge_patient_changes(store, read_table(spark, data_dir, "patient_changes"))
+    return maintenance.with_applied_message(store, PATIENTS)
+
+
+MERGE_PATIENT_CHANGES_SQL = f"""
+SELECT {PATIENT_COLUMNS}, change_id FROM {latest("patient_changes", "patient_id")}
+UNION ALL SELECT *, NULL FROM patients ANTI JOIN patient_changes USING (patient_id)
+"""
+
+
 def merge_billing_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -177,8 +193,7 @@ def merge_billing_changes(
     store = stored_copies(spark, data_dir, output_dir)
     feeds = read_tables(spark, data_dir, "billing_changes", "patient_changes")
     maintenance.merge_billing_changes(store, *feeds)
-    applied = store.read(maintenance.APPLIED_MESSAGES).select("bill_id", "change_id")
-    return with_doubles(store.read("billing").join(applied, "bill_id", "left"))
+    return with_doubles(maintenance.with_applied_message(store, BILLING))
 
 
 MERGE_BILLING_CHANGES_SQL = f"""
