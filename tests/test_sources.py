@@ -14,6 +14,7 @@ from tests.comparing import assert_rows, duck, rows_of
 from wardledger.queries import exchange, integrity
 from wardledger.queries.support import stored_tables
 from wardledger.schemas import BILLING, PATIENTS, TABLES
+from wardledger.sources import csv_files
 from wardledger.sources.csv_files import read_csv, write_csv
 from wardledger.sources.csv_lines import malformed_lines, parse_lines, read_lines
 from wardledger.sources.files import Location
@@ -39,14 +40,28 @@ def test_csv_has_a_header_iso_dates_and_doubled_quotes(table, tmp_path):
     assert file.read_text() == 'name,day\n"Voss, ""Dee""",2024-03-05\n,\n'
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_tokens_are_null_in_numeric_columns_too(spark, table, tmp_path, multiline):
+@pytest.mark.parametrize("large_from", [0, 1000])
+def test_a_spreadsheet_export_with_tokens(spark, table, tmp_path, monkeypatch, large_from):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", large_from)
     file = tmp_path / "in.csv"
-    file.write_text('name,age\r\nNone,N/A\r\n"x""y",69.0\r\n\r\nnone,69\r\n')
-    rows = read_csv(spark, str(file), table("name string, age double").schema, multiline=multiline)
+    file.write_text('\N{BOM}name,age\r\nNone,N/A\r\n"x""y",69.0\r\n\r\nnone,69\r\n')
+    rows = read_csv(spark, str(file), table("name string, age double").schema)
     assert_rows(rows, [(None, None), ('x"y', 69.0), ("none", 69.0)])
 
 
+@pytest.mark.parametrize("odd_name", ["Voss, Ada", "Voss\nAda"])
+def test_a_large_file_is_shared_unless_a_field_spans_lines(
+    spark, tmp_path, monkeypatch, settings, odd_name
+):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 200)
+    settings("spark.sql.files.maxPartitionBytes", 200)
+    rows = [(number, odd_name if number == 70 else "Eli Ek") for number in range(100)]
+    (tmp_path / "in.csv").write_text("id,name\n" + "".join(f'{n},"{name}"\n' for n, name in rows))
+    read = read_csv(spark, str(tmp_path))
+    assert (read.rdd.getNumPartitions() == 1) == ("\n" in odd_name)
+    assert_rows(read, rows)
+
+
 def test_types_are_inferred_past_missing_value_tokens(spark, tmp_path):
     (tmp_path / "in.csv").write_text("beds,fee.net,code,bare\n1,2,3,\nN/A,1e3,3a,NA\n")
     rows = read_csv(spark, str(tmp_path))

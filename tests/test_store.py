@@ -64,6 +64,13 @@ def test_only_unused_folders_are_retired(spark, store, table):
     assert_rows(spark.read.parquet(retired), [(1,)])
 
 
+def test_foreign_and_newly_published_folders_are_never_retired(spark, store, table, tmp_path):
+    for root in (tmp_path, tmp_path / "a store"):
+        (root / "data/extracts").mkdir(parents=True)
+    TableStore(spark, store.root).publish({"c": table("x int", (1,))})
+    assert store.retired_folders() == TableStore(spark, str(tmp_path)).retired_folders() == []
+
+
 def test_a_log_is_compacted_now_and_then(store, table, monkeypatch):
     monkeypatch.setattr(store_module, "FOLDERS_BEFORE_COMPACTION", 3)
     repeat = {"a": Append(table("x int", (1,)), compact=DataFrame.distinct)}

@@ -42,17 +42,17 @@ def _stored(spark: SparkSession, store_dir: str) -> dict[str, DataFrame]:
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean two raw extracts, and report what was changed."""
     paths = args.patients, args.billing, args.output
-    return run_cleaning(spark, *paths, text_strategy=args.fill_text, multiline=args.multiline)
+    return run_cleaning(spark, *paths, text_strategy=args.fill_text)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace the stored tables with a cleaned delivery, or finish a load that stopped."""
-    return loading.run_loader(spark, args.patients, args.billing, args.store, args.multiline)
+    return loading.run_loader(spark, args.patients, args.billing, args.store)
 
 
 def _load_strictly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Like load, but fail and change nothing if any row can't be loaded."""
-    with loading.csv_delivery(spark, args.patients, args.billing, args.multiline) as delivery:
+    with loading.csv_delivery(spark, args.patients, args.billing) as delivery:
         verdicts = loading.replace_strictly(TableStore(spark, args.store), *delivery)
     if refused := {row.table_name: row.violations for row in verdicts.collect() if row.violations}:
         raise LoadError(f"Nothing was loaded, because of these numbers of faulty rows: {refused}")
@@ -62,7 +62,7 @@ def _load_strictly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _append(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add a cleaned delivery's new patients and bills to the stored tables."""
     store = TableStore(spark, args.store)
-    with loading.csv_delivery(spark, args.patients, args.billing, args.multiline) as delivery:
+    with loading.csv_delivery(spark, args.patients, args.billing) as delivery:
         loading.append_delivery(store, *delivery)
     return loading.stored_row_counts(store)
 
@@ -80,7 +80,7 @@ def _insights(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean, load, report and compute the insights, in that order."""
     paths = args.patients, args.billing, args.output
-    store = run_end_to_end(spark, *paths, first_stage=args.start_at, multiline=args.multiline)
+    store = run_end_to_end(spark, *paths, first_stage=args.start_at)
     return loading.load_summary(store)
 
 
@@ -122,13 +122,6 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for path in paths:
             command.add_argument(path, help=_PATHS[path])
-        if "patients" in paths:
-            command.add_argument(
-                "--multiline",
-                action=argparse.BooleanOptionalAction,
-                default=True,
-                help="allow line breaks in fields; without them, tasks can share a large file",
-            )
         return command
 
     clean = add("clean", _clean, "patients", "billing", "output")

@@ -58,11 +58,10 @@ def run_cleaning(
     billing_csv: str,
     output_dir: str,
     text_strategy: str = "flag",
-    multiline: bool = True,
 ) -> DataFrame:
     """Run the job on two CSV extracts. If one is absent, it raises before writing anything."""
-    raw_patients = read_csv(spark, patients_csv, PATIENTS.raw_schema, multiline=multiline)
-    raw_billing = read_csv(spark, billing_csv, BILLING.raw_schema, multiline=multiline)
+    raw_patients = read_csv(spark, patients_csv, PATIENTS.raw_schema)
+    raw_billing = read_csv(spark, billing_csv, BILLING.raw_schema)
     return clean_extracts(raw_patients, raw_billing, output_dir, text_strategy)
 
 

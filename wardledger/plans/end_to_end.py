@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from wardledger.plans.cleaning import cleaned_path, run_cleaning
 from wardledger.plans.loading import run_loader
 from wardledger.plans.reporting import run_insights, run_reports
-from wardledger.schemas import BILLING, PATIENTS
+from wardledger.schemas import BILLING, PATIENTS, TABLES
 from wardledger.sources.store import TableStore
 
 STAGES = ("clean", "load", "report", "insights")
@@ -42,7 +42,6 @@ def run_end_to_end(
     billing_csv: str,
     output_dir: str,
     first_stage: str = "clean",
-    multiline: bool = True,
 ) -> TableStore:
     """Run the stages from `first_stage` on, and return the store. A failure stops the later ones.
 
@@ -54,9 +53,9 @@ def run_end_to_end(
     workspace = Workspace(output_dir)
 
     if "clean" in due:
-        run_cleaning(spark, patients_csv, billing_csv, workspace.cleaned, multiline=multiline)
+        run_cleaning(spark, patients_csv, billing_csv, workspace.cleaned)
     if "load" in due:
-        cleaned = [cleaned_path(workspace.cleaned, table) for table in (PATIENTS, BILLING)]
+        cleaned = [cleaned_path(workspace.cleaned, table) for table in TABLES]
         run_loader(spark, *cleaned, workspace.store)
 
     store = TableStore(spark, workspace.store)

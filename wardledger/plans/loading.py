@@ -72,24 +72,24 @@ def verify_tables(store: TableStore) -> DataFrame:
 
 @contextmanager
 def csv_delivery(
-    spark: SparkSession, patients_csv: str, billing_csv: str, multiline: bool = True
+    spark: SparkSession, patients_csv: str, billing_csv: str
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The patients and bills of two cleaned CSV inputs, parsed once, as loads read keys often."""
-    patients_text = read_csv(spark, patients_csv, PATIENTS.staged_schema, multiline=multiline)
-    billing_text = read_csv(spark, billing_csv, BILLING.staged_schema, multiline=multiline)
+    patients_text = read_csv(spark, patients_csv, PATIENTS.staged_schema)
+    billing_text = read_csv(spark, billing_csv, BILLING.staged_schema)
     with temporary(spark, patients_text) as patients, temporary(spark, billing_text) as billing:
         yield patients, billing
 
 
 def run_loader(
-    spark: SparkSession, patients_csv: str, billing_csv: str, store_dir: str, multiline: bool = True
+    spark: SparkSession, patients_csv: str, billing_csv: str, store_dir: str
 ) -> DataFrame:
     """Replace the stored tables with two cleaned CSV inputs and return the `load_summary`.
 
     Run again on the same files, it finishes a load that stopped midway.
     """
     store = TableStore(spark, store_dir)
-    with csv_delivery(spark, patients_csv, billing_csv, multiline) as delivery:
+    with csv_delivery(spark, patients_csv, billing_csv) as delivery:
         replace_tables(store, *delivery, delivery_id=fingerprint(spark, patients_csv))
     return load_summary(store)
 

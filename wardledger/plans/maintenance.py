@@ -40,6 +40,7 @@ def _merged(store: TableStore, table: Table, messages: DataFrame) -> dict[str, W
     """Write a table as the messages leave it, and the record of those that took effect.
 
     By that record, a feed may be cut into runs in any way, and runs may repeat or change places.
+    The record outlasts loads and erasure, so a message never takes effect twice.
     """
     key, record = table.key, applied_messages_of(table)
     applied = store.read_or_empty(record, messages.select(key, *MESSAGE_ORDER).schema)

@@ -1,5 +1,6 @@
 """Headered UTF-8 CSV as RFC 4180 describes it: inner quotes are doubled and nothing is trimmed."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,11 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from wardledger.functions.columns import column
-from wardledger.functions.csv_fields import is_integer
+from wardledger.functions.csv_fields import is_integer, split_fields
 from wardledger.functions.missing import NULL_TOKENS, null_if_token
 from wardledger.schemas import struct_of
 from wardledger.sources.files import Location
 
+logger = logging.getLogger(__name__)
+
+# From this size on, a file is worth an extra scan to see whether several tasks can read it.
+LARGE_FILE_BYTES = 512 * 2**20
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -36,28 +42,36 @@ def read_csv(
     path: str,
     schema: StructType | None = None,
     null_tokens: Sequence[str] = NULL_TOKENS,
-    multiline: bool = True,
 ) -> DataFrame:
     """Read a CSV file or folder. Empty fields and `null_tokens` are null in every column.
 
     Without a schema, a first pass over all rows finds the columns of whole and of other numbers.
     An absent path raises at once. A wrong header, a wrong number of fields or a value that isn't
     of its column's type fails the job that reads it; `csv_lines` sets such lines aside instead.
-
-    With `multiline`, quoted fields may hold line breaks, and so each file is read by one task.
-    Turn it off for very large files without such fields.
     """
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"CSV input not found: {path}")
     as_text = struct_of(**dict.fromkeys(schema.names, StringType())) if schema else None
     reader = spark.read.options(
-        **_DIALECT, multiLine=multiline, enforceSchema=False, mode="FAILFAST"
+        **_DIALECT, multiLine=not _should_split(spark, path), enforceSchema=False, mode="FAILFAST"
     )
     texts = reader.csv(path, schema=as_text)
     fields = schema or _inferred_schema(texts, null_tokens)
     return texts.select(*[_typed(field, null_tokens).alias(field.name) for field in fields])
 
 
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether tasks should share files, which they can only if no field holds a line break."""
+    files = spark.read.format("binaryFile").load(path)
+    (largest,) = files.agg(F.max("length")).first()
+    if (largest or 0) <= LARGE_FILE_BYTES:
+        return False
+    if spark.read.text(path).where(split_fields(F.col("value")).isNull()).isEmpty():
+        return True
+    logger.warning("Fields in %s span lines, so each file takes one task; send smaller ones", path)
+    return False
+
+
 def _inferred_schema(texts: DataFrame, null_tokens: Sequence[str]) -> StructType:
     """Spark's own inference knows one spelling of null, so a single 'N/A' would mean text."""
 

@@ -12,6 +12,7 @@ A store has one writer at a time. It never deletes; `retired_folders` lists what
 
 import json
 import logging
+import re
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -31,6 +32,7 @@ logger = logging.getLogger(__name__)
 FOLDERS_BEFORE_COMPACTION = 32
 # How version files name the store's own folders, so that a store can be copied or moved.
 _OWN_DATA = "<root>/data/"
+_FOLDER_ID = re.compile("-[0-9a-f]{32}")
 
 
 @dataclass(frozen=True)
@@ -82,9 +84,7 @@ class TableStore:
         self._own_data = json.dumps(f"{self.root}/data/").strip('"')
         self.notes: dict[str, Any] = {}
         self._tables: dict[str, Written] = {}
-        names = Location(spark, f"{self.root}/versions").child_names()
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self._version = max(numbers, default=0)
+        self._version = self._latest_version()
         if self._version:
             text = self._version_file(self._version).read_text()
             saved = json.loads(text.replace(_OWN_DATA, self._own_data))
@@ -143,10 +143,15 @@ class TableStore:
 
         They can be deleted while no job is using the store.
         """
-        current = self._version_file(self._version).read_text() if self._version else ""
-        names = Location(self.spark, f"{self.root}/data").child_names()
-        # Notes have no fixed shape, so each folder's random id is looked for in the whole text.
-        return [f"{self.root}/data/{name}" for name in names if name.split("-")[-1] not in current]
+        if not (version := self._latest_version()):
+            return []
+        # Notes have no fixed shape, so the folders' random ids are looked for in the whole text.
+        in_use = set(_FOLDER_ID.findall(self._version_file(version).read_text()))
+        return [
+            f"{self.root}/data/{name}"
+            for name in Location(self.spark, f"{self.root}/data").child_names()
+            if (folder_id := _FOLDER_ID.search(name)) and folder_id.group() not in in_use
+        ]
 
     def _write(self, name: str, contents: DataFrame | Written | Append) -> Written:
         if isinstance(contents, Append):
@@ -169,5 +174,10 @@ class TableStore:
             return self._write(name, append.compact(extended.read(self.spark)))
         return extended
 
+    def _latest_version(self) -> int:
+        names = Location(self.spark, f"{self.root}/versions").child_names()
+        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        return max(numbers, default=0)
+
     def _version_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/versions/{version:010d}.json")
