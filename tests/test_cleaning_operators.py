@@ -35,6 +35,12 @@ def test_the_median_of_integers_keeps_its_half(table):
     assert_rows(report.drop("measure"), [("age.years", 1), ("bare", 0)])
 
 
+def test_whole_numbers_without_gaps_keep_every_digit(table):
+    rows = table("id long, x int", (2**60 + 1, 1), (2**60 + 2, None))
+    for step in (impute_median, clean_table):
+        assert_rows(step(rows).rows, [(2**60 + 1, 1.0), (2**60 + 2, 1.0)])
+
+
 def test_only_the_named_columns_are_filled(table):
     rows = table("a string, b string", (None, None), ("Unknown", "x"))
     filled, report = impute_flag(rows, ["a"])

@@ -20,7 +20,8 @@ from wardledger.operators.imputation import (
     impute_mode,
 )
 from wardledger.operators.missing import normalize_missing
-from wardledger.operators.outliers import Quartiles, clamp_columns, column_quartiles
+from wardledger.operators.outliers import Quartiles, clamp_columns, quartiles_of
+from wardledger.operators.quantiles import SortedColumns
 from wardledger.sources.scratch import materialize
 
 ORIGINAL_ROWS = "original_rows"
@@ -66,9 +67,11 @@ def clean_table(
     counted = distinct_rows(raw, raw.columns, tokens)
     rows = counted.drop(COPIES)
     numbers, texts = columns_of_type(rows, NumericType), columns_of_type(rows, StringType)
-    quartiles = column_quartiles(rows, numbers, gaps_as_median=True)
+    values = SortedColumns(rows, numbers)
+    quartiles = quartiles_of(values, gaps_as_median=True)
+    medians = {name: quartiles[name].median for name in numbers if values.gaps[name]}
 
-    filled = TEXT_STRATEGIES[text_strategy](fill_numbers(rows, medians_of(quartiles)).rows).rows
+    filled = TEXT_STRATEGIES[text_strategy](fill_numbers(rows, medians).rows).rows
     clamped = clamp_columns(filled, {n: quartiles[n].fences for n in capped if n in numbers})
     dated = standardize_dates(clamped.rows, dates)
 

@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DecimalType, IntegralType, NumericType, StringType
 
 from wardledger.functions.columns import column, columns_of_type
 from wardledger.functions.missing import UNKNOWN, null_if_nan
@@ -29,11 +29,18 @@ def _filled(value: Column, filler: Any) -> Repair:
 def fill_numbers(
     rows: DataFrame, medians: Mapping[str, float | None], tally: str | None = None
 ) -> Audited:
-    """Fill columns with known medians. They become doubles, since a median may end in a half."""
-    repairs = {
-        name: _filled(null_if_nan(column(name).cast("double")), median)
-        for name, median in medians.items()
-    }
+    """Fill columns with known medians. They become doubles, since a median may end in a half.
+
+    A column whose median is None isn't filled, and if its type is exact it keeps that.
+    """
+
+    def number(name: str) -> Column:
+        is_exact = isinstance(rows.schema[name].dataType, IntegralType | DecimalType)
+        if is_exact and medians[name] is None:
+            return column(name)
+        return null_if_nan(column(name).cast("double"))
+
+    repairs = {name: _filled(number(name), median) for name, median in medians.items()}
     return apply_repairs(rows, repairs, NUMBERS_FILLED, tally)
 
 
@@ -48,8 +55,10 @@ def impute_median(
 ) -> Audited:
     """Fill each column (by default all numeric ones) with its exact median, if it has one."""
     columns = columns_of_type(rows, NumericType) if columns is None else columns
-    medians = SortedColumns(rows, columns).quantiles([0.5])
-    return fill_numbers(rows, {name: median for name, (median,) in medians.items()}, tally)
+    values = SortedColumns(rows, columns)
+    medians = values.quantiles([0.5])
+    needed = {name: median if values.gaps[name] else None for name, (median,) in medians.items()}
+    return fill_numbers(rows, needed, tally)
 
 
 def impute_flag(

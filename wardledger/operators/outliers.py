@@ -39,7 +39,11 @@ def column_quartiles(
     rows: DataFrame, columns: Sequence[str], gaps_as_median: bool = False
 ) -> dict[str, Quartiles]:
     """Exact quartiles of the present values, or of all values once gaps hold the median."""
-    found = SortedColumns(rows, columns).quantiles([0.25, 0.5, 0.75], gaps_as_median)
+    return quartiles_of(SortedColumns(rows, columns), gaps_as_median)
+
+
+def quartiles_of(columns: SortedColumns, gaps_as_median: bool = False) -> dict[str, Quartiles]:
+    found = columns.quantiles([0.25, 0.5, 0.75], gaps_as_median)
     return {name: Quartiles(*values) for name, values in found.items()}
 
 

@@ -16,6 +16,7 @@ from operator import or_
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,7 +72,7 @@ class _Cell(NamedTuple):
 class _Histogram:
     """Adjacent cells of one column, in order."""
 
-    def __init__(self, cells, before: int = 0):
+    def __init__(self, cells: pd.DataFrame, before: int = 0):
         self._cells = cells.sort_values("low")
         self._ends = before + self._cells["size"].to_numpy().cumsum()
 
@@ -188,7 +189,7 @@ class SortedColumns:
         }
 
     @staticmethod
-    def _count(values: DataFrame, owner: Column, cell: Column):
+    def _count(values: DataFrame, owner: Column, cell: Column) -> pd.DataFrame:
         cells = values.groupBy(owner.alias("owner"), cell.alias("part"))
         return cells.agg(*_cell_measures(F.col("weight"))).toArrow().to_pandas()
 
