@@ -23,7 +23,13 @@ from wardledger.sources.scratch import materialize, shared_folder, temporary
 from wardledger.sources.sql import run_sql
 
 
-def test_any_text_survives_csv(spark, table, tmp_path):
+@pytest.fixture(params=["small files", "large files"])
+def any_file_size(request, monkeypatch):
+    if request.param == "large files":
+        monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
+
+
+def test_any_text_survives_csv(spark, table, tmp_path, any_file_size):
     pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "#", "\t", "\0", "\N{BOM}", "😀"]
     texts = ["".join(chars) for length in (1, 2, 3) for chars in product(pieces, repeat=length)]
     rows = [(text, number, text) for number, text in enumerate([*texts, "NA", "x" * 50_000, None])]
@@ -40,26 +46,33 @@ def test_csv_has_a_header_iso_dates_and_doubled_quotes(table, tmp_path):
     assert file.read_text() == 'name,day\n"Voss, ""Dee""",2024-03-05\n,\n'
 
 
-@pytest.mark.parametrize("large_from", [0, 1000])
-def test_a_spreadsheet_export_with_tokens(spark, table, tmp_path, monkeypatch, large_from):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", large_from)
+@pytest.mark.parametrize("last_name", ["none", "two\nlines"])
+def test_a_spreadsheet_export_with_tokens(spark, table, tmp_path, last_name, any_file_size):
     file = tmp_path / "in.csv"
-    file.write_text('\N{BOM}name,age\r\nNone,N/A\r\n"x""y",69.0\r\n\r\nnone,69\r\n')
+    file.write_text(f'\N{BOM}name,age\r\nNone,N/A\r\n"x""y",69.0\r\n\r\n"{last_name}",69\r\n')
     rows = read_csv(spark, str(file), table("name string, age double").schema)
-    assert_rows(rows, [(None, None), ('x"y', 69.0), ("none", 69.0)])
+    assert_rows(rows, [(None, None), ('x"y', 69.0), (last_name, 69.0)])
 
 
-@pytest.mark.parametrize("odd_name", ["Voss, Ada", "Voss\nAda"])
-def test_a_large_file_is_shared_unless_a_field_spans_lines(
-    spark, tmp_path, monkeypatch, settings, odd_name
+@pytest.mark.parametrize(
+    ("odd_fields", "is_shared"),
+    [
+        ({'"Voss, Ada"': "Voss, Ada", '5" pipe': '5" pipe'}, True),
+        ({'"Voss\r\nAda"': "Voss\r\nAda", '"' + 'a""\n\n' * 99 + '"': 'a"\n\n' * 99}, True),
+        ({'5" pipe': '5" pipe', '6" pipe': '6" pipe', '"Voss\nAda"': "Voss\nAda"}, False),
+    ],
+)
+def test_tasks_share_a_large_file_unless_its_quotes_are_irregular(
+    spark, tmp_path, monkeypatch, settings, odd_fields, is_shared
 ):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 200)
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
     settings("spark.sql.files.maxPartitionBytes", 200)
-    rows = [(number, odd_name if number == 70 else "Eli Ek") for number in range(100)]
-    (tmp_path / "in.csv").write_text("id,name\n" + "".join(f'{n},"{name}"\n' for n, name in rows))
+    fields = ["Eli Ek"] * 30 + list(odd_fields) + ["Eli Ek"] * 30
+    lines = ["id,name", *[f"{number},{field}" for number, field in enumerate(fields)]]
+    (tmp_path / "in.csv").write_text("\r\n".join(lines), newline="")
     read = read_csv(spark, str(tmp_path))
-    assert (read.rdd.getNumPartitions() == 1) == ("\n" in odd_name)
-    assert_rows(read, rows)
+    assert (read.rdd.getNumPartitions() > 1) == is_shared
+    assert_rows(read, enumerate(odd_fields.get(field, field) for field in fields))
 
 
 def test_types_are_inferred_past_missing_value_tokens(spark, tmp_path):
@@ -75,9 +88,11 @@ def test_types_are_inferred_past_missing_value_tokens(spark, tmp_path):
         ("name,age\nx,sixty\n", "Column age expects double, found: sixty"),
         ("age,name\n1,2\n", "CSV header does not conform"),
         ("name,age\nx,1,extra\n", "MALFORMED"),
+        ('age,name\n1,"two\nlines"\n', "CSV header does not conform"),
+        ('name,age\n"two\nlines",1,extra\n', "MALFORMED"),
     ],
 )
-def test_unreadable_csv_raises(spark, table, tmp_path, text, complaint):
+def test_unreadable_csv_raises(spark, table, tmp_path, text, complaint, any_file_size):
     (tmp_path / "in.csv").write_text(text)
     with pytest.raises(Exception, match=complaint):
         read_csv(spark, str(tmp_path), table("name string, age double").schema).collect()

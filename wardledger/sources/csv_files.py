@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from wardledger.functions.columns import column
-from wardledger.functions.csv_fields import is_integer, split_fields
+from wardledger.functions.csv_fields import is_integer, split_fields, unquote
 from wardledger.functions.missing import NULL_TOKENS, null_if_token
 from wardledger.schemas import struct_of
 from wardledger.sources.files import Location
+from wardledger.sources.text_files import csv_records
 
 logger = logging.getLogger(__name__)
 
 # From this size on, a file is worth an extra scan to see whether several tasks can read it.
 LARGE_FILE_BYTES = 512 * 2**20
+# Sharing a file whose fields span lines is about this many times the work of reading it plainly.
+_REJOINING_COST = 8
 
 _DIALECT = {
     "header": True,
@@ -51,25 +54,51 @@ def read_csv(
     """
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"CSV input not found: {path}")
-    as_text = struct_of(**dict.fromkeys(schema.names, StringType())) if schema else None
-    reader = spark.read.options(
-        **_DIALECT, multiLine=not _should_split(spark, path), enforceSchema=False, mode="FAILFAST"
-    )
-    texts = reader.csv(path, schema=as_text)
-    fields = schema or _inferred_schema(texts, null_tokens)
-    return texts.select(*[_typed(field, null_tokens).alias(field.name) for field in fields])
+    texts = _read_texts(spark, path, schema.names if schema else None)
+    gaps = ["", *null_tokens]
+    fields = schema or _inferred_schema(texts, gaps)
+    return texts.select(*[_typed(field, gaps).alias(field.name) for field in fields])
+
 
+def _read_texts(spark: SparkSession, path: str, names: Sequence[str] | None) -> DataFrame:
+    """Every field as text, read in a way that lets tasks share large files.
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether tasks should share files, which they can only if no field holds a line break."""
-    files = spark.read.format("binaryFile").load(path)
-    (largest,) = files.agg(F.max("length")).first()
+    Spark's reader allows line breaks in fields only by giving each file to a single task.
+    """
+    as_text = struct_of(**dict.fromkeys(names, StringType())) if names else None
+    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
+    file_by_file = reader.csv(path, as_text, multiLine=True)
+
+    # This only lists the files; it reads none of their content.
+    (largest,) = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()
     if (largest or 0) <= LARGE_FILE_BYTES:
-        return False
+        return file_by_file
     if spark.read.text(path).where(split_fields(F.col("value")).isNull()).isEmpty():
-        return True
-    logger.warning("Fields in %s span lines, so each file takes one task; send smaller ones", path)
-    return False
+        return reader.csv(path, file_by_file.schema, multiLine=False)
+    if largest <= LARGE_FILE_BYTES * _REJOINING_COST:
+        return file_by_file
+    if (records := csv_records(spark, path)) is not None:
+        return _fields_of(records, file_by_file.columns)
+    logger.warning("The quoting in %s is irregular, so each file is read by a single task", path)
+    return file_by_file
+
+
+def _fields_of(records: DataFrame, names: list[str]) -> DataFrame:
+    fields, is_header = split_fields(F.col("record")), F.col("line_no") == 1
+    headers = records.where(is_header).select(F.transform(fields, unquote)).distinct()
+    for (header,) in headers.take(2):
+        if header != names:
+            raise ValueError(f"CSV header does not conform: found {header}, expected {names}")
+
+    complaint = F.concat(F.lit("MALFORMED record: wrong number of fields on line "), "line_no")
+    is_complete = F.size("fields") == len(names)
+    checked = F.when(is_complete, F.col("fields")).otherwise(F.raise_error(complaint))
+    return (
+        records.where(~is_header & (F.col("record") != ""))
+        .withColumn("fields", fields)
+        .select(checked.alias("fields"))
+        .select(*[unquote(F.col("fields")[place]).alias(name) for place, name in enumerate(names)])
+    )
 
 
 def _inferred_schema(texts: DataFrame, null_tokens: Sequence[str]) -> StructType:

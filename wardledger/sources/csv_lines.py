@@ -13,22 +13,15 @@ from pyspark.sql.types import NumericType
 from wardledger.functions.csv_fields import is_integer, is_plain_number, split_fields, unquote
 from wardledger.functions.missing import null_if_token
 from wardledger.operators.audit import summarize_columns
-from wardledger.operators.ordering import number_rows
 from wardledger.schemas import Table
+from wardledger.sources.text_files import numbered_lines
 
 _HEADER_LINE = 1
 
 
 def read_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The numbered lines of a table's CSV file or folder. Tasks may share a large file."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
-    )
-    numbered = number_rows(lines, ["block", "serial"], "line_no", within=["file_name"])
-    return numbered.select("file_name", "line_no", F.lit(table.name).alias("dataset"), "line")
+    return numbered_lines(spark, path).withColumn("dataset", F.lit(table.name))
 
 
 def split_lines(lines: DataFrame, table: Table) -> DataFrame:
