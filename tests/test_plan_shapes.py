@@ -59,6 +59,16 @@ def test_filters_and_columns_reach_the_scans(plan_of):
     assert "treatment_cost" not in plan and "admission_date" not in plan
 
 
+@pytest.mark.parametrize(
+    "query", [reports.payment_status_breakdown, insights.admission_trend_by_diagnosis]
+)
+def test_counts_that_are_used_twice_are_computed_once(spark, small_dir, capsys, query):
+    result = query(spark, small_dir)
+    result.collect()
+    result.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
 def test_each_task_keeps_only_its_leading_diagnoses(plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(capacity.top_diagnoses_by_ward_month))
 

@@ -1,6 +1,6 @@
 """Trends, shares and correlations: the numbers behind the charts of the executive report.
 
-The windows without a partition in this module see one row per calendar month.
+The windows without a partition in this module see one row per calendar month or chart bar.
 """
 
 from itertools import combinations
@@ -53,13 +53,10 @@ def _month_index() -> Column:
     return (F.row_number().over(Window.orderBy("admission_month")) - 1).alias("month_index")
 
 
-def _dated(patients: DataFrame) -> DataFrame:
-    return patients.where(F.col("admission_date").isNotNull())
-
-
 def admission_trend(patients: DataFrame) -> DataFrame:
     """Monthly admissions with the least-squares line through them; no line for a single month."""
-    months = reports.monthly_admissions(_dated(patients)).select(
+    dated = patients.where(F.col("admission_date").isNotNull())
+    months = reports.monthly_admissions(dated).select(
         "admission_month",
         F.date_format("admission_month", "MMM yyyy").alias("month_label"),
         _month_index(),
@@ -79,9 +76,12 @@ def admission_trend_by_diagnosis(patients: DataFrame) -> DataFrame:
     A month without the diagnosis counts as zero. Zeros add nothing to the sums, and the sums over
     the month numbers have closed forms, so those rows never need to exist.
     """
-    counts = _dated(patients).groupBy("diagnosis", admission_month()).count()
+    per_month = patients.groupBy("diagnosis", admission_month()).count()
+    counts = per_month.where(F.col("admission_month").isNotNull())
+    # Using the count here too keeps both branches' shuffle the same, so Spark computes it once.
     months = (
-        counts.select("admission_month")
+        counts.where(F.col("count") > 0)
+        .select("admission_month")
         .distinct()
         .select("*", _month_index(), F.count("*").over(Window.partitionBy()).alias("months"))
     )
