@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +42,8 @@ class _ScratchFolder(Location):
     def __init__(self, spark: SparkSession):
         super().__init__(spark, new_folder(spark, "scratch"))
 
-    def hold(self, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(str(self))
+    def hold(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        rows.write.options(**options or {}).parquet(str(self))
         return self._spark.read.schema(rows.schema).parquet(str(self))
 
     def remove(self) -> None:
@@ -53,18 +53,34 @@ class _ScratchFolder(Location):
         self._file_system.deleteOnExit(self._path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, parquet_options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute the rows once and keep them until the application ends.
 
     Compared with `checkpoint()`, later passes read only the columns they need, and joins see the
     true size of the result.
     """
     folder = _ScratchFolder(rows.sparkSession)
-    saved = folder.hold(rows)
+    saved = folder.hold(rows, parquet_options)
     folder.remove_at_exit()
     return saved
 
 
+class Rounds:
+    """The state of a loop. Saving a round's rows removes those of the round before."""
+
+    def __init__(self) -> None:
+        self._latest: _ScratchFolder | None = None
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        folder = _ScratchFolder(rows.sparkSession)
+        saved = folder.hold(rows)
+        folder.remove_at_exit()
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return saved
+
+
 @contextmanager
 def temporary(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for rows that nothing reads after the block. `spark` reads them back."""
