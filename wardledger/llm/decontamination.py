@@ -198,7 +198,7 @@ class _ItemIndex:
             for start in range(0, size, PASSAGE_WORDS)
         ]
         passages = (self._items[item][start:][:PASSAGE_WORDS] for item, start in self._origins)
-        vectors = np.array([term_vectors[words].sum(axis=0) for words in passages])
+        vectors = np.array([term_vectors[np.unique(words)].sum(axis=0) for words in passages])
         self._lengths = np.linalg.norm(vectors, axis=1).clip(min=1e-9)
         self._directions = (vectors / self._lengths[:, None]).T.copy()
 

@@ -25,15 +25,19 @@ _VERDICT_TYPE = "lang_pred string, score double, rejected boolean"
 # Short matches tell languages apart, and frame headers would only blur the margins.
 _COMPRESSION = {
     "format": zstandard.FORMAT_ZSTD1_MAGICLESS,
-    "strategy": zstandard.STRATEGY_DFAST,
+    "strategy": zstandard.STRATEGY_BTOPT,
     "window_log": 19,
     "hash_log": 17,
     "chain_log": 16,
-    "min_match": 4,
+    "search_log": 3,
+    "min_match": 3,
     "write_content_size": False,
 }
 # A long text soon serves as its own dictionary, so it is compressed in pieces of this size.
 _PIECE_BYTES = 2048
+# Zstandard stores a block as it is unless it shrinks by some bytes, which would hide the gain on a
+# text of a few words. With this in front of it, every piece shrinks.
+_LEAD_IN = bytes(32) + b" "
 
 
 def fit_dictionaries(labelled: DataFrame, texts_per_language: int = 500) -> dict[str, bytes]:
@@ -116,7 +120,7 @@ def _compressed_sizes(texts: Ragged, content: bytes) -> list[int]:
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
     return [
         sum(
-            len(compressor.compress(text[start : start + _PIECE_BYTES]))
+            len(compressor.compress(_LEAD_IN + text[start : start + _PIECE_BYTES].tobytes()))
             for start in range(0, len(text), _PIECE_BYTES)
         )
         for text in texts

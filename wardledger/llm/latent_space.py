@@ -58,15 +58,17 @@ def weigh_terms(documents: DataFrame, wanted: pa.Array) -> Lexicon:
     totals = parts.groupBy("term").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(size)
     counts[totals["term"].to_numpy()] = totals["count"].to_numpy()
-    return Lexicon(wanted, np.append(0, np.log1p((counts[0] + 1) / (counts[1:] + 1))))
+    return Lexicon(wanted, np.append(0, np.log((counts[0] + 2) / (counts[1:] + 1))))
 
 
 def cut_passages(numbers: Ragged) -> Ragged:
-    """For each text, its passages as rows of `PASSAGE_WORDS` term numbers, filled up with 0."""
+    """For each text, a row per `PASSAGE_WORDS` words: their distinct term numbers, else 0."""
     bounds = bounds_of(-(-numbers.sizes // PASSAGE_WORDS))
     passages = np.zeros((bounds[-1], PASSAGE_WORDS), np.int32)
     shifts = np.repeat(bounds[:-1] * PASSAGE_WORDS - numbers.bounds[:-1], numbers.sizes)
     passages.reshape(-1)[np.arange(len(shifts)) + shifts] = numbers.values
+    passages.sort(axis=1)
+    passages[:, 1:] *= passages[:, 1:] != passages[:, :-1]
     return Ragged(passages, bounds)
 
 
@@ -81,9 +83,11 @@ def embed(passages: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
 
 
 def fit_term_vectors(texts: DataFrame, lexicon: Lexicon, rank: int) -> np.ndarray:
-    """Each term's weight times its entries in the top right singular vectors, at most `rank`.
+    """What each term adds to a passage's place in a space of at most `rank` dimensions.
 
     The matrix has a row for each passage of each `text`, scaled to the length in column `scale`.
+    An axis whose singular value is above 1 is divided by it, so that broad themes such as the
+    language don't drown what is peculiar to a passage.
     """
     random = np.random.default_rng(0).standard_normal((len(lexicon.weights), rank + _OVERSAMPLING))
     image = _gram_product(texts, lexicon, random)
@@ -91,8 +95,9 @@ def fit_term_vectors(texts: DataFrame, lexicon: Lexicon, rank: int) -> np.ndarra
         squares, axes = _principal_axes(image.T @ image)
         basis = image @ axes / np.sqrt(squares)
         image = _gram_product(texts, lexicon, basis)
-    _, axes = _principal_axes(basis.T @ image)
-    return (lexicon.weights[:, None] * (basis @ axes[:, :rank])).astype(np.float32)
+    squares, axes = _principal_axes(basis.T @ image)
+    folding = basis @ (axes / np.sqrt(squares).clip(min=1))[:, :rank]
+    return (lexicon.weights[:, None] * folding).astype(np.float32)
 
 
 def _principal_axes(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
