@@ -22,6 +22,9 @@ _TABLE_SIZE = 1 << 20
 _BIAS, _AT_START, _AT_END = _RESERVED = 1, 2, 3
 _FIRST_BIAS = -6.0
 _STEPS, _SEQUENCES_PER_STEP, _LEARNING_RATE = 600, 128, 0.7
+# A feature seen this often is hidden in half of the steps, and a rarer one in more of them. What
+# words have in common must then carry the tag, as it has to for a word that was never seen.
+_RARE_COUNT = 8
 
 
 def spelling_features(words: Words) -> np.ndarray:
@@ -121,10 +124,15 @@ def train(words: Words, is_inside: np.ndarray) -> Tagger:
     places, gradient = _Places.of(words), np.zeros(_TABLE_SIZE)
     sequences = words.codes.with_values(np.arange(len(is_inside)))
     order = np.resize(np.arange(len(sequences)), (_STEPS, _SEQUENCES_PER_STEP))
+    chance, seen = np.random.default_rng(0), np.zeros(_TABLE_SIZE)
+    np.add.at(seen, places.neighbours.ravel(), 1.0)
+    np.add.at(seen, places.own, np.bincount(words.codes.values).astype(float)[:, None])
+    seen[_BIAS] = np.inf
     for chosen in order if len(sequences) else []:
         batch = sequences.take(chosen)
         own = places.own[words.codes.values[batch.values]]
         used = np.column_stack([own, places.neighbours[batch.values], np.full(len(own), _BIAS)])
+        used *= chance.random(used.shape) >= _RARE_COUNT / (_RARE_COUNT + seen[used])
         single, double = forward_backward(batch.with_values(weights[used].sum(axis=1)), coupling)
 
         tags = is_inside[batch.values]

@@ -54,6 +54,12 @@ class Automaton:
         return total
 
 
+def repetition_log_likelihood(word: bytes) -> float:
+    """Like `log_likelihood`, under a code that names the word's symbols and then draws on them."""
+    counts = Counter(word).values()
+    return sum(n * math.log2(n / len(word)) - math.log2(SYMBOL_COUNT) for n in counts)
+
+
 def bigram_automaton(counts: np.ndarray) -> Automaton:
     """The automaton whose state is the last symbol, from the counts of symbol after symbol."""
     log_odds = [_smoothed(row).tolist() for row in counts]

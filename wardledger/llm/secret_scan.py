@@ -1,7 +1,8 @@
 """Finding credentials in texts: by fixed rules, and by formats learned from labelled examples.
 
 Every long run of credential characters that no rule covers is a candidate. It counts as a secret
-if a learned format explains it far better than a model of the corpus's ordinary candidates does.
+if a learned format explains it far better than a model of the corpus's ordinary candidates does,
+and than mere repetition of a few characters.
 """
 
 import re
@@ -74,6 +75,8 @@ class SecretModel:
         for row, start, end, word in candidates:
             best, name = max((form.log_likelihood(word), x) for x, form in self.formats.items())
             bits = best - self.ordinary.log_likelihood(word)
+            if bits >= self.min_bits:
+                bits = min(bits, best - grammar.repetition_log_likelihood(word))
             if bits >= self.min_bits:
                 found[row].append(Span(INFERRED, start, end, name, bits))
         return [sorted(spans, key=lambda span: span.start) for spans in found]

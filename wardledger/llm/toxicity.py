@@ -25,6 +25,8 @@ from wardledger.sources.scratch import temporary
 SEQUENCE_TOKENS = 32
 # A spelling feature marks toxic words if it is this many times as frequent in toxic documents.
 _MIN_RATE_RATIO = 6
+# Fainter suspicions are left out of the sum, since in any long text they would add up.
+_NOTABLE_CHANCE = 0.05
 _SCORE_TYPE = """score double, toxic_words double, n_words long,
     spans array<struct<start:long, end:long>>"""
 
@@ -38,7 +40,8 @@ class ToxicityModel:
 
     def judge(self, texts: pa.Array) -> pa.Array:
         chances = self.tagger.marginals(terms(texts))
-        toxic_words = np.bincount(chances.owners(), chances.values, len(texts)).astype(float)
+        notable = chances.where(chances.values >= _NOTABLE_CHANCE)
+        toxic_words = np.bincount(notable.owners(), notable.values, len(texts)).astype(float)
         scores = _logistic(_curve_terms(toxic_words, chances.sizes) @ self.curve)
         return as_structs(
             score=scores * (chances.sizes > 0),
