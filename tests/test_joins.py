@@ -38,7 +38,11 @@ def test_keys_beyond_the_hot_list_are_still_joined(skewed, lookup, as_if_large,
     assert_rows(lookup_join(skewed, lookup, "key", "left"), rows_of(plain))
 
 
-def test_hot_keys_are_spread_over_tasks(skewed, lookup, as_if_large, settings):
+@pytest.mark.parametrize("clustered", [False, True], ids=["scattered copies", "one partition"])
+def test_hot_keys_are_spread_over_tasks(spark, skewed, lookup, as_if_large, settings, clustered):
+    if clustered:
+        rows = spark.range(0, 3000, numPartitions=1)
+        skewed = rows.withColumn("key", F.when(F.col("id") < 1000, 0).otherwise(F.col("id")))
     settings("spark.sql.adaptive.enabled", False)
     settings("spark.sql.shuffle.partitions", 16)
 

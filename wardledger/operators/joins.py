@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.columns import column
@@ -16,6 +16,7 @@ SAMPLE_SHARE = 0.001
 # joined whole, and left to adaptive execution to split.
 MAX_HOT_KEYS = 10_000
 _MAX_PORTIONS = 50_000
+_SALT_COLUMNS = 2
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -91,20 +92,28 @@ def lookup_join(
         return join_on(rows, lookup, keys, how, match_nulls)
 
     portions = F.least(F.coalesce("_portions", F.lit(1)), F.lit(_MAX_PORTIONS)).cast("int")
-    # Salting by input partition also parts exact copies, which a hash of the row would not, and
-    # gives the same salt when a lost task is run again, which a random number would not.
     salted_rows, salted_lookup = [
         join_on(side, F.broadcast(hot), keys, "left", match_nulls=True)
         .withColumn("_salt", salt)
         .drop("_portions")
         for side, salt in (
-            (rows, F.spark_partition_id() % portions),
+            (rows, F.pmod(_scatter(rows, keys), portions)),
             (lookup, F.explode(F.sequence(F.lit(0), portions - 1))),
         )
     ]
     return join_on(salted_rows, salted_lookup, [*keys, "_salt"], how, match_nulls).drop("_salt")
 
 
+def _scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that varies among a key's rows, and is the same when a lost task is run again.
+
+    The input partition parts exact copies, and the leading columns part the rows of one partition.
+    Hashing all columns would force them to be read.
+    """
+    plain = [name for name, kind in rows.dtypes if name not in keys and "<" not in kind]
+    return F.xxhash64(F.spark_partition_id(), *map(column, plain[:_SALT_COLUMNS]))
+
+
 def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
     """The non-null values of one column, once each."""
     return rows.select(column(key)).where(column(key).isNotNull()).distinct()
