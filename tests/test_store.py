@@ -1,12 +1,11 @@
 import shutil
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from wardledger.sources import store as store_module
-from wardledger.sources.store import Append, TableStore
+from wardledger.sources.store import Append, TableStore, Upsert
 
 
 @pytest.fixture
@@ -71,10 +70,30 @@ def test_foreign_and_newly_published_folders_are_never_retired(spark, store, tab
     assert store.retired_folders() == TableStore(spark, str(tmp_path)).retired_folders() == []
 
 
-def test_a_log_is_compacted_now_and_then(store, table, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLDERS_BEFORE_COMPACTION", 3)
-    repeat = {"a": Append(table("x int", (1,)), compact=DataFrame.distinct)}
-    store.publish(repeat)
-    assert store.read("a").count() == 2
-    store.publish(repeat)
-    assert store.read("a").count() == 1
+def test_a_hundred_appends_leave_few_folders_and_rewrite_no_loaded_row(spark, store):
+    loaded = set(store.read("a").inputFiles())
+    for number in range(2, 102):
+        rows = spark.range(number, number + 1, numPartitions=1)
+        store.publish({"a": Append(rows.select(F.col("id").cast("int").alias("x")))})
+        files = store.read("a").inputFiles()
+        assert len({file.rpartition("/")[0] for file in files}) <= 15 and loaded < set(files)
+    assert_rows(TableStore(spark, store.root).read("a"), zip(range(1, 102)))
+
+
+def test_upserts_replace_add_and_remove_without_rewriting(spark, store, table, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_JOIN", 2)
+    store.publish({"c": table("note string, id int", ("kept", 1), ("old", 2), ("old", 3))})
+    loaded = store.read("c")
+    for changes in (
+        [("z", 2, False), (None, 3, True), ("z", 4, False)],
+        [("newest", 2, False), (None, 4, True)],
+        [("back", 3, False), (None, 9, True)],
+    ):
+        rows = table("note string, id int, gone boolean", *changes)
+        store.publish({"c": Upsert(rows, ("id",), removed_if="gone")})
+    store.publish({"c": Append(table(loaded.schema, ("added", 5)))})
+    current = TableStore(spark, store.root).read("c")
+    assert_rows(current, [("kept", 1), ("newest", 2), ("back", 3), ("added", 5)])
+    assert set(loaded.inputFiles()) < set(current.inputFiles())
+    store.publish({"c": loaded})
+    assert_rows(store.read("c"), rows_of(loaded))

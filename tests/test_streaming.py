@@ -58,7 +58,7 @@ def kill_when_publishing(patch, after_publishing: bool) -> None:
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_batches_and_crashes_change_nothing(spark, name, feeds, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLDERS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(store_module, "FOLDERS_PER_JOIN", 2)
 
     def run():
         return getattr(streams, name)(spark, feeds.data_dir, str(tmp_path / "output"))
@@ -111,7 +111,7 @@ def test_a_running_job_updates_totals_and_sets_late_claims_aside(spark, feeds, t
 
 def test_the_payment_stream_keeps_every_bill_current(spark, awkward_dir, tmp_path):
     streams.stream_payment_status(spark, awkward_dir, str(tmp_path))
-    bills = dashboards.PAYMENT_STATUS.current_rows(TableStore(spark, str(tmp_path)))
+    bills = TableStore(spark, str(tmp_path)).read("billing")
     statement = f"""
         SELECT * REPLACE ({DOUBLE_AMOUNTS}) FROM (
             SELECT {BILL_COLUMNS} FROM {latest("billing_changes", "bill_id")}

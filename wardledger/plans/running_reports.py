@@ -1,13 +1,11 @@
 """Saved reports that follow change messages without being computed afresh.
 
 When a message changes a row, the old state's share is taken out of the report and the new state's
-put in. Only the changed rows are written. Earlier states are scanned to find them, and aren't
-shuffled as long as the messages' keys are few enough to broadcast.
+put in.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +14,11 @@ from pyspark.sql.types import DecimalType, LongType
 from wardledger.functions.dates import admission_month
 from wardledger.functions.money import sum_or_zero
 from wardledger.operators.audit import union_all
-from wardledger.operators.changes import latest_per_key, replace_rows, transitions
+from wardledger.operators.changes import replace_rows, transitions
+from wardledger.operators.joins import rows_with_keys_of
 from wardledger.schemas import MESSAGE_ORDER, MONEY_SUM, PATIENTS, Table
 from wardledger.sources.scratch import temporary
-from wardledger.sources.store import Append, TableStore, Written
+from wardledger.sources.store import TableStore
 
 
 @dataclass(frozen=True)
@@ -37,58 +36,38 @@ class RunningReport:
     tracked: tuple[str, ...]
     shares: Callable[[DataFrame], DataFrame]
     finish: Callable[[DataFrame], DataFrame] = lambda sums: sums
-    logs_whole_rows: bool = False
-
-    @property
-    def states(self) -> str:
-        """The table that logs every state a message has brought about."""
-        return f"{self.name}_states"
-
-    @property
-    def message_columns(self) -> list[str]:
-        logged = self.table.value_columns if self.logs_whole_rows else self.tracked
-        return [self.table.key, *MESSAGE_ORDER, *logged]
 
     def start(self, store: TableStore) -> None:
         """Save the report of the stored rows, unless it is there already."""
         if self.name not in store:
-            store.publish({self.name: self._summed([self.shares(self._stored(store))])})
+            store.publish({self.name: self._summed([self.shares(self._starting_rows(store))])})
 
     def update(self, store: TableStore, messages: DataFrame) -> None:
-        """Bring the saved report up to date. Repeated and outdated messages change nothing."""
-        store.publish(self.apply(store, messages))
-
-    def apply(self, store: TableStore, messages: DataFrame) -> dict[str, Written]:
-        """Write the report and the states as they are after the messages, without publishing."""
-        key = self.table.key
-        messages = messages.select(*self.message_columns)
-        logged = store.read_or_empty(self.states, messages.schema)
-        earlier = logged.unionByName(self._stored(store), allowMissingColumns=True)
-        known = earlier.select(key, *MESSAGE_ORDER, *self.tracked)
+        """Apply a batch of messages to the saved report. Repeated and outdated ones do nothing."""
+        key, states = self.table.key, f"{self.name}_states"
+        messages = messages.select(key, *MESSAGE_ORDER, *self.tracked)
+        known = store.read_or_empty(states, messages.schema)
         with temporary(store.spark, transitions(known, messages, key)) as changes:
-            gained = self.shares(changes.select("new.*"))
-            lost = self.shares(changes.where(F.col("old").isNotNull()).select("old.*"))
-            group, *measures = gained.columns
-            taken_out = lost.select(group, *[(-F.col(name)).alias(name) for name in measures])
-            is_saved = self.name in store
-            before = store.read(self.name) if is_saved else self.shares(self._stored(store))
-            return store.write(
-                {
-                    self.name: self._summed([before.select(*gained.columns), gained, taken_out]),
-                    self.states: Append(
-                        changes.select(key, "new.*"), compact=partial(latest_per_key, key=key)
-                    ),
-                }
-            )
-
-    def current_rows(self, store: TableStore) -> DataFrame:
-        """The key and logged columns of every row, as the messages so far have left them."""
-        latest = latest_per_key(store.read(self.states), self.table.key)
-        stored = self._stored(store).select(*latest.drop(*MESSAGE_ORDER).columns)
-        return replace_rows(stored, latest, self.table.key)
-
-    def _stored(self, store: TableStore) -> DataFrame:
-        return store.read_or_empty(self.table.name, self.table.schema)
+            advanced = replace_rows(known, changes.select(key, "new.*"), key)
+            store.publish({self.name: self.after(store, changes), states: advanced})
+
+    def after(self, store: TableStore, changes: DataFrame) -> DataFrame:
+        """The report once each key has gone from its `old` record to its `new` one.
+
+        `old` is null for a key's first message. Only those keys are looked up in the table.
+        """
+        is_first = F.col("old").isNull()
+        starting = self._starting_rows(store)
+        replaced = rows_with_keys_of(starting, changes.where(is_first), self.table.key)
+        lost = self.shares(replaced).union(self.shares(changes.where(~is_first).select("old.*")))
+        gained = self.shares(changes.select("new.*"))
+        group, *measures = gained.columns
+        taken_out = lost.select(group, *[(-F.col(name)).alias(name) for name in measures])
+        before = store.read(self.name) if self.name in store else self.shares(starting)
+        return self._summed([before.select(*gained.columns), gained, taken_out])
+
+    def _starting_rows(self, store: TableStore) -> DataFrame:
+        return store.read_before_upserts(self.table.name, self.table.schema)
 
     def _summed(self, parts: list[DataFrame]) -> DataFrame:
         shares = union_all(parts)

@@ -81,10 +81,10 @@ FROM (
 def stream_payment_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Follow the billing feed from the stored bills on, and return the breakdown by status."""
+    """Keep the stored bills current from the billing feed, and return the breakdown by status."""
     store, report = stored_copies(spark, data_dir, output_dir), dashboards.PAYMENT_STATUS
     messages = stream_table(spark, data_dir, "billing_changes")
-    dashboards.running_report_job(report, messages).catch_up(store)
+    dashboards.running_report_job(report, messages, updates_table=True).catch_up(store)
     saved = store.read(report.name)
     breakdown = saved.select("payment_status", "status_count", "percentage", "total_amount")
     return with_doubles(breakdown)
@@ -144,7 +144,7 @@ def stream_stuck_pending(
     """Follow the billing feed, and return the bills that have been pending for 30 days or more."""
     store = open_store(spark, output_dir)
     alerts.stuck_pending_job(stream_table(spark, data_dir, "billing_changes")).catch_up(store)
-    return with_doubles(store.read(alerts.STUCK_BILLS))
+    return with_doubles(alerts.stuck_bills(store))
 
 
 STREAM_STUCK_PENDING_SQL = """
@@ -197,7 +197,8 @@ def stream_unbilled_discharges(
         stream_table(spark, data_dir, "patient_changes"),
         stream_table(spark, data_dir, "billing_changes"),
     ).catch_up(store)
-    return store.read(reconciliation.UNBILLED_DISCHARGES)
+    listed = store.read(reconciliation.UNBILLED_DISCHARGES)
+    return listed.select("change_id", "changed_at", "patient_id", "ward", "discharge_date")
 
 
 STREAM_UNBILLED_DISCHARGES_SQL = """

@@ -14,12 +14,13 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardledger.session import run_together
@@ -28,8 +29,9 @@ from wardledger.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
 
-# A table that can be compacted is rewritten once it is spread over this many folders.
-FOLDERS_BEFORE_COMPACTION = 32
+# This many appended folders are joined into one, as many of those again, and so on. A million
+# appends thus leave under fifty folders, and have rewritten each row six times at most.
+FOLDERS_PER_JOIN = 8
 # How version files name the store's own folders, so that a store can be copied or moved.
 _OWN_DATA = "<root>/data/"
 _FOLDER_ID = re.compile("-[0-9a-f]{32}")
@@ -37,42 +39,68 @@ _FOLDER_ID = re.compile("-[0-9a-f]{32}")
 
 @dataclass(frozen=True)
 class Written:
-    """Rows that lie in Parquet folders, whether or not a table shows them yet."""
+    """Rows that lie in Parquet folders, whether or not a table shows them yet.
+
+    `changes` are the rows of later upserts, of which each `key`'s newest prevails on reading.
+    """
 
     schema: StructType
     folders: tuple[str, ...] = ()
+    appends: int = 0
+    key: tuple[str, ...] = ()
+    changes: "Written | None" = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if not self.folders:
-            return small_table(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(*self.folders)
+        reader = spark.read.schema(self.schema)
+        rows = reader.parquet(*self.folders) if self.folders else small_table(spark, [], self.schema)
+        if not self.changes:
+            return rows
+        values = [name for name in self.schema.names if name not in self.key]
+        newest = F.max_by(F.struct("_removed", *values), "_version").alias("_row")
+        changed = self.changes.read(spark).groupBy(*self.key).agg(newest).select(*self.key, "_row.*")
+        untouched = rows.join(changed, list(self.key), "left_anti").select(self.schema.names)
+        return untouched.union(changed.where("NOT _removed").select(self.schema.names))
 
     def showing(self, *columns: str) -> "Written":
         """The same files, as a table of only some of their columns."""
-        return Written(StructType([self.schema[name] for name in columns]), self.folders)
+        return replace(self, schema=StructType([self.schema[name] for name in columns]))
 
     def to_json(self) -> dict[str, Any]:
-        return {"schema": self.schema.jsonValue(), "folders": list(self.folders)}
+        changes = self.changes and self.changes.to_json()
+        return vars(self) | {"schema": self.schema.jsonValue(), "changes": changes}
 
     @classmethod
     def from_json(cls, saved: Mapping[str, Any]) -> "Written":
-        return cls(StructType.fromJson(saved["schema"]), tuple(saved["folders"]))
+        return cls(
+            StructType.fromJson(saved["schema"]),
+            tuple(saved["folders"]),
+            saved.get("appends", 0),
+            tuple(saved.get("key", ())),
+            saved.get("changes") and cls.from_json(saved["changes"]),
+        )
 
 
 @dataclass(frozen=True)
 class Append:
-    """Rows to add to a table without rewriting it.
+    """Rows to add to a table without rewriting it."""
+
+    rows: DataFrame | Written
+
 
-    For a log, in which later rows supersede earlier ones, `compact` says how to drop the
-    superseded rows. It is applied to the whole table now and then.
+@dataclass(frozen=True)
+class Upsert:
+    """Rows, one per `key`, that replace or join a table's rows without rewriting the others.
+
+    `removed_if` names a further, boolean column; where it is true, the key leaves the table.
     """
 
-    rows: DataFrame | Written
-    compact: Callable[[DataFrame], DataFrame] | None = None
+    rows: DataFrame
+    key: tuple[str, ...]
+    removed_if: str | None = None
 
 
-# New contents by table name. Anything but an `Append` replaces what the table holds.
-Contents = Mapping[str, DataFrame | Written | Append]
+# New contents by table name. A DataFrame or `Written` replaces what the table holds.
+Contents = Mapping[str, DataFrame | Written | Append | Upsert]
 
 
 class TableStore:
@@ -103,6 +131,14 @@ class TableStore:
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         return self._tables.get(name, Written(schema)).read(self.spark)
 
+    def emptied(self, *names: str) -> dict[str, Written]:
+        """Contents that leave those of these tables that exist without a row."""
+        return {name: Written(self._tables[name].schema) for name in names if name in self}
+
+    def read_before_upserts(self, name: str, schema: StructType) -> DataFrame:
+        """Like `read_or_empty`, but as if no `Upsert` had come since the table was last replaced."""
+        return replace(self._tables.get(name, Written(schema)), changes=None).read(self.spark)
+
     def new_folder(self, name: str) -> str:
         return f"{self.root}/data/{name}-{uuid.uuid4().hex}"
 
@@ -153,26 +189,39 @@ class TableStore:
             if (folder_id := _FOLDER_ID.search(name)) and folder_id.group() not in in_use
         ]
 
-    def _write(self, name: str, contents: DataFrame | Written | Append) -> Written:
-        if isinstance(contents, Append):
-            return self._append(name, contents)
-        offered = contents.schema.simpleString()
-        expected = self._tables[name].schema.simpleString() if name in self else offered
+    def _write(self, name: str, contents: DataFrame | Written | Append | Upsert) -> Written:
+        rows = contents.rows if isinstance(contents, Append | Upsert) else contents
+        flag = contents.removed_if if isinstance(contents, Upsert) else None
+        schema = StructType([field for field in rows.schema if field.name != flag]).toNullable()
+        table = self._tables.get(name, Written(schema))
+        offered, expected = schema.simpleString(), table.schema.simpleString()
         if offered != expected:
             raise TypeError(f"Table {name!r} holds {expected}, not {offered}")
-        if isinstance(contents, Written):
-            return contents
+        if isinstance(contents, Upsert):
+            marks = {"_removed": rows[flag] if flag else False, "_version": self._version + 1}
+            marked = rows.select(*schema.names, *[F.lit(x).alias(n) for n, x in marks.items()])
+            earlier = table.changes or Written(marked.schema.toNullable())
+            return replace(table, key=contents.key, changes=self._extend(name, earlier, marked))
+        return self._extend(name, table, rows) if rows is not contents else self._save(name, rows)
+
+    def _save(self, name: str, rows: DataFrame | Written) -> Written:
+        if isinstance(rows, Written):
+            return rows
         folder = self.new_folder(name)
-        contents.write.parquet(folder)
-        return Written(contents.schema.toNullable(), (folder,))
-
-    def _append(self, name: str, append: Append) -> Written:
-        added = self._write(name, append.rows)
-        earlier = self._tables[name].folders if name in self else ()
-        extended = Written(added.schema, earlier + added.folders)
-        if append.compact and len(extended.folders) >= FOLDERS_BEFORE_COMPACTION:
-            return self._write(name, append.compact(extended.read(self.spark)))
-        return extended
+        rows.write.parquet(folder)
+        return Written(rows.schema.toNullable(), (folder,))
+
+    def _extend(self, name: str, table: Written, rows: DataFrame | Written) -> Written:
+        for added in self._save(name, rows).folders:
+            folders, appends, joined = (*table.folders, added), table.appends + 1, 1
+            rest = appends
+            while rest % FOLDERS_PER_JOIN == 0:
+                rest, joined = rest // FOLDERS_PER_JOIN, joined + FOLDERS_PER_JOIN - 1
+            if joined > 1:
+                newest = Written(table.schema, folders[-joined:]).read(self.spark)
+                folders = folders[:-joined] + self._save(name, newest).folders
+            table = replace(table, folders=folders, appends=appends)
+        return table
 
     def _latest_version(self) -> int:
         names = Location(self.spark, f"{self.root}/versions").child_names()

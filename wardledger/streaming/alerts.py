@@ -6,111 +6,64 @@ from pyspark.sql import functions as F
 from wardledger.analytics.cases import is_high_risk_age, is_pending, with_patient
 from wardledger.functions.dates import whole_days
 from wardledger.operators.changes import earliest_per_key
-from wardledger.operators.joins import distinct_keys, lookup_join, rows_with_keys_of
 from wardledger.schemas import MESSAGE_ORDER
-from wardledger.sources.store import Append, Contents, TableStore
+from wardledger.sources.store import Append, Contents, TableStore, Upsert
 from wardledger.streaming.job import StreamJob
+from wardledger.streaming.state import closing_runs, new_minima
 
 HIGH_RISK_ALERTS = "high_risk_alerts"
-STUCK_BILLS = "stuck_bills"
+PENDING_BILLS = "pending_bills"
 STUCK_AFTER_DAYS = 30
 
-_STATUS_LOG = "bill_status_log"
-_PENDING_BILLS = "pending_bills"
 _FEED_CLOCK = "billing_feed_clock"
 
 
-def _first_alerts(alerts: DataFrame) -> DataFrame:
-    return earliest_per_key(alerts, "bill_id")
-
-
 def high_risk_alerts_job(messages: DataFrame, patients: DataFrame) -> StreamJob:
     """Append an alert when a message first shows a bill pending for a patient over 60.
 
-    A bill gets another row only if a late message proves that this happened earlier still.
-    `current_alerts` gives the one that stands.
+    A bill gets another row only if it passes to another such patient, or a late message proves that
+    it was pending earlier still. `current_alerts` gives the one that stands.
     """
     elderly = patients.where(is_high_risk_age())
 
     def apply(store: TableStore, batch: DataFrame) -> Contents:
-        concerned = rows_with_keys_of(elderly, batch, "patient_id")
-        raised = with_patient(batch, concerned, "name", "age", "diagnosis")
-        logged = store.read_or_empty(HIGH_RISK_ALERTS, raised.schema)
-        standing = rows_with_keys_of(logged, batch, "bill_id")
-        # Between equal alerts the one that stands comes first, so a repeat raises nothing.
-        both = standing.withColumn("is_new", F.lit(False)).unionByName(
-            raised.withColumn("is_new", F.lit(True))
-        )
-        first = earliest_per_key(both, "bill_id", order=[*MESSAGE_ORDER, "is_new"])
-        return {HIGH_RISK_ALERTS: Append(first.where("is_new").drop("is_new"), _first_alerts)}
+        return {HIGH_RISK_ALERTS: Append(with_patient(batch, elderly, "name", "age", "diagnosis"))}
 
+    keys = ["bill_id", "patient_id"]
     pending = messages.where(is_pending() & F.col("patient_id").isNotNull())
-    source = pending.select("bill_id", *MESSAGE_ORDER, "patient_id", "total_amount")
-    return StreamJob(HIGH_RISK_ALERTS, source, apply)
+    source = new_minima(pending.select(*keys, *MESSAGE_ORDER, "total_amount"), keys)
+    return StreamJob(HIGH_RISK_ALERTS, source, apply, rereads_batch=True)
 
 
 def current_alerts(store: TableStore) -> DataFrame:
     """One alert per bill, from its earliest qualifying message."""
-    return _first_alerts(store.read(HIGH_RISK_ALERTS)).select(
+    return earliest_per_key(store.read(HIGH_RISK_ALERTS), "bill_id").select(
         "bill_id",
         F.col("changed_at").alias("alerted_at"),
         *["patient_id", "name", "age", "diagnosis", "total_amount"],
     )
 
 
-def _since_last_break(messages: DataFrame) -> DataFrame:
-    """Each bill's last message that isn't 'Pending', and all after it. No earlier one can matter.
-
-    The later ones all do, since a late message may yet break their run at any point.
-    """
-    moment = F.struct(*MESSAGE_ORDER)
-    breaks = messages.where(~F.col("pending")).groupBy("bill_id").agg(F.max(moment).alias("break"))
-    return (
-        lookup_join(messages, breaks, "bill_id", "left")
-        .where(F.col("break").isNull() | (moment >= F.col("break")))
-        .drop("break")
-    )
-
+def stuck_pending_job(messages: DataFrame) -> StreamJob:
+    """Keep `pending_bills` current, with the time since which each has been so without a break."""
 
-def _pending_bills(messages: DataFrame) -> DataFrame:
-    """The bills whose last message is 'Pending', and since when they have been so without break."""
-    last = F.max(F.struct(*MESSAGE_ORDER, "patient_id", "total_amount"))
-    return (
-        _since_last_break(messages)
-        .where("pending")
-        .groupBy("bill_id")
-        .agg(
-            last["patient_id"].alias("patient_id"),
-            last["total_amount"].alias("total_amount"),
-            F.min("changed_at").alias("pending_since"),
-        )
-    )
+    def apply(store: TableStore, batch: DataFrame) -> Contents:
+        since = F.col("first.changed_at").alias("pending_since")
+        moved_on = F.col("first").isNull().alias("moved_on")
+        bills = batch.select("bill_id", "last.patient_id", "last.total_amount", since, moved_on)
+        moments = batch.select("last.changed_at")
+        clock = store.read_or_empty(_FEED_CLOCK, moments.schema).union(moments)
+        return {
+            PENDING_BILLS: Upsert(bills, ("bill_id",), removed_if="moved_on"),
+            _FEED_CLOCK: clock.agg(F.max("changed_at").alias("changed_at")),
+        }
 
+    needed = "bill_id", *MESSAGE_ORDER, "payment_status", "patient_id", "total_amount"
+    source = closing_runs(messages.select(*needed), "bill_id", is_pending().eqNullSafe(True))
+    return StreamJob("stuck_pending", source, apply, rereads_batch=True)
 
-def stuck_pending_job(messages: DataFrame, days: int = STUCK_AFTER_DAYS) -> StreamJob:
-    """Keep `stuck_bills` current: those pending for `days` or more by the feed's latest change."""
 
-    def apply(store: TableStore, batch: DataFrame) -> Contents:
-        log = store.read_or_empty(_STATUS_LOG, batch.schema)
-        revised = _pending_bills(rows_with_keys_of(log, batch, "bill_id").union(batch))
-        untouched = store.read_or_empty(_PENDING_BILLS, revised.schema).join(
-            distinct_keys(batch, "bill_id"), "bill_id", "left_anti"
-        )
-        moments = batch.select("changed_at")
-        clock = store.read_or_empty(_FEED_CLOCK, moments.schema).union(moments)
-        written = store.write(
-            {
-                _STATUS_LOG: Append(batch, lambda log: _since_last_break(log).distinct()),
-                _PENDING_BILLS: untouched.union(revised),
-                _FEED_CLOCK: clock.agg(F.max("changed_at").alias("changed_at")),
-            }
-        )
-
-        now = written[_FEED_CLOCK].read(store.spark).scalar()
-        pending = written[_PENDING_BILLS].read(store.spark)
-        aged = pending.withColumn("days_pending", whole_days(F.col("pending_since"), now))
-        return written | {STUCK_BILLS: aged.where(F.col("days_pending") >= days)}
-
-    pending = F.coalesce(is_pending(), F.lit(False)).alias("pending")
-    source = messages.select("bill_id", *MESSAGE_ORDER, pending, "patient_id", "total_amount")
-    return StreamJob("stuck_pending", source, apply)
+def stuck_bills(store: TableStore, days: int = STUCK_AFTER_DAYS) -> DataFrame:
+    """The bills that have been pending for `days` or more by the feed's latest change."""
+    age = whole_days(F.col("pending_since"), store.read(_FEED_CLOCK).scalar())
+    return store.read(PENDING_BILLS).withColumn("days_pending", age).where(age >= days)

@@ -7,11 +7,10 @@ from wardledger.analytics.reports import with_percentage
 from wardledger.functions.dates import stay_days
 from wardledger.functions.money import rounded_ratio, sum_or_zero
 from wardledger.plans.running_reports import RunningReport
-from wardledger.schemas import BILLING, CLAIMED, DATES, MONEY_SUM, PATIENTS
-from wardledger.sources.scratch import temporary
-from wardledger.sources.store import Append, Contents, TableStore
+from wardledger.schemas import BILLING, CLAIMED, DATES, MESSAGE_ORDER, MONEY_SUM, PATIENTS
+from wardledger.sources.store import Append, Contents, TableStore, Upsert
 from wardledger.streaming.job import StreamJob
-from wardledger.streaming.state import first_sightings
+from wardledger.streaming.state import advances, first_sightings
 
 DAILY_CLAIMS = "daily_claims"
 LATE_CLAIMS = "late_claims"
@@ -53,21 +52,32 @@ STAY_BY_WARD = RunningReport(
     "stay_by_ward", PATIENTS, ("ward", *DATES), _ward_shares, _with_average_stay
 )
 
-# Bills, share and amount per payment status. It logs whole bills, so `current_rows` gives them.
+# Bills, share and amount per payment status.
 PAYMENT_STATUS = RunningReport(
     "payment_status",
     BILLING,
     ("payment_status", "total_amount"),
     _status_shares,
     _with_share_and_total,
-    logs_whole_rows=True,
 )
 
 
-def running_report_job(report: RunningReport, messages: DataFrame) -> StreamJob:
-    """Keep the report's table current from a stream of change messages."""
-    needed = messages.select(*report.message_columns)
-    return StreamJob(report.name, needed, report.apply)
+def running_report_job(
+    report: RunningReport, messages: DataFrame, updates_table: bool = False
+) -> StreamJob:
+    """Keep the report current from a stream of change messages, and optionally its table too."""
+    table = report.table
+
+    def apply(store: TableStore, changes: DataFrame) -> Contents:
+        contents = {report.name: report.after(store, changes)}
+        if updates_table:
+            rows = changes.select(table.key, "new.*").select(table.columns)
+            contents[table.name] = Upsert(rows, (table.key,))
+        return contents
+
+    values = table.value_columns if updates_table else report.tracked
+    source = advances(messages.select(table.key, *MESSAGE_ORDER, *values), table.key)
+    return StreamJob(report.name, source, apply, rereads_batch=True)
 
 
 def _is_late() -> Column:
@@ -82,26 +92,24 @@ def daily_claims_job(messages: DataFrame) -> StreamJob:
     arrival, and would drop the late messages instead of keeping them.
     """
 
-    def apply(store: TableStore, batch: DataFrame) -> Contents:
-        with temporary(store.spark, batch) as claims:
-            shares = claims.select(
-                F.col("changed_at").cast("date").alias("claim_date"),
-                "insurance_provider",
-                (~_is_late()).cast("long").alias("claim_count"),
-                F.when(~_is_late(), F.col("total_amount")).alias("claimed_amount"),
-                _is_late().cast("long").alias("late_count"),
-            )
-            totals = (
-                shares.unionByName(store.read_or_empty(DAILY_CLAIMS, shares.schema))
-                .groupBy("claim_date", "insurance_provider")
-                .agg(
-                    F.sum("claim_count").alias("claim_count"),
-                    sum_or_zero("claimed_amount").cast(MONEY_SUM).alias("claimed_amount"),
-                    F.sum("late_count").alias("late_count"),
-                )
+    def apply(store: TableStore, claims: DataFrame) -> Contents:
+        shares = claims.select(
+            F.col("changed_at").cast("date").alias("claim_date"),
+            "insurance_provider",
+            (~_is_late()).cast("long").alias("claim_count"),
+            F.when(~_is_late(), F.col("total_amount")).alias("claimed_amount"),
+            _is_late().cast("long").alias("late_count"),
+        )
+        totals = (
+            shares.unionByName(store.read_or_empty(DAILY_CLAIMS, shares.schema))
+            .groupBy("claim_date", "insurance_provider")
+            .agg(
+                F.sum("claim_count").alias("claim_count"),
+                sum_or_zero("claimed_amount").cast(MONEY_SUM).alias("claimed_amount"),
+                F.sum("late_count").alias("late_count"),
             )
-            late = claims.where(_is_late())
-            return store.write({DAILY_CLAIMS: totals, LATE_CLAIMS: Append(late)})
+        )
+        return {DAILY_CLAIMS: totals, LATE_CLAIMS: Append(claims.where(_is_late()))}
 
     claims = messages.where(F.col("payment_status") == CLAIMED)
-    return StreamJob(DAILY_CLAIMS, first_sightings(claims), apply)
+    return StreamJob(DAILY_CLAIMS, first_sightings(claims), apply, rereads_batch=True)

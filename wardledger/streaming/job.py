@@ -1,13 +1,14 @@
 """Running a stream into a table store, exactly once."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wardledger.sources.scratch import temporary
 from wardledger.sources.store import Contents, TableStore
 from wardledger.sources.tables import small_table
 
@@ -40,12 +41,14 @@ class StreamJob:
     """A stream, and a function that gives the store's new contents after one batch of it.
 
     A batch's number is published in the same step as its effects. If the job stops before Spark
-    has recorded the batch as done, the batch comes again and is recognised.
+    has recorded the batch as done, the batch comes again and is recognised. A function that reads
+    its batch more than once must say so, and then gets a saved copy.
     """
 
     name: str
     source: DataFrame
     apply: Callable[[TableStore, DataFrame], Contents]
+    rereads_batch: bool = False
 
     def start(self, store: TableStore, every: str | None = None) -> StreamingQuery:
         """Start, or resume from the checkpoint that lies in the store.
@@ -71,5 +74,6 @@ class StreamJob:
         if store.notes.get(self.name) == batch_id:
             # Spark saves the stream's own state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
-        else:
-            store.publish(self.apply(store, batch), {self.name: batch_id})
+            return
+        with temporary(store.spark, batch) if self.rereads_batch else nullcontext(batch) as rows:
+            store.publish(self.apply(store, rows), {self.name: batch_id})

@@ -1,18 +1,18 @@
 """Checks across the patient feed and the billing feed, either of which may run ahead.
 
 A stream-to-stream join would need a limit on lateness, and would pair every message of a house
-account with every other. Instead the feeds run as one stream, and each is reduced to a small
-summary per patient that the other one is looked up in.
+account with every other. Instead one feed is summed up per patient in Spark's state store, and the
+messages of the other are judged by those sums.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.operators.joins import lookup_join, rows_with_keys_of
+from wardledger.operators.joins import flag_matches, lookup_join
 from wardledger.sources.scratch import temporary
-from wardledger.sources.store import Append, Contents, TableStore
+from wardledger.sources.store import Append, Contents, TableStore, Upsert
 from wardledger.streaming.job import StreamJob
-from wardledger.streaming.state import first_sightings
+from wardledger.streaming.state import SEEN_AT, cases_and_evidence, earlier_cases, split_batch
 
 PASSED_MESSAGES = "passed_billing_messages"
 HELD_MESSAGES = "held_billing_messages"
@@ -21,32 +21,19 @@ UNBILLED_DISCHARGES = "unbilled_discharges"
 BILLING_WINDOW_DAYS = 14
 
 _FIRST_POSTINGS = "patient_first_postings"
-_BILLING_ACTIVITY = "billing_activity"
+# The time is part of the key only so that a filter on it can skip files.
+_CASE_KEY = (SEEN_AT, "change_id")
 
 
-def _both_feeds(patient_messages: DataFrame, billing_messages: DataFrame) -> DataFrame:
-    bills = billing_messages.withColumn("is_bill", F.lit(True))
-    patients = patient_messages.withColumn("is_bill", F.lit(False))
-    return bills.unionByName(patients, allowMissingColumns=True)
+def _open_cases(judged: DataFrame) -> Upsert:
+    """The change to a list of open cases: new ones that aren't closed come, and closed ones go."""
+    changes = judged.where(F.col("is_listed") == F.col("is_closed")).drop("is_listed")
+    return Upsert(changes, _CASE_KEY, removed_if="is_closed")
 
 
-def _first_postings(postings: DataFrame) -> DataFrame:
-    return postings.groupBy("patient_id").agg(F.min("posted_at").alias("posted_at"))
-
-
-def _with_patient_source(bills: DataFrame, stored: DataFrame, announced: DataFrame) -> DataFrame:
-    """Add `needs_feed`: whether only the feed knows the bill's patient; null if nothing does."""
-    sources = stored.select("patient_id", F.lit(False).alias("needs_feed")).union(
-        announced.select("patient_id", F.lit(True))
-    )
-    known = (
-        rows_with_keys_of(sources, bills, "patient_id")
-        .groupBy("patient_id")
-        .agg(F.bool_and("needs_feed").alias("needs_feed"))
-    )
-    return lookup_join(bills, known, "patient_id", "left").withColumn(
-        "needs_feed", F.when(F.col("patient_id").isNull(), False).otherwise(F.col("needs_feed"))
-    )
+def _new_and_listed(store: TableStore, table: str, new: DataFrame, keys: DataFrame) -> DataFrame:
+    listed = earlier_cases(store.read_or_empty(table, new.schema), keys)
+    return new.withColumn("is_listed", F.lit(False)).union(listed.select("*", F.lit(True)))
 
 
 def hold_orphans_job(
@@ -59,24 +46,35 @@ def hold_orphans_job(
     """
 
     def apply(store: TableStore, batch: DataFrame) -> Contents:
-        with temporary(store.spark, batch) as arrived:
-            postings = _first_postings(arrived.where(~F.col("is_bill")))
-            new_bills = arrived.where("is_bill").drop("is_bill")
-            waiting = new_bills.union(store.read_or_empty(HELD_MESSAGES, new_bills.schema))
-            announced = store.read_or_empty(_FIRST_POSTINGS, postings.schema).union(postings)
-            judged = _with_patient_source(waiting, patients, announced)
-            passed, held = store.write_apart("messages", judged, F.col("needs_feed").isNotNull())
+        new_bills, billed_patients = split_batch(batch)
+        announced = billed_patients.where(F.col("known_at").isNotNull())
+        newcomers = announced.where(F.col("announced_at") == F.col(SEEN_AT))
+        strangers = lookup_join(newcomers, patients.select("patient_id"), "patient_id", "left_anti")
+        bills = _new_and_listed(store, HELD_MESSAGES, new_bills, strangers)
+        needs_feed = F.col("patient_id").isNotNull() & ~F.col("is_stored")
+        checked = (
+            bills.transform(flag_matches, patients, "patient_id", "is_stored")
+            .transform(flag_matches, announced, "patient_id", "is_announced")
+            .withColumns({"needs_feed": needs_feed, "is_closed": ~needs_feed | F.col("is_announced")})
+        )
+        postings = announced.select("patient_id", "known_at")
+        with temporary(store.spark, checked) as judged:
+            passed = judged.where("is_closed").select(*new_bills.columns, "needs_feed")
             return store.write(
                 {
                     PASSED_MESSAGES: Append(passed),
-                    HELD_MESSAGES: held.showing(*waiting.columns),
-                    _FIRST_POSTINGS: Append(postings, _first_postings),
+                    HELD_MESSAGES: _open_cases(judged.select(*bills.columns, "is_closed")),
+                    _FIRST_POSTINGS: Upsert(postings, ("patient_id",)),
                 }
             )
 
-    postings = patient_messages.select("patient_id", "posted_at")
-    source = _both_feeds(postings, first_sightings(billing_messages))
-    return StreamJob("hold_orphans", source, apply)
+    sums = {
+        "known_at": F.min("posted_at"),
+        "announced_at": F.min(F.when(F.col("posted_at").isNotNull(), F.col(SEEN_AT))),
+    }
+    evidence = patient_messages.select("patient_id", "posted_at")
+    source = cases_and_evidence(billing_messages, evidence, ["patient_id"], sums)
+    return StreamJob("hold_orphans", source, apply, rereads_batch=True)
 
 
 def message_states(store: TableStore) -> DataFrame:
@@ -85,9 +83,9 @@ def message_states(store: TableStore) -> DataFrame:
     A message is 'released', at `released_at`, if its patient was first posted after it. That is
     judged on reading, because a patient's earliest message may be the last to arrive.
     """
-    postings = _first_postings(store.read(_FIRST_POSTINGS)).toDF("patient_id", "known_at")
     had_to_wait = F.col("needs_feed") & (F.col("known_at") > F.col("posted_at"))
     identity = ["change_id", "bill_id", "patient_id"]
+    postings = store.read(_FIRST_POSTINGS)
     passed = lookup_join(store.read(PASSED_MESSAGES), postings, "patient_id", "left").select(
         *identity,
         F.when(had_to_wait, "released").otherwise("accepted").alias("state"),
@@ -99,68 +97,44 @@ def message_states(store: TableStore) -> DataFrame:
 
 def _fortnight() -> Column:
     """Cuts time into spans as long as the billing window, and numbers them."""
-    day = F.unix_date(F.col("changed_at").cast("date"))
-    return F.floor(day / BILLING_WINDOW_DAYS).alias("fortnight")
-
-
-def _merged_activity(activity: DataFrame) -> DataFrame:
-    return activity.groupBy("patient_id", "fortnight").agg(
-        F.min("first").alias("first"), F.max("last").alias("last")
-    )
-
-
-def _without_activity(discharges: DataFrame, activity: DataFrame) -> DataFrame:
-    """The discharges with no billing activity within the window, before or after.
-
-    Any activity in a discharge's own fortnight is near enough. Of the fortnight before only the
-    last can be, and of the one after only the first, so each discharge looks up a single row.
-    """
-    window = F.make_dt_interval(F.lit(BILLING_WINDOW_DAYS))
-    step = F.col("step")
-    covered = (
-        activity.withColumn("step", F.explode(F.lit([-1, 0, 1])))
-        .groupBy("patient_id", (F.col("fortnight") + step).alias("fortnight"))
-        .agg(
-            F.max(F.when(step >= 0, F.col("last") + window)).alias("covered_until"),
-            F.min(F.when(step < 0, F.col("first") - window)).alias("covered_from"),
-        )
-    )
-    moment = F.col("changed_at")
-    is_billed = (moment <= F.col("covered_until")) | (moment >= F.col("covered_from"))
-    return (
-        discharges.select("*", _fortnight())
-        .transform(lookup_join, covered, ["patient_id", "fortnight"], "left")
-        .where(~F.coalesce(is_billed, F.lit(False)))
-        .select(*discharges.columns)
-    )
+    return F.floor(F.unix_date(F.col("changed_at").cast("date")) / BILLING_WINDOW_DAYS)
 
 
 def unbilled_discharges_job(patient_messages: DataFrame, billing_messages: DataFrame) -> StreamJob:
     """Keep `unbilled_discharges` current: those without a billing message within two weeks.
 
     A discharge is listed from the moment it arrives, and leaves the list when such a message does.
+    Any message in a discharge's own fortnight is near enough. Of the fortnight before only the last
+    can be, and of the one after only the first, so two times per fortnight tell all.
     """
-    discharges = patient_messages.where(F.col("discharge_date").isNotNull()).select(
-        "change_id", "changed_at", "patient_id", "ward", "discharge_date"
-    )
-    bills = billing_messages.select("patient_id", "changed_at").dropna()
+    keys, moment = ["patient_id", "fortnight"], F.col("changed_at")
 
     def apply(store: TableStore, batch: DataFrame) -> Contents:
-        new_discharges = batch.where(~F.col("is_bill")).select(*discharges.columns)
-        moment = F.col("changed_at")
-        new_activity = _merged_activity(
-            batch.where("is_bill").select(
-                "patient_id", _fortnight(), moment.alias("first"), moment.alias("last")
-            )
+        new_discharges, fortnights = split_batch(batch)
+        billed_anew = fortnights.where(F.col("billed_at") == F.col(SEEN_AT))
+        cases = _new_and_listed(store, UNBILLED_DISCHARGES, new_discharges, billed_anew)
+        covered = fortnights.select(*keys, "covered_until", "covered_from")
+        is_billed = (moment <= F.col("covered_until")) | (moment >= F.col("covered_from"))
+        judged = lookup_join(cases, covered, keys, "left").select(
+            *cases.columns, is_billed.eqNullSafe(True).alias("is_closed")
         )
-        # Discharges on the list have already been checked against all earlier activity.
-        earlier = store.read_or_empty(_BILLING_ACTIVITY, new_activity.schema)
-        activity = rows_with_keys_of(earlier, new_discharges, "patient_id").union(new_activity)
-        listed = store.read_or_empty(UNBILLED_DISCHARGES, discharges.schema)
-        open_cases = listed.union(new_discharges)
-        return {
-            UNBILLED_DISCHARGES: _without_activity(open_cases, activity).distinct(),
-            _BILLING_ACTIVITY: Append(new_activity, _merged_activity),
-        }
-
-    return StreamJob(UNBILLED_DISCHARGES, _both_feeds(discharges, bills), apply)
+        return {UNBILLED_DISCHARGES: _open_cases(judged)}
+
+    discharges = patient_messages.where(F.col("discharge_date").isNotNull()).select(
+        *["change_id", "changed_at", "patient_id", "ward", "discharge_date"],
+        _fortnight().alias("fortnight"),
+    )
+    step, window = F.col("step"), F.make_dt_interval(F.lit(BILLING_WINDOW_DAYS))
+    evidence = (
+        billing_messages.select("patient_id", "changed_at")
+        .dropna()
+        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .withColumn("fortnight", _fortnight() + step)
+    )
+    sums = {
+        "covered_until": F.max(F.when(step >= 0, moment + window)),
+        "covered_from": F.min(F.when(step < 0, moment - window)),
+        "billed_at": F.max(F.when(step.isNotNull(), F.col(SEEN_AT))),
+    }
+    source = cases_and_evidence(discharges, evidence, keys, sums)
+    return StreamJob(UNBILLED_DISCHARGES, source, apply, rereads_batch=True)

@@ -1,20 +1,146 @@
-"""Dropping repeated rows from a stream."""
+"""What streams remember between batches. All of it lies in Spark's state store.
 
-from pyspark.sql import DataFrame
+Each function needs update mode, and shrinks the rows of a hot key before they are shuffled.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
+
+from wardledger.sources.shipping import ship_library
+
+# The time of a batch, which Spark keeps when it replays one, tells its rows from earlier ones.
+SEEN_AT = "seen_at"
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_TIME_CHARS, _ORDER_CHARS = 26, 42
+_FOLLOWED = ("key", "previous", "first", "last")
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
-    """Pass each distinct row once, however far apart its copies arrive. Needs update mode.
+    """Pass each distinct row once, however far apart its copies arrive.
+
+    Unlike `dropDuplicates`, an aggregation merges copies before the shuffle.
+    """
+    sighted = _timed(stream).groupBy(*stream.columns).agg(_is_new().alias("_is_new"))
+    return sighted.where("_is_new").drop("_is_new")
+
+
+def new_minima(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass a row whenever it is the least so far of its key, going by its other columns in order."""
+    record = [name for name in stream.columns if name not in keys]
+    least = F.min(F.struct(*record, SEEN_AT)).alias("least")
+    found = _timed(stream).groupBy(*keys).agg(least, F.max(SEEN_AT).alias("now"))
+    return found.where(F.col("least")[SEEN_AT] == F.col("now")).select(*keys, "least.*").drop(SEEN_AT)
+
 
-    Unlike `dropDuplicates`, an aggregation merges copies before the shuffle, so a flood of them
-    never lands on one task. The time of the batch, which Spark keeps when it replays one, tells
-    the rows that are new from those that an earlier batch has passed.
+def cases_and_evidence(
+    cases: DataFrame, evidence: DataFrame, keys: Sequence[str], sums: Mapping[str, Column]
+) -> DataFrame:
+    """Two streams as one, for judging cases by all the evidence on their key so far.
+
+    `split_batch` takes a batch apart again. The state holds one row per case, and one per key with
+    the aggregates `sums` of its evidence, so no entry grows however hot a key is.
     """
-    return (
-        stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
+    itself = cases.select(*keys, F.struct(*cases.columns).alias("case"))
+    enquiry = cases.select(*keys, F.lit(True).alias("is_enquiry"))
+    both = itself.unionByName(enquiry, True).unionByName(evidence, True)
+    aggregates = {
+        "is_new": _is_new(),
+        SEEN_AT: F.max(SEEN_AT),
+        "first_case_at": F.min(F.when(F.col("is_enquiry"), F.col(SEEN_AT))),
+        **sums,
+    }
+    summed = _timed(both).groupBy(*keys, "case").agg(*[x.alias(n) for n, x in aggregates.items()])
+    return summed.where(F.col("case").isNotNull() & F.col("is_new") | F.col("first_case_at").isNotNull())
+
+
+def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The new cases with their `seen_at`, and the sums for each touched key that has any case."""
+    is_case = F.col("case").isNotNull()
+    return batch.where(is_case).select("case.*", SEEN_AT), batch.where(~is_case).drop("case")
+
+
+def earlier_cases(saved: DataFrame, keys: DataFrame) -> DataFrame:
+    """The saved cases that are recent enough to belong to these keys from `split_batch`.
+
+    The bound reaches the scan, so the files of older cases are skipped.
+    """
+    waiting = keys.where(F.col("first_case_at") < F.col(SEEN_AT))
+    (oldest,) = waiting.agg(F.unix_micros(F.min("first_case_at"))).first()
+    return saved.where(F.col(SEEN_AT) >= F.timestamp_micros(F.lit(oldest).cast("long")))
+
+
+def advances(messages: DataFrame, key: str) -> DataFrame:
+    """Each key whose latest message changes, with its `old` record, at first null, and the `new`."""
+    followed = _follow(messages, key, F.lit(True))
+    return followed.select(key, F.col("previous").alias("old"), F.col("last").alias("new"))
+
+
+def closing_runs(messages: DataFrame, key: str, belongs: Column) -> DataFrame:
+    """Each key's `last` message, and the `first` of its unbroken run that `belongs`, or null.
+
+    A key gets a row whenever these may have changed. Its state is that whole run, since a late
+    message may yet break it at any point.
+    """
+    return _follow(messages, key, ~belongs).select(key, "first", "last")
+
+
+def _timed(stream: DataFrame) -> DataFrame:
+    return stream.withColumn(SEEN_AT, F.current_timestamp())
+
+
+def _is_new() -> Column:
+    return F.min(SEEN_AT) == F.max(SEEN_AT)
+
+
+def _follow(messages: DataFrame, key: str, breaks: Column) -> DataFrame:
+    """Keep each key's messages from the last one that `breaks` on; no earlier one can matter.
+
+    A message travels as one text: its place in the order, whether it breaks, and its JSON.
+    """
+    ship_library(messages.sparkSession)
+    record = StructType([field for field in messages.schema if field.name != key])
+    sortable = (
+        F.rpad(F.col("changed_at").cast("string"), _TIME_CHARS, " "),
+        F.lpad(F.hex(F.col("change_id").bitwiseXOR(-(2**63))), _ORDER_CHARS - _TIME_CHARS, "0"),
+    )
+    content = F.to_json(F.struct(*record.names), _EXACT_JSON)
+    text = F.concat(*sortable, F.when(breaks, "1").otherwise("0"), content)
+    packed = messages.select(F.col(key).alias("key"), text.alias("message"))
+    followed = (
+        packed.mapInPandas(_thin_out, packed.schema)
+        .groupBy("key")
+        .applyInPandasWithState(
+            _advance,
+            ", ".join(f"{name} string" for name in _FOLLOWED),
+            "messages array<string>",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
     )
+    contents = {name: F.substr(name, F.lit(_ORDER_CHARS + 2)) for name in _FOLLOWED[1:]}
+    records = [F.from_json(x, record, _EXACT_JSON).alias(name) for name, x in contents.items()]
+    return followed.select(F.col("key").alias(key), *records)
+
+
+def _thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        newest_first = batch.drop_duplicates().sort_values("message", ascending=False)
+        breaks = newest_first["message"].str[_ORDER_CHARS] == "1"
+        yield newest_first[breaks.groupby(newest_first["key"], dropna=False).cumsum() == breaks]
+
+
+def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+    before = list(state.get[0]) if state.exists else []
+    kept = sorted({*before, *(message for batch in batches for message in batch["message"])})
+    breaks = [place for place, message in enumerate(kept) if message[_ORDER_CHARS] == "1"]
+    kept = kept[breaks[-1] :] if breaks else kept
+    if kept != before:
+        state.update((kept,))
+        run = kept[1:] if breaks else kept
+        row = *key, before[-1] if before else None, run[0] if run else None, kept[-1]
+        yield pd.DataFrame([row], columns=_FOLLOWED, dtype=object)
