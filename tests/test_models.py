@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -251,3 +252,34 @@ def test_few_or_equal_patients_lie_on_their_means(hospital):
     segments = patient_segments(*hospital((50, 3, 10), (50, 3, 10), (70, 3, 10)))
     assert [row.distance for row in segments.collect()] == pytest.approx([0, 0, 0])
     assert patient_segments(*hospital()).isEmpty()
+
+
+def test_both_models_beat_their_rule_with_thousands_of_diagnoses(spark):
+    chance, count = np.random.default_rng(0), 40_000
+    diagnosis, is_later = chance.integers(5000, size=count), chance.random(count) < 0.2
+    usual_stay, tariff = np.exp(chance.normal([[1.8], [5]], 0.6, (2, 5000)))[:, diagnosis]
+    stay = np.rint(usual_stay * chance.lognormal(0, 0.3, count))
+    admitted = np.where(is_later, np.datetime64("2025-08-01"), np.datetime64("2025-01-01"))
+    cases = pd.DataFrame(
+        {
+            **dict.fromkeys(["patient_id", "bill_id"], np.arange(count).astype(str)),
+            "age": 50,
+            "gender": "Female",
+            "diagnosis": diagnosis.astype(str),
+            "ward": (diagnosis % 12).astype(str),
+            "admission_date": admitted.astype(object),
+            "discharge_date": (admitted + stay.astype(int)).astype(object),
+            "total_amount": tariff * (stay + 1) * chance.lognormal(0, 0.1, count),
+        }
+    ).assign(stay=stay, earlier=~is_later, later=is_later)
+    rows = spark.createDataFrame(pa.Table.from_pandas(cases))
+    patients = rows.drop("bill_id", "total_amount")
+    billing = rows.select("bill_id", "patient_id", "total_amount")
+    for result, key, target, group in (
+        (predictions.predict_stays(patients, CUTOFF), "patient_id", "stay", "ward"),
+        (predictions.predict_bill_costs(patients, billing, CUTOFF), "bill_id", "total_amount", "diagnosis"),
+    ):
+        cases["rule"], prediction = rule_of_thumb(cases, group, target, "median"), result.columns[-1]
+        later = scored(cases, result, key, prediction)
+        errors = later[[prediction, "rule"]].sub(later[target], axis=0).abs().mean()
+        assert errors[prediction] < 0.7 * errors.rule

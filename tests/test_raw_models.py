@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
+from wardledger.models import chained
+from wardledger.models.encoding import fit_scales
 from wardledger.models.imputation import impute_extracts
+from wardledger.models.likely_labels import with_label_guesses
 from wardledger.models.unusual_bills import rank_unusual_bills
 from wardledger.operators.defects import Defects
 from wardledger.operators.missing import normalize_missing
@@ -37,7 +40,7 @@ def test_tenfold_bills_are_ranked_first(sound):
 @pytest.mark.parametrize("data_dir", ["awkward", "empty"], indirect=True)
 def test_every_distinct_bill_gets_its_own_rank(spark, data_dir):
     distinct = normalize_missing(raw_tables(spark, data_dir)[1]).distinct().count()
-    rows = models.unusual_bill_ranking(spark, data_dir).collect()
+    rows = models.unusual_bill_ranking(spark, data_dir).orderBy("audit_rank").collect()
     assert [row.audit_rank for row in rows] == list(range(1, distinct + 1))
     scores = [-1 if row.score is None else row.score for row in rows]
     assert scores == sorted(scores, reverse=True) and all(map(math.isfinite, scores))
@@ -128,3 +131,20 @@ def test_every_gap_is_filled_and_nothing_else_changes(spark, data_dir, tmp_path)
         F.when(~F.array_contains("filled_columns", name), F.col(name)) for name in BILLING.columns
     ]
     assert_rows(spark.read.parquet(f"{tmp_path}/billing").select(*untouched), rows_of(bills))
+
+
+def test_any_of_thousands_of_labels_can_be_filled_in(spark):
+    code = (F.col("id") % 5000).cast("string")
+    rows = spark.range(20_000).select(
+        "id", code.alias("clinic"), F.when(F.col("id") >= 5000, code).alias("diagnosis")
+    )
+    guessed = with_label_guesses(rows, {}, ["diagnosis"], hints=["clinic"])
+    assert guessed.where("diagnosis_guess = clinic").count() == 5000
+
+
+def test_fills_that_do_not_settle_raise(spark, monkeypatch):
+    monkeypatch.setattr(chained, "MAX_SWEEPS", 1)
+    number = F.col("id")
+    rows = spark.range(100).select(number, F.when(number % 2 == 0, number).alias("x"), F.lit("a").alias("tag"))
+    with pytest.raises(RuntimeError, match="didn't settle"):
+        chained.with_number_guesses(rows, fit_scales(rows, ["id", "x"]), ["tag"])

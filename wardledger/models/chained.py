@@ -1,171 +1,100 @@
-"""Imputation by chained equations: each column's gaps are estimated from all the other columns.
+"""Imputing numbers by chained equations: each one's gaps are estimated from all other columns.
 
-Every regression of one column on the others follows from a single matrix, the sums of products of
-the encoded columns. So a sweep over all columns costs one pass. The complete rows' part of that
+Every regression of one number on the rest follows from a single matrix, the sums of products of
+the encoded columns. So a sweep over all numbers costs one pass. The complete rows' part of that
 matrix never changes, so only the first pass reads them; later ones read just the rows with gaps.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from itertools import accumulate
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.models.encoding import Encoding
+from wardledger.models.encoding import LabelMeans, Scale
 from wardledger.sources.scratch import materialize
-from wardledger.sources.tables import small_table
+from wardledger.sources.shipping import ship_library
 
-MAX_SWEEPS = 6
-# The sweeps end once the sums of the rows with gaps change by less than this share.
-_SETTLED_CHANGE = 0.02
+# Fills that haven't settled after this many sweeps are an error, not a result.
+MAX_SWEEPS = 100
+# They have settled once the sums of the rows with gaps change by less than this share.
+_SETTLED_CHANGE = 0.01
 # The ridge penalty, in rows that show no effect.
 _PRIOR_ROWS = 5.0
-_NO_LABEL = -1.0
 
 
-def with_guesses(
-    rows: DataFrame, numbers: Sequence[str], labels: Sequence[str], hints: Sequence[str] = ()
+def with_number_guesses(
+    rows: DataFrame, scales: Mapping[str, Scale], labels: Sequence[str]
 ) -> DataFrame:
-    """Add `<column>_guess` for each of these columns: an estimate where it is null, else null.
+    """Add `<column>_guess` for each scaled number: an estimate where it is null, else null.
 
-    A number's guess stays within its usual range. A label's is the likeliest frequent label. A
-    column without any value gets none. `hints` are further labels that inform the guesses but get
-    none themselves. The rows are read several times, so materialize them.
+    A guess stays within the usual range, and a column without any value gets none. The `labels`
+    inform the guesses. The rows are read several times, so materialize them.
     """
-    encoding = Encoding.fit(rows, numbers, [*labels, *hints])
-    layout = _Layout(len(numbers), [len(each) for each in encoding.labels.values()])
-    encoded = _encode(rows, encoding, hints)
-    has_gap = F.array_contains("_gaps", True)
+    ship_library(rows.sparkSession)
+    values = [scale.encode(F.col(name)) for name, scale in scales.items()]
+    means = LabelMeans(rows, labels, values)
+    state = F.array(*values, *means.columns, F.lit(1.0)).alias("_state")
+    encoded = means.add_to_own(rows).select(*rows.columns, state)
+    has_gap = F.array_contains(F.array(*map(F.isnull, scales)), True)
     incomplete = materialize(encoded.where(has_gap))
 
-    fixed = layout.product_sums(encoded.where(~has_gap), sweeps=[])
-    varying = layout.product_sums(incomplete, sweeps=[])
-    sweeps = [layout.regress(fixed + varying)]
+    size = len(values) + len(means.columns) + 1
+    fixed = _product_sums(encoded.where(~has_gap), size, sweeps=[])
+    varying, sweeps = _product_sums(incomplete, size, sweeps=[]), []
     while len(sweeps) < MAX_SWEEPS:
-        before, varying = varying, layout.product_sums(incomplete, sweeps)
-        sweeps.append(layout.regress(fixed + varying))
-        if np.abs(varying - before).sum() <= _SETTLED_CHANGE * np.abs(before).sum():
+        sweeps.append(_regress(fixed + varying, len(values)))
+        before, varying = varying, _product_sums(incomplete, size, sweeps)
+        numbers = slice(len(values))
+        if abs(varying - before)[numbers].sum() <= _SETTLED_CHANGE * abs(before)[numbers].sum():
             break
-
-    filled = layout.refill(incomplete, sweeps).select(*rows.columns, *_guesses(encoding, labels))
-    return rows.dropna(subset=[*numbers, *labels]).unionByName(filled, allowMissingColumns=True)
-
-
-def _encode(rows: DataFrame, encoding: Encoding, hints: Sequence[str]) -> DataFrame:
-    """Add `_state`, holding each scaled number and then each label's code, and `_gaps`."""
-    slots = [scale.encode(F.col(name)) for name, scale in encoding.scales.items()]
-    coded = rows
-    for name, labels in encoding.labels.items():
-        # The encoding bounds the number of labels.
-        codes = small_table(rows.sparkSession, enumerate(labels), f"_{name} int, {name} string")
-        coded = coded.join(F.broadcast(codes), name, "left")
-        slots.append(F.coalesce(F.col(f"_{name}").cast("double"), F.lit(_NO_LABEL)))
-    names = [*encoding.scales, *encoding.labels]
-    gaps = F.array(*[F.lit(False) if name in hints else F.col(name).isNull() for name in names])
-    return coded.select(*rows.columns, F.array(*slots).alias("_state"), gaps.alias("_gaps"))
-
-
-def _guesses(encoding: Encoding, labels: Sequence[str]) -> Iterator[Column]:
-    for slot, name in enumerate([*encoding.scales, *labels]):
-        value = F.col("_state")[slot]
-        if name in encoding.scales:
-            has_values = F.lit(encoding.value_counts[name] > 0)
-            guess = F.when(has_values, encoding.scales[name].decode(value))
-        else:
-            guess = F.get(F.lit(encoding.labels[name]).cast("array<string>"), value.cast("int"))
-        yield F.when(F.col(name).isNull(), guess).alias(f"{name}_guess")
-
-
-def _inverse(symmetric: np.ndarray) -> np.ndarray:
+    else:
+        raise RuntimeError(f"The fills of {list(scales)} didn't settle in {MAX_SWEEPS} sweeps")
+
+    @F.arrow_udf("array<double>")
+    def filled(states: pa.Array) -> pa.Array:
+        matrix = _filled(states, size, sweeps)
+        return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * size, matrix.ravel())
+
+    guesses = {
+        f"{name}_guess": F.when(
+            F.isnull(name) & F.lit(scale.value_count > 0), scale.decode(F.col("_state")[slot])
+        )
+        for slot, (name, scale) in enumerate(scales.items())
+    }
+    guessed = incomplete.withColumn("_state", filled("_state")).withColumns(guesses).drop("_state")
+    return rows.where(~has_gap).unionByName(guessed, allowMissingColumns=True)
+
+
+def _filled(states: pa.Array, size: int, sweeps: Sequence[np.ndarray]) -> np.ndarray:
+    """A batch's states with their gaps filled number by number, once for each sweep."""
+    matrix = states.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+    gaps, matrix = np.isnan(matrix), np.nan_to_num(matrix)
+    for weights in sweeps:
+        for slot, own in enumerate(weights):
+            matrix[gaps[:, slot], slot] = matrix[gaps[:, slot]] @ own
+    return matrix
+
+
+def _product_sums(rows: DataFrame, size: int, sweeps: Sequence[np.ndarray]) -> np.ndarray:
+    """The sums of products of all slots, once the sweeps have filled the rows' gaps."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrices = (_filled(batch["_state"], size, sweeps) for batch in batches)
+        sums = sum((matrix.T @ matrix for matrix in matrices), np.zeros((size, size)))
+        yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
+
+    parts = rows.select("_state").mapInArrow(add_up, "cell long, part double")
+    sums = np.zeros((size, size))
+    for cell, total in parts.groupBy("cell").sum("part").collect():
+        sums.flat[cell] = total
+    return sums
+
+
+def _regress(product_sums: np.ndarray, numbers: int) -> np.ndarray:
+    """For each of the first slots, the weights that predict it from all the others."""
+    penalized = product_sums + _PRIOR_ROWS * np.eye(len(product_sums))
     # `np.linalg.inv` can deadlock in OpenBLAS once the process has forked, as it does for Spark.
-    return np.linalg.pinv(symmetric, rcond=0, hermitian=True)
-
-
-class _Layout:
-    """Where each slot of `_state` lies among the regression's terms. The last term is constant.
-
-    A number has one term, and a label one per frequent value. The functions that run in tasks are
-    closures over plain arrays, so executors need nothing installed but NumPy and Arrow.
-    """
-
-    def __init__(self, number_count: int, label_counts: Sequence[int]):
-        edges = [0, *accumulate([1] * number_count + list(label_counts))]
-        self._terms = [slice(start, end) for start, end in zip(edges, edges[1:])]
-        self._size = edges[-1] + 1
-        self._number_count = number_count
-        starts = np.array(edges)
-        is_label = np.array([False] * number_count + [True] * len(label_counts) + [False])
-
-        def sparse_terms(state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            slots = np.column_stack([state, np.ones(len(state))])
-            places = starts + np.where(is_label, np.maximum(slots, 0), 0).astype(int)
-            return places, np.where(is_label, slots >= 0, slots)
-
-        self._sparse_terms = sparse_terms
-
-    def product_sums(self, rows: DataFrame, sweeps: Sequence[np.ndarray]) -> np.ndarray:
-        """The sums of products of all terms, once the sweeps have filled the rows' gaps."""
-        size, sparse_terms, filled_state = self._size, self._sparse_terms, self._filler(sweeps)
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(size * size)
-            for batch in batches:
-                places, values = sparse_terms(filled_state(batch))
-                cells = places[:, :, None] * size + places[:, None, :]
-                np.add.at(sums, cells.ravel(), (values[:, :, None] * values[:, None, :]).ravel())
-            used = np.flatnonzero(sums)
-            yield pa.record_batch({"cell": used, "part": sums[used]})
-
-        parts = rows.select("_state", "_gaps").mapInArrow(add_up, "cell long, part double")
-        totals = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow()
-        sums = np.zeros(size * size)
-        sums[totals["cell"].to_numpy()] = totals["total"].to_numpy()
-        return sums.reshape(size, size)
-
-    def regress(self, product_sums: np.ndarray) -> np.ndarray:
-        """The weights that predict each term, by column, from the terms of all other slots."""
-        precision = _inverse(product_sums + _PRIOR_ROWS * np.eye(self._size))
-        weights = np.zeros_like(precision)
-        for own in self._terms:
-            weights[:, own] = -precision[:, own] @ _inverse(precision[own, own])
-            weights[own, own] = 0
-        return weights
-
-    def refill(self, rows: DataFrame, sweeps: Sequence[np.ndarray]) -> DataFrame:
-        """The rows with the gaps of `_state` filled by the sweeps."""
-        filled_state, place = self._filler(sweeps), rows.columns.index("_state")
-
-        def replace_state(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                state, field = filled_state(batch), batch.schema.field(place)
-                lists = pa.FixedSizeListArray.from_arrays(state.ravel(), state.shape[1])
-                yield batch.set_column(place, field, lists.cast(field.type))
-
-        return rows.mapInArrow(replace_state, rows.schema)
-
-    def _filler(self, sweeps: Sequence[np.ndarray]) -> Callable[[pa.RecordBatch], np.ndarray]:
-        """A function that fills a batch's gaps slot by slot, once for each sweep."""
-        sparse_terms, number_count = self._sparse_terms, self._number_count
-        steps = [
-            (slot, weights[:, own].copy())
-            for weights in sweeps
-            for slot, own in enumerate(self._terms)
-            if own.stop > own.start
-        ]
-        slot_count = len(self._terms)
-
-        def filled_state(batch: pa.RecordBatch) -> np.ndarray:
-            state, gaps = (
-                np.array(batch[name].flatten()).reshape(-1, slot_count)
-                for name in ("_state", "_gaps")
-            )
-            for slot, weights in steps:
-                places, values = sparse_terms(state[gaps[:, slot]])
-                scores = sum(value[:, None] * weights[at] for at, value in zip(places.T, values.T))
-                best = scores[:, 0] if slot < number_count else scores.argmax(axis=1)
-                state[gaps[:, slot], slot] = best
-            return state
-
-        return filled_state
+    precision = np.linalg.pinv(penalized, rcond=0, hermitian=True)
+    return (np.eye(len(precision)) - precision / np.diag(precision)[:, None])[:numbers]

@@ -1,20 +1,19 @@
 """Turning dirty numbers and labels into model inputs of bounded size and range."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.statistics import Fences
+from wardledger.operators.joins import lookup_join
 from wardledger.operators.quantiles import SortedColumns
-from wardledger.session import run_together
+from wardledger.sources.scratch import materialize
 
-# The most frequent labels get a weight of their own. Rows with other labels are still used, and
-# are treated as average in that column.
-MAX_LABELS = 1000
+# A label's means are drawn towards zero as if this many further rows had had it, which keeps rare
+# diagnoses near the average.
+_PRIOR_ROWS = 3.0
 # This share of the values at each end of a column is clipped, so that entry errors weigh little.
 _EXTREME_SHARE = 0.01
 
@@ -25,6 +24,7 @@ class Scale(NamedTuple):
     low: float
     median: float
     high: float
+    value_count: int
 
     @property
     def unit(self) -> float:
@@ -35,62 +35,56 @@ class Scale(NamedTuple):
         return Fences(F.lit(self.low), F.lit(self.high)).clamp(value)
 
     def encode(self, value: Column) -> Column:
-        """The clipped distance from the median, in units. A gap counts as the median."""
-        return F.coalesce((self.clip(value) - self.median) / self.unit, F.lit(0.0))
+        """The clipped distance from the median, in units."""
+        return (self.clip(value) - self.median) / self.unit
 
     def decode(self, encoded: Column) -> Column:
         return self.clip(encoded * self.unit + self.median)
 
-    def coarsen(self, value: Column) -> Column:
-        """The value rounded to a quarter of a unit, which leaves about twenty distinct ones."""
-        return self.decode(F.rint(self.encode(value) * 4) / 4)
 
+def fit_scales(rows: DataFrame, numbers: Sequence[str]) -> dict[str, Scale]:
+    columns = SortedColumns(rows, numbers)
+    found = columns.quantiles([_EXTREME_SHARE, 0.5, 1 - _EXTREME_SHARE])
+    return {x: Scale(*[value or 0.0 for value in found[x]], columns.counts[x]) for x in numbers}
 
-@dataclass(frozen=True)
-class Encoding:
-    """What has been learnt about some columns: each number's scale and the frequent labels."""
 
-    scales: Mapping[str, Scale]
-    labels: Mapping[str, Sequence[str]]
-    value_counts: Mapping[str, int]
+class LabelMeans:
+    """The means of some values, each centred on zero, for every label of some columns.
 
-    @classmethod
-    def fit(cls, rows: DataFrame, numbers: Sequence[str], labels: Sequence[str]) -> "Encoding":
-        def measure_numbers() -> tuple[dict[str, Scale], dict[str, int]]:
-            columns = SortedColumns(rows, numbers)
-            found = columns.quantiles([_EXTREME_SHARE, 0.5, 1 - _EXTREME_SHARE])
-            scales = {name: Scale(*[value or 0.0 for value in found[name]]) for name in numbers}
-            return scales, columns.counts
+    They lie in a table and are joined to rows, so there may be any number of labels. A null or
+    unseen label has means of zero.
+    """
 
-        (scales, counts), frequent = run_together(
-            rows.sparkSession, [measure_numbers, lambda: _frequent_labels(rows, labels)]
+    def __init__(self, rows: DataFrame, labels: Sequence[str], values: Sequence[Column]):
+        self._labels, self._values = labels, values
+        self.columns = [f"_{name}_mean{slot}" for name in labels for slot in range(len(values))]
+        cells = rows.select(
+            F.array(*values).alias("values"), F.posexplode(F.array(*labels)).alias("place", "label")
         )
-        return cls(scales, frequent, counts)
-
-    def with_features(self, rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
-        """Add the vector `features`: these numbers, and one indicator per frequent label."""
-        vocabulary = [f"{name}={label}" for name, each in self.labels.items() for label in each]
-        # The vectorizer refuses an empty vocabulary; the word that stands in matches nothing.
-        indicators = CountVectorizerModel.from_vocabulary(
-            vocabulary or ["-"], inputCol="_words", outputCol="_indicators"
-        )
-        words = [F.concat(F.lit(f"{name}="), name) for name in self.labels]
-        inputs = {f"_{name}": self.scales[name].encode(F.col(name)) for name in numbers}
-        encoded = rows.withColumns(inputs | {"_words": F.array_compact(F.array(*words))})
-        assembler = VectorAssembler(inputCols=[*inputs, "_indicators"], outputCol="features")
-        return assembler.transform(indicators.transform(encoded)).select(*rows.columns, "features")
-
-
-def _frequent_labels(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    leaders = (
-        rows.unpivot([], list(columns), "name", "label")
-        .where(F.col("label").isNotNull())
-        .groupBy("name", "label")
-        .count()
-        .orderBy(F.desc("count"), "name", "label")
-        .take(MAX_LABELS)
-    )
-    return {name: [row.label for row in leaders if row["name"] == name] for name in columns}
+        slots = [F.col("values")[slot] for slot in range(len(values))]
+        sums = F.array(*[F.struct(F.sum(x).alias("sum"), F.count(x).alias("count")) for x in slots])
+        self._sums = materialize(cells.groupBy("place", "label").agg(sums.alias("_sums")))
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Other rows with the `columns` that hold their labels' means."""
+        return self._add(rows, [F.lit(None)] * len(self._values))
+
+    def add_to_own(self, rows: DataFrame) -> DataFrame:
+        """The same for the rows that the means come from, each with its own values left out."""
+        return self._add(rows, self._values)
+
+    def _add(self, rows: DataFrame, left_out: Sequence[Column]) -> DataFrame:
+        means = []
+        for slot, own in enumerate(left_out):
+            total, count = (F.col("_sums")[slot][part] for part in ("sum", "count"))
+            others = count - own.isNotNull().cast("int") + _PRIOR_ROWS
+            means.append(F.zeroifnull((total - F.zeroifnull(own)) / others))
+        joined, names = rows, iter(self.columns)
+        for place, label in enumerate(self._labels):
+            sums = self._sums.where(F.col("place") == place).drop("place").toDF(label, "_sums")
+            joined = lookup_join(joined, sums, label, "left", sample_from=rows)
+            joined = joined.withColumns({next(names): mean for mean in means}).drop("_sums")
+        return joined
 
 
 def log_size(value: Column) -> Column:

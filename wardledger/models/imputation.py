@@ -4,7 +4,7 @@ A column's median is the same for every patient, so filling with it weakens the
 stay and cost. These fills follow the case, and so preserve them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from wardledger.analytics.cases import per_patient
 from wardledger.functions.missing import UNKNOWN, null_unless_finite
-from wardledger.models.chained import with_guesses
-from wardledger.models.encoding import from_log_size
+from wardledger.models.chained import with_number_guesses
+from wardledger.models.encoding import fit_scales, from_log_size
+from wardledger.models.likely_labels import with_label_guesses
 from wardledger.models.raw_cases import CASE_NUMBERS, log_amount, one_case_per_id, with_case_facts
 from wardledger.operators.audit import stack_labelled
 from wardledger.operators.joins import lookup_join
@@ -77,12 +78,21 @@ def _fill(rows: DataFrame, table: Table, estimates: Mapping[str, Column]) -> Dat
     return rows.withColumns(values).select(*table.columns, "filled_columns")
 
 
+def _with_guesses(
+    rows: DataFrame, numbers: Sequence[str], labels: Sequence[str], hints: Sequence[str] = ()
+) -> DataFrame:
+    rows = materialize(rows)
+    scales = fit_scales(rows, numbers)
+    labelled = materialize(with_label_guesses(rows, scales, labels, hints))
+    return with_number_guesses(labelled, scales, [*labels, *hints])
+
+
 def _complete_patients(patients: DataFrame, bills: DataFrame) -> DataFrame:
     costs = {f"log_{name}": F.avg(log_amount(name)) for name in AMOUNTS[:2]}
     cases = with_case_facts(patients.distinct())
     billed = per_patient(bills, **costs)
     known = lookup_join(cases, billed, "patient_id", "left", sample_from=patients)
-    guessed = with_guesses(materialize(known), [*CASE_NUMBERS, *costs], CASE_LABELS)
+    guessed = _with_guesses(known, [*CASE_NUMBERS, *costs], CASE_LABELS)
     labels = {name: F.col(f"{name}_guess") for name in CASE_LABELS}
     return _fill(guessed, PATIENTS, {"age": F.rint("plausible_age_guess"), **labels})
 
@@ -90,8 +100,8 @@ def _complete_patients(patients: DataFrame, bills: DataFrame) -> DataFrame:
 def _complete_bills(bills: DataFrame, patients: DataFrame) -> DataFrame:
     sizes = {f"log_{name}": log_amount(name) for name in AMOUNTS}
     known = lookup_join(bills, one_case_per_id(with_case_facts(patients)), "patient_id", "left")
-    facts = materialize(known.withColumns(sizes))
-    guessed = with_guesses(facts, [*sizes, *CASE_NUMBERS], BILL_LABELS, hints=CASE_LABELS)
+    facts = known.withColumns(sizes)
+    guessed = _with_guesses(facts, [*sizes, *CASE_NUMBERS], BILL_LABELS, hints=CASE_LABELS)
 
     # A total is the sum of the two costs. Arithmetic settles what it can, and the model the rest.
     treatment, medication, total = (null_unless_finite(F.col(name)) for name in AMOUNTS)

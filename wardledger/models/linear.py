@@ -1,22 +1,24 @@
-"""Linear and logistic models over encoded columns, fitted with Spark ML."""
+"""Linear and logistic models over numbers and labels, fitted with Spark ML.
 
-from collections.abc import Callable, Sequence
+A label enters through its `LabelMeans` of the target and of each number, so the number of weights
+doesn't depend on how many labels there are.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.models.encoding import Encoding
-from wardledger.sources.scratch import temporary
+from wardledger.models.encoding import LabelMeans, Scale
 
 # A fitted model: it adds its prediction to rows, as a column of the given name.
 Predictor = Callable[[DataFrame, str], DataFrame]
 
-# Each weight is drawn towards zero as if this many further rows had shown no effect, which keeps
-# rare diagnoses near the average.
-_PRIOR_ROWS = 3.0
+# Each weight is drawn towards zero as if this many further rows had shown no effect.
+_PRIOR_ROWS = 1.0
 
 
 def _always(value: float | None) -> Predictor:
@@ -24,49 +26,66 @@ def _always(value: float | None) -> Predictor:
 
 
 def fit_linear(
-    training: DataFrame, target: str, numbers: Sequence[str], encoding: Encoding
+    training: DataFrame,
+    target: str,
+    numbers: Sequence[str],
+    labels: Sequence[str],
+    scales: Mapping[str, Scale],
 ) -> Predictor:
-    """A ridge regression of the target on `numbers` and the encoding's labels.
+    """A ridge regression of the target, whose scale must be given along with the numbers'.
 
     It predicts within the target's usual range, and null only if no training row has a target.
     """
-    examples, scale = encoding.value_counts[target], encoding.scales[target]
+    scale = scales[target]
     if scale.low == scale.high:
-        return _always(scale.median if examples else None)
-    labelled = training.dropna(subset=target).withColumn("label", scale.clip(F.col(target)))
-    # Spark ML divides the penalty by the target's deviation, and the squared error by the rows.
-    penalty = _PRIOR_ROWS * scale.unit / examples
+        return _always(scale.median if scale.value_count else None)
+    penalty = _PRIOR_ROWS / scale.value_count
     regression = LinearRegression(solver="normal", standardization=False, regParam=penalty)
-    model = regression.fit(encoding.with_features(labelled, numbers))
-
-    def predict(rows: DataFrame, name: str) -> DataFrame:
-        scored = model.transform(encoding.with_features(rows, numbers))
-        return scored.select(*rows.columns, scale.clip(F.col("prediction")).alias(name))
-
-    return predict
+    inputs = [scales[name].encode(F.col(name)) for name in numbers]
+    examples = training.dropna(subset=target)
+    outcome = scale.encode(F.col(target))
+    return _fit(regression, examples, outcome, outcome, inputs, labels, scale.decode)
 
 
 def fit_logistic(
-    training: DataFrame, target: str, numbers: Sequence[str], encoding: Encoding
+    training: DataFrame,
+    target: str,
+    numbers: Sequence[str],
+    labels: Sequence[str],
+    scales: Mapping[str, Scale],
 ) -> Predictor:
     """A logistic regression of a boolean target, which every training row must have.
 
-    It predicts the probability of true, and null only without training rows. The fit takes many
-    passes, so similar rows are first merged into weighted cells.
+    It predicts the probability of true, and null only without training rows.
     """
-    coarse = [encoding.scales[name].coarsen(F.col(name)).alias(name) for name in numbers]
-    label = F.col(target).cast("double").alias("label")
-    merged = training.groupBy(*coarse, *encoding.labels, label).count()
-    with temporary(training.sparkSession, merged) as cells:
-        examples = dict(cells.groupBy("label").sum("count").collect())
-        if len(examples) < 2:
-            return _always(next(iter(examples), None))
-        penalty = _PRIOR_ROWS / sum(examples.values())
-        regression = LogisticRegression(weightCol="count", standardization=False, regParam=penalty)
-        model = regression.fit(encoding.with_features(cells, numbers))
-
-    def predict(rows: DataFrame, name: str) -> DataFrame:
-        scored = model.transform(encoding.with_features(rows, numbers))
-        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
-
-    return predict
+    outcome = F.col(target).cast("double")
+    (share,) = training.agg(F.avg(outcome)).first()
+    if share in (None, 0, 1):
+        return _always(share)
+    regression = LogisticRegression(standardization=False, regParam=_PRIOR_ROWS / training.count())
+    inputs = [scales[name].encode(F.col(name)) for name in numbers]
+    # So scaled, a label's mean is about its effect on the logarithm of the odds.
+    deviation = (outcome - share) / (share * (1 - share))
+    return _fit(regression, training, outcome, deviation, inputs, labels, _probability)
+
+
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _fit(
+    regression: LinearRegression | LogisticRegression,
+    examples: DataFrame,
+    outcome: Column,
+    deviation: Column,
+    inputs: Sequence[Column],
+    labels: Sequence[str],
+    finish: Callable[[Column], Column],
+) -> Predictor:
+    means = LabelMeans(examples, labels, [deviation, *inputs])
+    terms = [*[F.coalesce(value, F.lit(0.0)) for value in inputs], *map(F.col, means.columns)]
+    features = array_to_vector(F.array(*terms)).alias("features")
+    model = regression.fit(means.add_to_own(examples).select(features, outcome.alias("label")))
+    weights = model.coefficients.toArray().tolist()
+    score = sum((weight * term for weight, term in zip(weights, terms)), F.lit(model.intercept))
+    return lambda rows, name: means.add_to(rows).select(*rows.columns, finish(score).alias(name))

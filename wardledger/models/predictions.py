@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardledger.analytics.cases import is_pending, per_patient, with_patient
 from wardledger.functions.dates import known_stay
 from wardledger.functions.missing import UNKNOWN
-from wardledger.models.encoding import Encoding, from_log_size, log_size
+from wardledger.models.encoding import fit_scales, from_log_size, log_size
 from wardledger.models.linear import fit_linear, fit_logistic
 from wardledger.schemas import CASE_LABELS
 from wardledger.sources.scratch import materialize, temporary
@@ -29,8 +29,8 @@ def predict_stays(patients: DataFrame, cutoff: str) -> DataFrame:
     history = cases.where(_admitted_before(cutoff) & F.col("actual_stay").isNotNull()).select(
         "age", *CASE_LABELS, log_size(F.col("actual_stay")).alias("log_stay")
     )
-    encoding = Encoding.fit(history, ["age", "log_stay"], CASE_LABELS)
-    predict = fit_linear(history, "log_stay", ["age"], encoding)
+    scales = fit_scales(history, ["age", "log_stay"])
+    predict = fit_linear(history, "log_stay", ["age"], CASE_LABELS, scales)
     return predict(cases.where(~_admitted_before(cutoff)), "estimate").select(
         "patient_id", "actual_stay", from_log_size(F.col("estimate")).alias("predicted_stay")
     )
@@ -51,8 +51,8 @@ def predict_bill_costs(patients: DataFrame, billing: DataFrame, cutoff: str) ->
     examples = cases.where(_admitted_before(cutoff)).join(totals, "patient_id")
     narrow = examples.select(*inputs, *CASE_LABELS, "log_total")
     with temporary(cases.sparkSession, narrow) as history:
-        encoding = Encoding.fit(history, [*inputs, "log_total"], CASE_LABELS)
-        predict = fit_linear(history, "log_total", inputs, encoding)
+        scales = fit_scales(history, [*inputs, "log_total"])
+        predict = fit_linear(history, "log_total", inputs, CASE_LABELS, scales)
     priced = predict(cases.where(~_admitted_before(cutoff)), "estimate")
     expected = from_log_size(F.col("estimate")).alias("expected_amount")
     bills = with_patient(billing, priced, expected)
@@ -77,7 +77,6 @@ def predict_pending_risk(patients: DataFrame, billing: DataFrame, cutoff: str) -
         )
     )
     history = bills.where(F.col("is_history") & F.col("is_pending").isNotNull())
-    encoding = Encoding.fit(history, numbers, labels)
-    predict = fit_logistic(history, "is_pending", numbers, encoding)
+    predict = fit_logistic(history, "is_pending", numbers, labels, fit_scales(history, numbers))
     scored = predict(bills.where(~F.col("is_history")), "risk")
     return scored.select("bill_id", "is_pending", "risk")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.statistics import Fences
-from wardledger.models.encoding import Encoding, from_log_size, log_size
+from wardledger.models.encoding import fit_scales, from_log_size, log_size
 from wardledger.models.linear import fit_linear
 from wardledger.models.raw_cases import CASE_NUMBERS, log_amount, one_case_per_id, with_case_facts
 from wardledger.operators.joins import lookup_join
@@ -61,8 +61,8 @@ def _expected_sizes(bills: DataFrame, cases: DataFrame) -> DataFrame:
     """For every billed patient id, null included, the expected logarithm of each amount."""
     sizes = bills.groupBy("patient_id").agg(*[F.avg(log_amount(n)).alias(n) for n in AMOUNTS])
     examples = materialize(sizes.join(cases, "patient_id", "left"))
-    encoding = Encoding.fit(examples, [*CASE_NUMBERS, *AMOUNTS], CASE_LABELS)
-    fits = [partial(fit_linear, examples, name, CASE_NUMBERS, encoding) for name in AMOUNTS]
+    scales = fit_scales(examples, [*CASE_NUMBERS, *AMOUNTS])
+    fits = [partial(fit_linear, examples, x, CASE_NUMBERS, CASE_LABELS, scales) for x in AMOUNTS]
     estimated = examples
     for name, predict in zip(AMOUNTS, run_together(bills.sparkSession, fits)):
         estimated = predict(estimated, f"usual_{name}")
