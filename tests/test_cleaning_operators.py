@@ -1,7 +1,7 @@
 """The cleaning operators on tables that have nothing to do with hospitals."""
 
 import math
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -41,6 +41,33 @@ def test_whole_numbers_without_gaps_keep_every_digit(table):
         assert_rows(step(rows).rows, [(2**60 + 1, 1.0), (2**60 + 2, 1.0)])
 
 
+def test_repairs_change_no_present_digit_of_large_whole_numbers(table):
+    present = [2**60 + step * 2**20 + 1 for step in range(5)]
+    rows = table("x long", *zip([*present, 0, None]))
+    for repaired in (impute_median(rows), cap_outliers(rows, ["x"])):
+        assert set(present) < {value for (value,) in rows_of(repaired.rows)}
+        assert_rows(repaired.report.select("value"), [(1,)])
+
+
+def test_only_text_can_be_flagged(table):
+    with pytest.raises(TypeError, match="day"):
+        impute_flag(table("day date", (None,)), ["day"])
+
+
+def test_gaps_in_dates_and_booleans_are_reported_or_filled_with_the_mode(table):
+    usual = (True, date(2024, 3, 5), datetime(2026, 3, 8, 2, 30))
+    schema = "id int, paid boolean, day date, at timestamp_ntz"
+    rows = table(schema, (1, *usual), (2, *usual), (3, None, None, None))
+    for strategy, measure, last in (
+        ("flag", "gaps_left", [None] * 3),
+        ("mode", "categorical_filled", usual),
+    ):
+        cleaned, report = clean_table(rows, text_strategy=strategy)
+        assert cleaned.dtypes == rows.dtypes
+        assert_rows(cleaned, [(1, *usual), (2, *usual), (3, *last)])
+        assert {(measure, name, 1) for name in ("paid", "day", "at")} < set(rows_of(report))
+
+
 def test_only_the_named_columns_are_filled(table):
     rows = table("a string, b string", (None, None), ("Unknown", "x"))
     filled, report = impute_flag(rows, ["a"])

@@ -4,7 +4,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, DecimalType, DoubleType, LongType
+
+_DOUBLE_DIGITS = 15
 
 
 def column(name: str) -> Column:
@@ -22,3 +24,15 @@ def columns_of_type(
         for field in rows.schema
         if field.name in wanted and isinstance(field.dataType, family)
     ]
+
+
+def with_fractions(number_type: DataType) -> DataType:
+    """A type for a column's values and for its medians and fences, which may end in eighths.
+
+    That is a double, unless a double would round some of the values.
+    """
+    exact = DecimalType(19, 0) if number_type == LongType() else number_type
+    if not isinstance(exact, DecimalType) or exact.precision <= _DOUBLE_DIGITS:
+        return DoubleType()
+    added = min(3, 38 - exact.precision)
+    return DecimalType(exact.precision + added, exact.scale + added)

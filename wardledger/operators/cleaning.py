@@ -2,15 +2,23 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from wardledger.functions.columns import column, columns_of_type
+from wardledger.functions.dates import parse_date
 from wardledger.functions.missing import NULL_TOKENS
 from wardledger.functions.statistics import Fences
 from wardledger.operators.audit import WHOLE_ROW, Audited, report_of, union_all
-from wardledger.operators.dates import standardize_dates
+from wardledger.operators.dates import drop_undated
 from wardledger.operators.duplicates import COPIES, remove_duplicates
 from wardledger.operators.imputation import (
     LABELS_FILLED,
@@ -26,12 +34,13 @@ from wardledger.sources.scratch import materialize
 
 ORIGINAL_ROWS = "original_rows"
 DUPLICATES_REMOVED = "duplicates_removed"
+GAPS_LEFT = "gaps_left"
 
 TEXT_STRATEGIES = {"flag": impute_flag, "mode": impute_mode}
 
 
 def distinct_rows(
-    raw: DataFrame, keep: Sequence[str], tokens: Sequence[str] = NULL_TOKENS
+    raw: DataFrame, keep: Sequence[str | Column], tokens: Sequence[str] = NULL_TOKENS
 ) -> DataFrame:
     """The rows with null for every gap, once each: the columns to `keep`, and `copies_removed`.
 
@@ -39,7 +48,8 @@ def distinct_rows(
     later step reads its result.
     """
     distinct = remove_duplicates(normalize_missing(raw, tokens))
-    return materialize(distinct.select(*map(column, keep), COPIES))
+    kept = [column(each) if isinstance(each, str) else each for each in keep]
+    return materialize(distinct.select(*kept, COPIES))
 
 
 def medians_of(quartiles: Mapping[str, Quartiles]) -> dict[str, float | None]:
@@ -60,26 +70,40 @@ def clean_table(
     """Drop copies, fill gaps, cap outliers in some columns, parse dates and drop undated rows.
 
     The order matters: medians are those of the rows without copies, and fences those of the filled
-    values. Gaps in text become 'Unknown', or with the strategy 'mode' the most frequent value.
+    values. Gaps in text become 'Unknown', while those in booleans, dates and timestamps, which
+    can't hold that, stay and are reported. The strategy 'mode' fills all these with the most
+    frequent value instead.
     """
     if text_strategy not in TEXT_STRATEGIES:
         raise ValueError(f"Unknown strategy {text_strategy!r}; choose from {list(TEXT_STRATEGIES)}")
-    counted = distinct_rows(raw, raw.columns, tokens)
-    rows = counted.drop(COPIES)
-    numbers, texts = columns_of_type(rows, NumericType), columns_of_type(rows, StringType)
+    numbers, texts = columns_of_type(raw, NumericType), columns_of_type(raw, StringType)
+    others = columns_of_type(raw, BooleanType | DateType | TimestampType | TimestampNTZType)
+    labels, unfilled = (texts + others, []) if text_strategy == "mode" else (texts, others)
+
+    # Dates are parsed once, as the rows are saved. Only filled gaps are parsed later.
+    parsed = {name: f"_date{n}" for n, name in enumerate(dates) if name in texts}
+    days = [
+        F.when(column(name).isNotNull(), F.struct(parse_date(column(name)).alias("day"))).alias(x)
+        for name, x in parsed.items()
+    ]
+    rows = distinct_rows(raw, [*raw.columns, *days], tokens)
     values = SortedColumns(rows, numbers)
     quartiles = quartiles_of(values, gaps_as_median=True)
     medians = {name: quartiles[name].median for name in numbers if values.gaps[name]}
 
-    filled = TEXT_STRATEGIES[text_strategy](fill_numbers(rows, medians).rows).rows
+    filled = TEXT_STRATEGIES[text_strategy](fill_numbers(rows, medians).rows, labels).rows
     clamped = clamp_columns(filled, {n: quartiles[n].fences for n in capped if n in numbers})
-    dated = standardize_dates(clamped.rows, dates)
+    as_dates = {
+        name: F.when(F.col(x).isNull(), parse_date(column(name))).otherwise(F.col(x)["day"])
+        for name, x in parsed.items()
+    }
+    dated = drop_undated(clamped.rows.withColumns(as_dates).drop(COPIES, *parsed.values()), dates)
 
     counts = {
         (ORIGINAL_ROWS, WHOLE_ROW): F.sum(F.col(COPIES) + 1),
         (DUPLICATES_REMOVED, WHOLE_ROW): F.sum(COPIES),
     }
-    for measure, names in ((NUMBERS_FILLED, numbers), (LABELS_FILLED, texts)):
+    for measure, names in {NUMBERS_FILLED: numbers, LABELS_FILLED: labels, GAPS_LEFT: unfilled}.items():
         counts |= {(measure, name): F.count_if(column(name).isNull()) for name in names}
-    report = union_all([report_of(counted, counts), clamped.report, dated.report])
+    report = union_all([report_of(rows, counts), clamped.report, dated.report])
     return Audited(dated.rows, report)

@@ -6,13 +6,21 @@ A gap is a null, or NaN in a number. Apply `normalize_missing` first where text
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, NumericType, StringType
-
-from wardledger.functions.columns import column, columns_of_type
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    DoubleType,
+    IntegralType,
+    NumericType,
+    StringType,
+)
+
+from wardledger.functions.columns import column, columns_of_type, with_fractions
 from wardledger.functions.missing import UNKNOWN, null_if_nan
 from wardledger.operators.audit import Audited, Repair, apply_repairs
 from wardledger.operators.joins import lookup_join
@@ -22,31 +30,33 @@ NUMBERS_FILLED = "numeric_filled_median"
 LABELS_FILLED = "categorical_filled"
 
 
-def _filled(value: Column, filler: Any) -> Repair:
-    return Repair(F.coalesce(value, F.lit(filler)), value.isNull() & F.lit(filler is not None))
+def _filled(value: Column, filler: Any, value_type: DataType) -> Repair:
+    is_filled = value.isNull() & F.lit(filler is not None)
+    return Repair(F.coalesce(value, F.lit(filler).cast(value_type)), is_filled)
 
 
 def fill_numbers(
     rows: DataFrame, medians: Mapping[str, float | None], tally: str | None = None
 ) -> Audited:
-    """Fill columns with known medians. They become doubles, since a median may end in a half.
+    """Fill columns with known medians. They get a type `with_fractions`, for medians ending in a half.
 
     A column whose median is None isn't filled, and if its type is exact it keeps that.
     """
 
-    def number(name: str) -> Column:
-        is_exact = isinstance(rows.schema[name].dataType, IntegralType | DecimalType)
-        if is_exact and medians[name] is None:
-            return column(name)
-        return null_if_nan(column(name).cast("double"))
+    def repair(name: str, median: float | None) -> Repair:
+        own_type = rows.schema[name].dataType
+        stays = isinstance(own_type, IntegralType | DecimalType) and median is None
+        new_type = own_type if stays else with_fractions(own_type)
+        value = column(name).cast(new_type)
+        return _filled(null_if_nan(value) if new_type == DoubleType() else value, median, new_type)
 
-    repairs = {name: _filled(number(name), median) for name, median in medians.items()}
+    repairs = {name: repair(name, median) for name, median in medians.items()}
     return apply_repairs(rows, repairs, NUMBERS_FILLED, tally)
 
 
 def fill_labels(rows: DataFrame, labels: Mapping[str, Any], tally: str | None = None) -> Audited:
     """Fill each column with its own label; None leaves the column as it is."""
-    repairs = {name: _filled(column(name), label) for name, label in labels.items()}
+    repairs = {x: _filled(column(x), label, rows.schema[x].dataType) for x, label in labels.items()}
     return apply_repairs(rows, repairs, LABELS_FILLED, tally)
 
 
@@ -64,8 +74,11 @@ def impute_median(
 def impute_flag(
     rows: DataFrame, columns: Sequence[str] | None = None, tally: str | None = None
 ) -> Audited:
-    """Fill each column (by default all text ones) with 'Unknown'."""
-    columns = columns_of_type(rows, StringType) if columns is None else columns
+    """Fill each column (by default all text ones) with 'Unknown'. Only text can hold that."""
+    texts = columns_of_type(rows, StringType)
+    columns = texts if columns is None else columns
+    if others := [name for name in columns if name not in texts]:
+        raise TypeError(f"Only text columns can be filled with {UNKNOWN!r}, not {others}")
     return fill_labels(rows, dict.fromkeys(columns, UNKNOWN), tally)
 
 
@@ -97,7 +110,9 @@ def column_modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
             .groupBy("place")
             .agg(F.min_by("value", F.struct(-F.col("count"), "value")))
         )
-        modes.update((names[place], value) for place, value in winners.collect())
+        for place, value in zip(*winners.toArrow().to_pydict().values()):
+            # As a literal, a time without zone would pass through this machine's own zone.
+            modes[names[place]] = value.isoformat() if isinstance(value, datetime) else value
     return modes
 
 

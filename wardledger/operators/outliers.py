@@ -5,9 +5,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DoubleType, NumericType
 
-from wardledger.functions.columns import column, columns_of_type
+from wardledger.functions.columns import column, columns_of_type, with_fractions
 from wardledger.functions.missing import null_if_nan
 from wardledger.functions.statistics import IQR_REACH, Fences
 from wardledger.operators.audit import Audited, Repair, apply_repairs, summarize_columns
@@ -71,11 +71,16 @@ def outlier_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def clamp_columns(
     rows: DataFrame, fences: Mapping[str, Fences], tally: str | None = None
 ) -> Audited:
-    """Clamp columns to known fences. They become doubles, and NaN becomes null."""
-    repairs = {
-        name: Repair(limits.clamp(_number(name)), limits.excludes(_number(name)))
-        for name, limits in fences.items()
-    }
+    """Clamp columns to known fences. They get a type `with_fractions`, and NaN becomes null."""
+
+    def repair(name: str, limits: Fences) -> Repair:
+        new_type = with_fractions(rows.schema[name].dataType)
+        clamped, is_outside = limits.clamp(_number(name)), limits.excludes(_number(name))
+        if new_type != DoubleType():
+            clamped = F.when(is_outside, clamped.cast(new_type)).otherwise(column(name).cast(new_type))
+        return Repair(clamped, is_outside)
+
+    repairs = {name: repair(name, limits) for name, limits in fences.items()}
     return apply_repairs(rows, repairs, OUTLIERS_CAPPED, tally)
 
 
