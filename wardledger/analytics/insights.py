@@ -124,13 +124,12 @@ def diagnosis_ranking(patients: DataFrame) -> DataFrame:
     )
 
 
-def chart_series(patients: DataFrame, billing: DataFrame) -> dict[str, DataFrame]:
-    """Every plotted series by name, as points of `label` and `value`."""
+def chart_series(patients: DataFrame, billing: DataFrame, trend: DataFrame) -> dict[str, DataFrame]:
+    """Every plotted series by name, as `label` and `value`. Two come from the `admission_trend`."""
 
     def points(rows: DataFrame, label: Column | str, value: str) -> DataFrame:
         return rows.select(label, F.col(value).cast("double")).toDF("label", "value")
 
-    trend = admission_trend(patients)
     cell_label = F.concat_ws(":", "col_a", "col_b")
     return {
         "top_diagnoses": points(diagnosis_ranking(patients), "diagnosis", "diagnosis_count"),

@@ -3,13 +3,14 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from wardledger.analytics.insights import chart_series
+from wardledger.analytics.insights import admission_trend, chart_series
 from wardledger.analytics.reports import standard_reports
 from wardledger.operators.audit import stack_labelled
 from wardledger.session import run_together
-from wardledger.sources.csv_files import read_csv, write_csv
+from wardledger.sources.csv_files import write_csv
 from wardledger.sources.scratch import save_parquet
 from wardledger.sources.tables import small_table
 
@@ -21,9 +22,9 @@ def run_reports(patients: DataFrame, billing: DataFrame, output_dir: str) -> Dat
     spark = patients.sparkSession
 
     def save(name: str, report: DataFrame) -> tuple[str, int]:
-        folder = f"{output_dir}/{name}"
-        write_csv(report, folder)
-        return name, read_csv(spark, folder, report.schema, null_tokens=()).count()
+        written = Observation()
+        write_csv(report.observe(written, F.count("*").alias("rows")), f"{output_dir}/{name}")
+        return name, written.get["rows"]
 
     reports = standard_reports(patients, billing)
     counts = run_together(spark, [partial(save, name, report) for name, report in reports.items()])
@@ -33,8 +34,12 @@ def run_reports(patients: DataFrame, billing: DataFrame, output_dir: str) -> Dat
 
 def run_insights(patients: DataFrame, billing: DataFrame, output_dir: str) -> DataFrame:
     """Save each chart's points as Parquet in `<output_dir>/<chart>`, and return all of them."""
-    series = chart_series(patients, billing)
+    trend = admission_trend(patients).persist()
+    series = chart_series(patients, billing, trend)
     writes = [partial(save_parquet, rows, f"{output_dir}/{name}") for name, rows in series.items()]
-    saved = run_together(patients.sparkSession, writes)
+    try:
+        saved = run_together(patients.sparkSession, writes)
+    finally:
+        trend.unpersist()
     logger.info("Saved %d chart series in %s", len(series), output_dir)
     return stack_labelled("chart", dict(zip(series, saved)))
