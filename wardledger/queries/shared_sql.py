@@ -3,7 +3,6 @@
 The names that end in `_STEPS` hold common table expressions, to follow a WITH.
 """
 
-from wardledger.functions.missing import NULL_TOKENS
 from wardledger.schemas import AMOUNTS, BILLING, DATES, PATIENTS
 
 PATIENT_TEXTS = tuple(name for name in PATIENTS.columns if name != "age")
@@ -37,7 +36,11 @@ def latest(messages: str, key: str) -> str:
     )"""
 
 
-TEXT = f"CASE WHEN @ NOT IN {NULL_TOKENS} THEN @ END"
+# The spellings of a gap are written out, so that a comparison also checks the library's list.
+TEXT = """CASE WHEN @ NOT IN (
+    '', 'None', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', '<NA>', '#NA',
+    '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'
+) THEN @ END"""
 # DuckDB's `isnan` trusts Parquet's minimum and maximum, which leave NaN out.
 _IS_NUMBER = "@::VARCHAR NOT LIKE '%nan'"
 NUMBER = f"CASE WHEN {_IS_NUMBER} THEN @ END"
