@@ -6,14 +6,19 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from wardledger.analytics.reports import standard_reports
 from wardledger.cli import main
-from wardledger.plans.cleaning import run_cleaning
+from wardledger.plans.cleaning import cleaned_path, run_cleaning
 from wardledger.plans.end_to_end import run_end_to_end
+from wardledger.plans.loading import load_summary, run_loader
 from wardledger.plans.reporting import run_reports
 from wardledger.plans.screening import LoadError
-from wardledger.queries.support import stored_tables
+from wardledger.queries.shared_sql import CLEANING_STEPS, DOUBLE_AMOUNTS, LOADING_STEPS
+from wardledger.queries.support import raw_tables, stored_tables, with_doubles
+from wardledger.schemas import TABLES
+from wardledger.sources.csv_files import read_csv, write_csv
+from wardledger.sources.store import TableStore
 
 PATIENTS_CSV = """\
 patient_id,name,age,gender,diagnosis,admission_date,discharge_date,ward
@@ -146,3 +151,44 @@ def test_saved_reports_keep_their_header_and_order(spark, data_dir, tmp_path, se
     for name, report in standard_reports(*tables).items():
         rows = [["" if value is None else str(value) for value in row] for row in rows_of(report)]
         assert csv_rows(tmp_path / name) == [report.columns, *rows]
+
+
+def test_every_row_of_a_whole_run_is_as_sql_states(spark, small_dir, tmp_path):
+    paths = [f"{tmp_path}/{table.name}" for table in TABLES]
+    for rows, path in zip(raw_tables(spark, small_dir), paths):
+        write_csv(rows, path)
+    store = run_end_to_end(spark, *paths, str(tmp_path))
+    cleaned = [read_csv(spark, cleaned_path(f"{tmp_path}/cleaned", x), x.staged_schema) for x in TABLES]
+    outcomes = "SELECT outcome, count(*) AS row_count FROM judged_{} GROUP BY ALL"
+    results = {
+        "FROM cleaned_cases": cleaned[0],
+        "FROM cleaned_bills": cleaned[1],
+        "FROM loaded_patients": store.read("patients"),
+        f"SELECT * REPLACE ({DOUBLE_AMOUNTS}) FROM loaded_bills": store.read("billing"),
+        " UNION ALL ".join(map(outcomes.format, ["patients", "bills"])): (
+            load_summary(store).select("outcome", "row_count")
+        ),
+    }
+    delivery = "staged_patients AS (FROM cleaned_cases), staged_billing AS (FROM cleaned_bills)"
+    for statement, rows in results.items():
+        steps = f"WITH {CLEANING_STEPS}, {delivery}, {LOADING_STEPS}"
+        assert_matches_sql(with_doubles(rows), f"{steps} {statement}", small_dir)
+
+
+def test_both_jobs_take_short_rows_and_set_malformed_ones_aside(spark, tmp_path):
+    patients, billing = tmp_path / "patients.csv", tmp_path / "billing.csv"
+    header = "admission_date,patient_id,age,name,gender,diagnosis,discharge_date,ward"
+    patients.write_text(f'{header}\n2024-01-05,P1\n2024-01-05,P2,old\n,P3,1,"Cut\n2024-01-06,P4,4\n')
+    billing.write_text(BILLING_CSV)
+    set_aside = [(f"file:{patients}", 3), (f"file:{patients}", 4)]
+
+    report = run_cleaning(spark, str(patients), str(billing), str(tmp_path / "cleaned"))
+    figures = {("patients", "cleaned_rows", "*", 2), ("patients", "malformed_records", "*", 2)}
+    assert figures < set(rows_of(report))
+    malformed = spark.read.parquet(str(tmp_path / "cleaned/malformed_records"))
+    assert_rows(malformed.select("file_name", "line_no"), set_aside)
+
+    summary = run_loader(spark, str(patients), str(billing), str(tmp_path / "store"))
+    assert {("patients", "loaded", 2, None), ("patients", "malformed", 2, None)} < set(rows_of(summary))
+    malformed = TableStore(spark, str(tmp_path / "store")).read("malformed_records")
+    assert_rows(malformed.select("file_name", "line_no"), set_aside)

@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward import HOUSE_ACCOUNT
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from wardledger.plans import loading, maintenance
 from wardledger.plans.running_reports import MONTHLY_ADMISSIONS
@@ -152,29 +153,67 @@ def in_three_runs(messages):
     return [*runs, runs[1]]
 
 
-def test_a_feed_merges_alike_in_any_runs(spark, store, awkward_dir):
-    bills, patients = read_tables(spark, awkward_dir, "billing_changes", "patient_changes")
-    for run in in_three_runs(bills):
-        maintenance.merge_billing_changes(store, run, patients)
-
-    merged = with_doubles(maintenance.with_applied_message(store, BILLING))
-    assert_matches_sql(merged, queries.MERGE_BILLING_CHANGES_SQL, awkward_dir)
-
-    known = store.read("patients").select("patient_id").union(patients.select("patient_id"))
-    strays = bills.dropna(subset="patient_id").join(known, "patient_id", "left_anti").distinct()
-    assert_rows(store.read(maintenance.REJECTED_MESSAGES), rows_of(strays.select(*bills.columns)))
-
-
-def test_every_bill_has_its_patient_once_both_feeds_are_merged(spark, store, awkward_dir):
-    bills, patients = read_tables(spark, awkward_dir, "billing_changes", "patient_changes")
-    maintenance.merge_billing_changes(store, bills, patients)
-    assert not loading.verify_tables(store).where("violations > 0").isEmpty()
-    for run in in_three_runs(patients):
-        maintenance.merge_patient_changes(store, run)
-
-    merged = maintenance.with_applied_message(store, PATIENTS)
-    assert_matches_sql(merged, queries.MERGE_PATIENT_CHANGES_SQL, awkward_dir)
-    assert loading.verify_tables(store).where("violations > 0").isEmpty()
+@pytest.fixture
+def feeds(spark, awkward_dir):
+    return read_tables(spark, awkward_dir, "patient_changes", "billing_changes")
+
+
+def assert_fully_merged(store: TableStore, data_dir: str) -> None:
+    patients, bills = (maintenance.with_applied_message(store, each) for each in TABLES)
+    assert_matches_sql(patients, queries.MERGE_PATIENT_CHANGES_SQL, data_dir)
+    statement = f"SELECT * EXCLUDE (ward) FROM ({queries.MERGE_BILLING_CHANGES_SQL})"
+    assert_matches_sql(with_doubles(bills), statement, data_dir)
+
+
+def test_both_feeds_merge_alike_in_any_runs(store, feeds, awkward_dir):
+    patient_runs, billing_runs = map(in_three_runs, feeds)
+    for run in zip([None, *patient_runs[:0:-1], patient_runs[0]], [*billing_runs, None]):
+        maintenance.merge_changes(store, *run)
+        assert loading.verify_tables(store).where("violations > 0").isEmpty()
+    assert_fully_merged(store, awkward_dir)
+
+    named = feeds[1].dropna(subset="patient_id").distinct()
+    strays = named.join(store.read("patients"), "patient_id", "left_anti").select(named.columns)
+    assert_rows(store.read(maintenance.REJECTED_MESSAGES), rows_of(strays))
+
+
+def test_messages_apply_again_after_a_reload(spark, store, feeds, delivery, tmp_path):
+    never_merged = TableStore(spark, str(tmp_path / "other"))
+    maintenance.merge_changes(store, *feeds)
+    for each in (store, never_merged):
+        loading.replace_tables(each, *delivery, "march")
+    assert maintenance.with_applied_message(store, BILLING).dropna(subset="change_id").isEmpty()
+    for each in (store, never_merged):
+        maintenance.merge_changes(each, *feeds)
+    names = [*LOADED_TABLES, *map(loading.applied_messages_of, TABLES)]
+    assert snapshot(store, names) == snapshot(never_merged, names)
+
+
+def test_no_message_brings_back_an_erased_patient_or_bill(store, feeds, table):
+    ids = [HOUSE_ACCOUNT, *(f"P{number}" for number in range(50, 120, 3))]
+    bills = store.read("billing").where(F.col("patient_id").isin(ids)).select("bill_id")
+    maintenance.erase_patients(store, table("patient_id string", *zip([*ids, None])))
+    maintenance.merge_changes(store, *feeds)
+    for name in ("patients", "billing", maintenance.REJECTED_MESSAGES):
+        assert not store.read(name).isEmpty()
+        assert store.read(name).where(F.col("patient_id").isin(ids)).isEmpty()
+    assert store.read("billing").join(bills, "bill_id").isEmpty()
+
+
+def test_quarantines_outlast_deliveries_and_a_repeat_adds_nothing(store, delivery, sound_delivery):
+    def rejects() -> list[dict]:
+        quarantines = map(store.read, LOADED_TABLES[2:])
+        return [dict(rows.groupBy("delivery_id").count().collect()) for rows in quarantines]
+
+    loading.append_delivery(store, *delivery)
+    first = rejects()
+    doubled = [rows.union(rows) for rows in sound_delivery]
+    maintenance.upsert_patients(store, doubled[0])
+    loading.append_delivery(store, *doubled)
+    both = [counts | {loading.content_id(rows): 2} for counts, rows in zip(first, doubled)]
+    assert rejects() == both and all(len(counts) == 2 for counts in both)
+    loading.append_delivery(store, *[rows.repartition(3) for rows in delivery])
+    assert rejects() == both
 
 
 def test_a_running_report_ends_alike_in_any_runs(spark, store, awkward_dir):

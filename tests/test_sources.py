@@ -1,112 +1,25 @@
-"""CSV, JDBC, SQL text and the lookup layout. All names and broken lines are made up."""
+"""CSV lines, JDBC, SQL text and the lookup layout. All names and broken lines are made up."""
 
 from datetime import date
 from decimal import Decimal
-from itertools import product
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, duck, rows_of
 from wardledger.queries import exchange, integrity
 from wardledger.queries.support import stored_tables
 from wardledger.schemas import BILLING, PATIENTS, TABLES
-from wardledger.sources import csv_files
-from wardledger.sources.csv_files import read_csv, write_csv
-from wardledger.sources.csv_lines import malformed_lines, parse_lines, read_lines
 from wardledger.sources.files import Location
 from wardledger.sources.jdbc import embedded_database
-from wardledger.sources.scratch import materialize, shared_folder, temporary
+from wardledger.sources.scratch import Rounds, materialize, shared_folder, temporary
 from wardledger.sources.sql import run_sql
 
 
-@pytest.fixture(params=["small files", "large files"])
-def any_file_size(request, monkeypatch):
-    if request.param == "large files":
-        monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
-
-
-def test_any_text_survives_csv(spark, table, tmp_path, any_file_size):
-    pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "#", "\t", "\0", "\N{BOM}", "😀"]
-    texts = ["".join(chars) for length in (1, 2, 3) for chars in product(pieces, repeat=length)]
-    rows = [(text, number, text) for number, text in enumerate([*texts, "NA", "x" * 50_000, None])]
-    written = table("first string, number int, last string", *rows)
-    write_csv(written, str(tmp_path))
-    assert_rows(read_csv(spark, str(tmp_path), written.schema, null_tokens=()), rows)
-
-
-def test_csv_has_a_header_iso_dates_and_doubled_quotes(table, tmp_path):
-    write_csv(table("old int", (1,)), str(tmp_path))
-    rows = table("name string, day date", ('Voss, "Dee"', date(2024, 3, 5)), (None, None))
-    write_csv(rows.coalesce(1), str(tmp_path))
-    [file] = tmp_path.glob("*.csv")
-    assert file.read_text() == 'name,day\n"Voss, ""Dee""",2024-03-05\n,\n'
-
-
-@pytest.mark.parametrize("last_name", ["none", "two\nlines"])
-def test_a_spreadsheet_export_with_tokens(spark, table, tmp_path, last_name, any_file_size):
-    file = tmp_path / "in.csv"
-    file.write_text(f'\N{BOM}name,age\r\nNone,N/A\r\n"x""y",69.0\r\n\r\n"{last_name}",69\r\n')
-    rows = read_csv(spark, str(file), table("name string, age double").schema)
-    assert_rows(rows, [(None, None), ('x"y', 69.0), (last_name, 69.0)])
-
-
-@pytest.mark.parametrize(
-    ("odd_fields", "is_shared"),
-    [
-        ({'"Voss, Ada"': "Voss, Ada", '5" pipe': '5" pipe'}, True),
-        ({'"Voss\r\nAda"': "Voss\r\nAda", '"' + 'a""\n\n' * 99 + '"': 'a"\n\n' * 99}, True),
-        ({'5" pipe': '5" pipe', '6" pipe': '6" pipe', '"Voss\nAda"': "Voss\nAda"}, False),
-    ],
-)
-def test_tasks_share_a_large_file_unless_its_quotes_are_irregular(
-    spark, tmp_path, monkeypatch, settings, odd_fields, is_shared
-):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
-    settings("spark.sql.files.maxPartitionBytes", 200)
-    fields = ["Eli Ek"] * 30 + list(odd_fields) + ["Eli Ek"] * 30
-    lines = ["id,name", *[f"{number},{field}" for number, field in enumerate(fields)]]
-    (tmp_path / "in.csv").write_text("\r\n".join(lines), newline="")
-    read = read_csv(spark, str(tmp_path))
-    assert (read.rdd.getNumPartitions() > 1) == is_shared
-    assert_rows(read, enumerate(odd_fields.get(field, field) for field in fields))
-
-
-def test_types_are_inferred_past_missing_value_tokens(spark, tmp_path):
-    (tmp_path / "in.csv").write_text("beds,fee.net,code,bare\n1,2,3,\nN/A,1e3,3a,NA\n")
-    rows = read_csv(spark, str(tmp_path))
-    assert [kind for _, kind in rows.dtypes] == ["bigint", "double", "string", "double"]
-    assert_rows(rows, [(1, 2.0, "3", None), (None, 1000.0, "3a", None)])
-
-
-@pytest.mark.parametrize(
-    ("text", "complaint"),
-    [
-        ("name,age\nx,sixty\n", "Column age expects double, found: sixty"),
-        ("age,name\n1,2\n", "CSV header does not conform"),
-        ("name,age\nx,1,extra\n", "MALFORMED"),
-        ('age,name\n1,"two\nlines"\n', "CSV header does not conform"),
-        ('name,age\n"two\nlines",1,extra\n', "MALFORMED"),
-    ],
-)
-def test_unreadable_csv_raises(spark, table, tmp_path, text, complaint, any_file_size):
-    (tmp_path / "in.csv").write_text(text)
-    with pytest.raises(Exception, match=complaint):
-        read_csv(spark, str(tmp_path), table("name string, age double").schema).collect()
-
-
-def test_lines_keep_their_numbers_when_tasks_share_a_file(spark, tmp_path, settings):
-    settings("spark.sql.files.maxPartitionBytes", 200)
-    broken = {2: '"open', 77: "P77,Ada,sixty", 150: ",,,,,,,,"}
-    lines = [broken.get(number, f"P{number},Ada,60" if number % 9 else "") for number in range(151)]
-    (tmp_path / "in.csv").write_text("\n".join(lines[1:]))
-    parsed = parse_lines(read_lines(spark, str(tmp_path), PATIENTS), PATIENTS)
-    assert_rows(malformed_lines(parsed).drop("file_name"), broken.items())
-
-
 def test_malformed_lines_are_quarantined_with_their_text(spark, awkward_dir, tmp_path):
     scanned = exchange.csv_scan(spark, awkward_dir, str(tmp_path))
     lines = spark.read.parquet(f"{awkward_dir}/csv_lines.parquet").drop("dataset")
@@ -188,6 +101,24 @@ def test_database_tables_are_read_in_parallel_and_whole(spark, small_dir):
         for stored, rows in zip(TABLES, tables):
             assert database.read(stored).rdd.getNumPartitions() > 1
             assert_rows(database.read(stored), rows_of(rows))
+        shares = database.read(BILLING).groupBy(F.spark_partition_id()).count()
+        assert max(count for _, count in shares.collect()) < 2 * tables[1].count() / 16
+
+
+@pytest.mark.parametrize("times_sent", [1, 2])
+def test_keys_that_differ_in_trailing_spaces_both_arrive(spark, contents, times_sent):
+    bills = [("B1", "P1"), ("B1 ", "P1")]
+    with embedded_database(spark) as database:
+        database.create_tables(with_keys=False)
+        database.replace_contents(*contents("Ada", *bills * times_sent))
+        assert_rows(database.read(BILLING).select("bill_id", "patient_id"), bills)
+
+
+def test_a_loop_keeps_only_its_latest_round(spark):
+    rounds = Rounds()
+    first = rounds.save(spark.range(3))
+    assert rounds.save(first.where("id > 0")).count() == 2
+    assert not Location(spark, first.inputFiles()[0]).exists()
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

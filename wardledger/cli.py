@@ -17,7 +17,7 @@ from wardledger.plans.reporting import run_insights, run_reports
 from wardledger.plans.screening import LoadError
 from wardledger.schemas import TABLES
 from wardledger.session import build_session
-from wardledger.sources.csv_files import write_csv
+from wardledger.sources.csv_files import read_csv, write_csv
 from wardledger.sources.jdbc import Database
 from wardledger.sources.sql import run_sql
 from wardledger.sources.store import TableStore
@@ -52,8 +52,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load_strictly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Like load, but fail and change nothing if any row can't be loaded."""
-    with loading.csv_delivery(spark, args.patients, args.billing) as delivery:
-        verdicts = loading.replace_strictly(TableStore(spark, args.store), *delivery)
+    paths = zip(TABLES, (args.patients, args.billing))
+    delivery = [read_csv(spark, path, table.staged_schema) for table, path in paths]
+    verdicts = loading.replace_strictly(TableStore(spark, args.store), *delivery)
     if refused := {row.table_name: row.violations for row in verdicts.collect() if row.violations}:
         raise LoadError(f"Nothing was loaded, because of these numbers of faulty rows: {refused}")
     return verdicts
@@ -62,8 +63,7 @@ def _load_strictly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _append(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add a cleaned delivery's new patients and bills to the stored tables."""
     store = TableStore(spark, args.store)
-    with loading.csv_delivery(spark, args.patients, args.billing) as delivery:
-        loading.append_delivery(store, *delivery)
+    loading.append_delivery(store, *loading.csv_delivery(spark, args.patients, args.billing))
     return loading.stored_row_counts(store)
 
 

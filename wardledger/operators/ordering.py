@@ -12,21 +12,14 @@ from wardledger.sources.scratch import materialize
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add `name`, counting from 1 in each group. `order` should leave no ties but exact copies."""
-    in_order = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
-    return number_slices(in_order, F.spark_partition_id(), name, within)
-
+    """Add `name`, counting from 1 in each group. `order` should leave no ties but exact copies.
 
-def number_slices(
-    rows: DataFrame, slice_number: Column, name: str, within: Sequence[str] = ()
-) -> DataFrame:
-    """Number rows that already lie in ordered slices, each of which one task reads in order.
-
-    Rows are numbered inside their slice. Only the slices' row counts go through a window, to find
-    the number at which each slice starts.
+    Rows are sorted into slices and numbered inside them. Only the slices' row counts go through a
+    window, to find the number at which each slice starts.
     """
-    serial = F.monotonically_increasing_id()
-    sliced = materialize(rows.withColumns({"_slice": slice_number, "_serial": serial}))
+    in_order = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
+    places = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    sliced = materialize(in_order.withColumns(places))
     slice_key = [*within, "_slice"]
     slice_order = Window.partitionBy(*within).orderBy("_slice")
     rows_before = F.sum("_rows").over(slice_order) - F.col("_rows")

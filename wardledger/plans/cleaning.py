@@ -2,18 +2,19 @@
 
     <output>/patients_cleaned/               <output>/patients_cleaning_report.json
     <output>/billing_cleaned/                <output>/billing_cleaning_report.json
-    <output>/invalid_patient_ids/
+    <output>/invalid_patient_ids/            <output>/malformed_records/
 """
 
 import json
 import logging
 from collections import defaultdict
+from collections.abc import Callable
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from wardledger.operators.audit import WHOLE_ROW, Audited
+from wardledger.operators.audit import WHOLE_ROW, Audited, stack_labelled
 from wardledger.operators.cleaning import DUPLICATES_REMOVED, ORIGINAL_ROWS, clean_table
 from wardledger.operators.dates import UNDATED_DROPPED
 from wardledger.operators.imputation import LABELS_FILLED, NUMBERS_FILLED
@@ -21,14 +22,17 @@ from wardledger.operators.integrity import audit_references
 from wardledger.operators.outliers import OUTLIERS_CAPPED
 from wardledger.schemas import AMOUNTS, BILLING, DATES, PATIENTS, TABLES, Table
 from wardledger.session import run_together
-from wardledger.sources.csv_files import read_csv, write_csv
+from wardledger.sources.csv_files import scan_csv, write_csv
 from wardledger.sources.files import Location
+from wardledger.sources.scratch import save_parquet
 from wardledger.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
 
 Report = dict[str, Any]
 
+MALFORMED_RECORDS = "malformed_records"
+
 
 def cleaned_path(output_dir: str, table: Table) -> str:
     return f"{output_dir}/{table.name}_cleaned"
@@ -59,27 +63,26 @@ def run_cleaning(
     output_dir: str,
     text_strategy: str = "flag",
 ) -> DataFrame:
-    """Run the job on two CSV extracts. If one is absent, it raises before writing anything."""
-    raw_patients = read_csv(spark, patients_csv, PATIENTS.raw_schema)
-    raw_billing = read_csv(spark, billing_csv, BILLING.raw_schema)
-    return clean_extracts(raw_patients, raw_billing, output_dir, text_strategy)
+    """Clean two CSV extracts, replace the job's outputs and return the saved reports in long form.
 
+    If an extract is absent, it raises before writing anything. Malformed records are set aside with
+    their file and line, and counted if there are any. Bills without a cleaned patient are counted
+    and their ids saved, but they stay in the output.
+    """
+    inputs = {}
 
-def clean_extracts(
-    raw_patients: DataFrame, raw_billing: DataFrame, output_dir: str, text_strategy: str = "flag"
-) -> DataFrame:
-    """Clean both extracts, replace the job's outputs and return the saved reports in long form.
+    def clean(table: Table, path: str, steps: Callable[[DataFrame, str], Audited]) -> Audited:
+        inputs[table.name] = scan_csv(spark, path, table.raw_schema)
+        return steps(inputs[table.name].rows, text_strategy)
 
-    Bills without a cleaned patient are counted and their ids saved, but they stay in the output.
-    """
-    spark = raw_patients.sparkSession
     patients, billing = run_together(
         spark,
         [
-            partial(clean_patients, raw_patients, text_strategy),
-            partial(clean_billing, raw_billing, text_strategy),
+            partial(clean, PATIENTS, patients_csv, clean_patients),
+            partial(clean, BILLING, billing_csv, clean_billing),
         ],
     )
+    malformed = stack_labelled("dataset", {name: each.malformed for name, each in inputs.items()})
 
     def audit_orphans() -> Row:
         folder = invalid_ids_path(output_dir)
@@ -93,6 +96,7 @@ def clean_extracts(
             audit_orphans,
             partial(write_csv, patients.rows, cleaned_path(output_dir, PATIENTS)),
             partial(write_csv, billing.rows, cleaned_path(output_dir, BILLING)),
+            partial(save_parquet, malformed, f"{output_dir}/{MALFORMED_RECORDS}"),
         ],
     )
     if not orphans.passed:
@@ -106,6 +110,9 @@ def clean_extracts(
         (PATIENTS, _nested_report(PATIENTS, patient_counts, dates_standardized=list(DATES))),
         (BILLING, _nested_report(BILLING, billing_counts, referential_integrity=integrity)),
     ):
+        if count := inputs[table.name].malformed_count:
+            logger.warning("%d malformed %s records were set aside", count, table.name)
+            report[MALFORMED_RECORDS] = count
         Location(spark, report_path(output_dir, table)).write_text(json.dumps(report, indent=2))
     logger.info("Saved the cleaned extracts and their reports in %s", output_dir)
     return read_cleaning_reports(spark, output_dir)
@@ -147,7 +154,7 @@ def _nested_report(table: Table, counts: list[Row], **other_actions: Any) -> Rep
 
 def _figures(report: Report) -> list[tuple[str, str, int]]:
     actions = report["actions"]
-    whole_rows = {name: report[name] for name in ("original_rows", "cleaned_rows", "removed_rows")}
+    whole_rows = {name: value for name, value in report.items() if isinstance(value, int)}
     whole_rows[DUPLICATES_REMOVED] = actions[DUPLICATES_REMOVED]
     if integrity := actions.get("referential_integrity"):
         for name in ("records_without_valid_patient", "invalid_patient_ids"):

@@ -1,12 +1,13 @@
 """Loading deliveries into the stored tables, whose keys stay valid throughout.
 
 Every load screens its whole delivery before it changes a table, and then changes all its tables in
-one step. The quarantine tables, `rejected_patients` and `rejected_billing`, hold the rows that the
-latest delivery for each table couldn't load.
+one step. The quarantine tables, `rejected_patients` and `rejected_billing`, hold the rows of all
+deliveries that couldn't be loaded since each table was last replaced. `malformed_records` does the
+same for the records of CSV deliveries that couldn't even be read.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 from wardledger.operators.audit import stack_labelled
 from wardledger.plans.screening import LOADED, LoadError, Screened, screen, with_outcome
 from wardledger.schemas import BILLING, PATIENTS, TABLES, Table
-from wardledger.sources.csv_files import read_csv
+from wardledger.session import run_together
+from wardledger.sources.csv_files import scan_csv
 from wardledger.sources.files import Location
-from wardledger.sources.scratch import temporary
-from wardledger.sources.store import Append, TableStore, Written
+from wardledger.sources.store import Append, Contents, TableStore, Written
 from wardledger.sources.tables import small_table
 
 LOAD_MODES = ("replace", "append", "fail")
+MALFORMED_RECORDS = "malformed_records"
 
 _UNFINISHED = "unfinished_load"
 
@@ -29,10 +31,28 @@ class TableExistsError(LoadError):
     """A load in mode 'fail' found its table already there."""
 
 
+class CsvDelivery(NamedTuple):
+    """The rows of two CSV inputs, and their `malformed` records by `table_name`, if any."""
+
+    patients: DataFrame
+    billing: DataFrame
+    malformed: DataFrame | None
+
+
 def quarantine_of(table: Table) -> str:
     return f"rejected_{table.name}"
 
 
+def applied_messages_of(table: Table) -> str:
+    """The table that says, for each row that messages have changed, which one it now reflects."""
+    return f"applied_{table.name}_messages"
+
+
+def _deliveries_of(table: Table) -> str:
+    """The table that lists the deliveries whose rejects are in the quarantine."""
+    return f"{table.name}_deliveries"
+
+
 def create_tables(store: TableStore) -> None:
     """Create patients and billing, empty and with their stored types, unless they exist."""
     if absent := [table for table in TABLES if table.name not in store]:
@@ -70,15 +90,13 @@ def verify_tables(store: TableStore) -> DataFrame:
     return stack_labelled("table_name", {name: rows.agg(*counts) for name, rows in judged.items()})
 
 
-@contextmanager
-def csv_delivery(
-    spark: SparkSession, patients_csv: str, billing_csv: str
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The patients and bills of two cleaned CSV inputs, parsed once, as loads read keys often."""
-    patients_text = read_csv(spark, patients_csv, PATIENTS.staged_schema)
-    billing_text = read_csv(spark, billing_csv, BILLING.staged_schema)
-    with temporary(spark, patients_text) as patients, temporary(spark, billing_text) as billing:
-        yield patients, billing
+def csv_delivery(spark: SparkSession, patients_csv: str, billing_csv: str) -> CsvDelivery:
+    """Parse two cleaned CSV inputs, side by side."""
+    paths = zip(TABLES, (patients_csv, billing_csv))
+    inputs = run_together(spark, [partial(scan_csv, spark, x, t.staged_schema) for t, x in paths])
+    faulty = {t.name: each.malformed for t, each in zip(TABLES, inputs) if each.malformed_count}
+    malformed = stack_labelled("table_name", faulty) if faulty else None
+    return CsvDelivery(*[each.rows for each in inputs], malformed)
 
 
 def run_loader(
@@ -89,8 +107,8 @@ def run_loader(
     Run again on the same files, it finishes a load that stopped midway.
     """
     store = TableStore(spark, store_dir)
-    with csv_delivery(spark, patients_csv, billing_csv) as delivery:
-        replace_tables(store, *delivery, delivery_id=fingerprint(spark, patients_csv))
+    patients, billing, malformed = csv_delivery(spark, patients_csv, billing_csv)
+    replace_tables(store, patients, billing, fingerprint(spark, patients_csv), malformed)
     return load_summary(store)
 
 
@@ -100,6 +118,12 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
+def content_id(delivery: DataFrame) -> str:
+    """An id for a delivery that follows from its rows, in whatever order."""
+    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)")
+    return "{}:{}".format(*delivery.agg(F.count("*"), F.sum(hashes)).first())
+
+
 def unfinished_delivery(store: TableStore) -> str | None:
     """The id of the delivery whose load has begun but not ended, if there is one."""
     return (store.notes.get(_UNFINISHED) or {}).get("delivery")
@@ -110,14 +134,18 @@ def write_new_patients(store: TableStore, patients: DataFrame, delivery_id: str)
     if unfinished_delivery(store) != delivery_id:
         store.publish({}, {_UNFINISHED: {"delivery": delivery_id}})
     if "patients" not in store.notes[_UNFINISHED]:
-        written = screen(store, patients, PATIENTS)
+        written = screen(store, patients, PATIENTS, delivery_id)
         progress = {"delivery": delivery_id, "patients": written.to_json()}
         store.publish({}, {_UNFINISHED: progress})
     return Screened.from_json(store.notes[_UNFINISHED]["patients"])
 
 
 def replace_tables(
-    store: TableStore, patients: DataFrame, billing: DataFrame, delivery_id: str
+    store: TableStore,
+    patients: DataFrame,
+    billing: DataFrame,
+    delivery_id: str,
+    malformed: DataFrame | None = None,
 ) -> None:
     """Replace both tables with the loadable rows of a delivery, and quarantine the others.
 
@@ -126,9 +154,9 @@ def replace_tables(
     """
     create_tables(store)
     new_patients = write_new_patients(store, patients, delivery_id)
-    new_bills = screen(store, billing, BILLING, patients=new_patients.accepted.read(store.spark))
-    tables = _replacing(PATIENTS, new_patients) | _replacing(BILLING, new_bills)
-    store.publish(tables, {_UNFINISHED: None})
+    loaded = new_patients.accepted.read(store.spark)
+    new_bills = screen(store, billing, BILLING, delivery_id, patients=loaded)
+    _publish_both(store, new_patients, new_bills, malformed)
 
 
 def load_summary(store: TableStore) -> DataFrame:
@@ -146,7 +174,11 @@ def load_summary(store: TableStore) -> DataFrame:
             rejected.agg(count), allowMissingColumns=True
         )
 
-    return stack_labelled("table_name", {table.name: outcomes(table) for table in TABLES})
+    summary = stack_labelled("table_name", {table.name: outcomes(table) for table in TABLES})
+    if MALFORMED_RECORDS not in store:
+        return summary
+    unread = store.read(MALFORMED_RECORDS).groupBy("table_name", F.lit("malformed").alias("outcome"))
+    return summary.unionByName(unread.agg(F.count("*").alias("row_count")), True)
 
 
 def replace_strictly(store: TableStore, patients: DataFrame, billing: DataFrame) -> DataFrame:
@@ -156,12 +188,12 @@ def replace_strictly(store: TableStore, patients: DataFrame, billing: DataFrame)
     how many rows are stored now.
     """
     create_tables(store)
-    new_patients = screen(store, patients, PATIENTS)
-    new_bills = screen(store, billing, BILLING, patients=new_patients.accepted.read(store.spark))
+    new_patients = screen(store, patients, PATIENTS, content_id(patients))
+    loaded = new_patients.accepted.read(store.spark)
+    new_bills = screen(store, billing, BILLING, content_id(billing), patients=loaded)
     committed = new_patients.rejected_rows == new_bills.rejected_rows == 0
     if committed:
-        tables = _replacing(PATIENTS, new_patients) | _replacing(BILLING, new_bills)
-        store.publish(tables, {_UNFINISHED: None})
+        _publish_both(store, new_patients, new_bills)
 
     stored = dict(stored_row_counts(store).collect())
     verdicts = [
@@ -186,32 +218,62 @@ def load_table(store: TableStore, table: Table, delivery: DataFrame, mode: str =
         raise TableExistsError(f"Table {table.name!r} already exists in {store.root}")
 
     patients = store.read_or_empty(PATIENTS.name, PATIENTS.schema) if table is BILLING else None
+    stored = store.read_or_empty(table.name, table.schema) if mode == "append" else None
+    screened = screen(store, delivery, table, content_id(delivery), stored, patients)
     if mode == "append":
-        stored = store.read_or_empty(table.name, table.schema)
-        store.publish(_appending(table, screen(store, delivery, table, stored, patients)))
+        store.publish(_appending(store, table, screened))
     else:
-        has_children = table is PATIENTS and BILLING.name in store
-        emptied = {BILLING.name: Written(BILLING.schema)} if has_children else {}
-        store.publish(_replacing(table, screen(store, delivery, table, None, patients)) | emptied)
+        children = (BILLING.name, *_history_of(BILLING)) if table is PATIENTS else ()
+        store.publish(_replacing(store, table, screened) | store.emptied(*children))
 
 
-def append_delivery(store: TableStore, patients: DataFrame, billing: DataFrame) -> DataFrame:
+def append_delivery(
+    store: TableStore, patients: DataFrame, billing: DataFrame, malformed: DataFrame | None = None
+) -> DataFrame:
     """Add a delivery's new patients, then its new bills, and return the bills that were added.
 
-    Stored rows are neither changed nor rewritten, and a delivery that comes again adds nothing.
+    Stored rows are neither changed nor rewritten. A delivery that comes again adds nothing, not
+    even to the quarantines.
     """
     create_tables(store)
-    stored_patients = store.read(PATIENTS.name)
-    new_patients = screen(store, patients, PATIENTS, stored_patients)
+    stored_patients, stored_bills = store.read(PATIENTS.name), store.read(BILLING.name)
+    new_patients = screen(store, patients, PATIENTS, content_id(patients), stored_patients)
     all_patients = stored_patients.union(new_patients.accepted.read(store.spark))
-    new_bills = screen(store, billing, BILLING, store.read(BILLING.name), all_patients)
-    store.publish(_appending(PATIENTS, new_patients) | _appending(BILLING, new_bills))
+    new_bills = screen(store, billing, BILLING, content_id(billing), stored_bills, all_patients)
+    tables = _appending(store, PATIENTS, new_patients) | _appending(store, BILLING, new_bills)
+    if malformed is not None:
+        known = store.read_or_empty(MALFORMED_RECORDS, malformed.schema)
+        tables[MALFORMED_RECORDS] = Append(malformed.subtract(known))
+    store.publish(tables)
     return new_bills.accepted.read(store.spark)
 
 
-def _replacing(table: Table, screened: Screened) -> dict[str, Written]:
-    return {table.name: screened.accepted, quarantine_of(table): screened.rejected}
+def add_rejects(store: TableStore, table: Table, screened: Screened) -> Contents:
+    """Contents that add a delivery's rejected rows to the quarantine, unless it has come before."""
+    delivery = small_table(store.spark, [(screened.delivery_id,)], "delivery_id string")
+    earlier = store.read_or_empty(_deliveries_of(table), delivery.schema)
+    if not earlier.where(F.col("delivery_id") == screened.delivery_id).isEmpty():
+        return {}
+    return {quarantine_of(table): Append(screened.rejected), _deliveries_of(table): Append(delivery)}
+
+
+def _history_of(table: Table) -> tuple[str, str]:
+    """The records of what a table has taken in. They mustn't outlive its rows."""
+    return applied_messages_of(table), _deliveries_of(table)
+
+
+def _publish_both(
+    store: TableStore, patients: Screened, bills: Screened, malformed: DataFrame | None = None
+) -> None:
+    tables = _replacing(store, PATIENTS, patients) | _replacing(store, BILLING, bills)
+    tables |= {MALFORMED_RECORDS: malformed} if malformed else store.emptied(MALFORMED_RECORDS)
+    store.publish(tables, {_UNFINISHED: None})
+
+
+def _replacing(store: TableStore, table: Table, screened: Screened) -> Contents:
+    contents = {table.name: screened.accepted, quarantine_of(table): screened.rejected}
+    return contents | store.emptied(*_history_of(table))
 
 
-def _appending(table: Table, screened: Screened) -> dict[str, Written | Append]:
-    return {table.name: Append(screened.accepted), quarantine_of(table): screened.rejected}
+def _appending(store: TableStore, table: Table, screened: Screened) -> Contents:
+    return {table.name: Append(screened.accepted)} | add_rejects(store, table, screened)

@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardledger.functions.text import names_where
 from wardledger.operators.changes import replace_rows, transitions, upsert
 from wardledger.operators.conform import conform
-from wardledger.operators.joins import flag_matches, lookup_join, rows_with_keys_of
-from wardledger.plans.loading import quarantine_of
+from wardledger.operators.joins import distinct_keys, flag_matches, lookup_join
+from wardledger.plans.loading import add_rejects, applied_messages_of, content_id
 from wardledger.plans.screening import screen
-from wardledger.schemas import BILLING, MESSAGE_ORDER, PATIENTS, Table
+from wardledger.schemas import BILLING, MESSAGE_ORDER, PATIENTS, TABLES, Table
 from wardledger.sources.scratch import save_parquet, temporary
-from wardledger.sources.store import Append, TableStore, Written
+from wardledger.sources.store import TableStore, Written
+from wardledger.sources.tables import small_table
 
 REJECTED_MESSAGES = "rejected_billing_messages"
 
@@ -21,27 +23,46 @@ def upsert_patients(store: TableStore, delivery: DataFrame) -> DataFrame:
 
     Returns the merged table with each row's `action`: 'inserted', 'updated' or 'unchanged'.
     """
-    screened = screen(store, delivery, PATIENTS)
+    screened = screen(store, delivery, PATIENTS, content_id(delivery))
     merged = upsert(store.read(PATIENTS.name), screened.accepted.read(store.spark), PATIENTS.key)
     # The actions lie in the table's files, but its schema doesn't show them.
     folder = store.new_folder(PATIENTS.name)
     saved = save_parquet(merged, folder)
     patients = Written(PATIENTS.schema, (folder,))
-    store.publish({PATIENTS.name: patients, quarantine_of(PATIENTS): screened.rejected})
+    store.publish({PATIENTS.name: patients} | add_rejects(store, PATIENTS, screened))
     return saved
 
 
-def applied_messages_of(table: Table) -> str:
-    """The table that says, for each row that messages have changed, which one it now reflects."""
-    return f"applied_{table.name}_messages"
+def merge_changes(
+    store: TableStore,
+    patient_messages: DataFrame | None = None,
+    billing_messages: DataFrame | None = None,
+) -> None:
+    """Bring the stored patients and bills up to each one's latest message, in one step.
 
+    A billing message whose patient isn't stored waits in `rejected_billing_messages`, and is judged
+    again by every later run. So both feeds may be cut into runs in any way, and runs may repeat or
+    change places. Messages about erased patients and bills are dropped.
+    """
+    merged, patients = {}, store.read(PATIENTS.name)
+    if patient_messages is not None:
+        merged = _merged(store, PATIENTS, _without_erased(store, patient_messages))
+        patients = merged[PATIENTS.name].read(store.spark)
+    if billing_messages is not None or REJECTED_MESSAGES in store:
+        schema = BILLING.message_schema
+        arrived = (billing_messages or small_table(store.spark, [], schema)).select(schema.names)
+        waiting = arrived.union(store.read_or_empty(REJECTED_MESSAGES, schema))
+        flagged = flag_matches(_without_erased(store, waiting), patients, PATIENTS.key, "is_known")
+        is_valid = F.col(PATIENTS.key).isNull() | F.col("is_known")
+        with temporary(store.spark, flagged) as checked:
+            rejected = checked.where(~is_valid).select(schema.names).distinct()
+            merged |= store.write({REJECTED_MESSAGES: rejected})
+            merged |= _merged(store, BILLING, checked.where(is_valid))
+    store.publish(merged)
 
-def _merged(store: TableStore, table: Table, messages: DataFrame) -> dict[str, Written]:
-    """Write a table as the messages leave it, and the record of those that took effect.
 
-    By that record, a feed may be cut into runs in any way, and runs may repeat or change places.
-    The record outlasts loads and erasure, so a message never takes effect twice.
-    """
+def _merged(store: TableStore, table: Table, messages: DataFrame) -> dict[str, Written]:
+    """Write a table as the messages leave it, and the record of those that took effect."""
     key, record = table.key, applied_messages_of(table)
     applied = store.read_or_empty(record, messages.select(key, *MESSAGE_ORDER).schema)
     with temporary(store.spark, transitions(applied, messages, key).select(key, "new.*")) as newer:
@@ -53,51 +74,50 @@ def _merged(store: TableStore, table: Table, messages: DataFrame) -> dict[str, W
         )
 
 
-def merge_patient_changes(store: TableStore, messages: DataFrame) -> None:
-    """Bring the stored patients up to each one's latest message, adding those who are new."""
-    store.publish(_merged(store, PATIENTS, messages))
+def with_applied_message(store: TableStore, table: Table) -> DataFrame:
+    """A merged table with the `change_id` of the message that each row reflects, if any."""
+    applied = store.read(applied_messages_of(table)).select(table.key, "change_id")
+    return store.read(table.name).join(applied, table.key, "left")
+
 
+def erased_ids_of(table: Table) -> str:
+    """The table that remembers which keys no message may bring back."""
+    return f"erased_{table.name}"
 
-def merge_billing_changes(
-    store: TableStore, messages: DataFrame, patient_messages: DataFrame
-) -> None:
-    """Bring the stored bills up to each one's latest message, adding those that are new.
 
-    A message that names a patient who is neither stored nor announced in `patient_messages` goes
-    to the quarantine. Merge those as well, for every bill's patient to be stored.
+def erase_patients(store: TableStore, requests: DataFrame) -> None:
+    """Remove the requested patients, their bills and their waiting messages, for good.
+
+    An unknown id removes nothing, but is remembered like the others, in case its messages are still
+    to come. The rows are gone from storage once the store's `retired_folders` have been deleted.
     """
-    patient_ids = store.read(PATIENTS.name).select(PATIENTS.key)
-    announced = patient_ids.union(patient_messages.select(PATIENTS.key)).distinct()
-    flagged = flag_matches(messages, announced, PATIENTS.key, "has_patient")
-    is_valid = F.col(PATIENTS.key).isNull() | F.col("has_patient")
+    requested = distinct_keys(requests, PATIENTS.key)
+    bills = lookup_join(store.read(BILLING.name), requested, PATIENTS.key, "left_semi")
+    erased = store.write(
+        {
+            erased_ids_of(table): _erased_ids(store, table).union(rows.select(table.key)).distinct()
+            for table, rows in zip(TABLES, (requested, bills))
+        }
+    )
+    ids = [erased[erased_ids_of(table)].read(store.spark) for table in TABLES]
+    names = [name for name in (PATIENTS.name, BILLING.name, REJECTED_MESSAGES) if name in store]
+    store.publish(erased | {name: _without(store.read(name), ids) for name in names})
 
-    quarantined = store.read_or_empty(REJECTED_MESSAGES, messages.schema)
-    with temporary(store.spark, flagged) as checked:
-        rejected = checked.where(~is_valid).drop("has_patient").distinct()
-        unseen = Append(rejected.join(quarantined, "change_id", "left_anti"))
-        merged = _merged(store, BILLING, checked.where(is_valid))
-        store.publish(merged | {REJECTED_MESSAGES: unseen})
 
+def _erased_ids(store: TableStore, table: Table) -> DataFrame:
+    return store.read_or_empty(erased_ids_of(table), StructType([table.schema[table.key]]))
 
-def with_applied_message(store: TableStore, table: Table) -> DataFrame:
-    """A merged table with the `change_id` of the message that each row reflects, if any."""
-    applied = store.read(applied_messages_of(table)).select(table.key, "change_id")
-    return store.read(table.name).join(applied, table.key, "left")
 
+def _without_erased(store: TableStore, rows: DataFrame) -> DataFrame:
+    return _without(rows, [store.read(x) for x in map(erased_ids_of, TABLES) if x in store])
 
-def erase_patients(store: TableStore, requests: DataFrame) -> None:
-    """Remove the requested patients and all their bills. Null and unknown ids remove nothing.
 
-    The rows are gone from storage once the store's `retired_folders` have been deleted.
-    """
-    key, patients = PATIENTS.key, store.read(PATIENTS.name)
-    with temporary(store.spark, rows_with_keys_of(patients.select(key), requests, key)) as erased:
-        store.publish(
-            {
-                PATIENTS.name: patients.join(erased, key, "left_anti"),
-                BILLING.name: lookup_join(store.read(BILLING.name), erased, key, "left_anti"),
-            }
-        )
+def _without(rows: DataFrame, id_tables: list[DataFrame]) -> DataFrame:
+    """The rows that name none of these ids, in whichever of the id columns they have."""
+    for ids in id_tables:
+        if ids.columns[0] in rows.columns:
+            rows = lookup_join(rows, ids, ids.columns[0], "left_anti")
+    return rows
 
 
 def preview_delivery(stored: DataFrame, delivery: DataFrame, table: Table) -> DataFrame:

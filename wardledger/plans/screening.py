@@ -37,22 +37,23 @@ class LoadError(RuntimeError):
 class Screened(NamedTuple):
     """A delivery written to the store's folders, which no table shows yet.
 
-    `accepted` has the table's stored types. `rejected` has each row's `outcome` and, in the record
-    `delivered`, its values as they came.
+    `accepted` has the table's stored types. `rejected` has the `delivery_id`, each row's `outcome`
+    and, in the record `delivered`, its values as they came.
     """
 
     accepted: Written
     rejected: Written
     accepted_rows: int
     rejected_rows: int
+    delivery_id: str
 
     def to_json(self) -> list[Any]:
         return [self.accepted.to_json(), self.rejected.to_json(), *self[2:]]
 
     @classmethod
     def from_json(cls, saved: list[Any]) -> "Screened":
-        accepted, rejected, *counts = saved
-        return cls(Written.from_json(accepted), Written.from_json(rejected), *counts)
+        accepted, rejected, *others = saved
+        return cls(Written.from_json(accepted), Written.from_json(rejected), *others)
 
 
 def with_outcome(
@@ -97,6 +98,7 @@ def screen(
     store: TableStore,
     delivery: DataFrame,
     table: Table,
+    delivery_id: str,
     stored: DataFrame | None = None,
     patients: DataFrame | None = None,
 ) -> Screened:
@@ -108,15 +110,17 @@ def screen(
     is_accepted = F.col("outcome") == LOADED
     judged = with_outcome(normalize_missing(delivery), table, stored, patients).select(
         *stored_values(table),
+        F.lit(delivery_id).alias("delivery_id"),
         "outcome",
         F.when(~is_accepted, F.struct(*table.columns)).alias("delivered"),
     )
     passed, failed = store.write_apart(table.name, judged, is_accepted)
-    accepted, rejected = passed.showing(*table.columns), failed.showing("outcome", "delivered")
+    accepted = passed.showing(*table.columns)
+    rejected = failed.showing("delivery_id", "outcome", "delivered")
 
     counted = [delivery, accepted.read(store.spark), rejected.read(store.spark)]
     delivered_rows, *written_rows = run_together(store.spark, [rows.count for rows in counted])
     if sum(written_rows) != delivered_rows:
         raise LoadError(f"Wrote {sum(written_rows)} of {delivered_rows} rows for {table.name}")
     logger.info("Screened %s: %d rows accepted, %d rejected", table.name, *written_rows)
-    return Screened(accepted, rejected, *written_rows)
+    return Screened(accepted, rejected, *written_rows, delivery_id)

@@ -176,7 +176,7 @@ def merge_patient_changes(
 ) -> DataFrame:
     """Apply the patient feed, and return all stored patients with the message each reflects."""
     store = stored_copies(spark, data_dir, output_dir)
-    maintenance.merge_patient_changes(store, read_table(spark, data_dir, "patient_changes"))
+    maintenance.merge_changes(store, read_table(spark, data_dir, "patient_changes"))
     return maintenance.with_applied_message(store, PATIENTS)
 
 
@@ -189,11 +189,13 @@ UNION ALL SELECT *, NULL FROM patients ANTI JOIN patient_changes USING (patient_
 def merge_billing_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply the billing feed, and return all stored bills with the message that each reflects."""
+    """Apply both feeds, and return all bills with the message each reflects and their ward."""
     store = stored_copies(spark, data_dir, output_dir)
-    feeds = read_tables(spark, data_dir, "billing_changes", "patient_changes")
-    maintenance.merge_billing_changes(store, *feeds)
-    return with_doubles(maintenance.with_applied_message(store, BILLING))
+    feeds = read_tables(spark, data_dir, "patient_changes", "billing_changes")
+    maintenance.merge_changes(store, *feeds)
+    bills, stored = maintenance.with_applied_message(store, BILLING), store.read(BILLING.name)
+    wards = store.read(PATIENTS.name).select("patient_id", "ward")
+    return with_doubles(lookup_join(bills, wards, "patient_id", "left", sample_from=stored))
 
 
 MERGE_BILLING_CHANGES_SQL = f"""
@@ -202,10 +204,10 @@ WITH valid AS (
         SELECT patient_id FROM patients UNION SELECT patient_id FROM patient_changes
     )
 ), applied AS {latest("valid", "bill_id")}
-SELECT * REPLACE ({DOUBLE_AMOUNTS}) FROM (
+SELECT bills.* REPLACE ({DOUBLE_AMOUNTS}), ward FROM (
     SELECT {BILL_COLUMNS}, change_id FROM applied
     UNION ALL SELECT *, NULL FROM billing ANTI JOIN applied USING (bill_id)
-)
+) AS bills LEFT JOIN ({MERGE_PATIENT_CHANGES_SQL}) USING (patient_id)
 """
 
 

@@ -1,26 +1,33 @@
-"""Headered UTF-8 CSV as RFC 4180 describes it: inner quotes are doubled and nothing is trimmed."""
+"""Headered UTF-8 CSV as RFC 4180 describes it: inner quotes are doubled and nothing is trimmed.
+
+Files of every size are read by one grammar, and tasks share each of them:
+
+- A record ends at a line feed, with or without a carriage return before it. Inside a quoted field
+  both are text, and are kept as they are.
+- Empty lines are skipped. Any other line is a row, and the fields that it lacks are null.
+- Each file's first line names its columns, in any order. Columns that aren't asked for are ignored.
+"""
 
-import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from wardledger.functions.columns import column
 from wardledger.functions.csv_fields import is_integer, split_fields, unquote
 from wardledger.functions.missing import NULL_TOKENS, null_if_token
 from wardledger.schemas import struct_of
 from wardledger.sources.files import Location
-from wardledger.sources.text_files import csv_records
-
-logger = logging.getLogger(__name__)
-
-# From this size on, a file is worth an extra scan to see whether several tasks can read it.
-LARGE_FILE_BYTES = 512 * 2**20
-# Sharing a file whose fields span lines is about this many times the work of reading it plainly.
-_REJOINING_COST = 8
-
+from wardledger.sources.scratch import materialize
+from wardledger.sources.tables import small_table
+from wardledger.sources.text_files import PLACE, cut_records, read_blocks, stitch, with_line_numbers
+
+_MALFORMED_SCHEMA = struct_of(
+    file_name=StringType(), line_no=LongType(), problem=StringType(), text=StringType()
+)
+_IS_HEADER = "block = 0 AND index = 0"
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -32,6 +39,14 @@ _DIALECT = {
 }
 
 
+class CsvInput(NamedTuple):
+    """The readable rows, and the other records with `file_name`, `line_no`, `problem` and `text`."""
+
+    rows: DataFrame
+    malformed: DataFrame
+    malformed_count: int
+
+
 def write_csv(rows: DataFrame, folder: str, mode: str = "overwrite") -> None:
     """Write a folder of CSV files, each with a header, ISO dates and null as empty.
 
@@ -46,62 +61,115 @@ def read_csv(
     schema: StructType | None = None,
     null_tokens: Sequence[str] = NULL_TOKENS,
 ) -> DataFrame:
-    """Read a CSV file or folder. Empty fields and `null_tokens` are null in every column.
-
-    Without a schema, a first pass over all rows finds the columns of whole and of other numbers.
-    An absent path raises at once. A wrong header, a wrong number of fields or a value that isn't
-    of its column's type fails the job that reads it; `csv_lines` sets such lines aside instead.
-    """
-    if not Location(spark, path).exists():
-        raise FileNotFoundError(f"CSV input not found: {path}")
-    texts = _read_texts(spark, path, schema.names if schema else None)
-    gaps = ["", *null_tokens]
-    fields = schema or _inferred_schema(texts, gaps)
-    return texts.select(*[_typed(field, gaps).alias(field.name) for field in fields])
+    """The rows of `scan_csv`. It raises if any record is malformed."""
+    scanned = scan_csv(spark, path, schema, null_tokens)
+    if scanned.malformed_count:
+        first = scanned.malformed.orderBy("file_name", "line_no").first()
+        raise ValueError(f"MALFORMED line {first.line_no} of {first.file_name}: {first.problem}")
+    return scanned.rows
 
 
-def _read_texts(spark: SparkSession, path: str, names: Sequence[str] | None) -> DataFrame:
-    """Every field as text, read in a way that lets tasks share large files.
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+) -> CsvInput:
+    """Parse a CSV file or folder once. Empty fields and `null_tokens` are null in every column.
 
-    Spark's reader allows line breaks in fields only by giving each file to a single task.
+    A record is malformed if its quoting is broken, it has more fields than its header, or a value
+    isn't of its column's type. Without a schema, all rows decide which columns hold whole or other
+    numbers. An absent path, or a header that lacks or repeats a wanted column, raises.
     """
-    as_text = struct_of(**dict.fromkeys(names, StringType())) if names else None
-    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
-    file_by_file = reader.csv(path, as_text, multiLine=True)
-
-    # This only lists the files; it reads none of their content.
-    (largest,) = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()
-    if (largest or 0) <= LARGE_FILE_BYTES:
-        return file_by_file
-    if spark.read.text(path).where(split_fields(F.col("value")).isNull()).isEmpty():
-        return reader.csv(path, file_by_file.schema, multiLine=False)
-    if largest <= LARGE_FILE_BYTES * _REJOINING_COST:
-        return file_by_file
-    if (records := csv_records(spark, path)) is not None:
-        return _fields_of(records, file_by_file.columns)
-    logger.warning("The quoting in %s is irregular, so each file is read by a single task", path)
-    return file_by_file
-
-
-def _fields_of(records: DataFrame, names: list[str]) -> DataFrame:
-    fields, is_header = split_fields(F.col("record")), F.col("line_no") == 1
-    headers = records.where(is_header).select(F.transform(fields, unquote)).distinct()
-    for (header,) in headers.take(2):
-        if header != names:
-            raise ValueError(f"CSV header does not conform: found {header}, expected {names}")
-
-    complaint = F.concat(F.lit("MALFORMED record: wrong number of fields on line "), "line_no")
-    is_complete = F.size("fields") == len(names)
-    checked = F.when(is_complete, F.col("fields")).otherwise(F.raise_error(complaint))
-    return (
-        records.where(~is_header & (F.col("record") != ""))
-        .withColumn("fields", fields)
-        .select(checked.alias("fields"))
-        .select(*[unquote(F.col("fields")[place]).alias(name) for place, name in enumerate(names)])
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"CSV input not found: {path}")
+    lines = read_blocks(spark, path)
+    some_header = lines.where("block = 0").select(_header_names()).take(1)
+    header = _checked(some_header[0][0], schema) if some_header else []
+    fields = schema or struct_of(**dict.fromkeys(header, StringType()))
+    scanned = _scan(cut_records(lines), header, fields, ["", *null_tokens])
+    return scanned if schema else scanned._replace(rows=_with_inferred_types(scanned.rows))
+
+
+def _scan(records: DataFrame, header: list[str], schema: StructType, gaps: list[str]) -> CsvInput:
+    """Files nearly always share one header. Only if they prove not to are they read again."""
+    usual, unusual = F.lit(header).cast("array<string>"), None
+
+    def parse(rows: DataFrame) -> DataFrame:
+        own = rows.join(unusual, "file_name", "left") if unusual else rows
+        headed = own.withColumn("header", F.coalesce("header", usual) if unusual else usual)
+        return materialize(_parse(headed, schema, gaps))
+
+    def count(rows: DataFrame) -> list[int]:
+        differs = F.expr(_IS_HEADER) & ~_header_names().eqNullSafe(usual)
+        counts = F.count_if(differs), F.count_if("is_loose"), F.count("problem")
+        return rows.where("text IS NOT NULL").agg(*counts).first()
+
+    parsed = parse(records)
+    other_headers, loose_lines, malformed_count = count(parsed)
+    if other_headers:
+        headers = parsed.where(_IS_HEADER).select("file_name", _header_names().alias("header"))
+        unusual = materialize(headers.where(~F.col("header").eqNullSafe(usual)))
+        for (names,) in unusual.select("header").distinct().toLocalIterator():
+            _checked(names, schema)
+        parsed = parse(records)
+        _, loose_lines, malformed_count = count(parsed)
+
+    settled = parsed.where("NOT is_loose")
+    if loose_lines:
+        stitched = parse(stitch(with_line_numbers(parsed.where("is_loose"), parsed)))
+        settled, malformed_count = settled.union(stitched), malformed_count + count(stitched)[-1]
+
+    malformed = with_line_numbers(settled.where("problem IS NOT NULL"), parsed)
+    if not malformed_count:
+        malformed = small_table(records.sparkSession, [], _MALFORMED_SCHEMA)
+    values = [F.col(f"value{place}").alias(name) for place, name in enumerate(schema.names)]
+    rows = settled.where("text IS NULL").select(values)
+    return CsvInput(rows, malformed.select(_MALFORMED_SCHEMA.names), malformed_count)
+
+
+def _record() -> Column:
+    text = F.col("text")
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _header_names() -> Column:
+    return F.transform(split_fields(_record()), unquote)
+
+
+def _checked(header: list[str] | None, schema: StructType | None) -> list[str]:
+    wanted = schema.names if schema else header
+    if header is None or any(header.count(name) != 1 for name in wanted):
+        raise ValueError(f"CSV header does not conform: found {header}, expected each of {wanted}")
+    return header
+
+
+def _parse(records: DataFrame, schema: StructType, gaps: Sequence[str]) -> DataFrame:
+    """The typed values of each record, or its `problem`. Only what isn't a row keeps its `text`."""
+    # Filters aren't pushed through a generator, so each record is split only once.
+    split = records.withColumn("fields", F.explode(F.array(split_fields(_record()))))
+    problem = F.when(F.col("fields").isNull(), "Broken quoting").when(
+        F.size("fields") > F.size("header"), "More fields than the header has"
     )
-
-
-def _inferred_schema(texts: DataFrame, null_tokens: Sequence[str]) -> StructType:
+    texts, values = {}, {}
+    for place, field in enumerate(schema):
+        raw = F.get("fields", (F.array_position("header", field.name) - 1).cast("int"))
+        text, value = f"text{place}", f"value{place}"
+        texts[text] = unquote(raw)
+        values[value] = null_if_token(F.col(text), gaps).try_cast(field.dataType)
+        if not isinstance(field.dataType, StringType):
+            complaint = f"Column {field.name} expects {field.dataType.simpleString()}, found: "
+            is_unreadable = F.col(value).isNull() & ~F.col(text).isin(*gaps)
+            problem = problem.when(is_unreadable, F.concat(F.lit(complaint), text))
+
+    is_data = ~F.expr(_IS_HEADER) & ~F.col("is_loose") & ~F.col("text").isin("", "\r")
+    judged = split.withColumns(texts).withColumns(values)
+    judged = judged.withColumn("problem", F.when(is_data, problem))
+    text = F.when(~is_data | F.col("problem").isNotNull(), F.col("text"))
+    return judged.select(*PLACE, "lines", "is_loose", "problem", text.alias("text"), *values)
+
+
+def _with_inferred_types(texts: DataFrame) -> DataFrame:
     """Spark's own inference knows one spelling of null, so a single 'N/A' would mean text."""
 
     def widest(text: Column) -> Column:
@@ -112,16 +180,6 @@ def _inferred_schema(texts: DataFrame, null_tokens: Sequence[str]) -> StructType
         )
         return F.coalesce(F.max(width), F.lit(1))
 
-    types = (LongType(), DoubleType(), StringType())
-    values = [null_if_token(column(name), null_tokens) for name in texts.columns]
-    widths = texts.agg(*map(widest, values)).first()
-    return struct_of(**{name: types[width] for name, width in zip(texts.columns, widths)})
-
-
-def _typed(field: StructField, null_tokens: Sequence[str]) -> Column:
-    text = null_if_token(column(field.name), null_tokens)
-    if isinstance(field.dataType, StringType):
-        return text
-    complaint = F.lit(f"Column {field.name} expects {field.dataType.simpleString()}, found: ")
-    refusal = F.when(text.isNotNull(), F.raise_error(F.concat(complaint, text)))
-    return F.coalesce(text.try_cast(field.dataType), refusal)
+    types, names = (LongType(), DoubleType(), StringType()), texts.columns
+    widths = texts.agg(*map(widest, map(column, names))).first() if names else []
+    return texts.withColumns({x: column(x).cast(types[width]) for x, width in zip(names, widths)})

@@ -1,64 +1,160 @@
-"""Reading large text files in parallel while keeping track of the order of their lines."""
+"""Cutting CSV files of any size into records, in parallel, though quoted fields may span lines.
 
-from pyspark.sql import DataFrame, SparkSession
+A record is one line, unless that line ends inside a quoted field. Then it runs to the line that
+completes it. If the quoting breaks first, or the file ends, or the record would exceed
+`MAX_RECORD_BYTES`, the opening line stands alone. So a lost quote spoils no other line.
+
+A task that starts in the middle of a file can't always tell whether its first lines end a record,
+or how its last ones go on. It passes these few on as `is_loose`, and `stitch` settles them.
+"""
+
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardledger.functions.csv_fields import split_fields
-from wardledger.operators.joins import lookup_join
-from wardledger.operators.ordering import number_rows, number_slices
-from wardledger.sources.scratch import materialize
+from wardledger.sources.shipping import ship_library
+
+MAX_RECORD_BYTES = 1 << 20
 
-# Quotes that lie more lines apart than this are taken for strays, not for the ends of a field.
-_LONGEST_RECORD_LINES = 10_000
+# A record's place: its file, the byte at which its task's block starts, and the lines of that
+# block before it.
+PLACE = ["file_name", "block", "index"]
+_RECORD_SCHEMA = "file_name string, block long, index long, lines long, text binary, is_loose boolean"
 
+_INSIDE = r'(?:[^"]|"")*'
+_FIELD = rf'(?:"{_INSIDE}"|[^",][^,]*|)'
+_OPEN_ENDED = rf'(?:{_FIELD},)*"{_INSIDE}'
+# What a line does if it starts a record, and what it does if it starts inside a quoted field.
+_OPENS = rf"^{_OPEN_ENDED}$"
+_CLOSES = rf'^{_INSIDE}"(?:,{_FIELD})*\r?$'
+_STAYS_OPEN = rf'^{_INSIDE}(?:",{_OPEN_ENDED})?$'
 
-def numbered_lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
-    """Every `line` with its `file_name` and its `line_no`, from 1."""
-    lines = spark.read.text(path, lineSep=separator).select(
+
+def read_blocks(spark: SparkSession, path: str) -> DataFrame:
+    """The `text` of every line, with its `file_name` and `block`."""
+    return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
-    )
-    numbered = number_slices(lines, F.col("block"), "line_no", within=["file_name"])
-    return numbered.select("file_name", "line_no", "line")
-
-
-def csv_records(spark: SparkSession, path: str) -> DataFrame | None:
-    """The text of every CSV `record`, with the `line_no` it starts on, though fields span lines.
-
-    A task that starts in the middle of a file can't tell whether it is inside a field. But the
-    lines with an odd number of quotes take turns in opening and closing such records. Stray quotes
-    upset that rule, and then the answer is None.
-    """
-    lines, line = numbered_lines(spark, path, separator="\n"), F.col("line")
-    place = ["file_name", "line_no"]
-    is_odd = F.regexp_count(line, F.lit('"')) % 2 == 1
-    is_broken = split_fields(line).isNull()
-    suspects = materialize(lines.where(line.contains('"') & (is_odd | is_broken)))
-
-    ends = number_rows(suspects.where(is_odd), ["line_no"], "turn", within=["file_name"])
-    spans = ends.groupBy("file_name", F.ceil(F.col("turn") / 2)).agg(
-        F.min("line_no").alias("first"),
-        F.max("line_no").alias("last"),
-        F.min_by(is_broken, "line_no").alias("opens_field"),
+        F.col("value").alias("text"),
     )
-    plausible = (F.col("last") - F.col("first")).between(1, _LONGEST_RECORD_LINES)
-    if not spans.where(~(plausible & F.col("opens_field"))).isEmpty():
-        return None
-
-    covered = F.explode(F.sequence("first", "last")).alias("line_no")
-    members = materialize(spans.select("file_name", "first", covered))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    joined = materialize(
-        lookup_join(lines, members, place)
-        .groupBy("file_name", F.col("first").alias("line_no"))
-        .agg(F.array_join(in_order, "\n").alias("line"))
+
+
+def cut_records(lines: DataFrame) -> DataFrame:
+    """From `read_blocks`, each record or loose line with its `PLACE`, `lines` and `text`."""
+    ship_library(lines.sparkSession)
+    return _map_runs(lines, is_whole=False)
+
+
+def stitch(loose: DataFrame) -> DataFrame:
+    """The records that loose lines with a `line_no` make up, as if each file were one block."""
+    in_order = Window.partitionBy("file_name").orderBy("line_no")
+    follows = F.lag("line_no").over(in_order).eqNullSafe(F.col("line_no") - 1)
+    runs = loose.withColumn("start", F.when(~follows, F.col("line_no") - 1)).withColumn(
+        "block", F.max("start").over(in_order)
     )
+    records = _map_runs(runs.sortWithinPartitions("file_name", "line_no"), is_whole=True)
+    return records.withColumns({"index": F.expr("block + index"), "block": F.lit(0).cast("long")})
+
+
+def with_line_numbers(rows: DataFrame, records: DataFrame) -> DataFrame:
+    """Add the `line_no`, from 1, of some rows with a `PLACE`, given all of `cut_records`."""
+    blocks = records.groupBy("file_name", "block").agg(F.sum("lines").alias("lines"))
+    so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    starts = blocks.select("file_name", "block", (so_far - F.col("lines") + 1).alias("line_no"))
+    numbered = rows.join(starts, ["file_name", "block"])
+    return numbered.withColumn("line_no", F.col("line_no") + F.col("index"))
+
 
-    def records_among(single_lines: DataFrame) -> DataFrame:
-        records = lookup_join(single_lines, members, place, "left_anti").unionByName(joined)
-        text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-        return records.select("line_no", text.alias("record"))
+def _map_runs(lines: DataFrame, is_whole: bool) -> DataFrame:
+    raw = lines.select("file_name", "block", F.col("text").cast("binary"))
+    cut = partial(_cut_runs, is_whole=is_whole, limit=MAX_RECORD_BYTES)
+    return raw.mapInArrow(cut, _RECORD_SCHEMA).withColumn("text", F.col("text").cast("string"))
 
-    still_broken = records_among(suspects).where(split_fields(F.col("record")).isNull())
-    return records_among(lines) if still_broken.isEmpty() else None
+
+class _Lines:
+    """Consecutive lines of a file, and which of them could open or close a longer record."""
+
+    def __init__(self, lines: pa.Array, limit: int):
+        self._count, self._limit = len(lines), limit
+        self._offsets = np.append(0, np.cumsum(pc.binary_length(lines).to_numpy() + 1))
+        quoted = np.flatnonzero(pc.match_substring(lines, '"'))
+        opens, closes, stays_open = (
+            np.array(pc.match_substring_regex(lines.take(quoted), pattern), bool)
+            for pattern in (_OPENS, _CLOSES, _STAYS_OPEN)
+        )
+        self._openers, self._closers = set(quoted[opens]), set(quoted[closes])
+        self._stops = np.append(quoted[~stays_open], len(lines))
+
+    def _closer(self, opener: int) -> int | None:
+        """The line that ends this one's record, if any; their count if it is still to come."""
+        stop = self._stops[np.searchsorted(self._stops, opener, "right")]
+        size = self._offsets[min(stop + 1, self._count)] - self._offsets[max(opener, 0)]
+        can_close = stop == self._count or stop in self._closers
+        return stop if can_close and size <= self._limit else None
+
+    def first_certain(self) -> int | None:
+        """The first line that starts a record whatever came before these, if that shows yet."""
+        opener = -1
+        while (closer := self._closer(opener)) is not None:
+            if closer not in self._openers:
+                return None if closer == self._count else closer + 1
+            opener = closer
+        return opener + 1
+
+    def record_bounds(self, first: int, is_final: bool) -> np.ndarray:
+        """Where the records from line `first` on start, and where the last certain one ends."""
+        is_bound = np.arange(self._count + 1) >= first
+        for opener in sorted(self._openers):
+            closer = self._closer(opener)
+            if is_bound[opener] and closer and not (is_final and closer == self._count):
+                is_bound[opener + 1 : closer + 1] = False
+        return np.flatnonzero(is_bound)
+
+
+def _cut_runs(
+    batches: Iterator[pa.RecordBatch], is_whole: bool, limit: int
+) -> Iterator[pa.RecordBatch]:
+    """The records of each block. `is_whole` says that no record reaches beyond one."""
+    for block, parts in groupby(_by_block(batches), key=itemgetter(0)):
+        held, done, is_certain = pa.array([], pa.binary()), 0, is_whole or block[1] == 0
+        for _, part in parts:
+            held = pa.concat_arrays([held, part])
+            lines = _Lines(held, limit)
+            if (first := 0 if is_certain else lines.first_certain()) is not None:
+                bounds = lines.record_bounds(first, is_final=False)
+                yield _batch(block, done, held, np.arange(first + 1), is_loose=True)
+                yield _batch(block, done, held, bounds, is_loose=False)
+                held, done, is_certain = held[bounds[-1] :], done + bounds[-1], True
+        rest = np.arange(len(held) + 1)
+        rest = _Lines(held, limit).record_bounds(0, is_final=True) if is_whole else rest
+        yield _batch(block, done, held, rest, is_loose=not is_whole)
+
+
+def _by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], pa.Array]]:
+    for names, blocks, texts in (batch.columns for batch in batches):
+        differs = pc.or_(pc.not_equal(names[1:], names[:-1]), pc.not_equal(blocks[1:], blocks[:-1]))
+        for start, end in pairwise([0, *np.flatnonzero(differs) + 1, len(texts)]):
+            yield (names[start].as_py(), blocks[start].as_py()), texts[start:end].cast(pa.binary())
+
+
+def _batch(
+    block: tuple[str, int], done: int, lines: pa.Array, bounds: np.ndarray, is_loose: bool
+) -> pa.RecordBatch:
+    count = len(bounds) - 1
+    return pa.record_batch(
+        {
+            "file_name": pa.repeat(block[0], count),
+            "block": pa.repeat(block[1], count),
+            "index": done + bounds[:-1],
+            "lines": np.diff(bounds),
+            "text": pc.binary_join(pa.ListArray.from_arrays(bounds, lines), b"\n"),
+            "is_loose": pa.repeat(is_loose, count),
+        }
+    )
