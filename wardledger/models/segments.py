@@ -6,6 +6,7 @@ improve on such bands. Spark ML's k-means can't be given a start, hence the loop
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from wardledger.functions.dates import stay_days
 from wardledger.functions.money import mean_amount
 from wardledger.functions.statistics import varies
 from wardledger.operators.ordering import number_rows
+from wardledger.operators.quantiles import SortedColumns
 from wardledger.sources.scratch import materialize
 
 FEATURES = ("age", "stay", "treatment_cost", "medication_cost")
@@ -94,15 +96,32 @@ def _step(points: DataFrame, centres: Centres, previous: Centres) -> tuple[Centr
     return {row.segment: row.mean for row in found}, sum(row.moved for row in found)
 
 
+def _banded(points: DataFrame, count: int, bands: int) -> DataFrame:
+    """Each patient with their `band` by each `feature`. Only those tied at an edge are sorted."""
+    size, larger = divmod(count, bands)
+    ends = [band * size + min(band, larger) for band in range(1, bands + 1)]
+    ties = SortedColumns(points, FEATURES).ties_at(product(FEATURES, [end - 1 for end in ends]))
+
+    def edge(name: str, end: int) -> Column:
+        """The last `value` of a band, and for how many patients with it there is `room`."""
+        tie = ties[name, end - 1]
+        return F.struct(F.lit(tie.low).alias("value"), F.lit(end - tie.before).alias("room"))
+
+    edges = F.array(*[F.array(*[edge(name, end) for end in ends]) for name in FEATURES])
+    edges, value = edges[F.col("feature")], F.col("value")
+    by_feature = points.select("*", F.posexplode(F.array(*FEATURES)).alias("feature", "value"))
+    is_tied = F.array_contains(edges["value"], value)
+    tied = number_rows(by_feature.where(is_tied), ["patient_id"], "place", ["feature", "value"])
+    passed = F.filter(edges, lambda x: F.struct(value, F.col("place").alias("room")) > x)
+    placed = tied.unionByName(by_feature.where(~is_tied), allowMissingColumns=True)
+    return placed.withColumn("band", F.size(passed))
+
+
 def _best_bands(points: DataFrame, count: int, bands: int) -> Centres:
     """The means of the near-equal bands of whichever feature leaves the least squared distance."""
-    by_feature = points.select("*", F.posexplode(F.array(*FEATURES)).alias("feature", "value"))
-    ranked = number_rows(by_feature, ["value", "patient_id"], "place", within=["feature"])
-    size, larger = divmod(count, bands)
-    ends = [band * size + min(band, larger) for band in range(1, bands)]
-    band = sum(((F.col("place") > end).cast("int") for end in ends), F.lit(0))
     found = (
-        ranked.groupBy("feature", band.alias("band"))
+        _banded(points, count, bands)
+        .groupBy("feature", "band")
         .agg(_mean_point(), F.count("*").alias("patients"))
         .collect()
     )

@@ -60,7 +60,7 @@ def _neighbours(position: float) -> tuple[int, int]:
     return math.floor(position), math.ceil(position)
 
 
-class _Cell(NamedTuple):
+class Cell(NamedTuple):
     """The `size` values from `low` to `high`, which follow `before` smaller ones."""
 
     before: int
@@ -76,10 +76,10 @@ class _Histogram:
         self._cells = cells.sort_values("low")
         self._ends = before + self._cells["size"].to_numpy().cumsum()
 
-    def holding(self, rank: int) -> _Cell:
+    def holding(self, rank: int) -> Cell:
         index = np.searchsorted(self._ends, rank, side="right")
         size, low, high = (self._cells[name].iloc[index] for name in ("size", "low", "high"))
-        return _Cell(int(self._ends[index] - size), int(size), float(low), float(high))
+        return Cell(int(self._ends[index] - size), int(size), float(low), float(high))
 
 
 class SortedColumns:
@@ -147,19 +147,20 @@ class SortedColumns:
         ]
         return sides, position % 1
 
-    def _values_at(self, positions: Iterable[tuple[str, float]]) -> dict[tuple[str, float], float]:
-        wanted = set(positions)
-        cells = {
-            (name, rank): self._histograms[name].holding(rank)
-            for name, position in wanted
-            for rank in _neighbours(position)
-        }
+    def ties_at(self, ranks: Iterable[tuple[str, int]]) -> dict[tuple[str, int], Cell]:
+        """For each column name and rank, from 0, the cell of all values equal to the one there."""
+        cells = {(name, rank): self._histograms[name].holding(rank) for name, rank in ranks}
         while mixed := {(name, cell) for (name, _), cell in cells.items() if cell.low < cell.high}:
             parts = self._split(sorted(mixed))
             cells = {
                 (name, rank): parts[name, cell].holding(rank) if (name, cell) in parts else cell
                 for (name, rank), cell in cells.items()
             }
+        return cells
+
+    def _values_at(self, positions: Iterable[tuple[str, float]]) -> dict[tuple[str, float], float]:
+        wanted = set(positions)
+        cells = self.ties_at((name, rank) for name, at in wanted for rank in _neighbours(at))
         return {
             (name, position): _interpolate(
                 *[cells[name, rank].low for rank in _neighbours(position)], position % 1
@@ -167,7 +168,7 @@ class SortedColumns:
             for name, position in wanted
         }
 
-    def _split(self, mixed: Sequence[tuple[str, _Cell]]) -> dict[tuple[str, _Cell], _Histogram]:
+    def _split(self, mixed: Sequence[tuple[str, Cell]]) -> dict[tuple[str, Cell], _Histogram]:
         value = F.col("value")
         choices = [
             F.when(
