@@ -71,7 +71,8 @@ def test_line_endings_blank_lines_and_short_rows(spark, folder_of, any_split):
 
 def test_tasks_share_a_file_with_line_breaks_and_stray_quotes(spark, folder_of, settings):
     settings("spark.sql.files.maxPartitionBytes", 200)
-    odd = {'5" pipe': '5" pipe', '"Voss\nAda"': "Voss\nAda", '"' + 'a""\n\n' * 99 + '"': 'a"\n\n' * 99}
+    odd = {'5" pipe': '5" pipe', '"Voss\nAda"': "Voss\nAda", '6" pipe': '6" pipe'}
+    odd['"' + 'a""\n\n' * 99 + '"'] = 'a"\n\n' * 99
     fields = ["Eli Ek"] * 30 + list(odd) + ["Eli Ek"] * 30
     lines = ["id,name", *[f"{number},{field}" for number, field in enumerate(fields)]]
     folder = folder_of("\r\n".join(lines))

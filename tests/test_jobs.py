@@ -158,7 +158,8 @@ def test_every_row_of_a_whole_run_is_as_sql_states(spark, small_dir, tmp_path):
     for rows, path in zip(raw_tables(spark, small_dir), paths):
         write_csv(rows, path)
     store = run_end_to_end(spark, *paths, str(tmp_path))
-    cleaned = [read_csv(spark, cleaned_path(f"{tmp_path}/cleaned", x), x.staged_schema) for x in TABLES]
+    folder = f"{tmp_path}/cleaned"
+    cleaned = [read_csv(spark, cleaned_path(folder, each), each.staged_schema) for each in TABLES]
     outcomes = "SELECT outcome, count(*) AS row_count FROM judged_{} GROUP BY ALL"
     results = {
         "FROM cleaned_cases": cleaned[0],
@@ -178,7 +179,8 @@ def test_every_row_of_a_whole_run_is_as_sql_states(spark, small_dir, tmp_path):
 def test_both_jobs_take_short_rows_and_set_malformed_ones_aside(spark, tmp_path):
     patients, billing = tmp_path / "patients.csv", tmp_path / "billing.csv"
     header = "admission_date,patient_id,age,name,gender,diagnosis,discharge_date,ward"
-    patients.write_text(f'{header}\n2024-01-05,P1\n2024-01-05,P2,old\n,P3,1,"Cut\n2024-01-06,P4,4\n')
+    lines = [header, "2024-01-05,P1", "2024-01-05,P2,old", ',P3,1,"Cut', "2024-01-06,P4,4"]
+    patients.write_text("\n".join(lines))
     billing.write_text(BILLING_CSV)
     set_aside = [(f"file:{patients}", 3), (f"file:{patients}", 4)]
 
@@ -189,6 +191,7 @@ def test_both_jobs_take_short_rows_and_set_malformed_ones_aside(spark, tmp_path)
     assert_rows(malformed.select("file_name", "line_no"), set_aside)
 
     summary = run_loader(spark, str(patients), str(billing), str(tmp_path / "store"))
-    assert {("patients", "loaded", 2, None), ("patients", "malformed", 2, None)} < set(rows_of(summary))
+    outcomes = summary.where("table_name = 'patients'").select("outcome", "row_count")
+    assert_rows(outcomes, [("loaded", 2), ("malformed", 2)])
     malformed = TableStore(spark, str(tmp_path / "store")).read("malformed_records")
     assert_rows(malformed.select("file_name", "line_no"), set_aside)

@@ -275,11 +275,13 @@ def test_both_models_beat_their_rule_with_thousands_of_diagnoses(spark):
     rows = spark.createDataFrame(pa.Table.from_pandas(cases))
     patients = rows.drop("bill_id", "total_amount")
     billing = rows.select("bill_id", "patient_id", "total_amount")
-    for result, key, target, group in (
-        (predictions.predict_stays(patients, CUTOFF), "patient_id", "stay", "ward"),
-        (predictions.predict_bill_costs(patients, billing, CUTOFF), "bill_id", "total_amount", "diagnosis"),
+    costs = predictions.predict_bill_costs(patients, billing, CUTOFF)
+    for result, target, group in (
+        (predictions.predict_stays(patients, CUTOFF), "stay", "ward"),
+        (costs, "total_amount", "diagnosis"),
     ):
-        cases["rule"], prediction = rule_of_thumb(cases, group, target, "median"), result.columns[-1]
+        key, _, prediction = result.columns
+        cases["rule"] = rule_of_thumb(cases, group, target, "median")
         later = scored(cases, result, key, prediction)
         errors = later[[prediction, "rule"]].sub(later[target], axis=0).abs().mean()
         assert errors[prediction] < 0.7 * errors.rule

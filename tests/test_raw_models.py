@@ -144,7 +144,6 @@ def test_any_of_thousands_of_labels_can_be_filled_in(spark):
 
 def test_fills_that_do_not_settle_raise(spark, monkeypatch):
     monkeypatch.setattr(chained, "MAX_SWEEPS", 1)
-    number = F.col("id")
-    rows = spark.range(100).select(number, F.when(number % 2 == 0, number).alias("x"), F.lit("a").alias("tag"))
+    rows = spark.range(100).selectExpr("id", "if(id % 2 = 0, id, NULL) AS x", "'a' AS tag")
     with pytest.raises(RuntimeError, match="didn't settle"):
         chained.with_number_guesses(rows, fit_scales(rows, ["id", "x"]), ["tag"])

@@ -1,6 +1,8 @@
 """Streams give the same result whatever the order of arrival, and however they are interrupted."""
 
 import random
+import threading
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -11,13 +13,16 @@ from wardledger.queries import streams
 from wardledger.queries.shared_sql import BILL_COLUMNS, DOUBLE_AMOUNTS, latest
 from wardledger.queries.support import with_doubles
 from wardledger.sources import store as store_module
-from wardledger.sources.store import TableStore
+from wardledger.sources.store import TableStore, Upsert
 from wardledger.sources.tables import stream_table
 from wardledger.streaming import dashboards
+from wardledger.streaming.state import earlier_cases
 
 STREAMS = [name for name in vars(streams) if hasattr(streams, f"{name.upper()}_SQL")]
 FEEDS = ["csv_lines", "raw_billing", "patient_changes", "billing_changes"]
 PARTS = 3
+SMALL_TOTALS = {"stay_by_ward", "payment_status", "daily_claims", "billing_feed_clock"}
+OPEN_CASES = {"held_billing_messages", "unbilled_discharges"}
 
 
 class Feeds:
@@ -56,6 +61,20 @@ def kill_when_publishing(patch, after_publishing: bool) -> None:
     patch.setattr(TableStore, "publish", killed)
 
 
+def record_reads_of_batches(patch) -> set[str]:
+    """The tables that are read from now on by any thread but this one."""
+    names, own_thread = set(), threading.current_thread()
+    for method in (TableStore.read, TableStore.read_or_empty):
+
+        def recorded(store, name, *others, method=method):
+            if threading.current_thread() is not own_thread:
+                names.add(name)
+            return method(store, name, *others)
+
+        patch.setattr(TableStore, method.__name__, recorded)
+    return names
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_batches_and_crashes_change_nothing(spark, name, feeds, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "FOLDERS_PER_JOIN", 2)
@@ -71,7 +90,21 @@ def test_shuffled_batches_and_crashes_change_nothing(spark, name, feeds, tmp_pat
             kill_when_publishing(patch, after_publishing)
             run()
     feeds.deliver(2)
+    read_by_batches = record_reads_of_batches(monkeypatch)
     assert_matches_sql(run(), getattr(streams, f"{name.upper()}_SQL"), feeds.data_dir)
+    assert read_by_batches <= SMALL_TOTALS | OPEN_CASES
+
+
+def test_a_batch_skips_the_files_of_older_open_cases(spark, table, tmp_path, capsys, settings):
+    settings("spark.sql.maxMetadataStringLength", 1000)
+    store, days = TableStore(spark, str(tmp_path)), [datetime(2026, 1, n) for n in (1, 2, 3)]
+    cases = table("seen_at timestamp, change_id long", (days[0], 1), (days[1], 2))
+    store.publish({"cases": Upsert(cases, ("seen_at", "change_id"))})
+    keys = table("first_case_at timestamp, seen_at timestamp", days[1:])
+    recent = earlier_cases(store.read("cases"), keys)
+    assert [row.change_id for row in recent.collect()] == [2]
+    recent.explain()
+    assert "GreaterThanOrEqual(seen_at" in capsys.readouterr().out
 
 
 def test_a_stream_without_files_yet_has_an_empty_result(spark, feeds, tmp_path):

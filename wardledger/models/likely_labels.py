@@ -31,7 +31,8 @@ def with_label_guesses(
 
     def clues(target: str) -> Column:
         """The target's bare name is a clue that every row has."""
-        known = [F.concat(F.lit(f"{target}|{x}="), fact) for x, fact in facts.items() if x != target]
+        others = [name for name in facts if name != target]
+        known = [F.concat(F.lit(f"{target}|{name}="), facts[name]) for name in others]
         return F.array_compact(F.array(F.lit(target), *known))
 
     pairs = [F.struct(clues(name).alias("clues"), F.col(name).alias("label")) for name in labels]

@@ -103,7 +103,8 @@ def clean_table(
         (ORIGINAL_ROWS, WHOLE_ROW): F.sum(F.col(COPIES) + 1),
         (DUPLICATES_REMOVED, WHOLE_ROW): F.sum(COPIES),
     }
-    for measure, names in {NUMBERS_FILLED: numbers, LABELS_FILLED: labels, GAPS_LEFT: unfilled}.items():
+    gap_measures = {NUMBERS_FILLED: numbers, LABELS_FILLED: labels, GAPS_LEFT: unfilled}
+    for measure, names in gap_measures.items():
         counts |= {(measure, name): F.count_if(column(name).isNull()) for name in names}
     report = union_all([report_of(rows, counts), clamped.report, dated.report])
     return Audited(dated.rows, report)

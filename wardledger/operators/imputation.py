@@ -38,7 +38,7 @@ def _filled(value: Column, filler: Any, value_type: DataType) -> Repair:
 def fill_numbers(
     rows: DataFrame, medians: Mapping[str, float | None], tally: str | None = None
 ) -> Audited:
-    """Fill columns with known medians. They get a type `with_fractions`, for medians ending in a half.
+    """Fill columns with known medians. They get a type `with_fractions`.
 
     A column whose median is None isn't filled, and if its type is exact it keeps that.
     """

@@ -77,7 +77,8 @@ def clamp_columns(
         new_type = with_fractions(rows.schema[name].dataType)
         clamped, is_outside = limits.clamp(_number(name)), limits.excludes(_number(name))
         if new_type != DoubleType():
-            clamped = F.when(is_outside, clamped.cast(new_type)).otherwise(column(name).cast(new_type))
+            exact = column(name).cast(new_type)
+            clamped = F.when(is_outside, clamped.cast(new_type)).otherwise(exact)
         return Repair(clamped, is_outside)
 
     repairs = {name: repair(name, limits) for name, limits in fences.items()}

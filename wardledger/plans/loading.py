@@ -177,8 +177,8 @@ def load_summary(store: TableStore) -> DataFrame:
     summary = stack_labelled("table_name", {table.name: outcomes(table) for table in TABLES})
     if MALFORMED_RECORDS not in store:
         return summary
-    unread = store.read(MALFORMED_RECORDS).groupBy("table_name", F.lit("malformed").alias("outcome"))
-    return summary.unionByName(unread.agg(F.count("*").alias("row_count")), True)
+    unread = store.read(MALFORMED_RECORDS).groupBy("table_name", F.lit("malformed")).count()
+    return summary.union(unread.withColumn("total_amount", F.lit(None)))
 
 
 def replace_strictly(store: TableStore, patients: DataFrame, billing: DataFrame) -> DataFrame:
@@ -254,7 +254,10 @@ def add_rejects(store: TableStore, table: Table, screened: Screened) -> Contents
     earlier = store.read_or_empty(_deliveries_of(table), delivery.schema)
     if not earlier.where(F.col("delivery_id") == screened.delivery_id).isEmpty():
         return {}
-    return {quarantine_of(table): Append(screened.rejected), _deliveries_of(table): Append(delivery)}
+    return {
+        quarantine_of(table): Append(screened.rejected),
+        _deliveries_of(table): Append(delivery),
+    }
 
 
 def _history_of(table: Table) -> tuple[str, str]:

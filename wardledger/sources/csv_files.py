@@ -40,7 +40,7 @@ _DIALECT = {
 
 
 class CsvInput(NamedTuple):
-    """The readable rows, and the other records with `file_name`, `line_no`, `problem` and `text`."""
+    """The readable rows, and the others with `file_name`, `line_no`, `problem` and `text`."""
 
     rows: DataFrame
     malformed: DataFrame

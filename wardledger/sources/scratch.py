@@ -65,6 +65,14 @@ def materialize(rows: DataFrame, parquet_options: Mapping[str, str] | None = Non
     return saved
 
 
+def save_bytes(spark: SparkSession, name: str, content: bytes) -> str:
+    """Keep a small file until the application ends, and return its path."""
+    folder = _ScratchFolder(spark)
+    Location(spark, f"{folder}/{name}").write_bytes(content)
+    folder.remove_at_exit()
+    return f"{folder}/{name}"
+
+
 class Rounds:
     """The state of a loop. Saving a round's rows removes those of the round before."""
 

@@ -1,28 +1,30 @@
 """Sending the library's own code to executors on which it may not be installed."""
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 import wardledger
-from wardledger.sources.files import Location
-from wardledger.sources.scratch import new_folder
+from wardledger.sources.scratch import save_bytes
 
 _ARCHIVE_NAME = "wardledger-code.zip"
+_ONE_AT_A_TIME = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Let Python tasks import the library. Code that came as a zip file has reached them already."""
-    package = Path(wardledger.__file__).parent
-    shipped = any(name.endswith(_ARCHIVE_NAME) for name in spark.sparkContext.listFiles)
-    if shipped or not package.is_dir():
-        return
+    """Let Python tasks import the library. If it came as a zip file, they have it already."""
+    package, context = Path(wardledger.__file__).parent, spark.sparkContext
+    with _ONE_AT_A_TIME:
+        if package.is_dir() and not any(x.endswith(_ARCHIVE_NAME) for x in context.listFiles):
+            context.addPyFile(save_bytes(spark, _ARCHIVE_NAME, _zipped(package)))
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    target = Location(spark, f"{new_folder(spark, 'code')}/{_ARCHIVE_NAME}")
-    target.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(str(target))
+    return content.getvalue()

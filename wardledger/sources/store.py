@@ -51,15 +51,18 @@ class Written:
     changes: "Written | None" = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.schema(self.schema)
-        rows = reader.parquet(*self.folders) if self.folders else small_table(spark, [], self.schema)
+        if self.folders:
+            rows = spark.read.schema(self.schema).parquet(*self.folders)
+        else:
+            rows = small_table(spark, [], self.schema)
         if not self.changes:
             return rows
         values = [name for name in self.schema.names if name not in self.key]
         newest = F.max_by(F.struct("_removed", *values), "_version").alias("_row")
-        changed = self.changes.read(spark).groupBy(*self.key).agg(newest).select(*self.key, "_row.*")
+        changed = self.changes.read(spark).groupBy(*self.key).agg(newest)
+        present = changed.select(*self.key, "_row.*").where("NOT _removed")
         untouched = rows.join(changed, list(self.key), "left_anti").select(self.schema.names)
-        return untouched.union(changed.where("NOT _removed").select(self.schema.names))
+        return untouched.union(present.select(self.schema.names))
 
     def showing(self, *columns: str) -> "Written":
         """The same files, as a table of only some of their columns."""
@@ -136,7 +139,7 @@ class TableStore:
         return {name: Written(self._tables[name].schema) for name in names if name in self}
 
     def read_before_upserts(self, name: str, schema: StructType) -> DataFrame:
-        """Like `read_or_empty`, but as if no `Upsert` had come since the table was last replaced."""
+        """Like `read_or_empty`, but without the upserts since the table was last replaced."""
         return replace(self._tables.get(name, Written(schema)), changes=None).read(self.spark)
 
     def new_folder(self, name: str) -> str:

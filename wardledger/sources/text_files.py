@@ -26,7 +26,9 @@ MAX_RECORD_BYTES = 1 << 20
 # A record's place: its file, the byte at which its task's block starts, and the lines of that
 # block before it.
 PLACE = ["file_name", "block", "index"]
-_RECORD_SCHEMA = "file_name string, block long, index long, lines long, text binary, is_loose boolean"
+_RECORD_SCHEMA = (
+    "file_name string, block long, index long, lines long, text binary, is_loose boolean"
+)
 
 _INSIDE = r'(?:[^"]|"")*'
 _FIELD = rf'(?:"{_INSIDE}"|[^",][^,]*|)'

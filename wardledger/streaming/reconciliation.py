@@ -55,7 +55,8 @@ def hold_orphans_job(
         checked = (
             bills.transform(flag_matches, patients, "patient_id", "is_stored")
             .transform(flag_matches, announced, "patient_id", "is_announced")
-            .withColumns({"needs_feed": needs_feed, "is_closed": ~needs_feed | F.col("is_announced")})
+            .withColumn("needs_feed", needs_feed)
+            .withColumn("is_closed", ~needs_feed | F.col("is_announced"))
         )
         postings = announced.select("patient_id", "known_at")
         with temporary(store.spark, checked) as judged:

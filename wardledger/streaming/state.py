@@ -30,11 +30,12 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 
 def new_minima(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass a row whenever it is the least so far of its key, going by its other columns in order."""
+    """Pass a row whenever it is the least so far of its key, by its other columns in order."""
     record = [name for name in stream.columns if name not in keys]
     least = F.min(F.struct(*record, SEEN_AT)).alias("least")
     found = _timed(stream).groupBy(*keys).agg(least, F.max(SEEN_AT).alias("now"))
-    return found.where(F.col("least")[SEEN_AT] == F.col("now")).select(*keys, "least.*").drop(SEEN_AT)
+    is_new = F.col("least")[SEEN_AT] == F.col("now")
+    return found.where(is_new).select(*keys, "least.*").drop(SEEN_AT)
 
 
 def cases_and_evidence(
@@ -55,7 +56,7 @@ def cases_and_evidence(
         **sums,
     }
     summed = _timed(both).groupBy(*keys, "case").agg(*[x.alias(n) for n, x in aggregates.items()])
-    return summed.where(F.col("case").isNotNull() & F.col("is_new") | F.col("first_case_at").isNotNull())
+    return summed.where("`case` IS NOT NULL AND is_new OR first_case_at IS NOT NULL")
 
 
 def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -75,7 +76,7 @@ def earlier_cases(saved: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def advances(messages: DataFrame, key: str) -> DataFrame:
-    """Each key whose latest message changes, with its `old` record, at first null, and the `new`."""
+    """Each key whose latest message changes, with its `old` (or null) and its `new` record."""
     followed = _follow(messages, key, F.lit(True))
     return followed.select(key, F.col("previous").alias("old"), F.col("last").alias("new"))
 
