@@ -91,7 +91,8 @@ def test_crowded_buckets_lose_no_link(documents, as_if_large, tiny_batches, monk
     assert tally(group_near_duplicates(documents(*rows)).collect()) == tally(brute_force(rows, 5))
 
 
-def test_a_long_chain_becomes_one_star(table, tiny_batches):
+def test_a_long_chain_becomes_one_star(table, tiny_batches, monkeypatch):
+    monkeypatch.setattr(union_find, "LINKS_PER_TASK", 10)
     nodes = random.Random(0).sample(range(1, 200), 199)
     links = [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])] + [(1001, 1000)]
     flat = union_find.flatten(table(union_find.LINK_SCHEMA, *links))

@@ -54,7 +54,7 @@ def group_near_duplicates(
     sketches = materialize(_sketch(texts, similarity))
     distinct, copy_links = _collapse_copies(sketches)
     members = materialize(_bucket_members(distinct, similarity))
-    suspects = materialize(_suspects(texts, distinct, members))
+    suspects = materialize(_suspects(texts, sketches, distinct, members))
 
     near_links = _confirmed_links(_own_tiles(members), suspects, similarity)
     links = union_find.flatten(materialize(copy_links.union(near_links)))
@@ -113,7 +113,7 @@ def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     copied = distinct.where("copies > 1").select("fingerprint", F.col("doc_id").alias("parent"))
     nodes = linkable.select("fingerprint", F.col("doc_id").alias("node"))
     links = lookup_join(nodes, copied, "fingerprint").select("node", "parent")
-    return distinct, links.where("node != parent").distinct()
+    return distinct, links.where("node != parent")
 
 
 def _bucket_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
@@ -141,11 +141,12 @@ def _bucket_members(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     return lookup_join(banded, shared, "bucket")
 
 
-def _suspects(texts: DataFrame, distinct: DataFrame, members: DataFrame) -> DataFrame:
+def _suspects(
+    texts: DataFrame, sketches: DataFrame, distinct: DataFrame, members: DataFrame
+) -> DataFrame:
     """The signature and text of each document that shares a bucket. No other is read again."""
-    wanted = lookup_join(distinct, members.select(*_KEY).distinct(), _KEY, "left_semi")
-    wanted = materialize(wanted.select(*_KEY, "signature"))
-    return lookup_join(texts, wanted, _KEY).dropDuplicates(_KEY)
+    wanted = distinct.select(*_KEY, "signature").join(members, _KEY, "left_semi")
+    return lookup_join(texts, wanted, _KEY, sample_from=sketches).dropDuplicates(_KEY)
 
 
 def _block_count(weight: Column) -> Column:
@@ -169,7 +170,7 @@ def _own_tiles(members: DataFrame) -> DataFrame:
 
 
 def _with_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
-    linked = lookup_join(rows, links.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    linked = rows.join(links.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return linked.withColumn("group", F.coalesce("parent", "doc_id")).drop("parent")
 
 
@@ -179,12 +180,11 @@ def _link_across_blocks(
     """Add the links between members of a bucket that didn't meet in a tile."""
     if crowded.isEmpty():
         return links
-    contested = materialize(_contested(_with_groups(crowded, links)))
+    contested = _contested(materialize(_with_groups(crowded, links)))
     if contested.isEmpty():
         return links
     isolated = _isolated(contested, suspects, similarity)
-    hopeful = materialize(lookup_join(contested, isolated, _KEY, "left_anti"))
-    tiles = materialize(_paired_tiles(_contested(hopeful)))
+    tiles = _paired_tiles(_contested(materialize(contested.join(isolated, _KEY, "left_anti"))))
     further = materialize(_confirmed_links(tiles, suspects, similarity))
     return links if further.isEmpty() else union_find.flatten(links.union(further))
 
@@ -198,7 +198,7 @@ def _contested(members: DataFrame) -> DataFrame:
         _block_count(F.max("weight")).alias("main_blocks"),
         _block_count(F.sum("weight") - F.max("weight")).alias("other_blocks"),
     )
-    joined = lookup_join(members, buckets.where("other_blocks > 0"), "bucket")
+    joined = lookup_join(members, materialize(buckets.where("other_blocks > 0")), "bucket")
     return joined.withColumn("is_main", F.col("group") == F.col("main_group"))
 
 
@@ -209,8 +209,10 @@ def _isolated(contested: DataFrame, suspects: DataFrame, similarity: Similarity)
         sets = shingle_sets(portion, similarity.shingle_words)
         return sets.with_values(sets.values.view(np.int64)).lists()
 
-    involved = contested.groupBy("group", *_KEY).agg(F.every("is_main").alias("is_main"))
-    sets = lookup_join(suspects.drop("signature"), involved, _KEY)
+    involved = contested.groupBy(_KEY).agg(
+        F.min("group").alias("group"), F.every("is_main").alias("is_main")
+    )
+    sets = suspects.drop("signature").join(involved, _KEY)
     sets = materialize(sets.withColumn("set", per_text(shingles, "array<long>")).drop("text"))
     held = sets.select("*", F.size("set").alias("size"), F.explode("set").alias("shingle"))
     is_shared = F.min("group") != F.max("group")

@@ -1,17 +1,18 @@
 """Union-find: on arrays inside a task, and on a table of links across the cluster."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.llm.batches import whole_groups
 from wardledger.operators.joins import lookup_join
 from wardledger.sources.scratch import Rounds
 
 LINK_SCHEMA = "node long, parent long"
+LINKS_PER_TASK = 1_000_000
 
 
 class Forest:
@@ -44,30 +45,43 @@ class Forest:
 def flatten(links: DataFrame) -> DataFrame:
     """From saved links of a `node` to a smaller `parent`, one link to the smallest node it reaches.
 
-    Each round lets links skip a generation and then unites the parents of each node. Rows are
-    grouped by child only, so a parent may have any number of children.
+    Every task first unites what its own links connect. While that leaves chains, links skip a
+    generation, and are dealt out by child to be united again. Nothing is ever grouped by parent,
+    so a parent may have any number of children.
     """
-    rounds = Rounds()
+    rounds, checks = Rounds(), Rounds()
+    dealt = links.coalesce(links.count() // LINKS_PER_TASK + 1)
     while True:
-        above = links.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("above"))
-        skipped = lookup_join(links, above, "parent", "left").select(
-            "node",
-            F.coalesce("above", "parent").alias("parent"),
-            F.col("above").isNotNull().alias("changed"),
-        )
-        by_node = skipped.repartition("node").sortWithinPartitions("node")
-        united = rounds.save(by_node.mapInArrow(_unite_parents, f"{LINK_SCHEMA}, changed boolean"))
-        links = united.drop("changed")
-        if not united.agg(F.bool_or("changed")).first()[0]:
+        links = rounds.save(dealt.mapInArrow(partial(_contract, limit=LINKS_PER_TASK), LINK_SCHEMA))
+        unsettled = checks.save(_unsettled(links))
+        if unsettled.isEmpty():
             return links
+        skipped = lookup_join(links, unsettled.toDF("parent", "above"), "parent", "left")
+        skipped = skipped.select("node", F.coalesce("above", "parent").alias("parent"))
+        dealt = skipped.repartition("node").sortWithinPartitions("node")
+
+
+def _unsettled(links: DataFrame) -> DataFrame:
+    """The nodes that have a parent and yet another link, each with its smallest parent."""
+    ends = links.union(links.select("parent", F.lit(None)))
+    nodes = ends.groupBy("node").agg(F.min("parent").alias("parent"), F.count("*").alias("links"))
+    return nodes.where("parent IS NOT NULL AND links > 1").drop("links")
+
+
+def _contract(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Links that connect the same nodes in as few steps as possible, some `limit` at a time."""
+    held, size = [], 0
+    for batch in batches:
+        if size >= limit and batch["node"][0] != held[-1]["node"][-1]:
+            yield _stars(pa.concat_batches(held))
+            held, size = [], 0
+        held.append(batch)
+        size += batch.num_rows
+    if held:
+        yield _stars(pa.concat_batches(held))
 
 
-def _unite_parents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, "node"):
-        nodes, parents = batch["node"].to_numpy(), batch["parent"].to_numpy()
-        forest = Forest(np.concatenate([nodes, parents]))
-        forest.unite(*np.arange(2 * len(nodes)).reshape(2, -1))
-        has_two_parents = (nodes[1:] == nodes[:-1]) & (parents[1:] != parents[:-1])
-        changed = bool(batch["changed"].true_count or has_two_parents.any())
-        links = forest.links()
-        yield links.append_column("changed", pa.repeat(changed, links.num_rows))
+def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    forest = Forest(np.concatenate(links.columns))
+    forest.unite(*np.arange(2 * links.num_rows).reshape(2, -1))
+    return forest.links()
