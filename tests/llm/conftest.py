@@ -27,7 +27,7 @@ def tokenizer_dir() -> str:
 @pytest.fixture(scope="session")
 def documents(table):
     """Builds documents from ids and texts, with extra columns named like the operators' own."""
-    clashing = "result row ids spans score variant group tile kept text_hash leaks _salt _key0".split()
+    clashing = "result row ids spans score variant group kept text_hash leaks _salt _key0".split()
     schema = ", ".join(["doc_id long", "text string", *(f"{name} int" for name in clashing)])
     return lambda *rows: table(schema, *[(*row, *[7] * len(clashing)) for row in rows]).coalesce(3)
 

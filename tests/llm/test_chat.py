@@ -18,10 +18,8 @@ def test_each_reply_becomes_an_example_with_only_itself_trainable(table):
     first = "<|im_start|>user\nA<|im_end|>\n<|im_start|>assistant\nB<|im_end|>\n"
     second = first + "<|im_start|>user\nC<|im_end|>\n<|im_start|>assistant\nDé<|im_end|>\n"
     examples = expand_replies(table(TURNS, *turns)).orderBy("n_turns").collect()
-    assert [(x.n_turns, x.text, x.text[x.loss_start : x.loss_end], x.is_last) for x in examples] == [
-        (2, first, "B", False),
-        (4, second, "Dé", True),
-    ]
+    found = [(x.n_turns, x.text, x.text[x.loss_start : x.loss_end], x.is_last) for x in examples]
+    assert found == [(2, first, "B", False), (4, second, "Dé", True)]
 
 
 def test_hostile_and_odd_turns_come_back_unchanged(table, monkeypatch):
@@ -47,7 +45,8 @@ def test_hostile_and_odd_turns_come_back_unchanged(table, monkeypatch):
         own = [(n is None, n or 0, role or "", x or "") for c, n, role, x in rows if c == conv_id]
         turns = [turn[2:] for turn in sorted(own)]
         replies = {n: text for n, (role, text) in enumerate(turns, 1) if role == "assistant"}
-        expected_examples += [(conv_id, turns[:n], x) for n, x in ({len(turns): ""} | replies).items()]
+        targets = {len(turns): ""} | replies
+        expected_examples += [(conv_id, turns[:n], text) for n, text in targets.items()]
         texts = "".join(f"{role}\n{text}\n" for role, text in turns), "".join(replies.values())
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
         expected_audit.append((conv_id, len(turns), digests[0], len(texts[1]), digests[1]))

@@ -101,10 +101,9 @@ def test_recall_against_aligning_every_item_with_every_document(documents, table
     words = [re.findall(r"[^\W_]+", row["text"].lower()) for row in corpus]
     varied = [x for x in words if len(set(x[100:140])) > 30]
     items = [x[100 : 100 + chance.randint(15, 60)] for x in varied[:300]]
-    rows = [
-        (n, " ".join([*host[:70], edited(" ".join(item), n, len(item) * (n % 4) // 10), *host[70:99]]))
-        for n, (item, host) in enumerate(zip(items, reversed(varied)))
-    ]
+    reworded = [edited(" ".join(x), n, len(x) * (n % 4) // 10) for n, x in enumerate(items)]
+    hosted = zip(reworded, reversed(varied))
+    rows = list(enumerate(" ".join([*host[:70], item, *host[70:99]]) for item, host in hosted))
     benchmark = table(ITEMS, *enumerate(map(" ".join, items)))
     found = {(x.doc_id, x.item_id) for x in find_leaks(documents(*rows), benchmark).collect()}
 

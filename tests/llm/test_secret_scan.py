@@ -23,7 +23,8 @@ def made_up(seed: int, alphabet: str, size: int, prefix: str = "") -> str:
 
 def rule_spans(text: str) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *x.span(2)) for x in re.finditer(assign, text, re.I | re.A) if len(x[2]) > 7]
+    assigned = re.finditer(assign, text, re.IGNORECASE | re.ASCII)
+    spans = [("assign", *x.span(2)) for x in assigned if len(x[2]) >= 8]
     spans += [("access", *x.span()) for x in re.finditer("AKIA[A-Z0-9]+", text) if len(x[0]) >= 16]
     spans += [("hex", *x.span()) for x in re.finditer("[0-9a-f]+", text) if len(x[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])
@@ -68,7 +69,7 @@ def test_learned_formats_find_what_no_rule_does(documents, model):
     secrets = {n: made_up(n, MIXED, 30, "demo_") for n in range(1000, 1020)}
     secrets |= {n: made_up(n, HEX, 28) for n in range(1020, 1040)}
     texts = {n: f"é🙂 use key={secret}. Thanks" for n, secret in secrets.items()}
-    texts |= {n: f"{prose(n, 4).replace(' ', '')} at host{n}.example.com" for n in range(2000, 2040)}
+    texts |= {n: f"{prose(n, 4).replace(' ', '')} at host{n}.example.com" for n in range(500, 540)}
     for row in find_secrets(documents(*texts.items()), model).collect():
         found = [texts[row.doc_id][span.start : span.end] for span in row.spans]
         assert found == ([secrets[row.doc_id]] if row.doc_id in secrets else [])

@@ -50,12 +50,13 @@ def test_each_chunk_is_segmented_once_until_the_table_is_full(monkeypatch):
 
     def segment(words: list[str]) -> Ragged:
         segmented.extend(words)
-        return Ragged.of_sizes(np.array([len(x) for x in words], np.int32), np.ones(len(words), int))
+        return Ragged(np.array([len(x) for x in words], np.int32), np.arange(len(words) + 1))
 
     table = ChunkTable(segment)
 
     def encode(*texts: str) -> list:
-        return table.encode(whitespace_words(pa.array(texts, pa.large_string()))).lists().to_pylist()
+        words = whitespace_words(pa.array(texts, pa.large_string()))
+        return table.encode(words).lists().to_pylist()
 
     assert encode("a bb a", "", "bb") + encode("ccc a") == [[1, 2, 1], [], [2], [3, 1]]
     assert segmented == ["a", "bb", "ccc"]
@@ -70,6 +71,8 @@ def test_the_query_digests_the_librarys_ids(spark, medium_dir, corpus, model):
     def expected(document: dict) -> tuple:
         ids = library.encode(document["text"])
         texts = ",".join(map(str, ids)), library.decode(ids)
-        return document["doc_id"], len(ids), *(hashlib.sha256(x.encode()).hexdigest() for x in texts)
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+        return document["doc_id"], len(ids), *digests
 
-    assert tally(queries.piece_round_trip(spark, medium_dir).collect()) == tally(map(expected, corpus))
+    found = queries.piece_round_trip(spark, medium_dir).collect()
+    assert tally(found) == tally(map(expected, corpus))

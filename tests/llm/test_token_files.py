@@ -54,8 +54,8 @@ def test_random_access_reads_only_the_blocks_it_needs(total):
             return super().read(size)
 
     ids, stream = np.random.default_rng(0).integers(0, 1 << 13, total, np.int32), Counting()
-    halves = np.array_split(ids, 2)
-    parts = [(pa.array([n], pa.int64()), Ragged.of_sizes(x, [len(x)])) for n, x in zip([4, None], halves)]
+    doc_ids, halves = pa.array([4, None]), np.array_split(ids, 2)
+    parts = [(doc_ids[n : n + 1], Ragged.of_sizes(x, [len(x)])) for n, x in enumerate(halves)]
     assert write_packed(stream, parts, 13) == total
     file = PackedFile(stream)
     assert file.doc_ids.to_pylist() == [4, None]
@@ -114,7 +114,8 @@ def test_a_lost_task_publishes_nothing_and_its_retry_one_file(spark, tmp_path):
 
 def test_the_query_reads_back_the_librarys_ids(spark, medium_dir, corpus, tokenizer):
     corpus = sorted(corpus, key=lambda row: row["doc_id"])
-    ids = [np.array([*x, 2], "<u4") for x in library_ids(tokenizer, [row["text"] for row in corpus])]
+    texts = [row["text"] for row in corpus]
+    ids = [np.array([*each, 2], "<u4") for each in library_ids(tokenizer, texts)]
     starts = accumulate(map(len, ids), initial=0)
     expected = [(row["doc_id"], n, len(x), zlib.crc32(x)) for row, n, x in zip(corpus, starts, ids)]
     assert tally(queries.token_file_round_trip(spark, medium_dir).collect()) == tally(expected)

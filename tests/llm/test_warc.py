@@ -26,7 +26,8 @@ def expected_records(pages: list[tuple], min_bytes: int = 0) -> list[tuple]:
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in pages]
     records = []
     for page_id, payload in payloads:
-        earlier = [n for n, x in payloads if None not in (n, page_id) and n < page_id and x == payload]
+        equal = [n for n, other in payloads if other == payload]
+        earlier = [n for n in equal if None not in (n, page_id) and n < page_id]
         original = min(earlier) if earlier and len(payload) >= min_bytes else None
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         kind = "response" if original is None else "revisit"

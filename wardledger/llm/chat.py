@@ -84,7 +84,7 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     digest of all trainable text, in order; and the length and number of all its examples.
     """
     turns = F.when(F.col("is_last"), parse_turns(F.col("text")))
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform("turns", lambda x: F.concat_ws("\n", x["role"], x["text"], F.lit("")))
     read_back = examples.select(
         "conv_id",
         turns.alias("turns"),

@@ -188,7 +188,8 @@ class _ItemIndex:
         term_vectors: np.ndarray,
         rules: LeakRules,
     ):
-        self._ids, self._lexicon, self._term_vectors, self._rules = ids, lexicon, term_vectors, rules
+        self._ids, self._rules = ids, rules
+        self._lexicon, self._term_vectors = lexicon, term_vectors
         self._items, self._answers = lexicon.number(texts), lexicon.number(answers)
         # An item's last passage overlaps the one before, so that none is a stub of a few words.
         self._origins = [

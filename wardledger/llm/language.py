@@ -11,7 +11,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from wardledger.llm.arrays import Ragged, as_structs
 from wardledger.llm.batches import per_document, per_text

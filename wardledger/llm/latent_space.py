@@ -1,8 +1,8 @@
 """A latent semantic space of TF-IDF passages, fitted by a distributed randomised SVD.
 
 This is subspace iteration as in Halko, Martinsson and Tropp, "Finding structure with randomness"
-(2011). The passage matrix `A` stays in its partitions. Each pass sends out a thin basis `Q` and adds
-up the tasks' parts of `A'AQ`, so only matrices of one row per term are ever in one place.
+(2011). The passage matrix `A` stays in its partitions. Each pass sends out a thin basis `Q` and
+adds up the tasks' parts of `A'AQ`, so only matrices of one row per term are ever in one place.
 """
 
 from collections.abc import Iterator

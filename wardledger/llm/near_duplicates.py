@@ -158,7 +158,7 @@ def _block(count: str) -> Column:
 
 
 def _own_tiles(members: DataFrame) -> DataFrame:
-    """A tile for each block. The bucket's first document is in all of them, to tie them together."""
+    """A tile for each block. A bucket's first document is in all its tiles, to connect them."""
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     is_leader = F.col("doc_id") == F.col("leader")
     blocks = F.when(is_leader, every_block).otherwise(F.array(_block("blocks")))
@@ -237,7 +237,7 @@ def _paired_tiles(contested: DataFrame) -> DataFrame:
 
 
 def _confirmed_links(tiles: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the groups in each tile. Texts go only where a signature has a close partner."""
+    """Links between the groups in each tile. Texts go only where signatures are close."""
 
     def with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):

@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.llm import language, search, secret_scan, sentence_pieces, token_files, toxicity, warc
+from wardledger.llm import (
+    language,
+    search,
+    secret_scan,
+    sentence_pieces,
+    token_files,
+    toxicity,
+    warc,
+)
 from wardledger.llm.chunk_table import tokenizer_file
 from wardledger.llm.decontamination import flag_contaminated
 from wardledger.llm.near_duplicates import group_near_duplicates
@@ -42,7 +50,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(read_corpus(spark, data_dir), shingle_words=4, percent=80)
 
 
-def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of them and of their decoding."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
     encoded = sentence_pieces.encode_pieces(read_corpus(spark, data_dir), model)
@@ -55,7 +65,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best documents by BM25 for the whole text of each one whose id is a multiple of 50."""
+    """The ten best documents by BM25 for each whole text whose id is a multiple of 50."""
     documents = read_corpus(spark, data_dir)
     asked = documents.where(F.col("doc_id") % 50 == 0)
     queries = asked.select(F.col("doc_id").alias("query_id"), "text")
@@ -83,7 +93,7 @@ def token_file_round_trip(
     output_dir: str | None = None,
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
-    """Write all documents as packed token ids, and give the place and checksum of each read back."""
+    """Write all documents as packed token ids, and read back the place and checksum of each."""
     folder = output_dir or new_folder(spark, "tokens")
     tokenizer = tokenizer_file(BYTE_BPE_TOKENIZER, tokenizer_dir)
     token_files.write_token_files(read_corpus(spark, data_dir), folder, tokenizer, END_ID)
@@ -93,7 +103,7 @@ def token_file_round_trip(
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity and toxic spans, from a model that never saw a third of the labels."""
+    """Each document's toxicity and toxic spans, with a third of the labels held out."""
     documents, held_out = read_corpus(spark, data_dir), _in_fold(1, of=3)
     labels = read_corpus(spark, data_dir, "labels").where(~held_out)
     model = toxicity.fit_toxicity_model(documents, labels)

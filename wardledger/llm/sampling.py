@@ -32,7 +32,7 @@ def excerpt(text: str, chars: int) -> Column:
 
 
 def sample_classes(rows: DataFrame, label: str, value: str, per_class: int) -> ClassSample:
-    """About `per_class` distinct values of each label, or all if it has fewer. Nulls are left out."""
+    """About `per_class` distinct values of each label, or all if it has fewer. No nulls."""
     usable = rows.select(label, value).dropna()
     sizes = usable.groupBy(label).agg(F.approx_count_distinct(value)).take(MAX_CLASSES + 1)
     if len(sizes) > MAX_CLASSES:

@@ -120,8 +120,11 @@ def find_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
     inferred one overlaps no other. A null or empty text has none.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    spans = per_text(lambda texts: pa.array(shared.value.spans(texts), _SPANS_ARROW_TYPE), _SPANS_TYPE)
-    return documents.select("doc_id", spans.alias("spans"))
+
+    def spans(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.spans(texts), _SPANS_ARROW_TYPE)
+
+    return documents.select("doc_id", per_text(spans, _SPANS_TYPE).alias("spans"))
 
 
 def redact_secrets(
@@ -152,8 +155,8 @@ def _rule_spans(texts: pa.Array) -> list[list[Span]]:
     for kind, (pattern, shortest) in RULES.items():
         rule = re.compile(pattern, re.ASCII)
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-            places = (match.span(rule.groups) for match in rule.finditer(texts[row].as_py()))
-            found[row] += [Span(kind, start, end) for start, end in places if end - start >= shortest]
+            spans = (Span(kind, *x.span(rule.groups)) for x in rule.finditer(texts[row].as_py()))
+            found[row] += [span for span in spans if span.end - span.start >= shortest]
     return found
 
 

@@ -64,7 +64,7 @@ class Similarity:
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Ragged:
-    """Each text's distinct runs of `size` words as sorted 64-bit hashes. Fewer words are one run."""
+    """Each text's distinct runs of `size` words as sorted hashes. Fewer words are one run."""
     words = whitespace_words(texts)
     hashes = words.spread(words.vocabulary_hashes())
     positions = hashes.positions()
@@ -89,19 +89,22 @@ def signatures(sets: Ragged) -> np.ndarray:
     """
     smallest = np.full((len(sets), SLOTS), _EMPTY)
     seeds, owners = sets.values, sets.owners()
-    elements = np.arange(len(seeds))
-    # Place `p` of an element's shuffle holds slot `p ^ moved[p, element]`.
-    moved = np.zeros((SLOTS, len(seeds)), np.uint8)
+    # Place `p` of an element's shuffle holds slot `p ^ moved[p, element]`. Large sets are finished
+    # after the first rank, so only small ones ever need this table.
+    elements = moved = None
     for rank in range(SLOTS):
-        if not len(elements):
-            break
         draws = mix(seeds + np.uint64((rank + 1) * _GOLDEN % 2**64))
         spread = (draws >> _FRACTION_BITS).astype(np.int64) * (SLOTS - rank)
         places = rank + (spread >> 64 - _FRACTION_BITS)
-        slots = places ^ moved[places, elements]
-        moved[places, elements] = places ^ rank ^ moved[rank, elements]
+        slots = places ^ moved[places, elements] if rank else places
         offers = draws & np.uint64(2**_FRACTION_BITS - 1) | np.uint64(rank << _FRACTION_BITS)
         np.minimum.at(smallest.reshape(-1), owners * SLOTS + slots, offers)
+
         goes_on = (smallest.max(axis=1) == _EMPTY)[owners]
-        seeds, owners, elements = seeds[goes_on], owners[goes_on], elements[goes_on]
+        if not goes_on.any():
+            break
+        seeds, owners, places = seeds[goes_on], owners[goes_on], places[goes_on]
+        elements = elements[goes_on] if rank else np.arange(len(seeds))
+        moved = moved if rank else np.zeros((SLOTS, len(seeds)), np.uint8)
+        moved[places, elements] = places ^ rank ^ moved[rank, elements]
     return smallest.astype(SLOT_TYPE)

@@ -68,8 +68,8 @@ def fit_toxicity_model(
     """Learn from the documents for which `labels` has a `doc_id` and a `toxic` of 0 or 1.
 
     About `documents_per_label` of each label are used, and never more than twice that on average.
-    Labels with a null are ignored, and so are ids with both labels. Without toxic examples the model
-    finds nothing toxic.
+    Labels with a null are ignored, and so are ids with both labels. Without toxic examples the
+    model finds nothing toxic.
     """
     spark = documents.sparkSession
     marks = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
@@ -124,16 +124,15 @@ def label_tokens(labelled: DataFrame, max_words: int = 400_000) -> DataFrame:
 
     def split(texts: pa.Array) -> pa.Array:
         words = terms(texts)
-        is_typical = pc.is_in(words.vocabulary, shared.value)
-        tokens, marks = words.vocabulary.cast(pa.string()), is_typical
+        tokens, marks = words.vocabulary.cast(pa.string()), pc.is_in(words.vocabulary, shared.value)
         return as_structs(
             tokens=as_lists(tokens.take(words.codes.values), words.codes.bounds),
             marks=as_lists(marks.take(words.codes.values), words.codes.bounds),
         )
 
     marked = per_text(split, "tokens array<string>, marks array<boolean>")
-    tags = F.transform("marked.marks", lambda mark: mark & F.col("toxic"))
-    return labelled.select("toxic", marked.alias("marked")).select("marked.tokens", tags.alias("tags"))
+    tags = F.transform("marked.marks", lambda mark: mark & F.col("toxic")).alias("tags")
+    return labelled.select("toxic", marked.alias("marked")).select("marked.tokens", tags)
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +195,7 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 
 def _fit_curve(examples: pa.Table, shares: dict, prior: np.ndarray) -> tuple[float, ...]:
-    """A logistic regression drawn towards the prior, and corrected for the labels' sampled shares."""
+    """A logistic regression drawn towards the prior, and corrected for the sampled shares."""
     design = _curve_terms(examples["toxic_words"].to_numpy(), examples["n_words"].to_numpy())
     is_toxic, curve, firmness = examples["toxic"].to_numpy(), prior.copy(), 1.0
     # The likelihood never bends more than this, so every step is an improvement.
