@@ -16,7 +16,7 @@ from wardledger.queries.support import stored_tables
 from wardledger.schemas import BILLING, PATIENTS, TABLES
 from wardledger.sources.files import Location
 from wardledger.sources.jdbc import embedded_database
-from wardledger.sources.scratch import Rounds, materialize, shared_folder, temporary
+from wardledger.sources.scratch import LoopState, materialize, shared_folder, temporary
 from wardledger.sources.sql import run_sql
 
 
@@ -114,10 +114,10 @@ def test_keys_that_differ_in_trailing_spaces_both_arrive(spark, contents, times_
         assert_rows(database.read(BILLING).select("bill_id", "patient_id"), bills)
 
 
-def test_a_loop_keeps_only_its_latest_round(spark):
-    rounds = Rounds()
-    first = rounds.save(spark.range(3))
-    assert rounds.save(first.where("id > 0")).count() == 2
+def test_a_loop_keeps_only_its_latest_rows(spark):
+    state = LoopState()
+    first = state.save(spark.range(3))
+    assert state.save(first.where("id > 0")).count() == 2
     assert not Location(spark, first.inputFiles()[0]).exists()
 
 

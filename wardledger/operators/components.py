@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.operators.joins import lookup_join
-from wardledger.sources.scratch import Rounds
+from wardledger.sources.scratch import LoopState
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,14 +18,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     The root is the component's smallest node. Roots themselves have no row.
     """
     one, other = links.columns
-    rounds = Rounds()
-    edges = rounds.save(
+    state = LoopState()
+    edges = state.save(
         links.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
         .distinct()
     )
     while not _is_stars(edges):
-        edges = rounds.save(_small_star(rounds.save(_large_star(edges))))
+        edges = state.save(_small_star(state.save(_large_star(edges))))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.columns import column
 from wardledger.functions.missing import null_if_nan
 from wardledger.operators.joins import lookup_join
-from wardledger.sources.scratch import Rounds
+from wardledger.sources.scratch import LoopState
 
 # First cells are 1/64 wide on a logarithmic scale, so all doubles fall into 190,000 of them.
 _CELLS_PER_LOG_UNIT = 64
@@ -209,11 +209,11 @@ def group_quantiles(
     wanted = reduce(or_, [_holds(F.floor(at)) | _holds(F.ceil(at)) for at in positions.values()])
     is_mixed = F.col("low") < F.col("high")
 
-    rounds = Rounds()
-    cells = rounds.save(_first_group_cells(values).where(wanted))
+    state = LoopState()
+    cells = state.save(_first_group_cells(values).where(wanted))
     while not cells.where(is_mixed).isEmpty():
         parts = _split_group_cells(values, cells.where(is_mixed)).where(wanted)
-        cells = rounds.save(cells.where(~is_mixed).unionByName(parts))
+        cells = state.save(cells.where(~is_mixed).unionByName(parts))
 
     def quantile(position: Column) -> Column:
         low = F.max(F.when(_holds(F.floor(position)), F.col("low")))

@@ -73,8 +73,8 @@ def save_bytes(spark: SparkSession, name: str, content: bytes) -> str:
     return f"{folder}/{name}"
 
 
-class Rounds:
-    """The state of a loop. Saving a round's rows removes those of the round before."""
+class LoopState:
+    """The rows that a loop carries along. Saving new ones removes those of the pass before."""
 
     def __init__(self) -> None:
         self._latest: _ScratchFolder | None = None
