@@ -24,7 +24,7 @@ from wardledger.llm.arrays import Ragged, find_sorted
 from wardledger.llm.batches import document_portions, id_and_text, per_text
 from wardledger.llm.posting_lists import PostingLists
 from wardledger.llm.words import terms
-from wardledger.sources.scratch import Rounds, materialize
+from wardledger.sources.scratch import LoopState, materialize
 
 SHARD_POSTINGS = 4_000_000
 QUERY_BLOCK_TERMS = 2_000_000
@@ -187,7 +187,7 @@ def _waves(index: SearchIndex) -> Iterator[DataFrame]:
 
 def _search_block(index: SearchIndex, block: _QueryBlock, k: int, k1: float, b: float) -> DataFrame:
     context, mean_length = index.shards.sparkSession.sparkContext, index.mean_length
-    shared_block, rounds, best = context.broadcast(block), Rounds(), None
+    shared_block, state, best = context.broadcast(block), LoopState(), None
     by_merit = Window.partitionBy("number").orderBy(F.desc("units"), "doc_id")
     for shards in _waves(index):
         last_hits = best.where(F.col("rank") == k).collect() if best else []
@@ -201,7 +201,7 @@ def _search_block(index: SearchIndex, block: _QueryBlock, k: int, k1: float, b:
         hits = shards.mapInArrow(search_shards, "number long, doc_id long, units long")
         hits = hits.union(best.drop("rank")) if best else hits
         ranked = hits.withColumn("rank", F.row_number().over(by_merit))
-        best = rounds.save(ranked.where(F.col("rank") <= k))
+        best = state.save(ranked.where(F.col("rank") <= k))
         floors.destroy()
     shared_block.destroy()
     return best

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.operators.joins import lookup_join
-from wardledger.sources.scratch import Rounds
+from wardledger.sources.scratch import LoopState
 
 LINK_SCHEMA = "node long, parent long"
 LINKS_PER_TASK = 1_000_000
@@ -49,10 +49,10 @@ def flatten(links: DataFrame) -> DataFrame:
     generation, and are dealt out by child to be united again. Nothing is ever grouped by parent,
     so a parent may have any number of children.
     """
-    rounds, checks = Rounds(), Rounds()
+    state, checks = LoopState(), LoopState()
     dealt = links.coalesce(links.count() // LINKS_PER_TASK + 1)
     while True:
-        links = rounds.save(dealt.mapInArrow(partial(_contract, limit=LINKS_PER_TASK), LINK_SCHEMA))
+        links = state.save(dealt.mapInArrow(partial(_contract, limit=LINKS_PER_TASK), LINK_SCHEMA))
         unsettled = checks.save(_unsettled(links))
         if unsettled.isEmpty():
             return links
