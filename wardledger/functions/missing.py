@@ -32,7 +32,7 @@ NULL_TOKENS = (
 UNKNOWN = "Unknown"
 
 
-def null_if_token(text: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
+def null_if_token(text: Column, tokens: Sequence[str | Column] = NULL_TOKENS) -> Column:
     """Null where the whole text is one of the tokens, with its case and untrimmed."""
     return F.when(~text.isin(*tokens), text) if tokens else text
 

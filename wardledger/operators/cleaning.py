@@ -15,7 +15,7 @@ from pyspark.sql.types import (
 
 from wardledger.functions.columns import column, columns_of_type
 from wardledger.functions.dates import parse_date
-from wardledger.functions.missing import NULL_TOKENS
+from wardledger.functions.missing import NULL_TOKENS, UNKNOWN
 from wardledger.functions.statistics import Fences
 from wardledger.operators.audit import WHOLE_ROW, Audited, report_of, union_all
 from wardledger.operators.dates import drop_undated
@@ -23,9 +23,9 @@ from wardledger.operators.duplicates import COPIES, remove_duplicates
 from wardledger.operators.imputation import (
     LABELS_FILLED,
     NUMBERS_FILLED,
+    column_modes,
+    fill_labels,
     fill_numbers,
-    impute_flag,
-    impute_mode,
 )
 from wardledger.operators.missing import normalize_missing
 from wardledger.operators.outliers import Quartiles, clamp_columns, quartiles_of
@@ -36,7 +36,7 @@ ORIGINAL_ROWS = "original_rows"
 DUPLICATES_REMOVED = "duplicates_removed"
 GAPS_LEFT = "gaps_left"
 
-TEXT_STRATEGIES = {"flag": impute_flag, "mode": impute_mode}
+TEXT_STRATEGIES = ("flag", "mode")
 
 
 def distinct_rows(
@@ -78,25 +78,27 @@ def clean_table(
         raise ValueError(f"Unknown strategy {text_strategy!r}; choose from {list(TEXT_STRATEGIES)}")
     numbers, texts = columns_of_type(raw, NumericType), columns_of_type(raw, StringType)
     others = columns_of_type(raw, BooleanType | DateType | TimestampType | TimestampNTZType)
-    labels, unfilled = (texts + others, []) if text_strategy == "mode" else (texts, others)
+    by_mode = text_strategy == "mode"
+    labels, unfilled = (texts + others, []) if by_mode else (texts, others)
 
-    # Dates are parsed once, as the rows are saved. Only filled gaps are parsed later.
+    # Dates are parsed once, as the rows are saved.
     parsed = {name: f"_date{n}" for n, name in enumerate(dates) if name in texts}
-    days = [
-        F.when(column(name).isNotNull(), F.struct(parse_date(column(name)).alias("day"))).alias(x)
-        for name, x in parsed.items()
-    ]
+    days = [parse_date(column(name)).alias(saved) for name, saved in parsed.items()]
     rows = distinct_rows(raw, [*raw.columns, *days], tokens)
     values = SortedColumns(rows, numbers)
     quartiles = quartiles_of(values, gaps_as_median=True)
     medians = {name: quartiles[name].median for name in numbers if values.gaps[name]}
 
-    filled = TEXT_STRATEGIES[text_strategy](fill_numbers(rows, medians).rows, labels).rows
+    fills = column_modes(rows, labels) if by_mode else dict.fromkeys(labels, UNKNOWN)
+    text_fills = {name: fill for name, fill in fills.items() if name not in parsed}
+    filled = fill_labels(fill_numbers(rows, medians).rows, text_fills).rows
     clamped = clamp_columns(filled, {n: quartiles[n].fences for n in capped if n in numbers})
-    as_dates = {
-        name: F.when(F.col(x).isNull(), parse_date(column(name))).otherwise(F.col(x)["day"])
-        for name, x in parsed.items()
-    }
+
+    def as_date(name: str) -> Column:
+        fill = parse_date(F.lit(fills[name]).cast("string")) if by_mode else None
+        return F.when(column(name).isNull(), fill).otherwise(F.col(parsed[name]))
+
+    as_dates = {name: as_date(name) for name in parsed}
     dated = drop_undated(clamped.rows.withColumns(as_dates).drop(COPIES, *parsed.values()), dates)
 
     counts = {

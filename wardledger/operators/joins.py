@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, NumericType, StringType
 
-from wardledger.functions.columns import column
+from wardledger.functions.columns import column, columns_of_type
 from wardledger.sources.scratch import materialize
 
 # A key with more rows than this is hot, and is spread over tasks in portions of about this size.
@@ -110,7 +111,7 @@ def _scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
     The input partition parts exact copies, and the leading columns part the rows of one partition.
     Hashing all columns would force them to be read.
     """
-    plain = [name for name, kind in rows.dtypes if name not in keys and "<" not in kind]
+    plain = columns_of_type(rows.drop(*keys), NumericType | StringType | DatetimeType)
     return F.xxhash64(F.spark_partition_id(), *map(column, plain[:_SALT_COLUMNS]))
 
 

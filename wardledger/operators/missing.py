@@ -13,10 +13,10 @@ from wardledger.operators.audit import summarize_columns
 
 def normalize_missing(rows: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Make the tokens null in text columns, and NaN in numbers. Works on a stream as well."""
-    texts = columns_of_type(rows, StringType)
+    texts, literals = columns_of_type(rows, StringType), list(map(F.lit, tokens))
     floats = columns_of_type(rows, DoubleType) + columns_of_type(rows, FloatType)
     return rows.withColumns(
-        {name: null_if_token(column(name), tokens) for name in texts}
+        {name: null_if_token(column(name), literals) for name in texts}
         | {name: null_if_nan(column(name)) for name in floats}
     )
 

@@ -147,19 +147,21 @@ def _checked(header: list[str] | None, schema: StructType | None) -> list[str]:
 def _parse(records: DataFrame, schema: StructType, gaps: Sequence[str]) -> DataFrame:
     """The typed values of each record, or its `problem`. Only what isn't a row keeps its `text`."""
     # Filters aren't pushed through a generator, so each record is split only once.
-    split = records.withColumn("fields", F.explode(F.array(split_fields(_record()))))
+    fields = F.explode(F.array(split_fields(F.col("record"))))
+    split = records.withColumn("record", _record()).withColumn("fields", fields)
     problem = F.when(F.col("fields").isNull(), "Broken quoting").when(
         F.size("fields") > F.size("header"), "More fields than the header has"
     )
-    texts, values = {}, {}
+    texts, values, tokens = {}, {}, list(map(F.lit, gaps))
     for place, field in enumerate(schema):
         raw = F.get("fields", (F.array_position("header", field.name) - 1).cast("int"))
         text, value = f"text{place}", f"value{place}"
         texts[text] = unquote(raw)
-        values[value] = null_if_token(F.col(text), gaps).try_cast(field.dataType)
+        present = null_if_token(F.col(text), tokens)
+        values[value] = present.try_cast(field.dataType)
         if not isinstance(field.dataType, StringType):
             complaint = f"Column {field.name} expects {field.dataType.simpleString()}, found: "
-            is_unreadable = F.col(value).isNull() & ~F.col(text).isin(*gaps)
+            is_unreadable = F.col(value).isNull() & present.isNotNull()
             problem = problem.when(is_unreadable, F.concat(F.lit(complaint), text))
 
     is_data = ~F.expr(_IS_HEADER) & ~F.col("is_loose") & ~F.col("text").isin("", "\r")
