@@ -7,7 +7,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.texts import ODD_ROWS, tally
-from wardledger.llm import chunk_table, queries
+from wardledger.llm import queries
 from wardledger.llm.arrays import Ragged
 from wardledger.llm.chunk_table import ChunkTable, tokenizer_file
 from wardledger.llm.sentence_pieces import decode_pieces, encode_pieces
@@ -45,14 +45,14 @@ def test_a_model_with_a_piece_across_words_is_refused(documents, model, tmp_path
         encode_pieces(documents(), str(tmp_path / "phrases.model"))
 
 
-def test_each_chunk_is_segmented_once_until_the_table_is_full(monkeypatch):
+def test_each_chunk_is_segmented_once_until_the_table_is_full():
     segmented = []
 
     def segment(words: list[str]) -> Ragged:
         segmented.extend(words)
         return Ragged(np.array([len(x) for x in words], np.int32), np.arange(len(words) + 1))
 
-    table = ChunkTable(segment)
+    table = ChunkTable(segment, max_bytes=400)
 
     def encode(*texts: str) -> list:
         words = whitespace_words(pa.array(texts, pa.large_string()))
@@ -60,7 +60,6 @@ def test_each_chunk_is_segmented_once_until_the_table_is_full(monkeypatch):
 
     assert encode("a bb a", "", "bb") + encode("ccc a") == [[1, 2, 1], [], [2], [3, 1]]
     assert segmented == ["a", "bb", "ccc"]
-    monkeypatch.setattr(chunk_table, "MAX_TABLE_BYTES", 0)
     assert encode("a") == [[1]]
     assert segmented == ["a", "bb", "ccc", "a"]
 

@@ -73,7 +73,7 @@ def test_random_access_reads_only_the_blocks_it_needs(total):
 @pytest.mark.parametrize("name", [queries.BYTE_BPE_TOKENIZER, "word_bpe_49k.json"])
 def test_encoding_in_chunks_equals_encoding_whole_texts(tokenizer_dir, name):
     pieces = [" ", "  ", "\n", "\n\n", "\t", " ", " ", "　", "\x85", "\x1c", "'s", "'"]
-    pieces += [",", ".", "...", "word", "Z", "é", "à", "日本", "42", "!", "<|endoftext|>"]
+    pieces += [",", ".", "...", "word", "Z", "é", "à", "日本", "42", "!", "-(", "$$", "<|endoftext|>"]
     texts = ["".join(random.Random(n).choices(pieces, k=n % 12)) for n in range(5000)]
     path = tokenizer_file(name, tokenizer_dir)
     encoded = Encoder(Path(path).read_text("utf-8")).encode(pa.array(texts, pa.large_string()))

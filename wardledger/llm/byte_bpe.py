@@ -16,6 +16,9 @@ from wardledger.llm.words import ASCII_WHITESPACE, among, chunks
 _WHITESPACE = [chr(code).encode() for code in range(0x3001) if chr(code).isspace()]
 _NARROW_WHITESPACE = b"".join(space for space in _WHITESPACE if len(space) == 1)
 _WIDE_WHITESPACE_ENDS = [int.from_bytes(space[-2:]) for space in _WHITESPACE if len(space) > 1]
+# Brackets, bars and underscores are left out, since special tokens tend to hold them.
+_PUNCTUATION = b"!\"#$%&()*+,-./:;=?@"
+_TABLE_BYTES = 256 << 20
 
 
 class Encoder:
@@ -27,7 +30,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._table = ChunkTable(self._segment) if _respects_cuts(json.loads(definition)) else None
+        can_cut = _respects_cuts(json.loads(definition))
+        self._table = ChunkTable(self._segment, _TABLE_BYTES) if can_cut else None
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -50,12 +54,11 @@ def shared_encoder(definition: str) -> Encoder:
 def _cuts(data: np.ndarray) -> np.ndarray:
     """Places where the byte-level pattern always starts anew, whatever lies further away.
 
-    These are ASCII white space after anything but white space, and a comma or full stop after an
-    ASCII letter.
+    These are ASCII white space after anything but white space, and punctuation after a letter.
     """
     before, here = data[:-1], data[1:]
     opens_gap = among(here, ASCII_WHITESPACE) & ~among(before, _NARROW_WHITESPACE)
-    closes_word = among(here, b",.") & among(before, string.ascii_letters.encode())
+    closes_word = among(here, _PUNCTUATION) & among(before, string.ascii_letters.encode())
     places = np.flatnonzero(opens_gap | closes_word) + 1
     last_two = data[places - 2].astype(np.uint16) << 8 | data[places - 1]
     return places[~np.isin(last_two, _WIDE_WHITESPACE_ENDS, kind="table")]

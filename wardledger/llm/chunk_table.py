@@ -16,8 +16,6 @@ from wardledger.llm.arrays import Ragged
 from wardledger.llm.words import Words
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
-# A table that has grown beyond this starts afresh. That costs time, but never changes a result.
-MAX_TABLE_BYTES = 96 << 20
 _ENTRY_OVERHEAD_BYTES = 130
 
 
@@ -27,16 +25,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class ChunkTable:
-    """The ids of the chunks seen so far. `segment` gives those of new ones, as 32-bit integers."""
+    """The ids of the chunks seen so far. `segment` gives those of new ones, as 32-bit integers.
 
-    def __init__(self, segment: Callable[[list[str]], Ragged]):
-        self._segment = segment
+    Beyond `max_bytes` the table starts afresh. That costs time, but never changes a result.
+    """
+
+    def __init__(self, segment: Callable[[list[str]], Ragged], max_bytes: int):
+        self._segment, self._max_bytes = segment, max_bytes
         self._ids: dict[str, bytes] = {}
         self._bytes = 0
 
     def encode(self, chunks: Words) -> Ragged:
         """The ids of each text, given its chunks."""
-        if self._bytes > MAX_TABLE_BYTES:
+        if self._bytes > self._max_bytes:
             self._ids, self._bytes = {}, 0
         distinct = chunks.vocabulary.to_numpy(zero_copy_only=False)
         ids = np.fromiter(map(self._ids.get, distinct), object, len(distinct))

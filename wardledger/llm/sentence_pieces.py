@@ -21,6 +21,7 @@ _CROSSES_MARKER = re.compile(f"[^{MARKER}]{MARKER}")
 # In protobuf, `normalizer_spec { add_dummy_prefix: false remove_extra_whitespaces: false }`.
 # Appended to a model, it overrides just these two settings.
 _KEEP_MARKERS = b"\x1a\x04\x18\x00\x20\x00"
+_TABLE_BYTES = 96 << 20
 
 
 def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
@@ -80,4 +81,4 @@ def _table(model: bytes) -> ChunkTable:
         ids = processor.encode(words, num_threads=1)
         return Ragged.of_lists(pa.array(ids, pa.list_(pa.int32())))
 
-    return ChunkTable(segment)
+    return ChunkTable(segment, _TABLE_BYTES)
