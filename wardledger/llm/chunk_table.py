@@ -2,7 +2,7 @@
 
 Where no token can cross certain places in a text, its ids are those of the chunks between them.
 Most chunks are words that recur, so each is segmented once and its ids are joined back by position.
-Every worker process keeps its own table, which spares a shuffle of all the words of a corpus.
+The table lies where the texts are read, which spares a shuffle of all the words of a corpus.
 """
 
 import os

@@ -55,8 +55,7 @@ def piece_round_trip(
 ) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of them and of their decoding."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    encoded = sentence_pieces.encode_pieces(read_corpus(spark, data_dir), model)
-    return sentence_pieces.decode_pieces(encoded, model).select(
+    return sentence_pieces.encode_pieces(read_corpus(spark, data_dir), model, decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),

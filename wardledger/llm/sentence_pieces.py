@@ -1,6 +1,7 @@
 """SentencePiece encoding through a table of distinct marked words, and decoding."""
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from wardledger.llm.arrays import Ragged
-from wardledger.llm.batches import per_text
+from wardledger.llm.batches import document_portions, id_and_text
 from wardledger.llm.chunk_table import ChunkTable
 from wardledger.llm.words import chunks
 
@@ -24,12 +25,13 @@ _KEEP_MARKERS = b"\x1a\x04\x18\x00\x20\x00"
 _TABLE_BYTES = 96 << 20
 
 
-def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
+def encode_pieces(documents: DataFrame, model_path: str, decoded: bool = False) -> DataFrame:
     """`doc_id` and `ids` for every row, repeated or without an id too.
 
     The ids are those that the sentencepiece library gives the whole text, without begin or end ids
-    and without sampling. A null or empty text has none. A model with pieces that span several words
-    is refused. The model file is read here and sent to the executors.
+    and without sampling. A null or empty text has none. With `decoded`, the same pass adds the
+    `text` that `decode_pieces` would. A model with pieces that span several words is refused. The
+    model file is read here and sent to the executors.
     """
     model = Path(model_path).read_bytes()
     processor = _processor(model)
@@ -38,13 +40,16 @@ def encode_pieces(documents: DataFrame, model_path: str) -> DataFrame:
         raise ValueError(f"The piece {crossing!r} of {model_path} crosses white space")
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    def encode(texts: pa.Array) -> pa.Array:
-        normalize = _processor(shared.value).normalize
-        marked = [normalize(text) for text in texts.to_pylist()]
-        data = Ragged.of_bytes(pa.array(marked, pa.large_string()))
-        return _table(shared.value).encode(chunks(data, _word_starts(data.values))).lists()
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        normalize, table = _processor(shared.value).normalize, _word_table(shared.value)
+        for rows, texts in document_portions(batches):
+            marked = Ragged.of_bytes(pa.array(map(normalize, texts.to_pylist()), pa.large_string()))
+            ids = table.encode(chunks(marked, _word_starts(marked.values)))
+            result = pa.record_batch({"doc_id": rows["doc_id"], "ids": ids.lists()})
+            yield result.append_column("text", _decode(shared.value, ids)) if decoded else result
 
-    return documents.select("doc_id", per_text(encode, "array<int>").alias("ids"))
+    schema = "doc_id long, ids array<int>" + (", text string" if decoded else "")
+    return id_and_text(documents).mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -53,13 +58,16 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        processor = _processor(shared.value)
-        texts = (processor.decode(row.tolist()) if len(row) else "" for row in Ragged.of_lists(ids))
-        return pa.array(texts, pa.string(), size=len(ids))
+        return _decode(shared.value, Ragged.of_lists(ids))
 
     return encoded.withColumn("text", decode("ids"))
 
 
+def _decode(model: bytes, ids: Ragged) -> pa.Array:
+    decode = _processor(model).decode
+    return pa.array([decode(row.tolist()) if len(row) else "" for row in ids], pa.string())
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """The markers that follow no other marker. A run of them may be one piece, so it isn't cut."""
     first, second, third = MARKER.encode()
@@ -67,15 +75,14 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return places[np.diff(places, prepend=-len(data)) != len(MARKER.encode())]
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _processor(model: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=model)
 
 
-@lru_cache(maxsize=1)
-def _table(model: bytes) -> ChunkTable:
-    """This process's table. Its chunks are marked already, so their markers are left alone."""
-    processor = SentencePieceProcessor(model_proto=model + _KEEP_MARKERS)
+def _word_table(model: bytes) -> ChunkTable:
+    """A table for words that are marked already, and whose markers are therefore left alone."""
+    processor = _processor(model + _KEEP_MARKERS)
 
     def segment(words: list[str]) -> Ragged:
         ids = processor.encode(words, num_threads=1)
