@@ -57,7 +57,7 @@ def group_near_duplicates(
     suspects = materialize(_suspects(texts, sketches, distinct, members))
 
     near_links = _confirmed_links(_own_tiles(members), suspects, similarity)
-    links = union_find.flatten(materialize(copy_links.union(near_links)))
+    links = union_find.flatten(materialize(copy_links).union(materialize(near_links)))
     links = _link_across_blocks(links, members.where(F.col("blocks") > 1), suspects, similarity)
     return _with_groups(sketches.select("doc_id", "n_shingles"), links).select(
         "doc_id",

@@ -22,7 +22,7 @@ _CROSSES_MARKER = re.compile(f"[^{MARKER}]{MARKER}")
 # In protobuf, `normalizer_spec { add_dummy_prefix: false remove_extra_whitespaces: false }`.
 # Appended to a model, it overrides just these two settings.
 _KEEP_MARKERS = b"\x1a\x04\x18\x00\x20\x00"
-_TABLE_BYTES = 96 << 20
+_TABLE_BYTES = 40 << 20
 
 
 def encode_pieces(documents: DataFrame, model_path: str, decoded: bool = False) -> DataFrame:
