@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from wardledger.llm.arrays import Ragged
+from wardledger.llm.arrays import Ragged, bounds_of, find_sorted
 from wardledger.llm.chunk_table import ChunkTable
 from wardledger.llm.words import ASCII_WHITESPACE, among, chunks
 
@@ -19,6 +19,7 @@ _WIDE_WHITESPACE_ENDS = [int.from_bytes(space[-2:]) for space in _WHITESPACE if
 # Brackets, bars and underscores are left out, since special tokens tend to hold them.
 _PUNCTUATION = b"!\"#$%&()*+,-./:;=?@"
 _TABLE_BYTES = 256 << 20
+_CHUNKS_PER_TEXT = 32
 
 
 class Encoder:
@@ -31,8 +32,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         can_cut = _respects_cuts(json.loads(definition))
-        self._table = ChunkTable(self._segment, _TABLE_BYTES) if can_cut else None
-        self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
+        self._table = ChunkTable(self._segment_chunks, _TABLE_BYTES) if can_cut else None
+        self._token_bytes = _token_bytes(self._tokenizer)
+        self.vocabulary_size = len(self._token_bytes)
 
     def encode(self, texts: pa.Array) -> Ragged:
         if self._table is None:
@@ -44,6 +46,22 @@ class Encoder:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return Ragged.of_lists(pa.array([each.ids for each in encodings], pa.list_(pa.int32())))
 
+    def _segment_chunks(self, new_chunks: list[str]) -> Ragged:
+        """Like `_segment`, in fewer and longer texts, since each text has a fixed cost.
+
+        Neighbours are joined where their joint is a cut, and parted again by the tokens' lengths.
+        Those add up unless the vocabulary lacks a byte or marks its tokens.
+        """
+        data = Ragged.of_bytes(pa.array(new_chunks, pa.large_string()))
+        is_break = ~np.isin(data.bounds, _cuts(data.values))
+        is_break[::_CHUNKS_PER_TEXT] = True
+        ids = self._segment(Ragged(data.values, data.bounds[is_break]).strings().to_pylist()).values
+        token_bounds = bounds_of(self._token_bytes[ids])
+        places = find_sorted(token_bounds, data.bounds)
+        if places[-1] != len(ids) or places.min() < 0:
+            return self._segment(new_chunks)
+        return Ragged(ids, places)
+
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> Encoder:
@@ -51,6 +69,14 @@ def shared_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The length of each id's text. A byte-level vocabulary spells each byte as one character."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
 def _cuts(data: np.ndarray) -> np.ndarray:
     """Places where the byte-level pattern always starts anew, whatever lies further away.
 
