@@ -133,18 +133,27 @@ def drop_contaminated(
 
 def align(item: np.ndarray, region: np.ndarray, weights: np.ndarray) -> tuple[int, float, int]:
     """The most words and the most weight of a common subsequence, and the longest common run."""
+    if _holds_run(region, item):
+        return len(item), float(weights[item].sum()), len(item)
     best = np.zeros((2, len(region) + 1))
     runs, longest_run = np.zeros(len(region) + 1, int), 0
-    for word in item.tolist():
+    gains = np.column_stack([np.ones(len(item)), weights[item]])[:, :, None]
+    for word, gain in zip(item.tolist(), gains, strict=True):
         equal = region == word
         runs[1:] = (runs[:-1] + 1) * equal
         if equal.any():
-            extended = best[:, :-1] + np.outer((1, weights[word]), equal)
+            extended = best[:, :-1] + gain * equal
             np.maximum.accumulate(np.maximum(best[:, 1:], extended), axis=1, out=best[:, 1:])
             longest_run = max(longest_run, int(runs.max()))
     return int(best[0, -1]), float(best[1, -1]), longest_run
 
 
+def _holds_run(region: np.ndarray, words: np.ndarray) -> bool:
+    """Whether there are words, and they stand somewhere in the region unbroken."""
+    starts = np.flatnonzero(region == words[0]).tolist() if len(words) else []
+    return any(np.array_equal(region[start : start + len(words)], words) for start in starts)
+
+
 def _key() -> list:
     return [F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash")]
 
@@ -230,8 +239,9 @@ class _ItemIndex:
             windows = embed(passages.values[with_next], self._term_vectors)
             windows[:-1] += windows[1:] * (np.diff(owners[with_next]) == 0)[:, None]
             overlaps = windows[:step] @ self._directions
-            rows, columns = np.nonzero(overlaps >= self._rules.min_overlap * self._lengths)
-            cosines = overlaps[rows, columns] / np.linalg.norm(windows, axis=1)[rows]
+            cells = np.flatnonzero(overlaps >= self._rules.min_overlap * self._lengths)
+            rows, columns = np.unravel_index(cells, overlaps.shape)
+            cosines = overlaps[rows, columns] / np.linalg.norm(windows[rows], axis=1)
             for row, column, cosine in zip(rows + start, columns, cosines.tolist(), strict=True):
                 if cosine >= self._rules.min_cosine:
                     item, origin = self._origins[column]
@@ -250,7 +260,7 @@ class _ItemIndex:
             return None
         common, weight, longest_run = align(words, region, weights)
         share = round(min(common / len(words), weight / weights[words].sum()), 9)
-        has_answer = align(answer, region, weights)[2] == len(answer)
+        has_answer = _holds_run(region, answer)
         is_telling = common >= rules.min_words or longest_run == len(words)
         needed = rules.min_share_with_answer if has_answer else rules.min_share
         if is_telling and share >= needed or longest_run >= rules.min_run:

@@ -10,13 +10,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.llm.arrays import Ragged, bounds_of
 from wardledger.llm.batches import document_portions
-from wardledger.llm.words import terms
+from wardledger.llm.words import find_terms
 
 PASSAGE_WORDS = 32
 _OVERSAMPLING = 8
@@ -33,8 +32,8 @@ class Lexicon:
     weights: np.ndarray
 
     def number(self, texts: pa.Array) -> Ragged:
-        words = terms(texts)
-        return words.spread(pc.index_in(words.vocabulary, self.terms).fill_null(-1).to_numpy() + 1)
+        positions = find_terms(texts, self.terms)
+        return positions.with_values(positions.values + 1)
 
 
 def weigh_terms(documents: DataFrame, wanted: pa.Array) -> Lexicon:
@@ -48,8 +47,9 @@ def weigh_terms(documents: DataFrame, wanted: pa.Array) -> Lexicon:
         for _, texts in document_portions(batches):
             numbers = shared.value.number(texts)
             known = numbers.where(numbers.values > 0)
-            pairs = pc.unique(known.owners() * size + known.values).to_numpy()
-            counts += np.bincount(pairs % size, minlength=size)
+            pairs = np.sort(known.owners() << 32 | known.values)
+            distinct = pairs[np.diff(pairs, prepend=-1) != 0]
+            counts += np.bincount(distinct & 0xFFFFFFFF, minlength=size)
             counts[0] += len(texts)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"term": seen, "count": counts[seen]})

@@ -11,7 +11,7 @@ from xxhash import xxh3_64_intdigest
 from wardledger.llm.arrays import Ragged
 
 ASCII_WHITESPACE = b" \t\n\v\f\r"
-_ASCII_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
+_ASCII_ALPHANUMERICS = bytes(code for code in range(128) if chr(code).isalnum())
 
 
 @dataclass(frozen=True)
@@ -56,21 +56,22 @@ def runs(data: Ragged, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:]) + 1
 
 
-def _marked_words(data: Ragged, inside: np.ndarray) -> Words:
+def _marked_words(data: Ragged, inside: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The runs of marked bytes as strings, and where those of each text start among them."""
     starts, ends = runs(data, inside)
     words = Ragged.of_sizes(data.values[inside], ends - starts)
-    return Words.of(words.strings(), np.searchsorted(starts, data.bounds))
+    return words.strings(), np.searchsorted(starts, data.bounds)
 
 
 def whitespace_words(texts: pa.Array) -> Words:
     """Everything between ASCII white space, with only A to Z in lower case."""
     data = Ragged.of_bytes(pc.ascii_lower(texts))
-    return _marked_words(data, ~among(data.values, ASCII_WHITESPACE))
+    return Words.of(*_marked_words(data, ~among(data.values, ASCII_WHITESPACE)))
 
 
 def _term_bytes(data: np.ndarray) -> np.ndarray:
     """Which bytes belong to a letter, a digit or a combining mark of any script."""
-    inside = ~among(data, _ASCII_SEPARATORS)
+    inside = among(data, _ASCII_ALPHANUMERICS)
     wide = np.flatnonzero(data >= 0x80)
     characters = Ragged(data[wide], np.append(np.flatnonzero(data[wide] >= 0xC0), len(wide)))
     distinct = characters.strings().dictionary_encode()
@@ -83,11 +84,18 @@ def _term_bytes(data: np.ndarray) -> np.ndarray:
 def terms(texts: pa.Array) -> Words:
     """The runs of letters and digits, in lower case."""
     data = Ragged.of_bytes(pc.ascii_lower(texts))
-    words = _marked_words(data, _term_bytes(data.values))
+    words = Words.of(*_marked_words(data, _term_bytes(data.values)))
     lowered = pc.utf8_lower(words.vocabulary).dictionary_encode()
     return Words(words.spread(lowered.indices.to_numpy()), lowered.dictionary)
 
 
+def find_terms(texts: pa.Array, vocabulary: pa.Array) -> Ragged:
+    """For each word of `terms`, its position in a given vocabulary, or -1 if it isn't there."""
+    data = Ragged.of_bytes(texts)
+    words, bounds = _marked_words(data, _term_bytes(data.values))
+    return Ragged(pc.index_in(pc.utf8_lower(words), vocabulary).fill_null(-1).to_numpy(), bounds)
+
+
 def term_places(data: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """The bytes at which each word of `terms` starts and ends."""
     return runs(data, _term_bytes(data.values))
