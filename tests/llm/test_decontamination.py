@@ -35,6 +35,12 @@ def test_alignment_agrees_with_the_plain_recursion():
         assert align(item, region, weights) == pytest.approx(expected)
 
 
+def test_an_unbroken_item_aligns_whole_and_one_cut_off_at_the_end_does_not():
+    item, weights = np.array([1, 2, 1]), np.array([0, 0.5, 2])
+    assert align(item, np.array([1, 0, 1, 2, 1]), weights) == (3, 3.0, 3)
+    assert align(item, np.array([0, 1, 2]), weights) == (2, 2.5, 2)
+
+
 def test_the_distributed_fit_finds_the_top_singular_vectors(table):
     texts = [edited(prose(n % 4, 30), n, 3) for n in range(80)]
     column = pa.array(texts, pa.large_string())
@@ -91,6 +97,13 @@ def test_odd_rows_against_a_benchmark_in_blocks(documents, table, as_if_large, m
     assert tally(drop_contaminated(rows, items).collect()) == tally(documents(*ODD_ROWS).collect())
 
 
+def test_an_item_with_two_wordings_counts_once(documents, table):
+    wording = prose(1, 30)
+    items = table(ITEMS, (7, wording), (7, edited(wording, 1, 3)))
+    flags = flag_contaminated(documents((1, wording), (2, prose(2, 30))), items).collect()
+    assert tally(flags) == tally([(1, True, 1, 7, 1.0), (2, False, 0, None, 0.0)])
+
+
 def test_empty_tables_leak_nothing(documents, table):
     assert flag_contaminated(documents(), table(ITEMS, (1, prose(1, 20)))).isEmpty()
     assert drop_contaminated(documents((1, prose(1, 20))), table(ITEMS)).count() == 1

@@ -9,7 +9,14 @@ from hypothesis import strategies as st
 
 from wardledger.llm.arrays import Ragged
 from wardledger.llm.batches import text_portions, whole_groups
-from wardledger.llm.words import Words, code_points, term_places, terms, whitespace_words
+from wardledger.llm.words import (
+    Words,
+    code_points,
+    find_terms,
+    term_places,
+    terms,
+    whitespace_words,
+)
 
 TEXTS = st.lists(st.text("aB 9,\n\x0b\x1céÉß́ —日🙂", max_size=20), max_size=6)
 
@@ -39,6 +46,17 @@ def test_splitting_agrees_with_plain_python(texts):
     assert found == [word for text in texts for word in term_runs(text)]
 
 
+@given(TEXTS)
+@settings(deadline=None, database=None)
+def test_terms_are_found_in_a_given_vocabulary(texts):
+    column = pa.array(["not part of the slice", *texts], pa.large_string())[1:]
+    known = terms(column).vocabulary[::2]
+    positions = {word: place for place, word in enumerate(known.to_pylist())}
+    assert find_terms(column, known).lists().to_pylist() == [
+        [positions.get(word, -1) for word in words] for words in spelled(terms(column))
+    ]
+
+
 def test_portions_cover_every_text_whole(tiny_batches):
     texts = ["a" * 40, None, "b" * 40, "c" * 500, "", "d"]
     parts = [part.to_pylist() for _, part in text_portions(pa.array(texts))]

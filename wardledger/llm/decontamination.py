@@ -103,12 +103,14 @@ def flag_contaminated(
 ) -> DataFrame:
     """For every row: `doc_id`, `contaminated`, `n_items`, and the best `item_id` and `lcs_share`.
 
-    Among equally good items the smallest id is named. A clean row has no item and the share 0.
+    Wordings that share an `item_id` count as one item. Among equally good items the smallest id is
+    named. A clean row has no item and the share 0.
     """
     by_merit = F.struct(-F.col("lcs_share"), "item_id")
     leaks = (
         find_leaks(documents, benchmark, rules)
-        .distinct()
+        .groupBy(*_KEY, "item_id")
+        .agg(F.max("lcs_share").alias("lcs_share"))
         .groupBy(*_KEY)
         .agg(
             F.count("*").alias("n_items"),
