@@ -1,4 +1,5 @@
 import io
+import json
 import random
 import zlib
 from itertools import accumulate
@@ -80,6 +81,24 @@ def test_encoding_in_chunks_equals_encoding_whole_texts(tokenizer_dir, name):
     assert encoded.lists().to_pylist() == library_ids(path, texts)
 
 
+def test_a_vocabulary_that_lacks_a_byte_is_still_encoded_exactly(tokenizer):
+    definition = json.loads(Path(tokenizer).read_text("utf-8"))
+    definition["added_tokens"] = []
+    definition["model"] |= {"vocab": {"a": 0, "Ġ": 1, "Ġa": 2}, "merges": [["Ġ", "a"]]}
+    texts = pa.array(["a b ab", " ba bb", "", " aa"], pa.large_string())
+    encoded = Encoder(json.dumps(definition)).encode(texts)
+    assert encoded.lists().to_pylist() == [[0, 1, 2], [2, 1], [], [2, 0]]
+
+
+def test_a_larger_corpus_gets_more_files_not_larger_ones(spark, documents, tokenizer, tmp_path):
+    rows = [(n, prose(n, 100)) for n in range(200)]
+    write_token_files(documents(*rows), str(tmp_path), tokenizer, end_id=2, bytes_per_file=15_000)
+    assert len(list(tmp_path.glob("*.ids"))) == 10
+    found = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [x.ids[:-1] for x in found] == library_ids(tokenizer, [text for _, text in rows])
+    assert [x.start for x in found] == [0, *accumulate(x.n_tokens for x in found[:-1])]
+
+
 def test_odd_rows_lie_in_order_in_one_stream(spark, documents, tokenizer, tmp_path, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = ODD_ROWS + [(n, prose(n, n % 9)) for n in range(200, 100, -1)]

@@ -19,6 +19,7 @@ import pyarrow as pa
 from wardledger.llm.arrays import Ragged, bounds_of
 
 BLOCK_IDS = 4096
+INDEX_BYTES_PER_DOCUMENT = 8 + 8 + 1
 _FOOTER = struct.Struct("<qqii8s")
 _MAGIC = b"PACKIDS1"
 _INT64 = np.dtype("<i8")

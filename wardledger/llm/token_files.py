@@ -1,5 +1,6 @@
 """A corpus as one stream of bit-packed token ids, spread over files in order of `doc_id`."""
 
+import math
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from wardledger.llm import task_files
 from wardledger.llm.arrays import Ragged, portions
 from wardledger.llm.batches import document_portions, id_and_text
-from wardledger.llm.bit_packing import PackedFile, width_for, write_packed
+from wardledger.llm.bit_packing import INDEX_BYTES_PER_DOCUMENT, PackedFile, width_for, write_packed
 from wardledger.llm.byte_bpe import shared_encoder
 
 EXTENSION = ".ids"
@@ -20,13 +21,20 @@ MANIFEST = "manifest.parquet"
 _IDS_PER_BATCH = 1 << 20
 
 
-def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
+def write_token_files(
+    documents: DataFrame,
+    folder: str,
+    tokenizer_path: str,
+    end_id: int,
+    bytes_per_file: int = 512 << 20,
+) -> None:
     """Encode every text, close it with `end_id`, and write the ids to an empty or new folder.
 
     Every row is a document, repeated ones too; a null or empty text is just the end id. Rows that
     share a `doc_id` go by a hash of their text, and those without one come last. Each task writes
-    a file in the format of `bit_packing`. The table `manifest.parquet`, written last, lists each
-    `file` with its `n_tokens` and its `start` in the whole stream; for an empty table, none.
+    a file in the format of `bit_packing`, from on average at most `bytes_per_file` of text. The
+    table `manifest.parquet`, written last, lists each `file` with its `n_tokens` and its `start` in
+    the whole stream; for an empty table, none.
     """
     spark = documents.sparkSession
     target = task_files.unused_folder(spark, folder)
@@ -44,8 +52,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
                 count = write_packed(out, chain([first], parts), width)
             yield pa.record_batch({"file": [name], "n_tokens": [count]})
 
-    order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
-    in_order = id_and_text(documents).repartitionByRange(*order).sortWithinPartitions(*order)
+    in_order = _in_file_order(id_and_text(documents), bytes_per_file)
     files = in_order.mapInArrow(write_file, "file string, n_tokens long")
     # This window sees one row per file.
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
@@ -75,6 +82,19 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     )
 
 
+def _in_file_order(texts: DataFrame, bytes_per_file: int) -> DataFrame:
+    """A sorted partition per file, and more of them than the session's shuffles have if need be.
+
+    A task holds its file's whole index, so files must not grow with the corpus.
+    """
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + INDEX_BYTES_PER_DOCUMENT
+    files = math.ceil((texts.agg(F.sum(size)).first()[0] or 0) / bytes_per_file)
+    order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
+    if files > int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return texts.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    return texts.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def _closed(ids: Ragged, end_id: int) -> Ragged:
     return Ragged.of_sizes(np.insert(ids.values, ids.bounds[1:], end_id), ids.sizes + 1)
 
