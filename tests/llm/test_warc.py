@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import io
 import struct
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.texts import ODD_ROWS, prose, tally
 from wardledger.llm import queries
 from wardledger.llm.warc import read_warc, write_warc
+from wardledger.llm.warc_format import MAX_DICTIONARY_BYTES, FrameReader, WarcError
 
 PAGES = "page_id long, url string, html string"
 SUMMARY = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
@@ -101,6 +103,12 @@ def test_damage_is_reported_or_raised(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_a_dictionary_that_unpacks_to_too_much_is_refused():
+    swollen = skippable(0x184D2A5D, zstandard.compress(bytes(MAX_DICTIONARY_BYTES + 1)))
+    with pytest.raises(WarcError, match="dictionary is larger"):
+        list(FrameReader(io.BytesIO(swollen + zstandard.compress(RECORD))))
+
+
 def test_an_empty_table_gives_no_records(spark, table, tmp_path):
     assert write_warc(table(PAGES), str(tmp_path / "new")).isEmpty()
     assert read_warc(spark, str(tmp_path / "new")).isEmpty()

@@ -28,6 +28,7 @@ _TRAINING_BYTES = 1 << 20
 _READ_BYTES = 16 << 10
 # A frame that unpacks to more than this is reported instead of exhausting the task's memory.
 MAX_RECORD_BYTES = 1 << 30
+MAX_DICTIONARY_BYTES = 64 << 20
 
 
 class WarcError(ValueError):
@@ -152,7 +153,10 @@ class FrameReader:
 
     def _load_dictionary(self, content: bytes) -> None:
         if content.startswith(zstandard.FRAME_HEADER):
-            content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
+            unpacking = zstandard.ZstdDecompressor().stream_reader(content)
+            content = unpacking.read(MAX_DICTIONARY_BYTES + 1)
+        if len(content) > MAX_DICTIONARY_BYTES:
+            raise WarcError(f"the dictionary is larger than {MAX_DICTIONARY_BYTES} bytes")
         self._decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
 
     def _unpack_frame(self) -> bytes:
