@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.texts import ODD_ROWS, prose, tally
 from wardledger.llm import queries
 from wardledger.llm.warc import read_warc, write_warc
-from wardledger.llm.warc_format import MAX_DICTIONARY_BYTES, FrameReader, WarcError
+from wardledger.llm.warc_format import MAX_DICTIONARY_BYTES, FrameReader, WarcError, parse_record
 
 PAGES = "page_id long, url string, html string"
 SUMMARY = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
@@ -103,6 +103,25 @@ def test_damage_is_reported_or_raised(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_a_record_may_not_state_two_lengths_or_types():
+    for header in (b"content-length: 99", b"WARC-Type: revisit"):
+        with pytest.raises(WarcError, match="repeated header"):
+            parse_record(RECORD.replace(b"warc-type", header + b"\r\nwarc-type"))
+    related = b"WARC-Concurrent-To: <urn:x:2>\r\nWARC-Concurrent-To: <urn:x:3>\r\nwarc-type"
+    assert parse_record(RECORD.replace(b"warc-type", related)).block == b"hello"
+
+
+@pytest.mark.parametrize("line_end", [b"\r\n", b"\n"])
+@pytest.mark.parametrize("media_type", ["application/http", "Application/HTTP; msgtype=response"])
+def test_the_payload_follows_the_first_blank_line_of_a_response(line_end, media_type):
+    payload = b"one\r\n\r\ntwo\n\nthree"
+    block = line_end.join([b"HTTP/1.0 200 OK", b"Server: old", b"", payload])
+    digest = hashlib.sha1(payload).hexdigest()
+    stated = f"{len(block)}\r\nContent-Type: {media_type}\r\nWARC-Payload-Digest: sha1:{digest}"
+    record = RECORD.replace(b"Length: 5", f"Length: {stated}".encode()).replace(b"hello", block)
+    assert parse_record(record).http_parts()[1] == payload
+
+
 def test_a_dictionary_that_unpacks_to_too_much_is_refused():
     swollen = skippable(0x184D2A5D, zstandard.compress(bytes(MAX_DICTIONARY_BYTES + 1)))
     with pytest.raises(WarcError, match="dictionary is larger"):

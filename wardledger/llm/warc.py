@@ -31,7 +31,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 )
-_HTTP_LENGTH = re.compile(rb"\r\ncontent-length: *(\d{1,18})\b", re.IGNORECASE)
+_HTTP_LENGTH = re.compile(rb"\ncontent-length: *(\d{1,18})\b", re.IGNORECASE)
 _NOT_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 _BATCH_BYTES = 8 << 20
 _RECORD_SCHEMA = pa.schema(

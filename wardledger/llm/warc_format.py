@@ -22,6 +22,8 @@ _VERSIONS = (b"WARC/1.0", b"WARC/1.1")
 _REQUIRED_HEADERS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d+)?)?Z)?)?)?")
 BLANK_LINE = b"\r\n\r\n"
+# Archives keep responses as they came, and some servers end their lines with a bare line feed.
+_HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
 
 _DICTIONARY_BYTES = 32 << 10
 _TRAINING_BYTES = 1 << 20
@@ -44,10 +46,10 @@ class Record:
 
     def http_parts(self) -> tuple[bytes, bytes]:
         """The block's HTTP header, empty if it has none, and its payload."""
-        if not self.headers.get("content-type", "").startswith("application/http"):
+        if not self.headers.get("content-type", "").lower().startswith("application/http"):
             return b"", self.block
-        head, _, payload = self.block.partition(BLANK_LINE)
-        return head, payload
+        end = _HTTP_HEAD_END.search(self.block)
+        return (self.block[: end.start()], self.block[end.end() :]) if end else (self.block, b"")
 
 
 def sha1_base32(data: bytes) -> str:
@@ -73,6 +75,9 @@ def parse_record(frame: bytes) -> Record:
     headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
     if missing := [name for name in _REQUIRED_HEADERS if not headers.get(name)]:
         raise WarcError(f"missing header {missing[0]}")
+    names = [name.lower() for name, _, _ in fields]
+    if repeated := [name for name in _REQUIRED_HEADERS if names.count(name) > 1]:
+        raise WarcError(f"repeated header {repeated[0]}")
     if not _DATE.fullmatch(headers["warc-date"]):
         raise WarcError(f"malformed date {headers['warc-date']!r}")
     block, length = rest.removesuffix(BLANK_LINE), headers["content-length"]
