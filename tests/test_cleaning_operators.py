@@ -7,11 +7,17 @@ import numpy as np
 import pytest
 
 from tests.comparing import assert_rows, rows_of
-from wardledger.operators.cleaning import clean_table
+from wardledger.operators.cleaning import clean_table, prepare_cleaning
 from wardledger.operators.correlation import pairwise_correlations
 from wardledger.operators.dates import standardize_dates
 from wardledger.operators.duplicates import remove_duplicates
-from wardledger.operators.imputation import impute_flag, impute_median, impute_mode
+from wardledger.operators.imputation import (
+    LABELS_FILLED,
+    NUMBERS_FILLED,
+    impute_flag,
+    impute_median,
+    impute_mode,
+)
 from wardledger.operators.missing import normalize_missing
 from wardledger.operators.outliers import cap_outliers
 
@@ -119,3 +125,27 @@ def test_correlation_survives_large_means_and_spots_constants(table):
     assert cells["x", "y"] == cells["y", "x"] == (200, pytest.approx(np.corrcoef(x, y)[0, 1]))
     assert cells["x", "x"] == (200, 1.0)
     assert cells["x", "c"] == cells["c", "c"] == (100, None)
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_saving_cleaned_rows_counts_their_repairs_in_the_same_job(spark, table, tmp_path, copies):
+    visits = [(float(fee), "2024-03-05") for fee in range(1, 6)] + [(None, "NA"), (900.0, "soon")]
+    rows = table("`fee.net` double, day string", *visits * copies)
+    cleaning = prepare_cleaning(rows, dates=["day"], capped=["fee.net"])
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before, folder = set(jobs()), str(tmp_path / "cleaned")
+    report = cleaning.save(lambda cleaned: cleaned.write.parquet(folder))
+    assert len(set(jobs()) - before) == 1
+
+    expected = [
+        ("original_rows", "*", 14),
+        ("duplicates_removed", "*", 7),
+        (NUMBERS_FILLED, "fee.net", 1),
+        (LABELS_FILLED, "day", 1),
+        ("outliers_capped", "fee.net", 1),
+        ("undated_rows_dropped", "*", 2),
+    ]
+    assert report == [(*figure, count if copies else 0) for *figure, count in expected]
+    assert_rows(clean_table(rows, dates=["day"], capped=["fee.net"]).report, report)
+    kept = [(float(fee), date(2024, 3, 5)) for fee in range(1, 6) if copies]
+    assert_rows(spark.read.parquet(folder), kept)

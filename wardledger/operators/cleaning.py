@@ -1,8 +1,9 @@
 """The standard sequence of cleaning steps, for any table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -17,8 +18,8 @@ from wardledger.functions.columns import column, columns_of_type
 from wardledger.functions.dates import parse_date
 from wardledger.functions.missing import NULL_TOKENS, UNKNOWN
 from wardledger.functions.statistics import Fences
-from wardledger.operators.audit import WHOLE_ROW, Audited, report_of, union_all
-from wardledger.operators.dates import drop_undated
+from wardledger.operators.audit import WHOLE_ROW, Audited, report_of
+from wardledger.operators.dates import UNDATED_DROPPED, is_undated
 from wardledger.operators.duplicates import COPIES, remove_duplicates
 from wardledger.operators.imputation import (
     LABELS_FILLED,
@@ -28,7 +29,13 @@ from wardledger.operators.imputation import (
     fill_numbers,
 )
 from wardledger.operators.missing import normalize_missing
-from wardledger.operators.outliers import Quartiles, clamp_columns, quartiles_of
+from wardledger.operators.outliers import (
+    OUTLIERS_CAPPED,
+    Quartiles,
+    clamp_columns,
+    is_outlier,
+    quartiles_of,
+)
 from wardledger.operators.quantiles import SortedColumns
 from wardledger.sources.scratch import materialize
 
@@ -39,6 +46,31 @@ GAPS_LEFT = "gaps_left"
 TEXT_STRATEGIES = ("flag", "mode")
 
 
+@dataclass(frozen=True)
+class Cleaning:
+    """Repaired rows with marks of what was done to them, and the `counts` of those marks."""
+
+    marked: DataFrame
+    counts: Mapping[tuple[str, str], Column]
+    is_dropped: Column
+    columns: Sequence[str]
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._finished(self.marked)
+
+    def save(self, write: Callable[[DataFrame], None]) -> list[tuple[str, str, int]]:
+        """Have the rows written, and return the report's rows as counted in that same pass."""
+        seen = Observation()
+        counts = [count.alias(str(n)) for n, count in enumerate(self.counts.values())]
+        write(self._finished(self.marked.observe(seen, *counts)))
+        values = seen.get
+        return [(*figure, values[str(n)] or 0) for n, figure in enumerate(self.counts)]
+
+    def _finished(self, marked: DataFrame) -> DataFrame:
+        return marked.where(~self.is_dropped).select(*map(column, self.columns))
+
+
 def distinct_rows(
     raw: DataFrame, keep: Sequence[str | Column], tokens: Sequence[str] = NULL_TOKENS
 ) -> DataFrame:
@@ -74,6 +106,18 @@ def clean_table(
     can't hold that, stay and are reported. The strategy 'mode' fills all these with the most
     frequent value instead.
     """
+    cleaning = prepare_cleaning(raw, dates, capped, text_strategy, tokens)
+    return Audited(cleaning.rows, report_of(cleaning.marked, cleaning.counts))
+
+
+def prepare_cleaning(
+    raw: DataFrame,
+    dates: Sequence[str] = (),
+    capped: Sequence[str] = (),
+    text_strategy: str = "flag",
+    tokens: Sequence[str] = NULL_TOKENS,
+) -> Cleaning:
+    """The steps of `clean_table`, for jobs that save the rows and want the report on the way."""
     if text_strategy not in TEXT_STRATEGIES:
         raise ValueError(f"Unknown strategy {text_strategy!r}; choose from {list(TEXT_STRATEGIES)}")
     numbers, texts = columns_of_type(raw, NumericType), columns_of_type(raw, StringType)
@@ -88,25 +132,32 @@ def clean_table(
     values = SortedColumns(rows, numbers)
     quartiles = quartiles_of(values, gaps_as_median=True)
     medians = {name: quartiles[name].median for name in numbers if values.gaps[name]}
+    fences = {name: quartiles[name].fences for name in capped if name in numbers}
+
+    counts = {
+        (ORIGINAL_ROWS, WHOLE_ROW): F.sum(F.col(COPIES) + 1),
+        (DUPLICATES_REMOVED, WHOLE_ROW): F.sum(COPIES),
+    }
 
+    def mark(table: DataFrame, conditions: Mapping[tuple[str, str], Column]) -> DataFrame:
+        """Note what the next step repairs, since that no longer shows afterwards."""
+        names = {figure: f"_mark{n}" for n, figure in enumerate(conditions, len(counts))}
+        counts.update({figure: F.count_if(name) for figure, name in names.items()})
+        return table.select("*", *(conditions[x].alias(name) for x, name in names.items()))
+
+    measures = {NUMBERS_FILLED: numbers, LABELS_FILLED: labels, GAPS_LEFT: unfilled}
+    gaps = {(x, name): column(name).isNull() for x, names in measures.items() for name in names}
     fills = column_modes(rows, labels) if by_mode else dict.fromkeys(labels, UNKNOWN)
     text_fills = {name: fill for name, fill in fills.items() if name not in parsed}
-    filled = fill_labels(fill_numbers(rows, medians).rows, text_fills).rows
-    clamped = clamp_columns(filled, {n: quartiles[n].fences for n in capped if n in numbers})
+    filled = fill_labels(fill_numbers(mark(rows, gaps), medians).rows, text_fills).rows
+    outliers = {(OUTLIERS_CAPPED, name): is_outlier(name, each) for name, each in fences.items()}
+    clamped = clamp_columns(mark(filled, outliers), fences).rows
 
     def as_date(name: str) -> Column:
         fill = parse_date(F.lit(fills[name]).cast("string")) if by_mode else None
         return F.when(column(name).isNull(), fill).otherwise(F.col(parsed[name]))
 
-    as_dates = {name: as_date(name) for name in parsed}
-    dated = drop_undated(clamped.rows.withColumns(as_dates).drop(COPIES, *parsed.values()), dates)
-
-    counts = {
-        (ORIGINAL_ROWS, WHOLE_ROW): F.sum(F.col(COPIES) + 1),
-        (DUPLICATES_REMOVED, WHOLE_ROW): F.sum(COPIES),
-    }
-    gap_measures = {NUMBERS_FILLED: numbers, LABELS_FILLED: labels, GAPS_LEFT: unfilled}
-    for measure, names in gap_measures.items():
-        counts |= {(measure, name): F.count_if(column(name).isNull()) for name in names}
-    report = union_all([report_of(rows, counts), clamped.report, dated.report])
-    return Audited(dated.rows, report)
+    dated = clamped.withColumns({name: as_date(name) for name in parsed})
+    undated = is_undated(raw, dates)
+    counts[UNDATED_DROPPED, WHOLE_ROW] = F.count_if(undated)
+    return Cleaning(dated, counts, undated, raw.columns)

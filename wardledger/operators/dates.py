@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -22,10 +22,15 @@ def parse_dates(
     return rows.withColumns({name: parse_date(column(name), patterns) for name in texts})
 
 
+def is_undated(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """Whether all these dates are null, as far as the table has them; false if it has none."""
+    dates = [column(name) for name in columns if name in rows.columns]
+    return F.coalesce(*dates).isNull() if dates else F.lit(False)
+
+
 def drop_undated(rows: DataFrame, columns: Sequence[str]) -> Audited:
     """Drop the rows in which all these dates are null. Columns the table lacks are skipped."""
-    dates = [column(name) for name in columns if name in rows.columns]
-    undated = F.coalesce(*dates).isNull() if dates else F.lit(False)
+    undated = is_undated(rows, columns)
     report = report_of(rows, {(UNDATED_DROPPED, WHOLE_ROW): F.count_if(undated)})
     return Audited(rows.where(~undated), report)
 

@@ -51,6 +51,10 @@ def _number(name: str) -> Column:
     return null_if_nan(column(name).cast("double"))
 
 
+def is_outlier(name: str, fences: Fences) -> Column:
+    return fences.excludes(_number(name))
+
+
 def outlier_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: its quartiles, its fences and the number of values beyond each."""
     measures = {}
@@ -75,7 +79,7 @@ def clamp_columns(
 
     def repair(name: str, limits: Fences) -> Repair:
         new_type = with_fractions(rows.schema[name].dataType)
-        clamped, is_outside = limits.clamp(_number(name)), limits.excludes(_number(name))
+        clamped, is_outside = limits.clamp(_number(name)), is_outlier(name, limits)
         if new_type != DoubleType():
             exact = column(name).cast(new_type)
             clamped = F.when(is_outside, clamped.cast(new_type)).otherwise(exact)

@@ -8,14 +8,20 @@
 import json
 import logging
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Iterable, Sequence
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from wardledger.operators.audit import WHOLE_ROW, Audited, stack_labelled
-from wardledger.operators.cleaning import DUPLICATES_REMOVED, ORIGINAL_ROWS, clean_table
+from wardledger.operators.cleaning import (
+    DUPLICATES_REMOVED,
+    ORIGINAL_ROWS,
+    Cleaning,
+    clean_table,
+    prepare_cleaning,
+)
 from wardledger.operators.dates import UNDATED_DROPPED
 from wardledger.operators.imputation import LABELS_FILLED, NUMBERS_FILLED
 from wardledger.operators.integrity import audit_references
@@ -71,31 +77,32 @@ def run_cleaning(
     """
     inputs = {}
 
-    def clean(table: Table, path: str, steps: Callable[[DataFrame, str], Audited]) -> Audited:
+    def clean(table: Table, path: str, **steps: Sequence[str]) -> Cleaning:
         inputs[table.name] = scan_csv(spark, path, table.raw_schema)
-        return steps(inputs[table.name].rows, text_strategy)
+        return prepare_cleaning(inputs[table.name].rows, text_strategy=text_strategy, **steps)
 
     patients, billing = run_together(
         spark,
         [
-            partial(clean, PATIENTS, patients_csv, clean_patients),
-            partial(clean, BILLING, billing_csv, clean_billing),
+            partial(clean, PATIENTS, patients_csv, dates=DATES),
+            partial(clean, BILLING, billing_csv, capped=AMOUNTS),
         ],
     )
     malformed = stack_labelled("dataset", {name: each.malformed for name, each in inputs.items()})
 
+    def save(table: Table, cleaning: Cleaning) -> list[tuple[str, str, int]]:
+        return cleaning.save(partial(write_csv, folder=cleaned_path(output_dir, table)))
+
     def audit_orphans() -> Row:
         folder = invalid_ids_path(output_dir)
         return audit_references(billing.rows, patients.rows, "patient_id", folder).first()
 
-    patient_counts, billing_counts, orphans, *_ = run_together(
+    patient_counts, billing_counts, orphans, _ = run_together(
         spark,
         [
-            patients.report.collect,
-            billing.report.collect,
+            partial(save, PATIENTS, patients),
+            partial(save, BILLING, billing),
             audit_orphans,
-            partial(write_csv, patients.rows, cleaned_path(output_dir, PATIENTS)),
-            partial(write_csv, billing.rows, cleaned_path(output_dir, BILLING)),
             partial(save_parquet, malformed, f"{output_dir}/{MALFORMED_RECORDS}"),
         ],
     )
@@ -128,7 +135,9 @@ def read_cleaning_reports(spark: SparkSession, output_dir: str) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
-def _nested_report(table: Table, counts: list[Row], **other_actions: Any) -> Report:
+def _nested_report(
+    table: Table, counts: Iterable[tuple[str, str, int]], **other_actions: Any
+) -> Report:
     values = defaultdict(dict)
     for measure, column_name, value in counts:
         values[measure][column_name] = value
