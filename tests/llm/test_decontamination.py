@@ -85,6 +85,56 @@ def test_rewording_answers_and_parts_of_long_items(documents, table):
     ]
 
 
+def test_every_shortest_run_of_an_item_is_a_leak_and_no_shorter_one(documents, table):
+    items = [prose(n, 64).split() for n in range(40)]
+    runs = [(n, start) for n in range(len(items)) for start in range(0, 52, 3)]
+
+    def hosted(size: int) -> list[str]:
+        quotes = (" ".join(items[n][start : start + size]) for n, start in runs)
+        return [f"{'before ' * (n % 70)}{x}{' after' * (n % 9)}" for n, x in enumerate(quotes)]
+
+    rows = documents(*enumerate(hosted(13) + hosted(12)))
+    leaks = find_leaks(rows, table(ITEMS, *enumerate(map(" ".join, items))))
+    expected = [(doc_id, n, 13) for doc_id, (n, _) in enumerate(runs)]
+    assert tally(leaks.select("doc_id", "item_id", "longest_run").collect()) == tally(expected)
+
+
+@pytest.mark.parametrize("min_cosine", [decontamination.LeakRules.min_cosine, 2.0])
+def test_leaks_are_those_of_aligning_every_item_with_every_region(documents, table, min_cosine):
+    chance = random.Random(0)
+    items = [prose(n, size).split() for n, size in enumerate([5, 7, 12, 20, 20, 36])]
+    answers = ["", "", "", "", "forty two", "yes"]
+    texts = []
+    for n in range(72):
+        words, kept, gap = ["other"] * chance.randrange(60), chance.uniform(0.35, 1.1), n // 6
+        for word in items[n % 6]:
+            words += [word] * (chance.random() < kept) + ["other"] * chance.randint(0, 2 * gap)
+        texts.append(" ".join([*words, answers[n % 6] * (n % 5 > 0)]))
+    rows = documents(*enumerate(texts))
+
+    wordings = [*map(" ".join, items)]
+    columns = [pa.array(x, pa.large_string()) for x in (wordings, answers, texts)]
+    lexicon = latent_space.weigh_terms(rows, terms(pa.concat_arrays(columns[:2])).vocabulary)
+    item_words, answer_words, text_words = map(lexicon.number, columns)
+    expected = {}
+    for i, (item, answer) in enumerate(zip(item_words, answer_words)):
+        answer = answer if len(answer) else item[-5:]
+        span = 96 + len(item) + len(item) // 2 * 2 + len(answer)
+        for n, text in enumerate(text_words):
+            for start in range(max(len(text) - span, 0) + 1 if np.isin(item, text).any() else 0):
+                region = text[start : start + span]
+                common, weight, run = align(item, region, lexicon.weights)
+                share = round(min(common / len(item), weight / lexicon.weights[item].sum()), 9)
+                needed = 0.4 if "".join(map(chr, answer)) in "".join(map(chr, region)) else 0.55
+                if run >= 13 or share >= needed and (common >= 8 or run == len(item)):
+                    expected[n, i] = max(share, expected.get((n, i), 0))
+
+    benchmark = table(f"{ITEMS}, answer string", *zip(range(6), wordings, answers))
+    leaks = find_leaks(rows, benchmark, decontamination.LeakRules(min_cosine=min_cosine)).collect()
+    assert 15 < len(expected) < len(texts)
+    assert {(x.doc_id, x.item_id): x.lcs_share for x in leaks} == pytest.approx(expected)
+
+
 def test_odd_rows_against_a_benchmark_in_blocks(documents, table, as_if_large, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_CHARS", 300)
     one, other = prose(1, 20), prose(2, 20)

@@ -3,11 +3,13 @@
 Every window of every document is compared with the passages of all items by cosine, in a space
 fitted to the benchmark and a sample of the corpus. Around each candidate, the item is then aligned
 with the document by their longest common subsequence of words, and its answer is looked for.
+Cosines miss some leaks, so every place that an exact bound can't rule out is searched as well.
 
 The benchmark is handled in blocks of bounded size. No document text is shuffled.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -27,6 +29,7 @@ from wardledger.llm.latent_space import (
     fit_term_vectors,
     weigh_terms,
 )
+from wardledger.llm.leak_bounds import LeakBounds
 from wardledger.llm.sampling import excerpt
 from wardledger.llm.words import terms
 from wardledger.operators.joins import lookup_join
@@ -58,7 +61,11 @@ class LeakRules:
 
     The space has `rank` dimensions and is fitted to the items and to a passage from each of
     `corpus_sample` documents. A window is a candidate for an item's passage if their cosine is at
-    least `min_cosine` and it holds `min_overlap` of that passage's vector.
+    least `min_cosine` and it holds `min_overlap` of that passage's vector. These four settings
+    steer only where the search looks first, not which leaks it finds.
+
+    An item is judged against every region of a text that has twice its length, plus that of its
+    answer and of three passages, since rewording may have stretched it.
 
     The subsequence's share is that of the item's words or of their weight, whichever is less. It
     makes a leak from `min_share` on, or from `min_share_with_answer` if the answer is there too,
@@ -201,7 +208,23 @@ class _ItemIndex:
     ):
         self._ids, self._rules = ids, rules
         self._lexicon, self._term_vectors = lexicon, term_vectors
-        self._items, self._answers = lexicon.number(texts), lexicon.number(answers)
+        self._items = lexicon.number(texts)
+        self._answers = [
+            answer if len(answer) else words[-_CLOSING_WORDS:]
+            for words, answer in zip(self._items, lexicon.number(answers), strict=True)
+        ]
+        sizes = self._items.sizes
+        self._slacks = PASSAGE_WORDS + sizes // 2
+        self._spans = PASSAGE_WORDS + sizes + [len(x) for x in self._answers] + 2 * self._slacks
+        self._bounds = LeakBounds(
+            self._items.where(np.repeat(sizes >= rules.min_item_words, sizes)),
+            self._answers,
+            self._spans,
+            lexicon.weights,
+            rules.min_run,
+            rules.min_share,
+            rules.min_share_with_answer,
+        )
         # An item's last passage overlaps the one before, so that none is a stub of a few words.
         self._origins = [
             (item, min(start, max(size - PASSAGE_WORDS, 0)))
@@ -218,14 +241,22 @@ class _ItemIndex:
         """For each text, the items that it leaks, each with the evidence at its best place."""
         numbers = self._lexicon.number(texts)
         found, examined = [{} for _ in range(len(texts))], set()
+        stretches = list(self._bounds.stretches(numbers))
+        possible = {(text, item) for text, item, _, _ in stretches}
         for text, item, origin, cosine in self._candidates(numbers):
+            if (text, item) not in possible:
+                continue
             place = text, item, origin // (PASSAGE_WORDS + len(self._items[item]) // 4)
             known_share = found[text].get(item, {}).get("lcs_share", 0)
             if known_share < 1 and place not in examined:
                 examined.add(place)
-                evidence = self._examine(item, numbers[text], origin)
+                start = max(origin - self._slacks[item], 0)
+                evidence = self._examine(item, numbers[text][start:][: self._spans[item]])
                 if evidence and evidence["lcs_share"] > known_share:
                     found[text][item] = {"item_id": self._ids[item], "cosine": cosine, **evidence}
+        for text, item, first, last in stretches:
+            if leak := self._best_leak(item, numbers[text], first, last, found[text].get(item)):
+                found[text][item] = leak
         return pa.array([list(x.values()) for x in found], pa.list_(pa.struct(_LEAK_FIELDS)))
 
     def _candidates(self, numbers: Ragged) -> Iterator[tuple[int, int, int, float]]:
@@ -249,22 +280,54 @@ class _ItemIndex:
                     item, origin = self._origins[column]
                     yield owners[row], item, int(offsets[row]) - origin, cosine
 
-    def _examine(self, item: int, text: np.ndarray, origin: int) -> dict | None:
-        """The evidence, if the item leaks near this word. Rewording may have stretched it."""
+    def _best_leak(
+        self, item: int, text: np.ndarray, first: int, last: int, best: dict | None
+    ) -> dict | None:
+        """The best leak so far, or a better one in a region that starts from `first` to `last`.
+
+        No region shows more than a stretch around it, so stretches are halved only while they leak.
+        """
+        span, pending = self._spans[item], [(first, last)]
+
+        def improves(evidence: dict | None) -> bool:
+            return bool(evidence) and (not best or evidence["lcs_share"] > best["lcs_share"])
+
+        while pending and (not best or best["lcs_share"] < 1):
+            first, last = pending.pop()
+            if first > last or not improves(most := self._examine(item, text[first : last + span])):
+                continue
+            middle = (first + last) // 2
+            region = text[middle : middle + span]
+            if improves(evidence := most if first == last else self._examine(item, region)):
+                cosine = self._cosine(item, region)
+                best = {"item_id": self._ids[item], "cosine": cosine, **evidence}
+            if improves(most):
+                pending += [(middle + 1, last), (first, middle - 1)]
+        return best
+
+    def _cosine(self, item: int, region: np.ndarray) -> float:
+        """The largest cosine of a window of the region and a passage of the item."""
+        passages = cut_passages(Ragged(region, np.array([0, len(region)])))
+        windows = embed(passages.values, self._term_vectors)
+        windows[:-1] += windows[1:]
+        own = slice(*(bisect_left(self._origins, (n, 0)) for n in (item, item + 1)))
+        lengths = np.linalg.norm(windows, axis=1, keepdims=True).clip(min=1e-9)
+        return float((windows @ self._directions[:, own] / lengths).max())
+
+    def _examine(self, item: int, region: np.ndarray) -> dict | None:
+        """The evidence, if the item leaks in these words."""
         words, rules, weights = self._items[item], self._rules, self._lexicon.weights
-        answer = self._answers[item] if len(self._answers[item]) else words[-_CLOSING_WORDS:]
-        slack = PASSAGE_WORDS + len(words) // 2
-        end = origin + PASSAGE_WORDS + len(words) + len(answer) + slack
-        region = text[max(origin - slack, 0) : max(end, 0)]
 
-        is_there = np.isin(words, region)
-        if is_there.sum() < min(rules.min_words, rules.min_run, len(words)):
+        def judge(common: int, weight: float, longest_run: int) -> dict | None:
+            share = round(min(common / len(words), weight / weights[words].sum()), 9)
+            is_telling = common >= rules.min_words or longest_run == len(words)
+            needed = min(rules.min_share, rules.min_share_with_answer if has_answer else math.inf)
+            if is_telling and share >= needed or longest_run >= rules.min_run:
+                return {"lcs_share": share, "longest_run": longest_run, "has_answer": has_answer}
             return None
-        common, weight, longest_run = align(words, region, weights)
-        share = round(min(common / len(words), weight / weights[words].sum()), 9)
-        has_answer = _holds_run(region, answer)
-        is_telling = common >= rules.min_words or longest_run == len(words)
-        needed = rules.min_share_with_answer if has_answer else rules.min_share
-        if is_telling and share >= needed or longest_run >= rules.min_run:
-            return {"lcs_share": share, "longest_run": longest_run, "has_answer": has_answer}
-        return None
+
+        has_answer = _holds_run(region, self._answers[item])
+        is_there = np.isin(words, region, kind="table")
+        longest_there = max(map(len, is_there.tobytes().split(b"\0")))
+        at_best = judge(is_there.sum(), weights[words[is_there]].sum(), longest_there)
+        return at_best and judge(*align(words, region, weights))
