@@ -142,6 +142,21 @@ def test_any_of_thousands_of_labels_can_be_filled_in(spark):
     assert guessed.where("diagnosis_guess = clinic").count() == 5000
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_likeliest_label_need_not_be_the_commonest_of_any_clue(
+    table, settings, broadcast_limit
+):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    known = [("a", "y", "flu"), ("x", "b", "cold")] * 60 + [("a", "b", "gout")] * 40
+    gaps = [("a", "b", None), ("a", None, None), ("new", "new", None), (None, None, None)]
+    rows = table("ward string, clinic string, diagnosis string", *known, *gaps)
+    guessed = with_label_guesses(rows, {}, ["diagnosis"], hints=["ward", "clinic"])
+    assert_rows(
+        guessed.where("diagnosis IS NULL").drop("diagnosis"),
+        [("a", "b", "gout"), ("a", None, "flu"), ("new", "new", "cold"), (None, None, "cold")],
+    )
+
+
 def test_fills_that_do_not_settle_raise(spark, monkeypatch):
     monkeypatch.setattr(chained, "MAX_SWEEPS", 1)
     rows = spark.range(100).selectExpr("id", "if(id % 2 = 0, id, NULL) AS x", "'a' AS tag")

@@ -1,7 +1,8 @@
 """Imputing labels by naive Bayes over counts that stay in Spark, so any label can be filled in.
 
-A row's clues are its other labels and the bands that its numbers lie in. Each clue proposes the
-label it is most often seen with, and then all the clues together choose among those proposals.
+A row's clues are its other labels and the bands that its numbers lie in. Every label that was
+seen with any of them is scored by all of them together. Any other label has only its overall share
+to speak for it, so of those only the commonest can win.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.models.encoding import Scale
-from wardledger.operators.joins import lookup_join
+from wardledger.operators.joins import fits_broadcast, lookup_join
 from wardledger.sources.scratch import materialize
 
 # A clue's counts are drawn towards the labels' overall shares as if it had this many more rows.
 _PRIOR_ROWS = 20.0
 _BANDS_PER_UNIT = 2
+# Scores are added as whole numbers, so that the order of the rows can't decide a tie.
+_SCORE_SCALE = 2.0**44
 
 
 def with_label_guesses(
@@ -47,25 +50,50 @@ def with_label_guesses(
 def _likeliest(cells: DataFrame) -> DataFrame:
     """From each cell's `clues` and `label`, a label for each set of clues that has a gap."""
     clue = F.explode("clues").alias("clue")
-    counts = materialize(cells.dropna().select(clue, "label").groupBy("clue", "label").count())
-    commonest = F.min_by("label", F.struct(-F.col("count"), "label"))
-    per_clue = counts.groupBy("clue").agg(commonest.alias("label"), F.sum("count").alias("rows"))
-
-    gaps = materialize(cells.where(F.isnull("label")).select("clues").distinct())
-    proposed = lookup_join(gaps.select("clues", clue), materialize(per_clue), "clue")
-    proposals = proposed.groupBy("clues").agg(
-        F.collect_set("label").alias("labels"), F.max("rows").alias("rows")
+    known = cells.dropna().select(F.col("clues")[0].alias("target"), clue, "label")
+    evidence = _evidence(materialize(known.groupBy("target", "clue", "label").count()))
+
+    gaps = cells.where(F.isnull("label")).select("clues").distinct()
+    gaps = materialize(gaps.withColumn("gap", F.monotonically_increasing_id()))
+    # Each row meets many labels, so the tasks mustn't be sized by their input.
+    spark = cells.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if fits_broadcast(evidence):
+        questions = gaps.repartition(tasks, "gap").select("gap", clue)
+        answers = questions.join(F.broadcast(evidence), "clue")
+    else:
+        # A common clue's labels are dealt out in parts, each of which meets all its gaps.
+        keys = ["clue", "part"]
+        parts = evidence.withColumn("part", F.pmod(F.hash("label"), F.lit(cores)))
+        questions = gaps.select("gap", clue).withColumn("part", F.explode(F.lit([*range(cores)])))
+        answers = questions.repartition(tasks, *keys).join(parts.repartition(tasks, *keys), keys)
+
+    scored = answers.groupBy("gap", "label").agg((F.max("prior") + F.sum("gain")).alias("score"))
+    best = F.min_by("label", F.struct(-F.col("score"), "label"))
+    chosen = materialize(scored.groupBy("gap").agg(best.alias("label")))
+    return materialize(gaps.join(chosen, "gap").select("clues", "label"))
+
+
+def _evidence(counts: DataFrame) -> DataFrame:
+    """For each `clue` and `label`, the label's `prior` score and the `gain` that the clue adds.
+
+    The clue that every row has adds nothing, and is listed with the commonest label only.
+    """
+    is_bare, count, share = F.col("clue") == F.col("target"), F.col("count"), F.col("share")
+    overall = counts.where(is_bare)
+    commonest = F.min_by("label", F.struct(-count, "label"))
+    totals = overall.groupBy("target").agg(F.sum(count).alias("rows"), commonest.alias("commonest"))
+    shares = overall.join(F.broadcast(totals), "target").select(
+        "target", "label", "commonest", (count / F.col("rows")).alias("share")
     )
-    questions = proposals.select("*", F.explode("labels").alias("label")).select("*", clue)
-    answers = lookup_join(materialize(questions.drop("labels")), counts, ["clue", "label"])
-
-    # A label's largest count is that of the clue that every row has.
-    share = F.max("count") / F.max("rows")
-    evidence = F.aggregate(
-        F.sort_array(F.collect_list(F.when(F.col("clue") != F.col("clues")[0], F.col("count")))),
-        F.log(share),
-        lambda total, count: total + F.log1p(count / (_PRIOR_ROWS * share)),
+    pairs = lookup_join(counts, materialize(shares), ["target", "label"])
+    gain = F.when(is_bare, 0.0).otherwise(F.log1p(count / (_PRIOR_ROWS * share)))
+    return materialize(
+        pairs.where(~is_bare | (F.col("label") == F.col("commonest"))).select(
+            "clue",
+            "label",
+            F.floor(F.log(share) * _SCORE_SCALE).alias("prior"),
+            F.floor(gain * _SCORE_SCALE).alias("gain"),
+        )
     )
-    scored = answers.groupBy("clues", "label").agg(evidence.alias("evidence"))
-    best = F.min_by("label", F.struct(-F.col("evidence"), "label"))
-    return materialize(scored.groupBy("clues").agg(best.alias("label")))
