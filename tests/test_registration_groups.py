@@ -3,8 +3,10 @@ import string
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_rows, duck
+from wardledger.analytics import audits
 from wardledger.operators.components import connected_components
 from wardledger.queries.audits import repeat_registration_groups
 from wardledger.queries.shared_sql import DATE, GAP_STEPS, each
@@ -38,6 +40,24 @@ def test_a_hub_is_connected_with_its_links_salted(table, as_if_large):
     assert_rows(connected_components(table("a int, b int", *links)), expected)
 
 
+def test_no_step_of_the_grouping_broadcasts_ids(table, monkeypatch, capsys):
+    save = DataFrameWriter.parquet
+
+    def explained(writer, path):
+        writer._df.explain()
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    # Registrations made up for the test. Each shares one date with the next.
+    chain = [(f"P{n}", "Ada", f"2024-01-1{n // 2}", f"2024-02-1{(n + 1) // 2}") for n in range(4)]
+    columns = "patient_id string, name string, admission_date string, discharge_date string"
+    groups = audits.repeat_registration_groups(table(columns, *chain))
+    assert sorted(groups.collect()) == [(f"P{n}", "P0", 4) for n in range(4)]
+    groups.explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+
+
 @pytest.mark.parametrize("data_dir", ["medium", "awkward", "empty"], indirect=True)
 def test_groups_equal_a_comparison_of_all_pairs(spark, data_dir):
     links = duck(data_dir).execute(

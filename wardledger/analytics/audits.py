@@ -10,7 +10,7 @@ from wardledger.operators.cleaning import distinct_rows, fences_of, medians_of
 from wardledger.operators.components import connected_components
 from wardledger.operators.duplicates import COPIES
 from wardledger.operators.imputation import fill_numbers
-from wardledger.operators.joins import distinct_keys, lookup_join, with_true_size
+from wardledger.operators.joins import distinct_keys, shuffled_lookup_join
 from wardledger.operators.missing import normalize_missing
 from wardledger.operators.outliers import clamp_columns, column_quartiles
 from wardledger.schemas import AMOUNTS, BILL_LABELS, CLAIMED, DATES
@@ -112,10 +112,10 @@ def repeat_registration_groups(raw_patients: DataFrame) -> DataFrame:
     members = connected_components(_same_stay_links(patients))
     sizes = members.groupBy("root").agg((F.count("*") + 1).alias("size"))
     roots = sizes.select(F.col("root").alias("node"), "root", "size")
-    grouped = lookup_join(members, sizes, "root").unionByName(roots)
+    grouped = shuffled_lookup_join(members, sizes, "root").unionByName(roots)
     return (
         distinct_keys(patients, "patient_id")
-        .join(grouped, F.col("patient_id") == F.col("node"), "left")
+        .join(grouped.hint("merge"), F.col("patient_id") == F.col("node"), "left")
         .select(
             "patient_id",
             F.coalesce("root", "patient_id").alias("group_id"),
@@ -134,9 +134,9 @@ def _same_stay_links(patients: DataFrame) -> DataFrame:
         .select("patient_id", "name", F.posexplode_outer("days").alias("event", "day"))
         .where(F.col("day").isNotNull())
     )
-    shared = with_true_size(
+    shared = (
         sightings.groupBy(*stay)
         .agg(F.min("patient_id").alias("first_id"), F.max("patient_id").alias("last_id"))
         .where(F.col("first_id") != F.col("last_id"))
     )
-    return lookup_join(sightings, shared, stay).select("patient_id", "first_id")
+    return shuffled_lookup_join(sightings, shared, stay).select("patient_id", "first_id")

@@ -8,7 +8,7 @@ only through their minimum, so hubs of any size are fine.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.operators.joins import lookup_join
+from wardledger.operators.joins import shuffled_lookup_join
 from wardledger.sources.scratch import LoopState
 
 
@@ -36,13 +36,13 @@ def _smallest_below(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest one."""
     smallest = _smallest_below(edges).withColumnRenamed("high", "low")
-    joined = lookup_join(edges, smallest, "low", "left")
+    joined = shuffled_lookup_join(edges, smallest, "low", "left")
     return joined.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    joined = lookup_join(edges, _smallest_below(edges), "high")
+    joined = shuffled_lookup_join(edges, _smallest_below(edges), "high")
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 

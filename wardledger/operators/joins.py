@@ -91,9 +91,32 @@ def lookup_join(
     hot = hot_keys(rows if sample_from is None else sample_from, keys)
     if hot is None:
         return join_on(rows, lookup, keys, how, match_nulls)
+    rows, lookup = _salted(rows, lookup, keys, hot)
+    return join_on(rows, lookup, [*keys, "_salt"], how, match_nulls).drop("_salt")
 
+
+def shuffled_lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like `lookup_join`, but neither table is broadcast, not even by adaptive execution.
+
+    This suits loops, and lookup tables that grow with the rows: every broadcast is first gathered
+    in one process, at many times its size on disk.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return join_on(rows, lookup.hint("merge"), keys, how)
+    rows, lookup = _salted(rows, lookup, keys, hot)
+    return join_on(rows, lookup.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame
+) -> list[DataFrame]:
+    """Both tables with a `_salt`: one portion's for each row, and every portion's for a lookup."""
     portions = F.least(F.coalesce("_portions", F.lit(1)), F.lit(_MAX_PORTIONS)).cast("int")
-    salted_rows, salted_lookup = [
+    return [
         join_on(side, F.broadcast(hot), keys, "left", match_nulls=True)
         .withColumn("_salt", salt)
         .drop("_portions")
@@ -102,7 +125,6 @@ def lookup_join(
             (lookup, F.explode(F.sequence(F.lit(0), portions - 1))),
         )
     ]
-    return join_on(salted_rows, salted_lookup, [*keys, "_salt"], how, match_nulls).drop("_salt")
 
 
 def _scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
