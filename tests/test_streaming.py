@@ -15,7 +15,7 @@ from wardledger.queries.support import with_doubles
 from wardledger.sources import store as store_module
 from wardledger.sources.store import TableStore, Upsert
 from wardledger.sources.tables import stream_table
-from wardledger.streaming import dashboards
+from wardledger.streaming import dashboards, state
 from wardledger.streaming.state import earlier_cases
 
 STREAMS = [name for name in vars(streams) if hasattr(streams, f"{name.upper()}_SQL")]
@@ -95,6 +95,17 @@ def test_shuffled_batches_and_crashes_change_nothing(spark, name, feeds, tmp_pat
     assert read_by_batches <= SMALL_TOTALS | OPEN_CASES
 
 
+@pytest.mark.parametrize("name", ["stream_payment_status", "stream_stuck_pending"])
+def test_many_bills_share_a_state_entry_across_batches(spark, name, feeds, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "STATE_BUCKETS", 3, raising=False)
+    for part in range(PARTS):
+        feeds.deliver(part)
+        result = getattr(streams, name)(spark, feeds.data_dir, str(tmp_path / "output"))
+    assert_matches_sql(result, getattr(streams, f"{name.upper()}_SQL"), feeds.data_dir)
+    [checkpoint] = (tmp_path / "output/checkpoints").iterdir()
+    assert spark.read.format("statestore").load(str(checkpoint)).count() == 3
+
+
 def test_a_batch_skips_the_files_of_older_open_cases(spark, table, tmp_path, capsys, settings):
     settings("spark.sql.maxMetadataStringLength", 1000)
     store, days = TableStore(spark, str(tmp_path)), [datetime(2026, 1, n) for n in (1, 2, 3)]

@@ -3,6 +3,9 @@
 Each function needs update mode, and shrinks the rows of a hot key before they are shuffled.
 """
 
+import json
+import zlib
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 
 import pandas as pd
@@ -15,6 +18,9 @@ from wardledger.sources.shipping import ship_library
 
 # The time of a batch, which Spark keeps when it replays one, tells its rows from earlier ones.
 SEEN_AT = "seen_at"
+# Keys share this many state entries, since calling Python for an entry costs as much as following
+# hundreds of keys. A checkpoint can be resumed only with the number that it was started with.
+STATE_BUCKETS = 1 << 16
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _TIME_CHARS, _ORDER_CHARS = 26, 42
 _FOLLOWED = ("key", "previous", "first", "last")
@@ -101,7 +107,8 @@ def _is_new() -> Column:
 def _follow(messages: DataFrame, key: str, breaks: Column) -> DataFrame:
     """Keep each key's messages from the last one that `breaks` on; no earlier one can matter.
 
-    A message travels as one text: its place in the order, whether it breaks, and its JSON.
+    A message travels as one text: its place in the order, whether it breaks, and its JSON. Keys
+    are hashed into buckets, and a bucket's state is the compressed list of all its keys' messages.
     """
     ship_library(messages.sparkSession)
     record = StructType([field for field in messages.schema if field.name != key])
@@ -114,11 +121,12 @@ def _follow(messages: DataFrame, key: str, breaks: Column) -> DataFrame:
     packed = messages.select(F.col(key).alias("key"), text.alias("message"))
     followed = (
         packed.mapInPandas(_thin_out, packed.schema)
-        .groupBy("key")
+        .withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(STATE_BUCKETS)))
+        .groupBy("bucket")
         .applyInPandasWithState(
             _advance,
             ", ".join(f"{name} string" for name in _FOLLOWED),
-            "messages array<string>",
+            "messages binary",
             "update",
             GroupStateTimeout.NoTimeout,
         )
@@ -135,13 +143,21 @@ def _thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield newest_first[breaks.groupby(newest_first["key"], dropna=False).cumsum() == breaks]
 
 
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-    before = list(state.get[0]) if state.exists else []
-    kept = sorted({*before, *(message for batch in batches for message in batch["message"])})
-    breaks = [place for place, message in enumerate(kept) if message[_ORDER_CHARS] == "1"]
-    kept = kept[breaks[-1] :] if breaks else kept
-    if kept != before:
-        state.update((kept,))
-        run = kept[1:] if breaks else kept
-        row = *key, before[-1] if before else None, run[0] if run else None, kept[-1]
-        yield pd.DataFrame([row], columns=_FOLLOWED, dtype=object)
+def _advance(bucket: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+    known = dict(json.loads(zlib.decompress(state.get[0]))) if state.exists else {}
+    arrived, rows = defaultdict(set), []
+    for batch in batches:
+        for key, message in zip(batch["key"].tolist(), batch["message"].tolist(), strict=True):
+            arrived[key].add(message)
+    for key, messages in arrived.items():
+        before = known.get(key, [])
+        kept = sorted(messages.union(before))
+        breaks = [place for place, message in enumerate(kept) if message[_ORDER_CHARS] == "1"]
+        kept = kept[breaks[-1] :] if breaks else kept
+        if kept != before:
+            known[key] = kept
+            run = kept[1:] if breaks else kept
+            rows.append((key, before[-1] if before else None, run[0] if run else None, kept[-1]))
+    if rows:
+        state.update((zlib.compress(json.dumps([*known.items()]).encode(), zlib.Z_BEST_SPEED),))
+        yield pd.DataFrame(rows, columns=_FOLLOWED, dtype=object)
