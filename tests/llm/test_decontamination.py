@@ -56,6 +56,28 @@ def test_the_distributed_fit_finds_the_top_singular_vectors(table):
     assert vectors @ vectors.T == pytest.approx(exact @ exact.T, abs=1e-5)
 
 
+def test_the_space_is_fitted_to_every_passage_of_every_document(documents, table, monkeypatch):
+    item, chance, fits = prose(1, 20), random.Random(0), []
+    texts = [" ".join(chance.choices([*item.split(), *["other"] * 80], k=90)) for _ in range(2100)]
+
+    def recorded(passages, lexicon, rank):
+        fits.append((lexicon, latent_space.fit_term_vectors(passages, lexicon, rank)))
+        return fits[-1][1]
+
+    monkeypatch.setattr(decontamination, "fit_term_vectors", recorded)
+    find_leaks(documents(*enumerate(texts), (-1, None), (-2, "")), table(ITEMS, (1, item)))
+    [(lexicon, vectors)] = fits
+
+    numbers = lexicon.number(pa.array([item, *texts], pa.large_string()))
+    passages = [words[at : at + 32] for words in numbers for at in range(0, len(words), 32)]
+    matrix = np.array([np.isin(range(len(vectors)), x) for x in passages]) * lexicon.weights
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=1e-12)
+    matrix[1:] *= np.sqrt(0.25 / (len(passages) - 1))
+    squares, axes = np.linalg.eigh(matrix.T @ matrix)
+    exact = lexicon.weights[:, None] * axes / np.sqrt(squares.clip(min=1))
+    assert vectors @ vectors.T == pytest.approx(exact @ exact.T, abs=1e-6)
+
+
 def test_rewording_answers_and_parts_of_long_items(documents, table):
     short, medium, long = prose(1, 6), prose(2, 40), prose(3, 600)
     halved = " ".join(word if n % 2 else "other" for n, word in enumerate(medium.split()))
