@@ -21,10 +21,10 @@ def made_up(seed: int, alphabet: str, size: int, prefix: str = "") -> str:
     return prefix + "".join(random.Random(seed).choices(alphabet, k=size))
 
 
-def rule_spans(text: str) -> list[tuple[str, int, int]]:
+def rule_spans(text: str, assign_group: int = 2) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     assigned = re.finditer(assign, text, re.IGNORECASE | re.ASCII)
-    spans = [("assign", *x.span(2)) for x in assigned if len(x[2]) >= 8]
+    spans = [("assign", *x.span(assign_group)) for x in assigned if len(x[2]) >= 8]
     spans += [("access", *x.span()) for x in re.finditer("AKIA[A-Z0-9]+", text) if len(x[0]) >= 16]
     spans += [("hex", *x.span()) for x in re.finditer("[0-9a-f]+", text) if len(x[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])
@@ -90,8 +90,22 @@ def test_an_empty_table_has_no_secrets(documents):
 def test_the_query_reports_the_rules_spans_and_leaves_prose_alone(spark, medium_dir, corpus):
     found = {row.doc_id: row for row in queries.secret_spans(spark, medium_dir).collect()}
     for document in corpus:
-        spans, row = rule_spans(document["text"]), found[document["doc_id"]]
+        spans, row = rule_spans(document["text"], assign_group=0), found[document["doc_id"]]
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
         assert row.spans == listed
+
+
+def test_the_query_lists_whole_matches_in_the_order_of_their_starts(spark, documents, tmp_path):
+    cases = [
+        (f'é🙂 Token = "{made_up(1, HEX, 32)}"', "assign:3:44,hex:12:44"),
+        (f"AKIA{made_up(2, UPPER, 12)}TOKEN={made_up(3, MIXED, 8)}", "access:0:21,assign:16:30"),
+        (f"password: {made_up(4, MIXED, 7)}", ""),
+        (None, ""),
+    ]
+    rows = documents(*enumerate(text for text, _ in cases))
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    expected = [(listed, hashlib.sha256(listed.encode()).hexdigest()) for _, listed in cases]
+    assert [(row.spans, row.base_sha256) for row in found] == expected
