@@ -38,6 +38,12 @@ def test_keys_beyond_the_hot_list_are_still_joined(skewed, lookup, as_if_large,
     assert_rows(lookup_join(skewed, lookup, "key", "left"), rows_of(plain))
 
 
+def test_the_same_rows_give_the_same_hot_keys(skewed, as_if_large):
+    first = rows_of(hot_keys(skewed, ["key"]))
+    for _ in range(3):
+        assert_rows(hot_keys(skewed, ["key"]), first)
+
+
 @pytest.mark.parametrize("clustered", [False, True], ids=["scattered copies", "one partition"])
 def test_hot_keys_are_spread_over_tasks(spark, skewed, lookup, as_if_large, settings, clustered):
     if clustered:

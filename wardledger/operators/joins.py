@@ -44,7 +44,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     portions = F.ceil(F.count("*") / (SAMPLE_SHARE * ROWS_PER_PORTION))
     hottest = (
         rows.select(*map(column, keys))
-        .sample(SAMPLE_SHARE, seed=0)
+        # PySpark ignores a named seed unless the fraction is named too.
+        .sample(fraction=SAMPLE_SHARE, seed=0)
         .groupBy(*map(column, keys))
         .agg(portions.alias("_portions"))
         .where(F.col("_portions") > 1)
